@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from hotleg.functions.times import event_time
 from hotleg.operators.codec import flatten_telemetry
 from hotleg.operators.windows import WINDOW_SENSORS
-from hotleg.schema import REACTOR, SEQ, TIME
+from hotleg.schema import REACTOR, TIME
 from hotleg.sources.storage import output_folder
 from hotleg.sources.tables import read_table, stream_table
-from hotleg.sources.topics import FolderTopic
+from hotleg.sources.topics import FolderTopic, replay_in_halves
 from hotleg.streaming import alerts, control, feeds, monitor, scores, sessions, windows
 
 
@@ -127,11 +127,8 @@ def monitor_entry_point(spark: SparkSession, data_dir: str, out_dir: str | None
     The stored messages are replayed onto a topic in two deliveries, with a stop in between.
     """
     folder = output_folder(spark, out_dir, "monitor_entry_point")
-    messages, topic = read_table(spark, data_dir, "telemetry_messages"), FolderTopic(f"{folder}/topic")
-    (midway,) = messages.agg(F.avg(SEQ).cast("bigint")).first()
-    outputs = {}
-    for delivery, part in (("before-stop", F.col(SEQ) <= midway), ("after-stop", F.col(SEQ) > midway)):
-        topic.publish(messages.where(part), delivery)
+    topic, outputs = FolderTopic(f"{folder}/topic"), {}
+    for _ in replay_in_halves(read_table(spark, data_dir, "telemetry_messages"), topic):
         for mode in monitor.MODES:
             outputs[mode] = monitor.run_monitor(spark, topic, folder, mode, "earliest", availableNow=True)
 

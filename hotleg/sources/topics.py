@@ -5,7 +5,7 @@ orders the messages of a key.
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -101,6 +101,14 @@ def open_topic(address: str) -> Topic:
     return KafkaTopic(servers, name)
 
 
+def replay_in_halves(messages: DataFrame, topic: Topic) -> Iterator[str]:
+    """Publish stored messages in order, in two deliveries; yields after each, naming it."""
+    (midway,) = messages.agg(F.avg(SEQ).cast("bigint")).first()
+    for delivery, half in (("replay-1", F.col(SEQ) <= midway), ("replay-2", F.col(SEQ) > midway)):
+        topic.publish(messages.where(half), delivery)
+        yield delivery
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka's records as messages.
 
