@@ -6,7 +6,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from hotleg.plans import control, incidents, ingest, models, reports, scoring, sensors, streams, trends
+from hotleg.plans import (
+    control,
+    incidents,
+    ingest,
+    models,
+    reports,
+    scoring,
+    sensors,
+    streams,
+    trends,
+)
 from hotleg.session import build_session
 from hotleg.sources.tables import write_table
 from hotleg.sources.topics import STARTS, open_topic
@@ -24,7 +34,9 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
         name: job
         for module in _JOB_MODULES
         for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(job)
+        and job.__module__ == module.__name__
+        and not name.startswith("_")
     }
 
 
@@ -38,14 +50,18 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hotleg", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(
+        name: str, command: Callable, *parents: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, parents=parents)
         subparser.set_defaults(command=command)
         return subparser
 
     add("list", _list)
     run = add("run", _run)
-    run.add_argument("job", choices=available_jobs(), metavar="job", help="a name from 'hotleg list'")
+    run.add_argument(
+        "job", choices=available_jobs(), metavar="job", help="a name from 'hotleg list'"
+    )
     run.add_argument("data_dir", help="the folder with the input tables")
     run.add_argument("--out", help="the folder for what the job stores, or else for its result")
 
@@ -56,7 +72,9 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--catch-up", action="store_true", help="stop at the topic's present end")
     add("monitor", _monitor, live).add_argument("--mode", choices=MODES, default="stream")
     add("alerts", _alerts, live)
-    add("controller", _controller, live).add_argument("commands", type=open_topic, help="the topic to publish to")
+    add("controller", _controller, live).add_argument(
+        "commands", type=open_topic, help="the topic to publish to"
+    )
     return parser
 
 
@@ -80,7 +98,9 @@ def _run(args: argparse.Namespace) -> None:
 
 def _monitor(args: argparse.Namespace) -> None:
     """Show a topic's readings, or score them and keep their window statistics."""
-    run_monitor(build_session("monitor"), args.topic, args.out, args.mode, args.start, **_trigger(args))
+    run_monitor(
+        build_session("monitor"), args.topic, args.out, args.mode, args.start, **_trigger(args)
+    )
 
 
 def _alerts(args: argparse.Namespace) -> None:

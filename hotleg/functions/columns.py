@@ -48,7 +48,9 @@ def present(*names: str) -> Column:
 def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
     """The value of the first ``(condition, value)`` case that holds."""
     first, *others = cases
-    return reduce(lambda chain, case: chain.when(*case), others, F.when(*first)).otherwise(otherwise)
+    return (
+        reduce(lambda chain, case: chain.when(*case), others, F.when(*first)).otherwise(otherwise)
+    )
 
 
 def translate(value: ColumnOrName, table: Mapping[str, object]) -> Column:

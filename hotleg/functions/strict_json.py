@@ -23,7 +23,9 @@ _STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
 def parse_document(text: Column, schema: str) -> Column:
     """Parse one JSON object. Read the result with :func:`is_flawless` and :func:`document`."""
     envelope = F.concat(F.lit('{"_document":['), text, F.lit(',null],"_closed":true}'))
-    return F.from_json(envelope, f"_document array<{schema}>, _closed boolean, _flaw string", _OPTIONS)
+    return F.from_json(
+        envelope, f"_document array<{schema}>, _closed boolean, _flaw string", _OPTIONS
+    )
 
 
 def document(parsed: Column) -> Column:
@@ -44,7 +46,9 @@ def parse_member(member: Column, schema: str) -> Column:
 
 def may_mislead(text: Column) -> Column:
     """Whether the text may hold a word that Spark reads as a number although it is none."""
-    return text.contains('NaN"') | text.contains("Inf") | text.contains("INF") | text.contains("\\u")
+    return (
+        text.contains('NaN"') | text.contains("Inf") | text.contains("INF") | text.contains("\\u")
+    )
 
 
 def tag_strings(text: Column) -> Column:
@@ -78,7 +82,9 @@ def member_as(member: Column, kind: str) -> Column:
     """
     if kind == "string":
         json_text = F.regexp_replace(member, f'"{TAG}{_STRING_BODY}"', '"$1"')
-        return F.when(member.startswith(TAG), untag(member)).otherwise(F.btrim(json_text, F.lit('"')))
+        return F.when(member.startswith(TAG), untag(member)).otherwise(
+            F.btrim(json_text, F.lit('"'))
+        )
     # Spark puts quotes around a bare NaN or Infinity when it hands it over as text.
     return F.btrim(member, F.lit('"')).try_cast(kind)
 
@@ -95,6 +101,7 @@ def last_members(members: Column) -> Column:
     entries, names = F.map_entries(members), F.map_keys(members)
     last_only = F.filter(
         entries,
-        lambda entry, place: F.array_position(F.reverse(names), entry["key"]) + place == F.size(names),
+        lambda entry, place: F.array_position(F.reverse(names), entry["key"])
+        + place == F.size(names),
     )
     return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_only)

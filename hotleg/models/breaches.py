@@ -17,7 +17,7 @@ _CHANGES = training.change_features((PRESSURE, TEMPERATURE, FLOW, FLUX, RADIATIO
 
 
 def examples(readings: DataFrame, horizon_s: float = 30.0) -> DataFrame:
-    """The complete readings within limits; ``actual`` is whether a breach follows in ``horizon_s``."""
+    """The complete readings within limits; ``actual`` is whether a breach soon follows."""
     calm = placed_readings(readings).where(~is_breach() & all_of(map(is_finite, SCORED_SENSORS)))
     foreseen = as_of_join(calm, readings.where(is_breach()), F.col(TIME), forward=True, strict=True)
     actual = holds(F.col("match") - F.col(TIME) <= horizon_s).alias("actual")

@@ -17,7 +17,15 @@ CLASSES = (NONE, *FAULTS)
 
 # Levels alone do not tell a fault from the slow recovery after it; the direction of change does.
 _CHANGES = training.change_features(
-    (PRESSURE, TEMPERATURE, FLOW, RADIATION, "containment_press_mpa", "steam_pressure_mpa", "feedwater_flow_kgs"),
+    (
+        PRESSURE,
+        TEMPERATURE,
+        FLOW,
+        RADIATION,
+        "containment_press_mpa",
+        "steam_pressure_mpa",
+        "feedwater_flow_kgs",
+    ),
     (1, 3),
 )
 
@@ -25,9 +33,13 @@ _CHANGES = training.change_features(
 def examples(readings: DataFrame, labels: DataFrame) -> DataFrame:
     """The readings whose sensors are all finite, with the noted fault as ``actual``."""
     complete = placed_readings(readings).where(all_of(map(is_finite, SENSORS)))
-    sound = labels.where(F.col("fault").isin(*FAULTS) & is_finite("start_epoch") & is_finite("end_epoch"))
+    sound = labels.where(
+        F.col("fault").isin(*FAULTS) & is_finite("start_epoch") & is_finite("end_epoch")
+    )
     actual = F.coalesce("fault", F.lit(NONE)).alias("actual")
-    series = timeline(attach_labels(complete, sound), *SENSORS, actual, training.is_test_day().alias("is_test"))
+    series = timeline(
+        attach_labels(complete, sound), *SENSORS, actual, training.is_test_day().alias("is_test")
+    )
     return training.with_changes(series, _CHANGES).to_frame()
 
 
@@ -38,8 +50,12 @@ def fit(rows: DataFrame, trees: int = 12, depth: int = 7) -> PipelineModel:
         return training.constant_pipeline(f"'{next(iter(sizes), NONE)}' AS predicted")
     weights = {name: max(sizes.values()) / size for name, size in sizes.items()}
     numbers = {name: number for number, name in enumerate(CLASSES)}
-    weighted = rows.withColumns({"label": translate("actual", numbers), "weight": translate("actual", weights)})
-    forest = RandomForestClassifier(weightCol="weight", numTrees=trees, maxDepth=depth, minInstancesPerNode=5, seed=0)
+    weighted = rows.withColumns(
+        {"label": translate("actual", numbers), "weight": translate("actual", weights)}
+    )
+    forest = RandomForestClassifier(
+        weightCol="weight", numTrees=trees, maxDepth=depth, minInstancesPerNode=5, seed=0
+    )
     answer = f"array{CLASSES}[int(prediction)] AS predicted"
     return training.fit_pipeline(weighted, [*SENSORS, *_CHANGES], forest, answer)
 
@@ -47,4 +63,6 @@ def fit(rows: DataFrame, trees: int = 12, depth: int = 7) -> PipelineModel:
 def evaluate(predictions: DataFrame) -> DataFrame:
     """The recall of each class."""
     is_right = (F.col("predicted") == F.col("actual")).cast("int")
-    return predictions.groupBy("actual").agg(F.count("*").alias("examples"), F.avg(is_right).alias("recall"))
+    return predictions.groupBy("actual").agg(
+        F.count("*").alias("examples"), F.avg(is_right).alias("recall")
+    )

@@ -40,7 +40,9 @@ class NormalModel:
         covariances = np.empty((len(sensors), len(sensors)))
         covariances[upper] = covariances.T[upper] = np.array(moments, dtype=float)
         changing = np.array(varies, dtype=float)
-        return cls(sensors, np.array(means, dtype=float), covariances * np.outer(changing, changing))
+        return cls(
+            sensors, np.array(means, dtype=float), covariances * np.outer(changing, changing)
+        )
 
     def squared_distance(self) -> Column:
         """A reading's squared Mahalanobis distance; null if the covariances have no inverse."""
@@ -48,7 +50,9 @@ class NormalModel:
         if np.isfinite(self.covariances).all() and (spreads > 0).all():
             variances, directions = np.linalg.eigh(self.covariances / np.outer(spreads, spreads))
             if variances.min() > _LEAST_EIGENVALUE:
-                offsets = [F.col(name) - mean for name, mean in zip(self.sensors, self.means.tolist())]
+                offsets = [
+                    F.col(name) - mean for name, mean in zip(self.sensors, self.means.tolist())
+                ]
                 whitening = (directions / np.sqrt(variances)).T / spreads
                 parts = [sum_of(map(mul, offsets, row)) for row in whitening.tolist()]
                 return sum_of(part * part for part in parts)
@@ -58,8 +62,14 @@ class NormalModel:
         """One row per sensor, with its mean and its covariance with each sensor."""
         return spark.range(1, numPartitions=1).select(
             one_row_each(
-                {"sensor": F.lit(name), "mean": F.lit(mean), **dict(zip(self.sensors, map(F.lit, row)))}
-                for name, mean, row in zip(self.sensors, self.means.tolist(), self.covariances.tolist())
+                {
+                    "sensor": F.lit(name),
+                    "mean": F.lit(mean),
+                    **dict(zip(self.sensors, map(F.lit, row))),
+                }
+                for name, mean, row in zip(
+                    self.sensors, self.means.tolist(), self.covariances.tolist()
+                )
             )
         )
 

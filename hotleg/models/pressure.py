@@ -23,19 +23,26 @@ def examples(readings: DataFrame) -> DataFrame:
     """The readings whose fifth successor came on time, with that one's pressure as ``actual``."""
 
     def around(window: WindowSpec) -> dict[str, Column]:
-        ahead = {name: F.lead(source, ROWS_AHEAD).over(window) for name, source in (("actual", PRESSURE), ("_due", TIME))}
+        ahead = {
+            name: F.lead(source, ROWS_AHEAD).over(window)
+            for name, source in (("actual", PRESSURE), ("_due", TIME))
+        }
         return ahead | training.recent_changes(window, _CHANGES)
 
-    series = timeline(readings.where(is_finite(PRESSURE)), PRESSURE, training.is_test_day().alias("is_test"))
+    series = timeline(
+        readings.where(is_finite(PRESSURE)), PRESSURE, training.is_test_day().alias("is_test")
+    )
     rows = series.nearby(around, before=SLOPE_ROWS, after=ROWS_AHEAD).to_frame()
-    straight_line = F.col(PRESSURE) + F.col(f"{PRESSURE}_change_{SLOPE_ROWS}") * (ROWS_AHEAD / SLOPE_ROWS)
+    straight_line = F.col(PRESSURE) + F.col(f"{PRESSURE}_change_{SLOPE_ROWS}") * (
+        ROWS_AHEAD / SLOPE_ROWS
+    )
     tamed = {name: clamp(F.col(name), lag * _FASTEST_CHANGE) for name, (_, lag) in _CHANGES.items()}
     on_time = rows.where((F.col("_due") - F.col(TIME)).between(ROWS_AHEAD - 1, ROWS_AHEAD + 1))
     return on_time.withColumns({"straight_line": straight_line, **tamed}).drop("_due")
 
 
 def fit(rows: DataFrame, passes: int = 3) -> PipelineModel:
-    """Learn ``predicted`` for a low absolute error, by least squares that are reweighted each pass."""
+    """Learn ``predicted`` for a low absolute error, by iteratively reweighted least squares."""
     model = training.constant_pipeline(f"{PRESSURE} AS predicted")
     if rows.isEmpty():
         return model
@@ -47,12 +54,17 @@ def fit(rows: DataFrame, passes: int = 3) -> PipelineModel:
     for _ in range(passes):
         weighted = model.transform(rows).withColumns(target).select(*_CHANGES, *target, PRESSURE)
         line = LinearRegression(weightCol="weight", solver="normal", regParam=1e-6)
-        model = training.fit_pipeline(weighted, list(_CHANGES), line, f"{PRESSURE} + prediction AS predicted")
+        model = training.fit_pipeline(
+            weighted, list(_CHANGES), line, f"{PRESSURE} + prediction AS predicted"
+        )
     return model
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:
     """The mean absolute error of the model, of the unchanged value and of the straight line."""
     answers = {"model": "predicted", "unchanged": PRESSURE, "straight_line": "straight_line"}
-    errors = [F.avg(F.abs(F.col(answer) - F.col("actual"))).alias(f"{name}_error") for name, answer in answers.items()]
+    errors = [
+        F.avg(F.abs(F.col(answer) - F.col("actual"))).alias(f"{name}_error")
+        for name, answer in answers.items()
+    ]
     return predictions.agg(F.count("*").alias("examples"), *errors)

@@ -24,16 +24,25 @@ def operating_regimes(
     The second table gives each regime's size and its centre in sensor units.
     """
     axes = [f"_standard_{name}" for name in sensors]
-    points = _standardised(readings.where(all_of(map(is_finite, sensors))), dict(zip(axes, sensors)))
-    distances = [_squared_distance(axes, map(F.lit, centre)) for centre in _centres(points, axes, k, attempts)]
+    points = _standardised(
+        readings.where(all_of(map(is_finite, sensors))), dict(zip(axes, sensors))
+    )
+    distances = [
+        _squared_distance(axes, map(F.lit, centre))
+        for centre in _centres(points, axes, k, attempts)
+    ]
     nearest = F.array_position("_distances", F.array_min("_distances")) - 1
     assigned = points.withColumn("_distances", F.array(*distances)).withColumn("regime", nearest)
 
     means = {name: F.avg(name) for name in (*sensors, *axes)}
-    regimes = checkpointed(assigned.groupBy("regime").agg(F.count("*").alias("events"), *named(means)))
+    regimes = checkpointed(
+        assigned.groupBy("regime").agg(F.count("*").alias("events"), *named(means))
+    )
     found = {row.regime: row for row in regimes.collect()}
     own_mean = [
-        F.lit([found[regime][axis] if regime in found else 0.0 for regime in range(k)])[F.col("regime")]
+        F.lit(
+            [found[regime][axis] if regime in found else 0.0 for regime in range(k)]
+        )[F.col("regime")]
         for axis in axes
     ]
     distance = F.sqrt(_squared_distance(axes, own_mean)).alias("distance")
@@ -46,7 +55,9 @@ def _standardised(rows: DataFrame, axes: dict[str, str]) -> DataFrame:
     means, spreads = rows.agg(F.array(*map(F.avg, axes.values())), F.array(*spreads)).first()
     return rows.withColumns(
         {
-            axis: F.coalesce(finite((F.col(name) - mean) / spread), F.lit(0.0)) if spread else F.lit(0.0)
+            axis: F.coalesce(finite((F.col(name) - mean) / spread), F.lit(0.0))
+            if spread
+            else F.lit(0.0)
             for (axis, name), mean, spread in zip(axes.items(), means, spreads)
         }
     )
@@ -64,7 +75,10 @@ def _centres(points: DataFrame, axes: Sequence[str], k: int, attempts: int) -> l
     if len(few := cells.take(k + 1)) <= k:
         return [row.centroid for row in few] or [[0.0] * len(axes)]
     vectors = cells.withColumn("features", array_to_vector(F.col("centroid")))
-    fits = [KMeans(k=k, weightCol="weight", maxIter=50, tol=1e-3, seed=seed).fit(vectors) for seed in range(attempts)]
+    fits = [
+        KMeans(k=k, weightCol="weight", maxIter=50, tol=1e-3, seed=seed).fit(vectors)
+        for seed in range(attempts)
+    ]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 

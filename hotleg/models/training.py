@@ -21,7 +21,7 @@ _TEST_DAY_CYCLE = 4
 
 
 def is_test_day() -> Column:
-    """Every fourth day is held out. Whole days are, because neighbouring readings are near copies."""
+    """Every fourth day is held out whole, because neighbouring readings are near copies."""
     return cell_of(TIME, DAY_S) % _TEST_DAY_CYCLE == 0
 
 
@@ -38,18 +38,27 @@ def recent_changes(window: WindowSpec, changes: Mapping[str, tuple[str, int]]) -
 
     def change(sensor: str, lag: int) -> Column:
         then = F.lag(TIME, lag).over(window)
-        is_recent = (F.col(TIME) - then <= lag + MAX_STEP_S) & (cell_of(then, DAY_S) == cell_of(TIME, DAY_S))
-        return F.coalesce(F.when(is_recent, finite(F.col(sensor) - F.lag(sensor, lag).over(window))), F.lit(0.0))
+        is_recent = (F.col(TIME) - then <= lag + MAX_STEP_S) & (
+            cell_of(then, DAY_S) == cell_of(TIME, DAY_S)
+        )
+        return F.coalesce(
+            F.when(is_recent, finite(F.col(sensor) - F.lag(sensor, lag).over(window))), F.lit(0.0)
+        )
 
     return {name: change(*source) for name, source in changes.items()}
 
 
 def with_changes(series: Series, changes: Mapping[str, tuple[str, int]]) -> Series:
     """Add :func:`recent_changes` to a timeline."""
-    return series.nearby(lambda window: recent_changes(window, changes), before=max(lag for _, lag in changes.values()))
+    return series.nearby(
+        lambda window: recent_changes(window, changes),
+        before=max(lag for _, lag in changes.values()),
+    )
 
 
-def fit_pipeline(training: DataFrame, features: Sequence[str], learner: Estimator, answer: str) -> PipelineModel:
+def fit_pipeline(
+    training: DataFrame, features: Sequence[str], learner: Estimator, answer: str
+) -> PipelineModel:
     """Fit the learner. ``answer`` is the SQL that turns its ``prediction`` into the result."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     return Pipeline(stages=[assembler, learner, _adding(answer)]).fit(training)

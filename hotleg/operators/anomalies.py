@@ -39,7 +39,13 @@ def rolling_anomalies(
     suspects = baselines.where((F.col("baseline_count") >= min_values) & has_outlier)
     value = F.coalesce(*[F.when(F.col("sensor") == name, finite(name)) for name in sensors])
     scored = placed.join(suspects, [REACTOR, TIME]).select(
-        SEQ, "sensor", REACTOR, value.alias("signal_value"), "baseline_mean", "baseline_sd", z_score(value).alias("z_score")
+        SEQ,
+        "sensor",
+        REACTOR,
+        value.alias("signal_value"),
+        "baseline_mean",
+        "baseline_sd",
+        z_score(value).alias("z_score"),
     )
     return scored.where(F.abs("z_score") > max_z)
 
@@ -93,18 +99,24 @@ def _with_moments(
         values = F.sum(count).over(frame)
         offsets = F.sum(count * offset).over(frame)
         squares = F.sum(count * (offset * offset + F.col(f"{sensor}_variance"))).over(frame)
-        origins[f"{sensor}_origin"] = F.first(F.when(counts, F.col(f"{sensor}_mean")), True).over(so_far)
+        origins[f"{sensor}_origin"] = (
+            F.first(F.when(counts, F.col(f"{sensor}_mean")), True).over(so_far)
+        )
         moments |= {
             f"{sensor}_{part}_count": F.coalesce(values, F.lit(0)),
             f"{sensor}_{part}_mean": origin + F.try_divide(offsets, values),
-            f"{sensor}_{part}_squares": F.coalesce(squares - F.try_divide(offsets * offsets, values), F.lit(0.0)),
+            f"{sensor}_{part}_squares": F.coalesce(
+                squares - F.try_divide(offsets * offsets, values), F.lit(0.0)
+            ),
         }
     return rows.withColumns(origins).withColumns(moments)
 
 
 def _merged_moments(sensor: str) -> dict[str, Column]:
     old_count, old_mean, old_squares, new_count, new_mean, new_squares = (
-        F.col(f"{sensor}_{part}_{figure}") for part in ("old", "new") for figure in ("count", "mean", "squares")
+        F.col(f"{sensor}_{part}_{figure}")
+        for part in ("old", "new")
+        for figure in ("count", "mean", "squares")
     )
     count = old_count + new_count
     gap, new_share = F.coalesce(new_mean - old_mean, F.lit(0.0)), F.try_divide(new_count, count)

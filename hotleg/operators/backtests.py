@@ -10,7 +10,7 @@ from hotleg.functions.numbers import is_finite
 from hotleg.operators import control, trends
 from hotleg.operators.alerts import is_alarm, trend_alerts
 from hotleg.operators.joins import as_of_join
-from hotleg.operators.scoring import is_alert, score_events
+from hotleg.operators.scoring import score_events
 from hotleg.profile import NONE, STANDARD_POLICY, STANDARD_SIGNALS, Policy, Signal
 from hotleg.schema import POWER, REACTOR, SEQ, TIME
 from hotleg.sources.storage import checkpointed
@@ -33,7 +33,9 @@ def forecast_accuracy(
     )
     breaches = readings.where(trends.is_breach(signals)).select(REACTOR, SEQ, TIME, per_limit)
     hits = breaches.where("is_hit").select(REACTOR, SEQ, TIME, limit_id)
-    checked = as_of_join(checkpointed(warnings), hits, F.col(TIME), kind="limit_id", forward=True, strict=True)
+    checked = as_of_join(
+        checkpointed(warnings), hits, F.col(TIME), kind="limit_id", forward=True, strict=True
+    )
     waited = F.col("match") - F.col(TIME)
     actual = F.when(waited <= horizon_s, waited)
     return checked.withColumns(
@@ -47,19 +49,34 @@ def detection_delays(readings: DataFrame, labels: DataFrame) -> DataFrame:
     commands = control.state_changes(states).rows.where(F.col("action") != NONE)
     alarms = trend_alerts(readings).where(is_alarm())
     stateful = _detections(alarms, "trend").union(_detections(commands, "control", F.col("action")))
-    detections = _detections(score_events(readings).where(is_alert()), "score").union(checkpointed(stateful))
+    detections = _detections(score_events(readings).where("is_alert"), "score").union(
+        checkpointed(stateful)
+    )
 
     start, end = F.col("start_epoch"), F.col("end_epoch")
     faults = labels.where(present(REACTOR) & is_finite(start) & is_finite(end) & (start < end))
     questions = faults.select(
-        "label_id", REACTOR, "fault", start.alias(TIME), end, F.explode(F.lit(list(_DETECTORS))).alias("detector")
+        "label_id",
+        REACTOR,
+        "fault",
+        start.alias(TIME),
+        end,
+        F.explode(F.lit(list(_DETECTORS))).alias("detector"),
     )
     answers = as_of_join(
-        questions, detections, F.struct(TIME, "action"), row_id="label_id", kind="detector", forward=True
+        questions,
+        detections,
+        F.struct(TIME, "action"),
+        row_id="label_id",
+        kind="detector",
+        forward=True,
     )
     in_time, delay = F.col("match")[TIME] < end, F.col("match")[TIME] - F.col(TIME)
     return answers.groupBy("label_id", REACTOR, "fault").agg(
-        *[F.min(F.when(in_time & (F.col("detector") == name), delay)).alias(f"{name}_delay_s") for name in _DETECTORS],
+        *[
+            F.min(F.when(in_time & (F.col("detector") == name), delay)).alias(f"{name}_delay_s")
+            for name in _DETECTORS
+        ],
         F.min(F.when(in_time, F.col("match.action"))).alias("first_action"),
     )
 
@@ -67,7 +84,7 @@ def detection_delays(readings: DataFrame, labels: DataFrame) -> DataFrame:
 def blind_spots(readings: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The rule combinations on which the scorer warned while the controller stayed idle."""
     states = control.safety_states(control.controller_readings(readings, POWER), policy)
-    warned = score_events(states.to_frame().where(~F.col("is_warmup"))).where(is_alert())
+    warned = score_events(states.to_frame().where(~F.col("is_warmup"))).where("is_alert")
     is_unhandled = F.col("state") == NONE
     combinations = warned.groupBy("triggered_rules", "score").agg(
         F.count("*").alias("events"),

@@ -1,7 +1,8 @@
 """Scoring against users' own rule catalogues, which are data and may be faulty.
 
 A catalogue table has one row per rule: ``rule_no``, ``rule_set``, ``rule_id``, ``points`` and a
-list of ``conditions`` that must all hold.
+list of ``conditions`` that must all hold. Catalogues of the usual size are compiled into the plan,
+which then needs no shuffle; larger ones are joined to the events.
 """
 
 import operator
@@ -10,19 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hotleg.functions.columns import any_of, holds, one_row_each, translate
+from hotleg.functions.columns import holds, named, one_row_each, translate
 from hotleg.functions.numbers import comparable
-from hotleg.functions.text import names_where
 from hotleg.operators.joins import SALT, for_every_salt, salted
-from hotleg.operators.scoring import (
-    evaluate_rules,
-    risk_level,
-    risk_score,
-    rule_flags,
-    score_events,
-)
-from hotleg.profile import Rule
-from hotleg.schema import REACTOR, SENSORS, SEQ
+from hotleg.operators.scoring import risk_level, score_events
+from hotleg.schema import REACTOR, SENSORS
 from hotleg.session import COMPILED_CONDITIONS
 
 _COMPARISONS = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
@@ -30,99 +23,126 @@ _SHARES_PER_PARTITION = 4
 
 
 def score_by_catalogues(events: DataFrame, catalogues: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per event and rule set, with ``seq`` and the ``keep`` columns of the event.
+    """One row per event and rule set, with the event's ``keep`` columns.
 
     Adds ``rule_set``, ``score``, ``risk_level``, ``triggered_rules`` and ``any_fired``. A faulty
-    rule fires nothing. Catalogues of the usual size are compiled into the plan, which then needs
-    no shuffle; larger ones are joined to the events.
+    rule fires nothing.
     """
-    rules = _checked_rules(catalogues)
-    limit = COMPILED_CONDITIONS.of(events.sparkSession)
-    (size,) = rules.agg(F.sum(F.greatest(F.size("conditions"), F.lit(1)))).first()
-    if size and size <= limit:
-        scored = _score_compiled(events, sorted(rules.collect(), key=lambda rule: rule.rule_no), keep)
-    else:
-        scored = _score_joined(events, rules, keep)
-    return scored.withColumn("risk_level", risk_level("score"))
+    rules = _prepared(catalogues)
+    return _with_scores(rules.fire(events.select(*keep, *named(rules.evidence))))
 
 
 def compare_with_standard(readings: DataFrame, catalogues: DataFrame) -> DataFrame:
-    """Per rule set, how many readings move from each standard level to each custom one."""
-    standard = score_events(readings).withColumnsRenamed(
-        {"score": "standard_score", "risk_level": "standard_level"}
-    )
-    both = score_by_catalogues(standard, catalogues, [REACTOR, "standard_score", "standard_level"])
+    """Per rule set, how many readings move from each standard level to each custom one.
+
+    Readings that the rules cannot tell apart are counted first and scored once.
+    """
+    rules, events = _prepared(catalogues), F.col("events")
+    standard = {"standard_score": F.col("score"), "standard_level": F.col("risk_level")}
+    alike = score_events(readings).groupBy(REACTOR, *named(standard | rules.evidence))
+    both = _with_scores(rules.fire(alike.agg(F.count("*").alias("events"))))
     move = ["rule_set", "standard_level", F.col("risk_level").alias("custom_level")]
     return both.groupBy(*move).agg(
-        F.count("*").alias("events"),
+        F.sum(events).alias("events"),
         F.count_distinct(REACTOR).alias("reactors"),
-        F.sum(F.col("score") - F.col("standard_score")).alias("score_change"),
+        F.sum(events * (F.col("score") - F.col("standard_score"))).alias("score_change"),
     )
 
 
-def _checked_rules(catalogues: DataFrame) -> DataFrame:
-    """The rules, with null ``conditions`` for those that are too faulty to fire."""
+class _CompiledRules:
+    """Rules as Spark expressions. An event's ``evidence`` is the places of the rules it fires."""
+
+    def __init__(self, rules: Sequence[Row]) -> None:
+        self._sets: dict[str, list[Row]] = {}
+        for rule in sorted(rules, key=lambda rule: rule.rule_no):
+            self._sets.setdefault(rule.rule_set, []).append(rule)
+        self.evidence = {
+            f"_fired_in_{number}": F.concat_ws(
+                ",", *map(_place_if_fired, range(len(members)), members)
+            )
+            for number, members in enumerate(self._sets.values())
+        }
+
+    def fire(self, events: DataFrame) -> DataFrame:
+        """One row per event and ``rule_set``, with the rules that ``fired``; null for none."""
+
+        def listed(places: str, members: Sequence[Row]) -> Column:
+            entries = [
+                {"rule_id": F.lit(rule.rule_id), "points": F.lit(rule.points)} for rule in members
+            ]
+            by_place = F.array(*[F.struct(*named(entry)) for entry in entries])
+            fired = F.transform(F.split(places, ","), lambda place: by_place[place.cast("int")])
+            return F.when(F.col(places) != "", fired)
+
+        per_set = one_row_each(
+            {"rule_set": F.lit(rule_set), "fired": listed(places, members)}
+            for places, (rule_set, members) in zip(self.evidence, self._sets.items())
+        )
+        return events.select("*", per_set).drop(*self.evidence)
+
+
+class _JoinedRules:
+    """Rules as data, interpreted on the executors. An event's ``evidence`` is all its sensors."""
+
+    def __init__(self, rules: DataFrame) -> None:
+        entry = F.struct("rule_no", "rule_id", "points", "conditions")
+        self._sets = rules.groupBy("rule_set").agg(
+            F.sort_array(F.collect_list(entry)).alias("_rules")
+        )
+        self.evidence = {"_sensors": F.array(*map(comparable, SENSORS))}
+
+    def fire(self, events: DataFrame) -> DataFrame:
+        """Send a copy of each rule set to each share of the events, and list what ``fired``."""
+
+        def is_met(condition: Column) -> Column:
+            value = F.map_from_arrays(F.lit(list(SENSORS)), "_sensors")[condition["sensor"]]
+            tests = {sign: test(value, condition["bound"]) for sign, test in _COMPARISONS.items()}
+            return holds(translate(condition["op"], tests))
+
+        salts = _SHARES_PER_PARTITION * int(
+            events.sparkSession.conf.get("spark.sql.shuffle.partitions")
+        )
+        copies = for_every_salt(self._sets, salts).hint("merge")
+        fired = F.filter("_rules", lambda rule: F.forall(rule["conditions"], is_met))
+        pairs = salted(events, F.struct("*"), salts).join(copies, SALT)
+        return pairs.withColumn("fired", fired).drop(SALT, "_rules", *self.evidence)
+
+
+def _prepared(catalogues: DataFrame) -> _CompiledRules | _JoinedRules:
+    """Check and measure the rules. Those too faulty to fire get null ``conditions``."""
 
     def is_sound(condition: Column) -> Column:
         is_known = condition["sensor"].isin(*SENSORS) & condition["op"].isin(*_COMPARISONS)
         return holds(is_known & comparable(condition["bound"]).isNotNull())
 
     can_fire = (F.size("conditions") > 0) & F.forall("conditions", is_sound)
-    return catalogues.select(
+    rules = catalogues.select(
         "rule_no",
         "rule_set",
         "rule_id",
         F.coalesce("points", F.lit(0)).alias("points"),
         F.when(can_fire, F.col("conditions")).alias("conditions"),
     )
+    (size,) = rules.agg(F.sum(F.greatest(F.size("conditions"), F.lit(1)))).first()
+    if size and size <= COMPILED_CONDITIONS.of(catalogues.sparkSession):
+        return _CompiledRules(rules.collect())
+    return _JoinedRules(rules)
 
 
-def _score_compiled(events: DataFrame, rows: Sequence[Row], keep: Sequence[str]) -> DataFrame:
-    rules = [Rule(row.rule_id, _as_sql(row.conditions), row.points) for row in rows]
-    by_set: dict[str, list[tuple[Rule, Column]]] = {}
-    for row, flagged in zip(rows, rule_flags(rules), strict=True):
-        by_set.setdefault(row.rule_set, []).append(flagged)
-    outcomes = one_row_each(
-        {
-            "rule_set": F.lit(rule_set),
-            "score": risk_score(flags),
-            "triggered_rules": names_where((rule.id, flag) for rule, flag in flags),
-            "any_fired": any_of(flag for _, flag in flags),
-        }
-        for rule_set, flags in by_set.items()
-    )
-    return evaluate_rules(events, rules).select(SEQ, *keep, outcomes)
-
-
-def _as_sql(conditions: Sequence[Row] | None) -> str:
+def _place_if_fired(place: int, rule: Row) -> Column:
     """Sensors and signs come from fixed lists by now, so they are safe to put into SQL."""
-    tests = [f"{sensor} {sign} double('{bound!r}')" for sensor, sign, bound in conditions or ()]
-    return " AND ".join(tests) or "false"
-
-
-def _score_joined(events: DataFrame, rules: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Send a copy of each rule set to each share of the events, and interpret it there."""
-
-    def is_met(condition: Column) -> Column:
-        value = F.col("_sensors")[condition["sensor"]]
-        tests = {sign: test(value, condition["bound"]) for sign, test in _COMPARISONS.items()}
-        return holds(translate(condition["op"], tests))
-
-    in_order = F.sort_array(F.collect_list(F.struct("rule_no", "rule_id", "points", "conditions")))
-    sets = rules.groupBy("rule_set").agg(in_order.alias("_rules"))
-    salts = _SHARES_PER_PARTITION * int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sensors = F.map_from_arrays(F.lit(list(SENSORS)), F.array(*map(comparable, SENSORS)))
-    shares = salted(events.select(SEQ, *keep, sensors.alias("_sensors")), SEQ, salts)
-    fired = F.filter("_rules", lambda rule: F.forall(rule["conditions"], is_met))
-    return (
-        shares.join(for_every_salt(sets, salts).hint("merge"), SALT)
-        .withColumn("_fired", fired)
-        .select(
-            SEQ,
-            *keep,
-            "rule_set",
-            F.aggregate("_fired.points", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("score"),
-            F.array_join("_fired.rule_id", ",").alias("triggered_rules"),
-            (F.size("_fired") > 0).alias("any_fired"),
-        )
-    )
+    tests = [
+        f"nanvl({sensor}, NULL) {sign} double('{bound!r}')"
+        for sensor, sign, bound in rule.conditions or ()
+    ]
+    return F.expr(f"if({' AND '.join(tests) or 'false'}, '{place}', NULL)")
+
+
+def _with_scores(judged: DataFrame) -> DataFrame:
+    zero = F.lit(0).cast("bigint")
+    outcome = {
+        "score": F.coalesce(F.aggregate("fired.points", zero, lambda a, b: a + b), zero),
+        "triggered_rules": F.concat_ws(",", "fired.rule_id"),
+        "any_fired": holds(F.size("fired") > 0),
+    }
+    return judged.withColumns(outcome).withColumn("risk_level", risk_level("score")).drop("fired")

@@ -52,7 +52,9 @@ def encode_telemetry(states: DataFrame, order: str = SEQ) -> DataFrame:
         F.lit("OPERATIONAL").alias("status"),
     )
     groups = [F.struct(*sensors).alias(group) for group, sensors in SENSOR_GROUPS.items()]
-    payload = F.to_json(F.struct(metadata.alias("metadata"), *groups), {"ignoreNullFields": "false"})
+    payload = F.to_json(
+        F.struct(metadata.alias("metadata"), *groups), {"ignoreNullFields": "false"}
+    )
     return quantize(states).select(
         F.col(order).alias(SEQ), F.col(REACTOR).alias("msg_key"), payload.alias("payload")
     )

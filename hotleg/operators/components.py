@@ -35,7 +35,9 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points at a smaller one has no other edge."""
-    hubs = _both_ways(edges).groupBy("hub").agg(F.min("other").alias("least"), F.count("*").alias("edges"))
+    hubs = _both_ways(edges).groupBy("hub").agg(
+        F.min("other").alias("least"), F.count("*").alias("edges")
+    )
     return hubs.where((F.col("least") < F.col("hub")) & (F.col("edges") > 1)).isEmpty()
 
 
@@ -51,4 +53,8 @@ def _link_smaller_neighbours(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return (
+        edges.join(least, "node")
+        .select(moved.alias("node"), F.col("least").alias("root"))
+        .distinct()
+    )

@@ -5,7 +5,7 @@ So the state before a reading follows from the last trigger and from whether tha
 came later, which are running aggregates.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +22,11 @@ CONTROL_SENSORS = (PRESSURE, TEMPERATURE, RADIATION, FLOW, FLUX)
 COMMAND_COLUMNS = (SEQ, REACTOR, TIME, "previous_action", "action", "reason")
 
 # Why each action is started, and why it is released. A SCRAM is never released automatically.
-TRIGGER_REASONS = {SCRAM: "COOLING_LOST", STEAM_DUMP: "PRESSURE_SURGE", EMERGENCY_BORON: "LEAK_DETECTED"}
+TRIGGER_REASONS = {
+    SCRAM: "COOLING_LOST",
+    STEAM_DUMP: "PRESSURE_SURGE",
+    EMERGENCY_BORON: "LEAK_DETECTED",
+}
 RELEASE_REASONS = {STEAM_DUMP: "PRESSURE_SAFE", EMERGENCY_BORON: "FLUX_SAFE"}
 
 _SLOPES = {"pressure_slope": PRESSURE, "temp_slope": TEMPERATURE}
@@ -49,7 +53,9 @@ def controller_inputs(usable: DataFrame, policy: Policy = STANDARD_POLICY) -> Se
 
 def trigger(policy: Policy = STANDARD_POLICY) -> Column:
     """The most urgent action that a controller input calls for; null if none, or in warm-up."""
-    pressure, slope, radiation = comparable(PRESSURE), F.col("pressure_slope"), comparable(RADIATION)
+    pressure, slope, radiation = (
+        comparable(PRESSURE), F.col("pressure_slope"), comparable(RADIATION)
+    )
     is_uncooled = (comparable(FLOW) < policy.scram_flow) | (
         comparable(TEMPERATURE) > policy.scram_temperature
     )
@@ -73,39 +79,53 @@ def releases(policy: Policy = STANDARD_POLICY) -> dict[str, Column]:
     }
 
 
-def with_states(inputs: Series, triggers: Mapping[str, Column], policy: Policy) -> Series:
-    """For each named trigger, add the state after each reading and, as ``previous_<name>``, before.
+def with_states(inputs: Series, triggers: Sequence[Column], policy: Policy) -> Series:
+    """Add the controller's ``previous_state`` and ``state`` at each of its inputs.
 
-    Several triggers are several variants of the controller run in one pass. They share the
-    releases of ``policy``.
+    Several triggers are variants of the controller that share the releases of ``policy`` and run
+    in one pass. Each input then gives one row per ``variant``, numbered from 0.
     """
     released = releases(policy)
-    history = {f"_released_{action}": latest(F.when(test, F.col(SEQ))) for action, test in released.items()}
-    previous, current = {}, {}
-    for name in triggers:
-        called, last = F.col(f"_called_{name}"), F.col(f"_last_{name}")
-        history[f"_last_{name}"] = latest(called)
-        history[f"_since_{name}"] = latest(F.when(called.isNotNull(), F.col(SEQ)))
-        released_at = translate(last, {action: F.col(f"_released_{action}") for action in released})
-        is_over = last.isNull() | (released_at > F.col(f"_since_{name}"))
-        previous[f"previous_{name}"] = F.when(is_over, NONE).otherwise(last)
-        before = F.col(f"previous_{name}")
-        current[name] = F.coalesce(called, F.when(translate(before, released), NONE), before)
-    calls = {f"_called_{name}": called for name, called in triggers.items()}
-    states = inputs.with_columns(**calls).preceding(**history)
-    states = states.with_columns(**previous).with_columns(**current)
-    return states.with_rows(states.rows.drop(*calls, *history))
+    history = {
+        f"_ended_{action}": latest(F.when(test, F.col(SEQ))) for action, test in released.items()
+    }
+    calls = {f"_called_{variant}": called for variant, called in enumerate(triggers)}
+    for variant, name in enumerate(calls):
+        history[f"_last_{variant}"] = latest(name)
+        history[f"_since_{variant}"] = latest(F.when(F.isnotnull(name), F.col(SEQ)))
+    parts = ("_called", "_last", "_since")
+    variants = one_row_each(
+        {"variant": F.lit(variant), **{part: F.col(f"{part}_{variant}") for part in parts}}
+        for variant in range(len(triggers))
+    )
+    ended_at = translate("_last", {action: F.col(f"_ended_{action}") for action in released})
+    is_over = F.isnull("_last") | (ended_at > F.col("_since"))
+    release = F.when(translate("previous_state", released), NONE)
+    return inputs.with_rows(
+        inputs.with_columns(**calls)
+        .preceding(**history)
+        .rows.select("*", variants)
+        .withColumn("previous_state", F.when(is_over, NONE).otherwise(F.col("_last")))
+        .withColumn("state", F.coalesce("_called", release, "previous_state"))
+        .drop(*calls, *history, *parts)
+    )
 
 
 def safety_states(usable: DataFrame, policy: Policy = STANDARD_POLICY) -> Series:
     """The controller's inputs with its ``previous_state`` and ``state`` at each usable reading."""
-    return with_states(controller_inputs(usable, policy), {"state": trigger(policy)}, policy)
+    return with_states(controller_inputs(usable, policy), [trigger(policy)], policy)
 
 
 def state_changes(states: Series) -> Series:
     """The command that the controller sends at each change of state, with its reason."""
-    reason = F.coalesce(translate("state", TRIGGER_REASONS), translate("previous_state", RELEASE_REASONS))
-    command = {"previous_action": F.col("previous_state"), "action": F.col("state"), "reason": reason}
+    reason = F.coalesce(
+        translate("state", TRIGGER_REASONS), translate("previous_state", RELEASE_REASONS)
+    )
+    command = {
+        "previous_action": F.col("previous_state"),
+        "action": F.col("state"),
+        "reason": reason,
+    }
     return states.where(_has_changed()).select(TIME, *named(command))
 
 
@@ -203,27 +223,32 @@ def dump_threshold_sweep(
     All variants run side by side over one shuffle of the readings.
     """
     pairs = [{"dump_pressure": p, "dump_slope": s} for p in pressures for s in slopes]
-    variants = {f"state_{number}": pair for number, pair in enumerate(pairs)}
-    triggers = {name: trigger(replace(policy, **pair)) for name, pair in variants.items()}
-    states = with_states(controller_inputs(controller_readings(readings), policy), triggers, policy)
-    commands = {"scrams": SCRAM, "steam_dumps": STEAM_DUMP, "borations": EMERGENCY_BORON, "releases": NONE}
-    steps = states.rows.select(
-        REACTOR,
-        one_row_each(
-            {"variant": F.lit(number), "previous_state": F.col(f"previous_{name}"), "state": F.col(name)}
-            for number, name in enumerate(variants)
-        ),
+    triggers = [trigger(replace(policy, **pair)) for pair in pairs]
+    steps = (
+        with_states(controller_inputs(controller_readings(readings), policy), triggers, policy).rows
     )
+    commands = {
+        "scrams": SCRAM,
+        "steam_dumps": STEAM_DUMP,
+        "borations": EMERGENCY_BORON,
+        "releases": NONE,
+    }
     is_active = F.col("state") != NONE
     counts = {
-        **{name: F.count_if(_has_changed() & (F.col("state") == to)) for name, to in commands.items()},
+        **{
+            name: F.count_if(_has_changed() & (F.col("state") == to))
+            for name, to in commands.items()
+        },
         "active_events": F.count_if(is_active),
         "reactors": F.count_distinct(REACTOR),
     }
     tally = steps.where(is_active | _has_changed()).groupBy("variant").agg(*named(counts))
     settings = readings.sparkSession.range(1).select(
         one_row_each(
-            {"variant": F.lit(number), **{name: F.lit(float(value)) for name, value in pair.items()}}
+            {
+                "variant": F.lit(number),
+                **{name: F.lit(float(value)) for name, value in pair.items()},
+            }
             for number, pair in enumerate(pairs)
         )
     )

@@ -1,5 +1,6 @@
 """Cumulative sums that catch lasting offsets too slow for the slope warnings."""
 
+from bisect import bisect_right
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -20,7 +21,9 @@ _LARGEST_OFFSET = 9e18
 _SIGNS = {"UP": 1, "DOWN": -1}
 
 
-def drift_alarms(readings: DataFrame, signal: Signal = PRESSURE_SIGNAL, threshold: int = 5000) -> DataFrame:
+def drift_alarms(
+    readings: DataFrame, signal: Signal = PRESSURE_SIGNAL, threshold: int = 5000
+) -> DataFrame:
     """A two-sided CUSUM per reactor, in thousandths of the signal's unit.
 
     One sum gathers what lies above the stable band and one what lies below; neither falls under
@@ -29,13 +32,13 @@ def drift_alarms(readings: DataFrame, signal: Signal = PRESSURE_SIGNAL, threshol
     thousandths = F.round(clamp(F.col(signal.sensor) * _PER_UNIT, _LARGEST_OFFSET)).cast("bigint")
     offset = thousandths - round(signal.target * _PER_UNIT)
     series = timeline(readings.where(is_finite(signal.sensor)), offset.alias("offset"))
-    alarms = run_recurrence(series, _DriftSums(round(signal.margin * _PER_UNIT), threshold))
+    alarms = run_recurrence(series, DriftSums(round(signal.margin * _PER_UNIT), threshold))
     return alarms.rows.select(SEQ, REACTOR, TIME, "direction", "drift_sum")
 
 
 @dataclass(frozen=True)
-class _DriftSums:
-    """The state is the upward and the downward sum."""
+class DriftSums:
+    """The CUSUM as a recurrence, whose state is the upward and the downward sum."""
 
     slack: int
     threshold: int
@@ -67,7 +70,10 @@ class _DriftSums:
         # Beyond this size an offset alarms, or empties the other sum, whatever the state.
         decisive = self.threshold + self.slack + 1
         offsets = np.clip(rows["offset"].to_numpy(), -decisive, decisive)
-        totals = {name: np.append(0, np.cumsum(sign * offsets - self.slack)) for name, sign in _SIGNS.items()}
+        totals = {
+            name: np.append(0, np.cumsum(sign * offsets - self.slack))
+            for name, sign in _SIGNS.items()
+        }
         never = len(offsets) + 1
         rises = np.minimum(*[_next_rise(total, self.threshold) for total in totals.values()])
         next_alarm = _suffix_minimum(rises)
@@ -75,8 +81,12 @@ class _DriftSums:
 
         summary = {}
         for name, total in totals.items():
-            peaks, places = np.unique(np.maximum.accumulate(total[: next_alarm[0]]), return_index=True)
-            summary[f"{name} peaks"], summary[f"{name} places"] = peaks, np.append(places, next_alarm[0])
+            peaks, places = np.unique(
+                np.maximum.accumulate(total[: next_alarm[0]]), return_index=True
+            )
+            summary[f"{name} peaks"], summary[f"{name} places"] = (
+                peaks, np.append(places, next_alarm[0])
+            )
             summary[f"{name} total"] = total[-1:]
         first_alarms = np.union1d(summary["UP places"], summary["DOWN places"])
         restarts = last_alarm[first_alarms % never]
@@ -87,15 +97,19 @@ class _DriftSums:
 
     def advance(self, summary: Mapping[str, list[float]], state: State) -> State:
         entered = dict(zip(_SIGNS, state))
-        first_alarm = min(
-            summary[f"{name} places"][np.searchsorted(summary[f"{name} peaks"], self.threshold - start, "right")]
+        peaks_below = {
+            name: bisect_right(summary[f"{name} peaks"], self.threshold - start)
             for name, start in entered.items()
-        )
+        }
+        first_alarm = min(summary[f"{name} places"][count] for name, count in peaks_below.items())
         case = summary["first alarms"].index(first_alarm)
         from_zero = {name: summary[f"{name} at end"][case] for name in _SIGNS}
         if first_alarm < summary["never"][0]:
             return list(from_zero.values())
-        return [max(from_zero[name], start + summary[f"{name} total"][0]) for name, start in entered.items()]
+        return [
+            max(from_zero[name], start + summary[f"{name} total"][0])
+            for name, start in entered.items()
+        ]
 
 
 def _suffix_minimum(values: np.ndarray) -> np.ndarray:

@@ -7,7 +7,6 @@ from hotleg.functions.columns import first_match, holds, named, present
 from hotleg.functions.numbers import comparable, finite
 from hotleg.functions.times import on_calendar, utc_day, whole_seconds
 from hotleg.operators.joins import lookup_join
-from hotleg.operators.scoring import is_alert
 from hotleg.operators.timeline import MAX_STEP_S, timeline
 from hotleg.operators.trends import is_breach
 from hotleg.profile import PRESSURE_SIGNAL, TEMPERATURE_SIGNAL, UNKNOWN
@@ -25,12 +24,14 @@ def attach_sites(rows: DataFrame, register: DataFrame, spread_by: str = SEQ) ->
     return lookup_join(rows, places, [REACTOR], spread_by).fillna(UNKNOWN, ["site", "grid_zone"])
 
 
-def daily_report(scored: DataFrame, register: DataFrame, max_step_s: float = MAX_STEP_S) -> DataFrame:
+def daily_report(
+    scored: DataFrame, register: DataFrame, max_step_s: float = MAX_STEP_S
+) -> DataFrame:
     """Covered time, time at risk, energy and dose per day for each site, each zone and the fleet.
 
     A reading lasts until the next, but not across a gap, so repeats and outages add nothing.
     """
-    series = timeline(scored.where(on_calendar(TIME)), is_alert().alias("is_alert"), POWER, RADIATION)
+    series = timeline(scored.where(on_calendar(TIME)), "is_alert", POWER, RADIATION)
     step_s = F.col("_next_time") - F.col(TIME)
     lasts_s = F.when(step_s <= max_step_s, step_s).otherwise(0.0)
 
@@ -46,7 +47,9 @@ def daily_report(scored: DataFrame, register: DataFrame, max_step_s: float = MAX
     sums = [F.sum(name).alias(name) for name in amounts]
     timed = series.lead(_next_time=TIME).rows.withColumns(amounts)
     per_reactor = timed.groupBy(REACTOR, utc_day(TIME).alias(DAY)).agg(*sums)
-    scope = first_match([(F.grouping("site") == 0, "SITE"), (F.grouping("grid_zone") == 0, "ZONE")], "FLEET")
+    scope = first_match(
+        [(F.grouping("site") == 0, "SITE"), (F.grouping("grid_zone") == 0, "ZONE")], "FLEET"
+    )
     groups = [DAY, "grid_zone", "site"]
     return (
         attach_sites(per_reactor, register, DAY)
@@ -64,10 +67,14 @@ def riskiest_reactors(scored: DataFrame, k: int = 3) -> DataFrame:
         .agg(F.max_by("score", SEQ).alias("score"))
     )
     totals = instants.groupBy(utc_day(TIME).alias(DAY), REACTOR).agg(
-        F.sum("score").alias("total_score"), F.max("score").alias("peak_score"), F.count("*").alias("events")
+        F.sum("score").alias("total_score"),
+        F.max("score").alias("peak_score"),
+        F.count("*").alias("events"),
     )
     ranking = Window.partitionBy(DAY).orderBy(F.desc("total_score"), REACTOR)
-    ranked = totals.where(F.col("total_score") > 0).withColumn("place", F.row_number().over(ranking))
+    ranked = totals.where(F.col("total_score") > 0).withColumn(
+        "place", F.row_number().over(ranking)
+    )
     return ranked.where(F.col("place") <= k).select(
         DAY, F.col("place").cast("bigint"), REACTOR, "total_score", "peak_score", "events"
     )
@@ -82,7 +89,9 @@ def unit_limit_breaches(readings: DataFrame, register: DataFrame) -> DataFrame:
     }
     listed = register.select(REACTOR, F.lit(True).alias("registered"), *standard)
     limits = {name: F.coalesce(finite(name), F.lit(value)) for name, value in standard.items()}
-    limited = lookup_join(readings.where(present(REACTOR)), listed, [REACTOR], SEQ).withColumns(limits)
+    limited = (
+        lookup_join(readings.where(present(REACTOR)), listed, [REACTOR], SEQ).withColumns(limits)
+    )
     breaches_own = (
         (comparable(PRESSURE) <= F.col("pressure_low_mpa"))
         | (comparable(PRESSURE) >= F.col("pressure_high_mpa"))
@@ -116,6 +125,13 @@ def reporting_coverage(readings: DataFrame, trailing_days: int = 7) -> DataFrame
         .withColumn("reactors", F.hll_sketch_estimate("seen"))
         .withColumn("age", F.explode(F.lit(list(range(trailing_days)))))
     )
-    own = {name: F.max(F.when(F.col("age") == 0, F.col(name))) for name in ("events", "reactors", "reactor_seconds")}
+    own = {
+        name: F.max(F.when(F.col("age") == 0, F.col(name)))
+        for name in ("events", "reactors", "reactor_seconds")
+    }
     trailing = F.hll_sketch_estimate(F.hll_union_agg("seen")).alias(f"reactors_{trailing_days}d")
-    return days.groupBy(F.date_add(DAY, "age").alias(DAY)).agg(*named(own), trailing).where(present("events"))
+    return (
+        days.groupBy(F.date_add(DAY, "age").alias(DAY))
+        .agg(*named(own), trailing)
+        .where(present("events"))
+    )

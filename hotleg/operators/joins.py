@@ -96,7 +96,7 @@ def join_near(
     after_s: float,
     on: Sequence[str] = (REACTOR,),
 ) -> DataFrame:
-    """Pair each anchor with its reactor's readings from about ``before_s`` to ``after_s`` around it.
+    """Pair each anchor with its reactor's readings from ``before_s`` before to ``after_s`` after.
 
     The join is on reactor and time cell, which spreads a busy reactor over its history. It gives
     every pair in the range once, and some just outside: callers apply their exact bounds. Both
@@ -116,7 +116,9 @@ def join_during(points: DataFrame, intervals: DataFrame, start: str, end: str) -
     is never repeated more than a few dozen times, and points probe only the grids in use.
     """
     length = F.col(end) - F.col(start)
-    fitting = F.floor(F.log(float(_CELLS_PER_INTERVAL), F.least(length / _FINEST_CELL_S, F.lit(1e30))))
+    fitting = F.floor(
+        F.log(float(_CELLS_PER_INTERVAL), F.least(length / _FINEST_CELL_S, F.lit(1e30)))
+    )
     graded = intervals.where((F.col(start) < F.col(end)) & ~F.isnan(end)).withColumn(
         "_grid", F.least(F.greatest(fitting, F.lit(0)), F.lit(_COARSEST_GRID)).cast("int")
     )

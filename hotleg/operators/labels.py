@@ -18,8 +18,12 @@ def attach_labels(readings: DataFrame, labels: DataFrame) -> DataFrame:
     the moments when one starts or ends, so they never multiply readings.
     """
     bounds = [_moment(name).alias(name) for name in ("start_epoch", "end_epoch")]
-    spans = labels.groupBy(REACTOR, *bounds).agg(F.max(F.struct("label_id", "fault")).alias("label"))
-    edges = spans.select(REACTOR, F.explode(F.array("start_epoch", "end_epoch")).alias(TIME)).distinct()
+    spans = labels.groupBy(REACTOR, *bounds).agg(
+        F.max(F.struct("label_id", "fault")).alias("label")
+    )
+    edges = (
+        spans.select(REACTOR, F.explode(F.array("start_epoch", "end_epoch")).alias(TIME)).distinct()
+    )
     covered = join_during(edges, spans, "start_epoch", "end_epoch").select(REACTOR, TIME, "label")
     changes = (
         covered.unionByName(edges, allowMissingColumns=True)

@@ -38,10 +38,14 @@ def reading_line() -> Column:
 
 def score_line() -> Column:
     """A routed score with pressure and temperature; a warning adds radiation and its rules."""
-    verdict = phrase(F.col("route"), " [", F.col("risk_level"), "] score=", F.col("score").cast("string"))
+    verdict = phrase(
+        F.col("route"), " [", F.col("risk_level"), "] score=", F.col("score").cast("string")
+    )
     values = phrase("P=", _shown(PRESSURE, 2), "MPa T=", _shown(TEMPERATURE, 1), "C")
     evidence = phrase(" Rad=", _shown(RADIATION, 4), " | Rules: ", F.col("triggered_rules"))
-    return phrase(verdict, " | ", values, F.when(F.col("route") == "WARNING", evidence).otherwise(""))
+    return phrase(
+        verdict, " | ", values, F.when(F.col("route") == "WARNING", evidence).otherwise("")
+    )
 
 
 def event_line() -> Column:
@@ -66,7 +70,9 @@ def single_line(text: Column) -> Column:
 
 def operator_log(alerts: DataFrame, commands: DataFrame) -> DataFrame:
     """Trend alerts and safety commands as one numbered log per reactor."""
-    orders = commands.select(SEQ, F.lit(COMMAND_CHANNEL).alias("channel"), REACTOR, TIME, "action", "reason")
+    orders = commands.select(
+        SEQ, F.lit(COMMAND_CHANNEL).alias("channel"), REACTOR, TIME, "action", "reason"
+    )
     events = checkpointed(alerts.unionByName(orders, allowMissingColumns=True))
     return Series.of(events, REACTOR, [SEQ, "channel"]).numbered("line_no").rows.select(
         SEQ,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotleg.functions import strict_json as sj
-from hotleg.functions.columns import holds, one_row_each
+from hotleg.functions.columns import holds, named
 
 # Member names with their types. A member may be a group of further members, one level deep.
 Layout = Mapping[str, str | Mapping[str, str]]
@@ -42,8 +42,9 @@ def parse_payloads(rows: DataFrame, layout: Layout, payload: str = "payload") ->
     values = {"well_formed": ~F.col("_needs_care") | F.col("_members").isNotNull()}
     for name, typed, careful_value in _values(layout):
         values[name] = F.when(F.col("_needs_care"), careful_value).otherwise(typed)
+    packed = parsed.withColumn("_values", F.array(F.struct(*named(values))))
     # Behind a generator, later filters cannot be pushed down into copies of the parse.
-    return parsed.select(*rows.columns, one_row_each([values]))
+    return packed.select(*rows.columns, F.inline_outer("_values"))
 
 
 def has_member(payload: Column, name: str) -> Column:
@@ -64,7 +65,9 @@ def _values(layout: Layout) -> Iterator[tuple[str, Column, Column]]:
 
 
 def _as_declared(layout: Layout) -> str:
-    types = {name: kind if isinstance(kind, str) else _as_declared(kind) for name, kind in layout.items()}
+    types = {
+        name: kind if isinstance(kind, str) else _as_declared(kind) for name, kind in layout.items()
+    }
     return "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in types.items()) + ">"
 
 

@@ -39,12 +39,22 @@ def phase_segments(
     """
     blocks = checkpointed(_fitted_blocks(readings, sensors, block_s))
     noises = [
-        F.greatest(F.percentile_approx(f"{name}_scatter", 0.5, 100), F.lit(10.0 ** -SENSOR_PLACES[name])).alias(f"{name}_noise")
+        F.greatest(
+            F.percentile_approx(f"{name}_scatter", 0.5, 100), F.lit(10.0 ** -SENSOR_PLACES[name])
+        ).alias(f"{name}_noise")
         for name in sensors
     ]
-    gauged = lookup_join(blocks, checkpointed(blocks.groupBy(REACTOR).agg(*noises)), [REACTOR], "block")
-    remembered = ["block", "end_epoch", *(f"{name}_{part}" for name in sensors for part in ("level", "move"))]
-    series = Series.of(gauged, REACTOR, ["block"]).lag(**{f"last_{name}": name for name in remembered})
+    gauged = lookup_join(
+        blocks, checkpointed(blocks.groupBy(REACTOR).agg(*noises)), [REACTOR], "block"
+    )
+    remembered = [
+        "block",
+        "end_epoch",
+        *(f"{name}_{part}" for name in sensors for part in ("level", "move")),
+    ]
+    series = Series.of(gauged, REACTOR, ["block"]).lag(
+        **{f"last_{name}": name for name in remembered}
+    )
 
     moves = {name: F.col(f"{name}_move") / F.col(f"{name}_noise") for name in sensors}
     upsets = {name: _unexplained(name) / F.col(f"{name}_noise") for name in sensors}
@@ -56,7 +66,8 @@ def phase_segments(
         "STEADY",
     )
     agreement = sum_of(
-        F.coalesce(move * F.col(f"last_{name}_move") / F.col(f"{name}_noise"), F.lit(0.0)) for name, move in moves.items()
+        F.coalesce(move * F.col(f"last_{name}_move") / F.col(f"{name}_noise"), F.lit(0.0))
+        for name, move in moves.items()
     )
     goes_on = (
         (F.col("phase") == F.col("last_phase"))
@@ -64,7 +75,10 @@ def phase_segments(
         & ((F.col("phase") != "RAMPING") | (agreement > 0))
     )
     prominence = [
-        F.struct(F.greatest(F.abs(moves[name]), upsets[name]).alias("strength"), F.lit(name).alias("sensor"))
+        F.struct(
+            F.greatest(F.abs(moves[name]), upsets[name]).alias("strength"),
+            F.lit(name).alias("sensor"),
+        )
         for name in sensors
     ]
     segments = series.with_columns(phase=phase).lag(last_phase="phase").runs(
@@ -76,7 +90,14 @@ def phase_segments(
         leader=highest(F.when(F.col("phase") != "STEADY", F.array_max(F.array(*prominence)))),
     )
     return segments.rows.select(
-        "first_seq", REACTOR, "start_epoch", "end_epoch", "phase", "events", F.col("leader.sensor").alias("leading_sensor"), "leader.strength"
+        "first_seq",
+        REACTOR,
+        "start_epoch",
+        "end_epoch",
+        "phase",
+        "events",
+        F.col("leader.sensor").alias("leading_sensor"),
+        "leader.strength",
     )
 
 

@@ -17,7 +17,7 @@ NOISY_SENSORS = (PRESSURE, TEMPERATURE, FLUX, RADIATION)
 
 
 def sensor_profile(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
-    """Per reactor and sensor: the null and the non-finite values, and the range and mean of the rest."""
+    """Per reactor and sensor: null and non-finite values, and the range and mean of the rest."""
 
     def profile(sensor: str) -> Column:
         value = finite(F.col(sensor).cast("double"))
@@ -50,8 +50,13 @@ def frozen_sensors(
 
     def repeats(w: WindowSpec) -> dict[str, Column]:
         follows = F.col(TIME) - F.lag(TIME).over(w) <= max_step_s
-        flags = {f"_repeats_{name}": holds(follows & (finite(name) == F.lag(name).over(w))) for name in sensors}
-        return flags | {f"_repeated_{name}": finite(name) == F.lead(name).over(w) for name in sensors}
+        flags = {
+            f"_repeats_{name}": holds(follows & (finite(name) == F.lag(name).over(w)))
+            for name in sensors
+        }
+        return flags | {
+            f"_repeated_{name}": finite(name) == F.lead(name).over(w) for name in sensors
+        }
 
     per_sensor = one_row_each(
         {
@@ -81,9 +86,13 @@ def frozen_sensors(
     )
 
 
-def lateness_sweep(readings: DataFrame, delays_s: Sequence[int] = (0, 5, 30, 300, 3600)) -> DataFrame:
-    """How many readings a watermark of each delay would leave behind, fleet-wide and per reactor."""
-    timed = readings.where(on_calendar(TIME)).select(REACTOR, SEQ, whole_seconds(TIME).alias("second"))
+def lateness_sweep(
+    readings: DataFrame, delays_s: Sequence[int] = (0, 5, 30, 300, 3600)
+) -> DataFrame:
+    """How many readings each watermark delay would leave behind, fleet-wide and per reactor."""
+    timed = readings.where(on_calendar(TIME)).select(
+        REACTOR, SEQ, whole_seconds(TIME).alias("second")
+    )
 
     def late_counts(rows: DataFrame, scope: str) -> DataFrame:
         series = Series.of(rows, REACTOR, [SEQ]).preceding(newest=highest("second"))
@@ -91,7 +100,10 @@ def lateness_sweep(readings: DataFrame, delays_s: Sequence[int] = (0, 5, 30, 300
         late = {f"late_{delay}": F.count_if(behind_s > delay) for delay in delays_s}
         return series.rows.agg(F.count("*").alias("events"), *named(late)).select(
             "events",
-            one_row_each({"delay_s": F.lit(delay).cast("bigint"), scope: F.col(f"late_{delay}")} for delay in delays_s),
+            one_row_each(
+                {"delay_s": F.lit(delay).cast("bigint"), scope: F.col(f"late_{delay}")}
+                for delay in delays_s
+            ),
         )
 
     fleet = late_counts(timed.withColumn(REACTOR, F.lit("fleet")), "late_in_fleet")

@@ -26,7 +26,9 @@ def field_census(messages: DataFrame) -> DataFrame:
         F.max("last_seq").alias("last_seq"),
     ]
     skeletons = (
-        messages.withColumns({"messages": F.lit(1), "first_seq": F.col(SEQ), "last_seq": F.col(SEQ)})
+        messages.withColumns(
+            {"messages": F.lit(1), "first_seq": F.col(SEQ), "last_seq": F.col(SEQ)}
+        )
         .groupBy(sj.skeleton(F.col("payload")).alias("skeleton"))
         .agg(*tally)
         .withColumn("parsed", sj.parse_document(sj.tag_strings(F.col("skeleton")), _MEMBERS))

@@ -4,14 +4,16 @@ Those about rules first count the events per combination of fired rules. There a
 combinations, so what follows works on a tiny table whatever the size of the history.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotleg.functions.columns import named, one_row_each
 from hotleg.functions.numbers import rounded_ratio
 from hotleg.functions.text import as_list
-from hotleg.operators.scoring import is_alert
-from hotleg.profile import RISK_LEVELS
+from hotleg.operators.scoring import rule_flags, score_events
+from hotleg.profile import RISK_LEVELS, STANDARD_RULES, Rule
 from hotleg.schema import REACTOR, SEQ
 
 EMPTY_HISTORY_MESSAGE = "Nothing has been scored yet."
@@ -35,7 +37,9 @@ def level_counts() -> dict[str, Column]:
 def score_summary(scored: DataFrame, *by: str, order: str = SEQ) -> DataFrame:
     """The score figures per group or overall, with the warnings and the first worst event."""
     per_score = scored.groupBy(*by, "score").agg(
-        F.count("*").alias("events"), F.count_if(is_alert()).alias("alerts"), F.min(order).alias(order)
+        F.count("*").alias("events"),
+        F.count_if("is_alert").alias("alerts"),
+        F.min(order).alias(order),
     )
     events = F.coalesce(F.sum("events"), F.lit(0))
     return per_score.groupBy(*by).agg(
@@ -53,12 +57,35 @@ def risk_distribution(scored: DataFrame) -> DataFrame:
     counts = scored.agg(F.count("*").alias("all"), *named(level_counts()))
     return counts.select(
         one_row_each(
-            {"risk_level": F.lit(level), "events": F.col(level), "share": F.try_divide(level, "all")}
+            {
+                "risk_level": F.lit(level),
+                "events": F.col(level),
+                "share": F.try_divide(level, "all"),
+            }
             for level in RISK_LEVELS
         )
     )
 
 
+def score_counters(events: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+    """The score figures, level counts and counts of fired rules, as ``(section, name, amount)``.
+
+    It is one aggregation without groups, and so works on a stream with a single row of state.
+    """
+    figures = [
+        *[("summary", name, figure) for name, figure in score_figures().items()],
+        *[("level", level, count) for level, count in level_counts().items()],
+        *[("rule", rule.id, F.count_if(flag)) for rule, flag in rule_flags(events, rules)],
+    ]
+    amounts = F.array(*[figure.cast("double") for _, _, figure in figures]).alias("amounts")
+    labels = F.lit([[section, name] for section, name, _ in figures])[F.col("place")]
+    counters = score_events(events, rules).agg(amounts).select(
+        F.posexplode("amounts").alias("place", "amount")
+    )
+    listed = counters.select(labels[0].alias("section"), labels[1].alias("name"), "amount")
+    return listed.where((F.col("section") != "rule") | (F.col("amount") > 0))
+
+
 def rule_counts(scored: DataFrame, order: str = SEQ) -> DataFrame:
     """Per rule that fired: how often, at how many reactors, and on which event first.
 
@@ -141,7 +168,8 @@ def stats_report(history: DataFrame, order: str = SEQ, k: int = 10, n: int = 5)
 def report_document(report: DataFrame) -> DataFrame:
     """A :func:`stats_report` as one JSON text. An empty history gives its total and a message."""
     records = F.transform(
-        "recent_events", lambda record: record.withField("triggered_rules", as_list(record["triggered_rules"]))
+        "recent_events",
+        lambda record: record.withField("triggered_rules", as_list(record["triggered_rules"])),
     )
     whole = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"})
     notice = F.to_json(F.struct("total_events", F.lit(EMPTY_HISTORY_MESSAGE).alias("message")))

@@ -1,5 +1,6 @@
 """Risk scoring. It is one projection, without a shuffle, and the same for tables and streams."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,28 +22,43 @@ from hotleg.profile import (
 )
 from hotleg.schema import HISTORY_SENSORS, REACTOR, SCORED_SENSORS, SENSORS, SEQ, TIME
 
-HISTORY_COLUMNS = (REACTOR, "score", "risk_level", "triggered_rules", *HISTORY_SENSORS, "received_at")
+HISTORY_COLUMNS = (
+    REACTOR,
+    "score",
+    "risk_level",
+    "triggered_rules",
+    *HISTORY_SENSORS,
+    "received_at",
+)
 
+_SENSOR_NAME = re.compile(rf"`?\b({'|'.join(SENSORS)})\b`?")
 
-def evaluate_rules(events: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
-    """Add ``fired``, an array with one flag per rule.
 
-    Conditions see null in place of a sensor that is NaN or absent, and a null condition does not
-    fire. So one broken sensor neither raises an alarm nor hides another sensor's.
+def rule_flags(
+    events: DataFrame, rules: Sequence[Rule] = STANDARD_RULES
+) -> list[tuple[Rule, Column]]:
+    """Each rule with whether it fires on one of the events. A null condition does not fire.
+
+    A condition in SQL sees null in place of a sensor that is NaN or absent. So one broken sensor
+    neither raises an alarm nor hides another sensor's.
     """
     names = events.columns
-    sensors = {
-        name: comparable(name) if name in names else F.lit(None).cast("double") for name in SENSORS
-    }
-    flags = [holds(_condition(rule)) for rule in rules]
-    masked = events.withColumns({"_event": F.struct(*names), **sensors})
-    return masked.select("_event.*", F.array(*flags).alias("fired"))
 
+    def guarded(mention: re.Match) -> str:
+        return f"nanvl({mention[1]}, NULL)" if mention[1] in names else "NULL"
 
-def rule_flags(rules: Sequence[Rule]) -> list[tuple[Rule, Column]]:
-    """Each of the rules given to :func:`evaluate_rules`, with its flag."""
-    fired = F.col("fired")
-    return [(rule, fired[place]) for place, rule in enumerate(rules)]
+    def flag(condition: str | Column) -> Column:
+        if isinstance(condition, Column):
+            return holds(condition)
+        return F.expr(f"({_SENSOR_NAME.sub(guarded, condition)}) IS TRUE")
+
+    return [(rule, flag(rule.condition)) for rule in rules]
+
+
+def evaluate_rules(events: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+    """Add ``fired``, a struct with one flag per rule, named by the rule's id."""
+    flags = [flag.alias(rule.id) for rule, flag in rule_flags(events, rules)]
+    return events.withColumn("fired", F.struct(*flags))
 
 
 def risk_score(flags: Sequence[tuple[Rule, Column]]) -> Column:
@@ -56,29 +72,25 @@ def risk_level(score: ColumnOrName, ceilings: Sequence[int] = LEVEL_CEILINGS) ->
     return first_match([(column(score) <= top, level) for top, level in cases], RISK_LEVELS[-1])
 
 
-def is_alert(levels: Sequence[str] = ALERT_LEVELS) -> Column:
-    """Whether a scored event calls for a warning."""
-    return F.col("risk_level").isin(*levels)
-
-
 def score_events(
     events: DataFrame,
     rules: Sequence[Rule] = STANDARD_RULES,
     ceilings: Sequence[int] = LEVEL_CEILINGS,
 ) -> DataFrame:
-    """Add ``score``, ``risk_level`` and the evidence for them.
+    """Add ``score``, ``risk_level``, the evidence, and ``is_alert`` for HIGH and CRITICAL.
 
     ``triggered_rules`` joins the fired rules' ids with commas, and ``details`` their descriptions
     with bars, both in catalogue order.
     """
-    flags = rule_flags(rules)
+    flags = rule_flags(events, rules)
     outcome = {
         "score": risk_score(flags),
         "triggered_rules": names_where((rule.id, flag) for rule, flag in flags),
         "details": names_where(((rule.description, flag) for rule, flag in flags), "|"),
     }
-    scored = evaluate_rules(events, rules).withColumns(outcome).drop("fired")
-    return scored.withColumn("risk_level", risk_level("score", ceilings))
+    scored = events.withColumns(outcome)
+    is_alert = F.col("score") > ceilings[RISK_LEVELS.index(ALERT_LEVELS[0]) - 1]
+    return scored.withColumns({"risk_level": risk_level("score", ceilings), "is_alert": is_alert})
 
 
 def score_history(scored: DataFrame, order: str = SEQ) -> DataFrame:
@@ -88,7 +100,9 @@ def score_history(scored: DataFrame, order: str = SEQ) -> DataFrame:
 
 def route_alerts(scored: DataFrame, levels: Sequence[str] = ALERT_LEVELS) -> DataFrame:
     """Add ``route``: WARNING for the given levels, else OK."""
-    return scored.withColumn("route", F.when(is_alert(levels), "WARNING").otherwise("OK"))
+    return scored.withColumn(
+        "route", F.when(F.col("risk_level").isin(*levels), "WARNING").otherwise("OK")
+    )
 
 
 def fill_defaults(events: DataFrame, defaults: Mapping[str, float] = NOMINAL_VALUES) -> DataFrame:
@@ -131,7 +145,3 @@ def score_replies(scored: DataFrame, order: str = SEQ, now: Column | None = None
         as_list("details", "|").alias("details"),
         (F.current_timestamp() if now is None else now).alias("timestamp_api"),
     )
-
-
-def _condition(rule: Rule) -> Column:
-    return F.expr(rule.condition) if isinstance(rule.condition, str) else rule.condition

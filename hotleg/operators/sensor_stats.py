@@ -23,11 +23,15 @@ def sensor_quantiles(
     """Estimated :data:`QUANTILES` of each reactor's finite values, from mergeable sketches."""
 
     def summary(sensor: str) -> Column:
-        estimates = F.percentile_approx(finite(sensor), list(QUANTILES.values()), round(1 / rank_error))
+        estimates = F.percentile_approx(
+            finite(sensor), list(QUANTILES.values()), round(1 / rank_error)
+        )
         quantiles = [estimates[place].alias(name) for place, name in enumerate(QUANTILES)]
         return F.struct(F.count(finite(sensor)).alias("value_count"), *quantiles)
 
-    wide = readings.where(present(REACTOR)).groupBy(REACTOR).agg(*[summary(name).alias(name) for name in sensors])
+    wide = readings.where(present(REACTOR)).groupBy(REACTOR).agg(
+        *[summary(name).alias(name) for name in sensors]
+    )
     per_sensor = one_row_each({"sensor": F.lit(name), "summary": F.col(name)} for name in sensors)
     summaries = wide.select(REACTOR, per_sensor).select(REACTOR, "sensor", "summary.*")
     return summaries.where(F.col("value_count") > 0)
@@ -40,7 +44,11 @@ def sensor_correlations(readings: DataFrame, sensors: Sequence[str] = SCORED_SEN
     """
     pairs = list(combinations(sensors, 2))
     values = readings.where(present(REACTOR)).select(
-        REACTOR, one_row_each({"pair": F.lit(number), "a": finite(a), "b": finite(b)} for number, (a, b) in enumerate(pairs))
+        REACTOR,
+        one_row_each(
+            {"pair": F.lit(number), "a": finite(a), "b": finite(b)}
+            for number, (a, b) in enumerate(pairs)
+        ),
     )
     a, b = F.when(present("b"), F.col("a")), F.when(present("a"), F.col("b"))
     is_defined = (F.count(a) >= MIN_VALUES) & _varies(a) & _varies(b)
@@ -48,8 +56,13 @@ def sensor_correlations(readings: DataFrame, sensors: Sequence[str] = SCORED_SEN
     names = F.lit([list(pair) for pair in pairs])[F.col("pair")]
     return (
         values.groupBy(REACTOR, "pair")
-        .agg(F.count(a).alias("pairs"), F.when(is_defined, clamp(finite(correlation), 1.0)).alias("correlation"))
-        .select(REACTOR, names[0].alias("sensor_a"), names[1].alias("sensor_b"), "pairs", "correlation")
+        .agg(
+            F.count(a).alias("pairs"),
+            F.when(is_defined, clamp(finite(correlation), 1.0)).alias("correlation"),
+        )
+        .select(
+            REACTOR, names[0].alias("sensor_a"), names[1].alias("sensor_b"), "pairs", "correlation"
+        )
     )
 
 

@@ -198,7 +198,9 @@ class Series:
         """Replace each slice by what the function makes of its rows, which it gets in order."""
         ascending = [(name, "ascending") for name in self.order]
         slices = self.rows.groupBy(*self.keys, SLICE)
-        return self.with_rows(slices.applyInArrow(lambda rows: function(rows.sort_by(ascending)), schema))
+        return self.with_rows(
+            slices.applyInArrow(lambda rows: function(rows.sort_by(ascending)), schema)
+        )
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)

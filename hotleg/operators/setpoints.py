@@ -84,7 +84,9 @@ def _clip_in_tasks(histograms: DataFrame, deviations: float, max_passes: int) ->
 def _clip_across_tasks(histograms: DataFrame, deviations: float, max_passes: int) -> DataFrame:
     """What is left of a histogram is a range of values, so only the range's ends are carried on."""
     value, weight = F.col("value"), F.col("weight")
-    within = partial(lookup_join, histograms.select(*_KEYS, value, weight), on=_KEYS, spread_by="value")
+    within = partial(
+        lookup_join, histograms.select(*_KEYS, value, weight), on=_KEYS, spread_by="value"
+    )
 
     def measure(rows: DataFrame) -> DataFrame:
         mean = F.when(F.min(value) < F.max(value), F.sum(value * weight) / F.sum(weight))
@@ -101,10 +103,14 @@ def _clip_across_tasks(histograms: DataFrame, deviations: float, max_passes: int
         variance = F.sum(weight * (value - F.col("setpoint")) ** 2) / F.sum(weight)
         return checkpointed(left.groupBy(*ranges.columns).agg(F.sqrt(variance).alias("spread")))
 
-    figures = measure(histograms.withColumns({name: F.lit(None).cast(kind) for name, kind in _FIGURES.items()}))
+    figures = measure(
+        histograms.withColumns({name: F.lit(None).cast(kind) for name, kind in _FIGURES.items()})
+    )
     is_far = F.abs(value - F.col("setpoint")) > deviations * F.col("spread") + _SLACK
     for passes in range(1, max_passes + 1):
-        figures = measure(within(figures).where(value.between(F.col("low"), F.col("high")) & ~is_far))
+        figures = measure(
+            within(figures).where(value.between(F.col("low"), F.col("high")) & ~is_far)
+        )
         if figures.where(F.col("rounds") == passes).isEmpty():
             break
     return figures.select(*_KEYS, *_FIGURES)

@@ -27,15 +27,19 @@ from hotleg.sources.storage import checkpointed
 SENSOR_SCALES = {PRESSURE: 1.0, TEMPERATURE: 10.0}
 
 _TILE = ["label_id", "template_id", "part", "template_part"]
-_WARPED = ", ".join(f"{name} bigint" for name in _TILE) + ", bottom array<double>, right array<double>"
+_WARPED = (
+    ", ".join(f"{name} bigint" for name in _TILE) + ", bottom array<double>, right array<double>"
+)
 _RESULT = "label_id bigint, template_fault string, template_id bigint, distance double"
 
 
 def match_fault_shapes(readings: DataFrame, labels: DataFrame) -> DataFrame:
-    """The warping distance of each label's trace from the first noted trace of each kind of fault."""
+    """The warping distance of each label's trace from the first noted one of each fault."""
     spark = readings.sparkSession
     parts = checkpointed(_trace_parts(readings, labels))
-    traces = parts.groupBy("label_id", "fault").agg(F.max("part").alias("last"), F.sum("size").alias("size"))
+    traces = parts.groupBy("label_id", "fault").agg(
+        F.max("part").alias("last"), F.sum("size").alias("size")
+    )
     first = F.min(F.struct("label_id", "last", "size")).alias("template")
     kinds = traces.groupBy("fault").agg(first, F.max("last").alias("last")).collect()
     templates = {kind.fault: kind.template for kind in kinds if kind.fault is not None}
@@ -43,17 +47,25 @@ def match_fault_shapes(readings: DataFrame, labels: DataFrame) -> DataFrame:
         return spark.createDataFrame([], _RESULT)
 
     faults = {template.label_id: fault for fault, template in templates.items()}
-    template_parts = parts.where(F.col("label_id").isin(*faults)).select("label_id", "part", "points")
+    template_parts = parts.where(F.col("label_id").isin(*faults)).select(
+        "label_id", "part", "points"
+    )
     template_parts = template_parts.toDF("template_id", "template_part", "template_points")
-    pairs = parts.select("*", one_row_each({"template_id": F.lit(key).cast("bigint")} for key in faults))
+    pairs = parts.select(
+        "*", one_row_each({"template_id": F.lit(key).cast("bigint")} for key in faults)
+    )
     template_size = sum(template.size for template in templates.values())
     diagonals = 1 + max(kind.last for kind in kinds) + max(t.last for t in templates.values())
 
     warped: list[DataFrame] = []
     for diagonal in range(diagonals):
         tiles = pairs.withColumn("template_part", diagonal - F.col("part"))
-        tiles = lookup_join(tiles, template_parts, ["template_id", "template_part"], "label_id", template_size)
-        tiles = _with_borders(tiles.where(F.isnotnull("template_points")), warped[-1] if warped else None)
+        tiles = lookup_join(
+            tiles, template_parts, ["template_id", "template_part"], "label_id", template_size
+        )
+        tiles = _with_borders(
+            tiles.where(F.isnotnull("template_points")), warped[-1] if warped else None
+        )
         spread = tiles.repartition(spark.sparkContext.defaultParallelism, *_TILE)
         done = spread.mapInPandas(_warp_tiles, _WARPED)
         warped.append(checkpointed(done) if diagonal + 1 < diagonals else done)
@@ -65,7 +77,9 @@ def match_fault_shapes(readings: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _trace_parts(readings: DataFrame, labels: DataFrame) -> DataFrame:
     """Each label's readings in time order, in parts of bounded size with flattened ``points``."""
-    points = readings.where(all_of(map(is_finite, SENSOR_SCALES))).select(REACTOR, TIME, SEQ, *SENSOR_SCALES)
+    points = readings.where(all_of(map(is_finite, SENSOR_SCALES))).select(
+        REACTOR, TIME, SEQ, *SENSOR_SCALES
+    )
     fault = F.when(F.col("fault").isin(*FAULTS), F.col("fault")).alias("fault")
     spans = labels.where(is_finite("start_epoch") & is_finite("end_epoch"))
     spans = spans.select("label_id", REACTOR, "start_epoch", "end_epoch", fault)
@@ -73,7 +87,9 @@ def _trace_parts(readings: DataFrame, labels: DataFrame) -> DataFrame:
     covered = checkpointed(covered.select("label_id", "fault", TIME, SEQ, *SENSOR_SCALES))
     numbered = Series.of(covered, "label_id", [TIME, SEQ]).numbered("place").rows
     part = F.floor((F.col("place") - 1) / SLICE_ROWS.of(readings.sparkSession)).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("place", F.array(*SENSOR_SCALES).alias("point"))))
+    in_order = F.sort_array(
+        F.collect_list(F.struct("place", F.array(*SENSOR_SCALES).alias("point")))
+    )
     return numbered.groupBy("label_id", "fault", part).agg(
         F.flatten(in_order["point"]).alias("points"), F.count("*").alias("size")
     )
@@ -82,7 +98,9 @@ def _trace_parts(readings: DataFrame, labels: DataFrame) -> DataFrame:
 def _with_borders(tiles: DataFrame, previous: DataFrame | None) -> DataFrame:
     """Add the costs ``above`` and ``left`` of each tile; null at the rim of the matrix."""
     if previous is None:
-        return tiles.withColumns(dict.fromkeys(["above", "left"], F.lit(None).cast("array<double>")))
+        return tiles.withColumns(
+            dict.fromkeys(["above", "left"], F.lit(None).cast("array<double>"))
+        )
     below = previous.withColumn("part", F.col("part") + 1)
     beside = previous.withColumn("template_part", F.col("template_part") + 1)
     return tiles.join(below.select(*_TILE, F.col("bottom").alias("above")), _TILE, "left").join(
@@ -108,11 +126,17 @@ def _warp_together(tiles: pd.DataFrame) -> pd.DataFrame:
     """
     count, sensors = len(tiles), len(SENSOR_SCALES)
     scales = np.array(list(SENSOR_SCALES.values()))[:, np.newaxis]
-    heights, widths = (tiles[name].map(len).to_numpy() // sensors for name in ("points", "template_points"))
+    heights, widths = (
+        tiles[name].map(len).to_numpy() // sensors for name in ("points", "template_points")
+    )
     height, width, each = heights.max(), widths.max(), np.arange(count)
     traces = _stack(tiles["points"], height * sensors, 0.0).reshape(height, sensors, count)
-    templates = _stack(tiles["template_points"], width * sensors, 0.0).reshape(width, sensors, count)
-    above, left = _stack(tiles["above"], width + 1, np.inf), _stack(tiles["left"], height + 1, np.inf)
+    templates = (
+        _stack(tiles["template_points"], width * sensors, 0.0).reshape(width, sensors, count)
+    )
+    above, left = _stack(tiles["above"], width + 1, np.inf), _stack(
+        tiles["left"], height + 1, np.inf
+    )
     above[0, ((tiles["part"] == 0) & (tiles["template_part"] == 0)).to_numpy()] = 0.0
 
     older, old, new = np.full((3, height + 1, count), np.inf)
@@ -122,7 +146,9 @@ def _warp_together(tiles: pd.DataFrame) -> pd.DataFrame:
         top, end = max(1, diagonal - width), min(height + 1, diagonal)
         if top < end:
             gaps = traces[top - 1 : end - 1] - templates[diagonal - end : diagonal - top][::-1]
-            way_in = np.minimum(np.minimum(old[top - 1 : end - 1], old[top:end]), older[top - 1 : end - 1])
+            way_in = np.minimum(
+                np.minimum(old[top - 1 : end - 1], old[top:end]), older[top - 1 : end - 1]
+            )
             new[top:end] = way_in + (np.abs(gaps) / scales).sum(axis=1)
         if diagonal <= height:
             new[diagonal] = left[diagonal]

@@ -9,16 +9,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from hotleg.functions.columns import holds
 from hotleg.session import SLICE_ROWS
+from hotleg.sources.storage import cached
 
 SLICE = "_slice"
 
 # Caps both the heavy keys and the cuts, and so bounds every table that has a row per slice.
 # When the data asks for more, the slices grow instead.
 MAX_SLICES = 2**17
-_SAMPLES_PER_SLICE = 8
+_SAMPLES_PER_SLICE = 16
+_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
 def cut_into_slices(
@@ -30,38 +33,35 @@ def cut_into_slices(
     between any two positions, so even a mass of rows with one timestamp is spread out.
     """
     slice_rows = SLICE_ROWS.of(rows.sparkSession)
-    sizes = rows.groupBy(key).count().where(F.col("count") > slice_rows)
-    heavy = dict(sizes.orderBy(F.desc("count")).limit(MAX_SLICES).collect())
-    if not heavy:
-        return rows.withColumn(SLICE, F.lit(0)), None
+    step = min(_SAMPLES_PER_SLICE, slice_rows)
+    with cached(rows.select(key, *order).sample(step / slice_rows, seed=0)) as sample:
+        sizes = sample.groupBy(key).count().where(F.col("count") > step)
+        heavy = dict(sizes.orderBy(F.desc("count")).limit(MAX_SLICES).collect())
+        if not heavy:
+            return rows.withColumn(SLICE, F.lit(0)), None
+        is_cut = F.col(key).isin([value for value in heavy if value is not None])
+        if None in heavy:
+            is_cut |= F.col(key).isNull()
+        affordable = min(1.0, MAX_SLICES * step / sum(heavy.values()))
+        cuts = _ascending_positions(sample.where(is_cut).sample(affordable, seed=2**40))[step::step]
 
-    is_cut = F.col(key).isin([value for value in heavy if value is not None])
-    if None in heavy:
-        is_cut |= F.col(key).isNull()
-    position = F.struct(key, *order)
-    slice_rows = max(slice_rows, sum(heavy.values()) / MAX_SLICES)
-    positions = rows.where(is_cut).select(position.alias("position"))
-    cuts = _sample_cuts(positions, slice_rows)
-    position_type = positions.schema["position"].dataType.simpleString()
-    numbered = _count_cuts_passed(rows, position, position_type, cuts)
-    return numbered.withColumn(SLICE, F.when(is_cut, F.col(SLICE)).otherwise(0)), is_cut
+    placed = rows.withColumn("_position", F.when(is_cut, F.struct(key, *order)))
+    return _count_cuts_passed(placed, cuts[:MAX_SLICES]).drop("_position"), is_cut
 
 
-def _sample_cuts(positions: DataFrame, slice_rows: float) -> list[str]:
-    """Ascending positions, as JSON, about ``slice_rows`` rows apart."""
-    step = int(min(_SAMPLES_PER_SLICE, slice_rows))
-    sample = positions.sample(fraction=step / slice_rows, seed=0)
-    ascending = sample.repartition(1).sortWithinPartitions("position").select(F.to_json("position"))
-    return [text for (text,) in ascending.collect()[step - 1 :: step]][:MAX_SLICES]
+def _ascending_positions(sample: DataFrame) -> list[str]:
+    """The rows of a sample of bounded size, sorted by Spark's own rules, as JSON."""
+    ascending = sample.repartition(1).sortWithinPartitions(*sample.columns)
+    return [text for (text,) in ascending.select(F.to_json(F.struct("*"), _JSON)).collect()]
 
 
-def _count_cuts_passed(
-    rows: DataFrame, position: Column, position_type: str, cuts: Sequence[str]
-) -> DataFrame:
+def _count_cuts_passed(rows: DataFrame, cuts: Sequence[str]) -> DataFrame:
     """Number the slices by binary search among the cuts, one projection for each halving."""
+    positions = ArrayType(rows.schema["_position"].dataType)
     rows = rows.withColumn(SLICE, F.lit(0))
     for level in reversed(range(len(cuts).bit_length())):
         pivots = ",".join(cuts[2**level - 1 :: 2 ** (level + 1)])
-        pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), f"array<{position_type}>"), SLICE)
-        rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + holds(pivot <= position).cast("int"))
+        pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), positions, _JSON), SLICE)
+        has_passed = holds(F.col("_position") >= pivot)
+        rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + has_passed.cast("int"))
     return rows

@@ -28,5 +28,7 @@ def merge_spans(spans: DataFrame, key: str, gap_s: float, **folds: Fold) -> Seri
         F.min("first_time").alias("first_time"),
         *[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()],
     )
-    series = Series.of(checkpointed(cells), key, ["first_time"]).preceding(_until=highest("last_time"))
+    series = Series.of(checkpointed(cells), key, ["first_time"]).preceding(
+        _until=highest("last_time")
+    )
     return series.runs(~holds(seconds_between("_until", "first_time") <= gap_s), **folds)

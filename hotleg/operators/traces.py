@@ -33,7 +33,9 @@ def resample_to_seconds(
     seconds = F.when(first <= F.floor(time), F.sequence(first, F.floor(time)))
     is_between, share = second != time, F.try_divide(second - then, time - then)
     values = {
-        name: F.when(is_between, F.col(f"_former_{name}") + (F.col(name) - F.col(f"_former_{name}")) * share)
+        name: F.when(
+            is_between, F.col(f"_former_{name}") + (F.col(name) - F.col(f"_former_{name}")) * share
+        )
         .otherwise(F.col(name))
         for name in sensors
     }
@@ -42,7 +44,10 @@ def resample_to_seconds(
 
 
 def compress_trace(
-    readings: DataFrame, sensor: str = PRESSURE, tolerance: float = 0.02, max_step_s: float = MAX_STEP_S
+    readings: DataFrame,
+    sensor: str = PRESSURE,
+    tolerance: float = 0.02,
+    max_step_s: float = MAX_STEP_S,
 ) -> DataFrame:
     """The points from which straight lines redraw each reactor's trace within ``tolerance``.
 
@@ -58,7 +63,9 @@ def compress_trace(
     return points.map_slices(thin, points.rows.schema).rows.select(SEQ, REACTOR, TIME, sensor)
 
 
-def _corner_points(times: list[float], values: list[float], tolerance: float, max_step_s: float) -> list[int]:
+def _corner_points(
+    times: list[float], values: list[float], tolerance: float, max_step_s: float
+) -> list[int]:
     """Extend each line for as long as its slope stays among those that all skipped points allow."""
     kept, low, high = [0], -math.inf, math.inf
     for place in range(1, len(times)):

@@ -62,8 +62,12 @@ def is_eligible(signals: Sequence[Signal] = STANDARD_SIGNALS) -> Column:
 def direction(signal: Signal) -> Column:
     """STABLE, DIVERGING from the setpoint, CONVERGING on it, or NEUTRAL."""
     slope, above, below = F.col(slope_name(signal)), deviation(signal) > 0, deviation(signal) < 0
-    leaves = (above & (slope > signal.diverging_above)) | (below & (slope < -signal.diverging_below))
-    nears = (above & (slope < -signal.converging_above)) | (below & (slope > signal.converging_below))
+    leaves = (above & (slope > signal.diverging_above)) | (
+        below & (slope < -signal.diverging_below)
+    )
+    nears = (above & (slope < -signal.converging_above)) | (
+        below & (slope > signal.converging_below)
+    )
     cases = [(in_band(signal), "STABLE"), (leaves, "DIVERGING"), (nears, "CONVERGING")]
     return first_match(cases, "NEUTRAL")
 
@@ -79,13 +83,24 @@ def seconds_to_limit(signal: Signal) -> Column:
     return F.try_divide(limit_ahead(signal) - comparable(signal.sensor), slope_name(signal))
 
 
-def severity(signal: Signal) -> Column:
-    """RAPID or CREEPING if the signal diverges and its limit is near for that speed; else null."""
-    speed, eta = F.abs(slope_name(signal)), seconds_to_limit(signal)
-    by_speed = F.when(speed >= signal.rapid, F.when(eta < signal.rapid_horizon_s, "RAPID")).when(
-        speed >= signal.creeping, F.when(eta < signal.creeping_horizon_s, "CREEPING")
-    )
-    return F.when((direction(signal) == "DIVERGING") & (eta > 0), by_speed)
+def with_outlook(rated: Series, signals: Sequence[Signal] = STANDARD_SIGNALS) -> Series:
+    """Add ``<signal>_direction``, ``<signal>_eta_s`` and ``<signal>_severity`` to rated readings.
+
+    The severity is RAPID or CREEPING if the signal diverges and its limit is near for that speed.
+    """
+    course, severities = {}, {}
+    for signal in signals:
+        heading, eta = f"{signal.name}_direction", f"{signal.name}_eta_s"
+        course |= {heading: direction(signal), eta: seconds_to_limit(signal)}
+        speed = F.abs(slope_name(signal))
+        severities[f"{signal.name}_severity"] = first_match(
+            [
+                ((F.col(heading) != "DIVERGING") | (F.col(eta) <= 0), None),
+                (speed >= signal.rapid, F.when(F.col(eta) < signal.rapid_horizon_s, "RAPID")),
+                ((speed >= signal.creeping) & (F.col(eta) < signal.creeping_horizon_s), "CREEPING"),
+            ]
+        )
+    return rated.with_columns(**course).with_columns(**severities)
 
 
 def limit_breaches(readings: DataFrame, signals: Sequence[Signal] = STANDARD_SIGNALS) -> DataFrame:
@@ -93,7 +108,9 @@ def limit_breaches(readings: DataFrame, signals: Sequence[Signal] = STANDARD_SIG
     return readings.where(is_breach(signals)).withColumn("breaches", breach_names(signals))
 
 
-def setpoint_deviation(readings: DataFrame, signals: Sequence[Signal] = STANDARD_SIGNALS) -> DataFrame:
+def setpoint_deviation(
+    readings: DataFrame, signals: Sequence[Signal] = STANDARD_SIGNALS
+) -> DataFrame:
     """Each reading's distance from the setpoints, and whether it lies in the stable bands."""
     columns = []
     for signal in signals:
@@ -103,7 +120,7 @@ def setpoint_deviation(readings: DataFrame, signals: Sequence[Signal] = STANDARD
 
 
 def usable_readings(readings: DataFrame, sensors: Sequence[str], *keep: str) -> DataFrame:
-    """The readings with a reactor, a finite time and all ``sensors``; other columns only if kept."""
+    """The readings with a reactor, a finite time and all ``sensors``, cut down to these."""
     usable = readings.where(present(REACTOR, *sensors) & is_finite(TIME))
     return usable.select(REACTOR, SEQ, TIME, *sensors, *keep)
 
@@ -134,16 +151,24 @@ def rated_readings(readings: DataFrame, signals: Sequence[Signal] = STANDARD_SIG
     return rate_signals(usable_readings(readings, [signal.sensor for signal in signals]), signals)
 
 
+def analysed_readings(readings: DataFrame, signals: Sequence[Signal]) -> DataFrame:
+    """The eligible readings with their slopes and outlook."""
+    eligible = rated_readings(readings, signals).where(is_eligible(signals))
+    return with_outlook(eligible, signals).to_frame()
+
+
 def rates_of_change(readings: DataFrame, signals: Sequence[Signal] = STANDARD_SIGNALS) -> DataFrame:
     """Each usable reading's ``dt`` and finite slopes."""
     slopes = [finite(slope_name(signal)).alias(slope_name(signal)) for signal in signals]
     return rated_readings(readings, signals).rows.select(SEQ, REACTOR, TIME, "dt", *slopes)
 
 
-def trend_directions(readings: DataFrame, signals: Sequence[Signal] = STANDARD_SIGNALS) -> DataFrame:
+def trend_directions(
+    readings: DataFrame, signals: Sequence[Signal] = STANDARD_SIGNALS
+) -> DataFrame:
     """The :func:`direction` of each signal at each eligible reading."""
-    directions = [direction(signal).alias(f"{signal.name}_direction") for signal in signals]
-    return _eligible(readings, signals).select(SEQ, REACTOR, TIME, *directions)
+    directions = [f"{signal.name}_direction" for signal in signals]
+    return analysed_readings(readings, signals).select(SEQ, REACTOR, TIME, *directions)
 
 
 def time_to_limit(readings: DataFrame, signals: Sequence[Signal] = STANDARD_SIGNALS) -> DataFrame:
@@ -154,22 +179,20 @@ def time_to_limit(readings: DataFrame, signals: Sequence[Signal] = STANDARD_SIGN
     forecasts = one_row_each(
         {
             "sensor": F.lit(signal.sensor),
-            "severity": severity(signal),
+            "severity": F.col(f"{signal.name}_severity"),
             "signal_value": F.col(signal.sensor).cast("double"),
             "slope": F.col(slope_name(signal)),
             "limit_value": limit_ahead(signal),
-            "eta_s": seconds_to_limit(signal),
+            "eta_s": F.col(f"{signal.name}_eta_s"),
         }
         for signal in signals
     )
-    rows = _eligible(readings, signals).select(SEQ, REACTOR, TIME, forecasts)
+    rows = analysed_readings(readings, signals).select(SEQ, REACTOR, TIME, forecasts)
     return rows.where(is_finite("slope") & present("limit_value"))
 
 
-def forecast_warnings(readings: DataFrame, signals: Sequence[Signal] = STANDARD_SIGNALS) -> DataFrame:
+def forecast_warnings(
+    readings: DataFrame, signals: Sequence[Signal] = STANDARD_SIGNALS
+) -> DataFrame:
     """The forecasts in which a signal leaves its setpoint and will soon reach a limit."""
     return time_to_limit(readings, signals).where(present("severity"))
-
-
-def _eligible(readings: DataFrame, signals: Sequence[Signal]) -> DataFrame:
-    return rated_readings(readings, signals).to_frame().where(is_eligible(signals))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hotleg.functions.columns import named, one_row_each, present
 from hotleg.functions.numbers import exact_mean, finite, is_finite
 from hotleg.functions.times import on_calendar, whole_seconds
-from hotleg.operators.scoring import is_alert
 from hotleg.schema import (
     FLUX,
     POWER,
@@ -51,34 +50,36 @@ def sliding_risk(
     """Warnings and scores per group in overlapping windows of ``event_time``."""
     measures = {
         "events": F.count("*"),
-        "alert_events": F.count_if(is_alert()),
+        "alert_events": F.count_if("is_alert"),
         "max_score": F.max("score"),
         "avg_score": F.sum("score") / F.count("*"),
     }
     return _per_window(scored, by, F.window("event_time", duration, step), measures)
 
 
-def finest_tier(readings: DataFrame, tier_s: int, sensors: Sequence[str] = SCORED_SENSORS) -> DataFrame:
+def finest_tier(
+    readings: DataFrame, tier_s: int, sensors: Sequence[str] = SCORED_SENSORS
+) -> DataFrame:
     """Count, mean, range and closing value per reactor, window of ``tier_s`` seconds and sensor.
 
     The sum and the closing reading's position are kept too, so that :func:`coarser_tier` is exact.
     """
-    summaries = {
-        sensor: F.struct(
-            F.count(finite(sensor)).alias("value_count"),
-            F.sum(finite(sensor)).alias("value_sum"),
-            F.min(finite(sensor)).alias("min_value"),
-            F.max(finite(sensor)).alias("max_value"),
-            F.max(F.when(is_finite(sensor), F.struct(TIME, SEQ, F.col(sensor).alias("value")))).alias(
-                "closing"
-            ),
+
+    def summary(sensor: str) -> Column:
+        value = finite(sensor)
+        reading = F.when(is_finite(sensor), F.struct(TIME, SEQ, F.col(sensor).alias("value")))
+        return F.struct(
+            F.count(value).alias("value_count"),
+            F.sum(value).alias("value_sum"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.max(reading).alias("closing"),
         )
-        for sensor in sensors
-    }
+
     wide = (
         readings.where(present(REACTOR) & on_calendar(TIME))
         .groupBy(REACTOR, _window_start(whole_seconds(TIME), tier_s))
-        .agg(*named(summaries))
+        .agg(*[summary(name).alias(name) for name in sensors])
     )
     per_sensor = one_row_each({"sensor": F.lit(name), "summary": F.col(name)} for name in sensors)
     tier = wide.select(REACTOR, "window_start", per_sensor).where(F.col("summary.value_count") > 0)

@@ -47,7 +47,9 @@ def safety_action_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def controller_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-test the controller with nine steam-dump settings around the standard one."""
     readings = read_table(spark, data_dir, "readings")
-    return control.dump_threshold_sweep(readings, pressures=(15.3, 15.5, 15.7), slopes=(0.04, 0.06, 0.08))
+    return control.dump_threshold_sweep(
+        readings, pressures=(15.3, 15.5, 15.7), slopes=(0.04, 0.06, 0.08)
+    )
 
 
 def controller_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,9 @@ def control_settings(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def readings_with_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each reading the settings that were commanded at its time."""
     history = settings.control_settings(read_table(spark, data_dir, "control_commands"))
-    return settings.attach_settings(read_table(spark, data_dir, "readings").select(SEQ, REACTOR, TIME), history)
+    return settings.attach_settings(
+        read_table(spark, data_dir, "readings").select(SEQ, REACTOR, TIME), history
+    )
 
 
 def scram_context(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

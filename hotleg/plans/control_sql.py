@@ -37,7 +37,8 @@ def controller(source: str, pressures: str = "[15.5]", slopes: str = "[0.06]") -
                     WHEN previous_action = 'STEAM_DUMP' AND p <= 14.8 THEN 'NONE'
                     WHEN previous_action = 'EMERGENCY_BORON' AND neutron_flux_pct <= 20 THEN 'NONE'
                END AS action
-        FROM (SELECT *, unnest(['NONE', 'SCRAM', 'STEAM_DUMP', 'EMERGENCY_BORON']) AS previous_action
+        FROM (SELECT *,
+                     unnest(['NONE', 'SCRAM', 'STEAM_DUMP', 'EMERGENCY_BORON']) AS previous_action
               FROM triggers)
         WHERE action <> previous_action),
     steps AS (
@@ -99,14 +100,15 @@ SELECT seq, reactor_id, ts_epoch, 'WARMUP' AS phase, 15 - reading_no AS remainin
 FROM states WHERE reading_no <= 15
 UNION ALL BY NAME
 SELECT seq, reactor_id, ts_epoch, 'MONITORING' AS phase, pressure_mpa, temp_hot_c, radiation_usvh,
-       if(isfinite(s), s, NULL) AS pressure_slope, if(isfinite(t_slope), t_slope, NULL) AS temp_slope
+       if(isfinite(s), s, NULL) AS pressure_slope,
+       if(isfinite(t_slope), t_slope, NULL) AS temp_slope
 FROM states WHERE reading_no > 15 AND state = 'NONE'
 """
 
 SAFETY_ACTION_INTERVALS = f"""{_ARCHIVE},
 periods AS (
-    SELECT min(seq) AS start_seq, reactor_id, state AS action, arg_min(ts_epoch, seq) AS start_epoch,
-           count(*) AS events, min(p) FILTER (isfinite(p)) AS min_pressure,
+    SELECT min(seq) AS start_seq, reactor_id, state AS action, count(*) AS events,
+           arg_min(ts_epoch, seq) AS start_epoch, min(p) FILTER (isfinite(p)) AS min_pressure,
            max(p) FILTER (isfinite(p)) AS max_pressure,
            max(temp_hot_c) FILTER (isfinite(temp_hot_c)) AS max_temp_hot
     FROM states GROUP BY reactor_id, step_no, state)
@@ -116,7 +118,8 @@ SELECT start_seq, reactor_id, action, start_epoch, lead(start_epoch) OVER w AS e
 FROM periods WINDOW w AS (PARTITION BY reactor_id ORDER BY start_seq) QUALIFY action <> 'NONE'
 """
 
-CONTROLLER_THRESHOLD_SWEEP = f"""{controller("readings", "[15.3, 15.5, 15.7]", "[0.04, 0.06, 0.08]")}
+CONTROLLER_THRESHOLD_SWEEP = f"""
+{controller("readings", "[15.3, 15.5, 15.7]", "[0.04, 0.06, 0.08]")}
 SELECT dump_pressure, dump_slope,
        count(*) FILTER (reading_no = step_no AND state = 'SCRAM') AS scrams,
        count(*) FILTER (reading_no = step_no AND state = 'STEAM_DUMP') AS steam_dumps,

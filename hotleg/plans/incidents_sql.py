@@ -59,7 +59,8 @@ FROM numbered GROUP BY reactor_id, flood
 """
 
 SITE_INCIDENT_CLUSTERS = f"""
-WITH RECURSIVE episodes AS MATERIALIZED (FROM ({RISK_EPISODES}) LEFT JOIN reactors USING (reactor_id)),
+WITH RECURSIVE episodes AS MATERIALIZED (
+    FROM ({RISK_EPISODES}) LEFT JOIN reactors USING (reactor_id)),
 links AS MATERIALIZED (
     SELECT a.first_seq AS near, b.first_seq AS far
     FROM episodes a JOIN episodes b

@@ -23,7 +23,14 @@ def publish_telemetry(spark: SparkSession, data_dir: str, out_dir: str | None =
     snapshots = read_table(spark, data_dir, "plant_snapshots").repartitionByRange("snapshot_id")
     topic.publish(codec.encode_telemetry(snapshots, order="snapshot_id"))
     return codec.decode_telemetry(topic.read(spark)).select(
-        F.col(SEQ).alias("snapshot_id"), "msg_key", "payload", TIME, "sensor_group", REACTOR, "status", *SENSORS
+        F.col(SEQ).alias("snapshot_id"),
+        "msg_key",
+        "payload",
+        TIME,
+        "sensor_group",
+        REACTOR,
+        "status",
+        *SENSORS,
     )
 
 
@@ -35,8 +42,8 @@ def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split messages into those every consumer can use and a quarantine that says what is wrong.
 
-    One write makes both tables, ``outlet=valid`` by day and ``outlet=quarantine`` with the untouched
-    payloads. So each message is parsed once and lands in exactly one of them.
+    One write makes both tables, ``outlet=valid`` by day and ``outlet=quarantine`` with the
+    untouched payloads. So each message is parsed once and lands in exactly one of them.
     """
     valid = codec.is_valid()
     verdicts = [SEQ, "verdict", "missing", "key_mismatch", "payload_bytes"]
@@ -54,16 +61,18 @@ def message_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
         utc_day(F.when(valid, F.col(TIME)).otherwise(F.unix_seconds("appended_at"))).alias(DAY),
     )
     path = f"{output_folder(spark, out_dir, 'message_quarantine')}/messages"
-    return write_table(sorted_out.hint("rebalance", "outlet", DAY), path, "outlet", DAY).select(*verdicts)
+    return write_table(
+        sorted_out.hint("rebalance", "outlet", DAY), path, "outlet", DAY
+    ).select(*verdicts)
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every field name and JSON type on the topic, to find senders that drift from the schema."""
+    """Count every field name and JSON type on the topic, to find senders that drift."""
     return field_census(read_table(spark, data_dir, "telemetry_messages"))
 
 
 def archive_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the topic's new and corrected readings into the archive: one row per reactor and instant."""
+    """Merge new and corrected readings into the archive: one row per reactor and instant."""
     archive = Archive(spark, output_folder(spark, out_dir, "archive_merge"))
     archive.load(read_table(spark, data_dir, "readings"))
     archive.merge(codec.decode_telemetry(read_table(spark, data_dir, "telemetry_messages")))

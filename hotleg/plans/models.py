@@ -14,7 +14,9 @@ from hotleg.sources.tables import read_table, write_table
 
 def fault_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn from noted faults to tell which one a reactor is in, and try it on held-out days."""
-    examples = faults.examples(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "fault_labels"))
+    examples = faults.examples(
+        read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "fault_labels")
+    )
     folder = output_folder(spark, out_dir, "fault_classifier")
     return _train_and_test(examples, faults.fit, faults.evaluate, folder, "actual", "predicted")
 
@@ -24,15 +26,21 @@ def breach_predictor(spark: SparkSession, data_dir: str, out_dir: str | None = N
     examples = breaches.examples(read_table(spark, data_dir, "readings"))
     folder = output_folder(spark, out_dir, "breach_predictor")
     columns = ("actual", "probability", "base_rate")
-    return _train_and_test(examples, breaches.fit, breaches.evaluate, folder, *columns).drop("base_rate")
+    return _train_and_test(
+        examples, breaches.fit, breaches.evaluate, folder, *columns
+    ).drop("base_rate")
 
 
-def pressure_forecast_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def pressure_forecast_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Learn to forecast pressure five readings ahead, and try it on held-out days."""
     examples = pressure.examples(read_table(spark, data_dir, "readings"))
     folder = output_folder(spark, out_dir, "pressure_forecast_model")
     columns = (PRESSURE, "actual", "predicted", "straight_line")
-    return _train_and_test(examples, pressure.fit, pressure.evaluate, folder, *columns).drop("straight_line")
+    return _train_and_test(
+        examples, pressure.fit, pressure.evaluate, folder, *columns
+    ).drop("straight_line")
 
 
 def operating_regimes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,12 +50,16 @@ def operating_regimes(spark: SparkSession, data_dir: str, out_dir: str | None =
     return assigned.select(SEQ, REACTOR, "regime", "distance")
 
 
-def multivariate_anomalies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flag combinations of sensor values that are unusual although no single threshold minds them."""
+def multivariate_anomalies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Flag unusual combinations of sensor values, which no single threshold would catch."""
     scored, model = normality.multivariate_anomalies(
         read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "fault_labels")
     )
-    write_table(model.to_frame(spark), f"{output_folder(spark, out_dir, 'multivariate_anomalies')}/model")
+    write_table(
+        model.to_frame(spark), f"{output_folder(spark, out_dir, 'multivariate_anomalies')}/model"
+    )
     return scored
 
 
@@ -58,7 +70,7 @@ def _train_and_test(
     folder: str,
     *columns: str,
 ) -> DataFrame:
-    """Store the ``examples``, the ``model``, its ``predictions`` for the test days and a ``report``."""
+    """Store the ``examples``, the ``model``, its test ``predictions`` and a ``report``."""
     stored = write_table(examples, f"{folder}/examples")
     model = fit(stored.where(~F.col("is_test")))
     model.save(f"{folder}/model")

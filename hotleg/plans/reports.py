@@ -19,7 +19,10 @@ TIERS_S = (300, 3600, DAY_S)
 
 
 def window_stats_backfill(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Sequence[date] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Store the 30-second statistics of the archive by UTC day.
 
@@ -30,19 +33,27 @@ def window_stats_backfill(
         readings = readings.where(any_of(on_day(TIME, day) for day in days))
     stats = windows.window_stats(readings.withColumn("event_time", event_time(TIME)))
     path = f"{output_folder(spark, out_dir, 'window_stats_backfill')}/windows"
-    return replace_days(stats.withColumn(DAY, utc_day(F.unix_seconds("window_start"))), path).drop(DAY)
+    return (
+        replace_days(stats.withColumn(DAY, utc_day(F.unix_seconds("window_start"))), path).drop(DAY)
+    )
 
 
-def window_rollup_tiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def window_rollup_tiers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store five-minute, hourly and daily tiers for charts; each is built from the one before."""
     folder = output_folder(spark, out_dir, "window_rollup_tiers")
     finest, *coarser = TIERS_S
     readings = read_table(spark, data_dir, "readings")
     tiers = [write_table(windows.finest_tier(readings, finest), f"{folder}/tier_{finest}")]
     for tier_s in coarser:
-        tiers.append(write_table(windows.coarser_tier(tiers[-1], tier_s), f"{folder}/tier_{tier_s}"))
+        tiers.append(
+            write_table(windows.coarser_tier(tiers[-1], tier_s), f"{folder}/tier_{tier_s}")
+        )
     figures = ("value_count", "mean_value", "min_value", "max_value", "closing_value")
-    return reduce(DataFrame.unionByName, tiers).select("tier_s", REACTOR, "window_start", "sensor", *figures)
+    return reduce(DataFrame.unionByName, tiers).select(
+        "tier_s", REACTOR, "window_start", "sensor", *figures
+    )
 
 
 def fleet_daily_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,7 +70,9 @@ def riskiest_reactors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count breaches of each reactor's own hard limits beside those of the standard limits."""
-    return fleet.unit_limit_breaches(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "reactors"))
+    return fleet.unit_limit_breaches(
+        read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "reactors")
+    )
 
 
 def approx_reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

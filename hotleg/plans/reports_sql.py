@@ -59,7 +59,8 @@ WHERE reactor_id IS NOT NULL AND {ON_CALENDAR} AND isfinite(value) GROUP BY ALL
 """
 
 _AMOUNTS = """
-count(DISTINCT reactor_id) AS reactors, sum(lasts) AS covered_s, sum(if(is_alert, lasts, 0)) AS alert_s,
+count(DISTINCT reactor_id) AS reactors, sum(lasts) AS covered_s,
+sum(if(is_alert, lasts, 0)) AS alert_s,
 sum(if(isfinite(power_mwe), power_mwe * lasts / 3600, 0)) AS energy_mwh,
 sum(if(isfinite(radiation_usvh), radiation_usvh * lasts / 3600, 0)) AS dose_usv
 """

@@ -31,23 +31,31 @@ def risk_alert_routing(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write each scored reading with a log line to the feed ``route=WARNING`` or ``route=OK``."""
     routed = scoring.route_alerts(_scored(spark, data_dir))
     lines = routed.select(SEQ, REACTOR, "route", log_lines.score_line().alias("line"))
-    return write_table(lines, f"{output_folder(spark, out_dir, 'risk_alert_routing')}/feeds", "route")
+    return write_table(
+        lines, f"{output_folder(spark, out_dir, 'risk_alert_routing')}/feeds", "route"
+    )
 
 
 def custom_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the archive against users' own rule catalogues, wherever one of their rules fires."""
-    readings, rules = read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "risk_rules")
-    scored = catalogues.score_by_catalogues(readings, rules, [REACTOR])
+    readings, rules = read_table(spark, data_dir, "readings"), read_table(
+        spark, data_dir, "risk_rules"
+    )
+    scored = catalogues.score_by_catalogues(readings, rules, [SEQ, REACTOR])
     return scored.where("any_fired").select(SEQ, "rule_set", REACTOR, *_OUTCOME)
 
 
 def rule_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-test each user catalogue against the standard rules: which readings change level?"""
-    readings, rules = read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "risk_rules")
+    readings, rules = read_table(spark, data_dir, "readings"), read_table(
+        spark, data_dir, "risk_rules"
+    )
     return catalogues.compare_with_standard(readings, rules)
 
 
-def score_request_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_request_intake(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Check raw scoring requests, score the readable ones, record them and write a reply to each.
 
     One write makes the tables ``outlet=history`` and ``outlet=quarantine``; the latter has the
@@ -68,17 +76,24 @@ def score_request_intake(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stats_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report on the scored requests in one JSON document: totals, levels, top rules, last events."""
-    accepted = scoring.score_requests(read_table(spark, data_dir, "score_requests")).where("accepted")
+    """Report on the scored requests in one document: totals, levels, top rules, last events."""
+    accepted = (
+        scoring.score_requests(read_table(spark, data_dir, "score_requests")).where("accepted")
+    )
     history = checkpointed(scoring.score_history(accepted, "request_id"))
     report = checkpointed(score_stats.stats_report(history, "request_id"))
-    score_stats.report_document(report).write.text(f"{output_folder(spark, out_dir, 'stats_report')}/report")
+    score_stats.report_document(report).write.text(
+        f"{output_folder(spark, out_dir, 'stats_report')}/report"
+    )
     return report.select(
         "total_events",
         "avg_score",
         "max_score",
         "min_score",
-        *[F.col("risk_distribution")[level].alias(f"{level.lower()}_count") for level in RISK_LEVELS],
+        *[
+            F.col("risk_distribution")[level].alias(f"{level.lower()}_count")
+            for level in RISK_LEVELS
+        ],
         _listed("top_triggered_rules", "rule", "count"),
         _listed("recent_events", "request_id", "score", "risk_level"),
     )
@@ -117,7 +132,9 @@ def rule_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each reactor's five most recently received readings with their scores."""
     last = score_stats.recent_events(read_table(spark, data_dir, "readings"), REACTOR)
-    return scoring.score_events(last).select(SEQ, REACTOR, "place", "received_at", *_OUTCOME, *HISTORY_SENSORS)
+    return scoring.score_events(last).select(
+        SEQ, REACTOR, "place", "received_at", *_OUTCOME, *HISTORY_SENSORS
+    )
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,5 +143,7 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _listed(records: str, *fields: str) -> Column:
     """An array of records as text like ``a:1,b:2``."""
-    entries = F.transform(records, lambda record: F.concat_ws(":", *[record[name] for name in fields]))
+    entries = F.transform(
+        records, lambda record: F.concat_ws(":", *[record[name] for name in fields])
+    )
     return F.array_join(entries, ",").alias(records)

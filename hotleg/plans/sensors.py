@@ -34,10 +34,14 @@ def resample_one_second(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.resample_to_seconds(read_table(spark, data_dir, "readings"))
 
 
-def pressure_trace_compression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def pressure_trace_compression(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store just enough of each pressure trace to redraw it within 0.02 MPa."""
     points = traces.compress_trace(read_table(spark, data_dir, "readings"))
-    return write_table(points, f"{output_folder(spark, out_dir, 'pressure_trace_compression')}/points")
+    return write_table(
+        points, f"{output_folder(spark, out_dir, 'pressure_trace_compression')}/points"
+    )
 
 
 def rolling_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +65,7 @@ def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_operating_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the combinations of pressure, temperature and flux at which the fleet spends its time."""
+    """Find the combinations of pressure, temperature and flux that the fleet mostly runs at."""
     return sensor_stats.frequent_operating_points(read_table(spark, data_dir, "readings"))
 
 

@@ -49,10 +49,12 @@ WITH points AS (
     WHERE reactor_id IS NOT NULL AND {ON_CALENDAR} AND isfinite(p) AND isfinite(t)
     QUALIFY seq = max(seq) OVER (PARTITION BY reactor_id, ts_epoch)),
 steps AS (
-    SELECT *, lead(ts_epoch) OVER w AS next_epoch, lead(p) OVER w AS next_p, lead(t) OVER w AS next_t
+    SELECT *, lead(ts_epoch) OVER w AS next_epoch, lead(p) OVER w AS next_p,
+           lead(t) OVER w AS next_t
     FROM points {IN_TIME_ORDER} QUALIFY next_epoch - ts_epoch <= 5),
 grid AS (
-    SELECT *, unnest(range(floor(ts_epoch)::BIGINT + 1, ceil(next_epoch)::BIGINT)) AS tick FROM steps)
+    SELECT *, unnest(range(floor(ts_epoch)::BIGINT + 1, ceil(next_epoch)::BIGINT)) AS tick
+    FROM steps)
 SELECT reactor_id, ts_epoch::BIGINT AS epoch_second, p AS pressure_mpa, t AS temp_hot_c,
        false AS interpolated
 FROM points WHERE ts_epoch = floor(ts_epoch)

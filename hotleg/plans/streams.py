@@ -19,7 +19,9 @@ from hotleg.sources.topics import FolderTopic, replay_in_halves
 from hotleg.streaming import alerts, control, feeds, monitor, scores, sessions, windows
 
 
-def stream_decode_display(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_decode_display(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Decode and flatten each message, and show every micro-batch."""
     folder = output_folder(spark, out_dir, "stream_decode_display")
     return feeds.display(_messages(spark, data_dir), folder).catch_up()
@@ -31,97 +33,131 @@ def stream_deduplicate(spark: SparkSession, data_dir: str, out_dir: str | None =
     return feeds.first_copies(_messages(spark, data_dir), folder).catch_up()
 
 
-def stream_latest_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_latest_values(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep a table of every sensor's last good value."""
     folder = output_folder(spark, out_dir, "stream_latest_values")
     return feeds.latest_values(stream_table(spark, data_dir, "readings"), folder).catch_up()
 
 
-def stream_score_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_score_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Score every message, append it to a lasting history and report the warnings."""
     folder = output_folder(spark, out_dir, "stream_score_history")
     return scores.score_history(_messages(spark, data_dir), folder).catch_up()
 
 
-def stream_running_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_running_stats(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the score figures, level counts and rule counts current since the start."""
     folder = output_folder(spark, out_dir, "stream_running_stats")
     return scores.running_stats(_messages(spark, data_dir), folder).catch_up()
 
 
-def stream_window_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_window_stats(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep ten statistics per reactor and 30-second window current over the topic."""
     folder = output_folder(spark, out_dir, "stream_window_stats")
     readings = flatten_telemetry(_messages(spark, data_dir), WINDOW_SENSORS)
     return windows.window_table(readings, folder).catch_up()
 
 
-def stream_window_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_window_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the 30-second statistics of flat readings as a table that late readings revise."""
     folder = output_folder(spark, out_dir, "stream_window_upsert")
     readings = stream_table(spark, data_dir, "readings").withColumn("event_time", event_time(TIME))
     return windows.window_table(readings, folder).catch_up()
 
 
-def stream_closed_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_closed_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Emit each 30-second window once, after five seconds of lateness, and keep no state for it."""
     folder = output_folder(spark, out_dir, "stream_closed_windows")
     readings = flatten_telemetry(_messages(spark, data_dir), WINDOW_SENSORS)
     return windows.window_table(readings, folder, "append", windows.ALLOWED_LATENESS).catch_up()
 
 
-def stream_sliding_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_sliding_risk(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Follow each site's risk over the last two minutes, refreshed every 30 seconds."""
     folder = output_folder(spark, out_dir, "stream_sliding_risk")
     register = read_table(spark, data_dir, "reactors")
     return windows.site_risk(_messages(spark, data_dir), register, folder).catch_up()
 
 
-def stream_trend_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_trend_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Raise rate-limited breach alerts, warnings and stabilisation notices from the topic."""
     folder = output_folder(spark, out_dir, "stream_trend_alerts")
     return alerts.trend_alerts(_messages(spark, data_dir), folder).catch_up()
 
 
-def stream_breach_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_breach_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Group limit breaches into one incident per burst, so that each needs one ticket."""
     folder = output_folder(spark, out_dir, "stream_breach_sessions")
     return sessions.breach_sessions(_messages(spark, data_dir), folder).catch_up()
 
 
-def stream_silent_reactors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Raise an outage when a sender is silent for over ten seconds, and close it when it resumes."""
+def stream_silent_reactors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Raise an outage when a sender is silent for over ten seconds; close it when it resumes."""
     folder = output_folder(spark, out_dir, "stream_silent_reactors")
     return sessions.outages(_messages(spark, data_dir), folder).catch_up()
 
 
-def stream_safety_controller(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_safety_controller(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Run the safety controller on the topic and publish a command at each change of action."""
     folder = output_folder(spark, out_dir, "stream_safety_controller")
     topic = FolderTopic(f"{folder}/topic")
     return control.safety_controller(_messages(spark, data_dir), folder, topic).catch_up()
 
 
-def stream_current_action(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_current_action(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep a table of each reactor's latest safety command, as the plant reads it."""
     folder = output_folder(spark, out_dir, "stream_current_action")
     return control.current_actions(_messages(spark, data_dir), folder).catch_up()
 
 
-def stream_current_settings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_current_settings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep each reactor's commanded settings current as operators' commands come in."""
     folder = output_folder(spark, out_dir, "stream_current_settings")
-    return control.current_settings(stream_table(spark, data_dir, "control_commands"), folder).catch_up()
+    return control.current_settings(
+        stream_table(spark, data_dir, "control_commands"), folder
+    ).catch_up()
 
 
-def stream_scram_confirmation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_scram_confirmation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Match shutdown commands with readings to confirm that the rods dropped within ten seconds."""
     folder = output_folder(spark, out_dir, "stream_scram_confirmation")
-    commands, readings = (stream_table(spark, data_dir, name) for name in ("control_commands", "readings"))
+    commands, readings = (
+        stream_table(spark, data_dir, name) for name in ("control_commands", "readings")
+    )
     return control.scram_confirmations(commands, readings, folder).catch_up()
 
 
-def monitor_entry_point(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def monitor_entry_point(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Rehearse a restart of the monitor in both modes, and count per reactor what it delivered.
 
     The stored messages are replayed onto a topic in two deliveries, with a stop in between.
@@ -130,9 +166,15 @@ def monitor_entry_point(spark: SparkSession, data_dir: str, out_dir: str | None
     topic, outputs = FolderTopic(f"{folder}/topic"), {}
     for _ in replay_in_halves(read_table(spark, data_dir, "telemetry_messages"), topic):
         for mode in monitor.MODES:
-            outputs[mode] = monitor.run_monitor(spark, topic, folder, mode, "earliest", availableNow=True)
-
-    totals = {"display": F.count("event_time"), "scores": F.sum("score"), "windows": F.sum("events_count")}
+            outputs[mode] = monitor.run_monitor(
+                spark, topic, folder, mode, "earliest", availableNow=True
+            )
+
+    totals = {
+        "display": F.count("event_time"),
+        "scores": F.sum("score"),
+        "windows": F.sum("events_count"),
+    }
     figures = [
         rows.groupBy(F.lit(name).alias("output_name"), REACTOR, F.lit(mode).alias("mode")).agg(
             F.count("*").alias("row_count"), totals[name].alias("total")

@@ -29,7 +29,8 @@ FROM ({scored(_TOPIC)})
 
 RUNNING_STATS = f"""
 WITH history AS MATERIALIZED ({scored(_TOPIC)})
-SELECT 'summary' AS section, unnest(['total_events', 'avg_score', 'max_score', 'min_score']) AS name,
+SELECT 'summary' AS section,
+       unnest(['total_events', 'avg_score', 'max_score', 'min_score']) AS name,
        unnest([count(*), {MEAN_SCORE}, max(score), min(score)])::DOUBLE AS amount
 FROM history
 UNION ALL

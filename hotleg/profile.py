@@ -10,7 +10,10 @@ from pyspark.sql import Column
 
 @dataclass(frozen=True, eq=False)
 class Rule:
-    """Adds ``points`` to an event's risk score if ``condition``, SQL text or a Column, holds."""
+    """Adds ``points`` to an event's risk score if its ``condition`` holds.
+
+    The condition is SQL text, in which sensors are guarded against NaN, or a Column as it is.
+    """
 
     id: str
     condition: str | Column

@@ -6,7 +6,6 @@ TIME = "ts_epoch"
 
 FLUX = "neutron_flux_pct"
 RODS = "control_rods_out_pct"
-BORON = "boron_ppm"
 TEMPERATURE = "temp_hot_c"
 PRESSURE = "pressure_mpa"
 FLOW = "flow_pct"

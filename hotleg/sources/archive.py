@@ -45,7 +45,9 @@ class Archive:
             return
         self._set_aside(readings, "loaded")
         kept = _last_per_key(readings).withColumn("outcome", F.lit("KEPT"))
-        self._root.add("readings", kept.hint("rebalance", DAY).write.format("parquet").partitionBy(DAY))
+        self._root.add(
+            "readings", kept.hint("rebalance", DAY).write.format("parquet").partitionBy(DAY)
+        )
 
     def merge(self, decoded: DataFrame) -> None:
         """Upsert decoded messages: they beat loaded readings, and messages with a lower ``seq``.
@@ -62,13 +64,17 @@ class Archive:
         winners = checkpointed(self._winners(incoming))
         if not winners.isEmpty():
             survivors = self._days_of(winners).join(winners, _KEY, "left_anti")
-            self._journal.add(uuid.uuid4().hex, survivors.unionByName(winners).write.format("parquet"))
+            self._journal.add(
+                uuid.uuid4().hex, survivors.unionByName(winners).write.format("parquet")
+            )
             self._finish_merges()
 
     def _winners(self, incoming: DataFrame) -> DataFrame:
         """The incoming readings that are new or beat the stored one, with their outcome."""
         was, was_seq = F.col("was"), F.col("was_seq")
-        stored = self._days_of(incoming).select(*_KEY, F.col("outcome").alias("was"), F.col(SEQ).alias("was_seq"))
+        stored = self._days_of(incoming).select(
+            *_KEY, F.col("outcome").alias("was"), F.col(SEQ).alias("was_seq")
+        )
         return (
             _last_per_key(incoming)
             .join(stored, _KEY, "left")
@@ -92,7 +98,9 @@ class Archive:
 
     def _set_aside(self, readings: DataFrame, name: str) -> None:
         if not self._quarantine.has(f"source={name}"):
-            self._quarantine.add(f"source={name}", readings.where(~_has_key()).write.format("parquet"))
+            self._quarantine.add(
+                f"source={name}", readings.where(~_has_key()).write.format("parquet")
+            )
 
 
 def _has_key() -> Column:
@@ -100,5 +108,7 @@ def _has_key() -> Column:
 
 
 def _last_per_key(readings: DataFrame) -> DataFrame:
-    last = readings.where(_has_key()).groupBy(*_KEY).agg(F.max_by(F.struct(*_VALUES), SEQ).alias("last"))
+    last = readings.where(_has_key()).groupBy(*_KEY).agg(
+        F.max_by(F.struct(*_VALUES), SEQ).alias("last")
+    )
     return last.select(*_KEY, "last.*", utc_day(TIME).alias(DAY))

@@ -52,7 +52,9 @@ class FolderTopic:
             missed = self.read(spark).where(F.lit(start == "latest"))
             consumer.add("joined_after", missed.agg(F.max(SEQ).alias(SEQ)).write.format("json"))
         (joined_after,) = spark.read.json(consumer.child("joined_after"), f"{SEQ} bigint").first()
-        stream = spark.readStream.schema(_MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+        stream = spark.readStream.schema(_MESSAGE_SCHEMA).parquet(
+            self.path, recursiveFileLookup=True
+        )
         return stream if joined_after is None else stream.where(F.col(SEQ) > joined_after)
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
@@ -125,7 +127,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as Kafka's records. Kafka keeps a key's order only if one producer sends the key."""
-    header = F.struct(F.lit(SEQ).alias("key"), F.col(SEQ).cast("string").cast("binary").alias("value"))
+    header = F.struct(
+        F.lit(SEQ).alias("key"), F.col(SEQ).cast("string").cast("binary").alias("value")
+    )
     return (
         messages.repartition("msg_key")
         .sortWithinPartitions(SEQ)

@@ -24,7 +24,9 @@ from hotleg.streaming.memory import IS_NEW, after_memory
 from hotleg.streaming.sinks import AppendTable, KeyedTable
 
 _CLOCK = "seq bigint, channel string, reactor_id string, ts_epoch double"
-_ALERT = f"{_CLOCK}, severity string, signal_value double, slope double, eta_s double, breaches string"
+_ALERT = (
+    f"{_CLOCK}, severity string, signal_value double, slope double, eta_s double, breaches string"
+)
 
 
 def trend_alerts(
@@ -49,13 +51,18 @@ def trend_alerts(
     def analyse(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             rated = trends.rate_signals(after_memory(batch, recent.read(before=batch_id)), signals)
-            flags = {name: F.when(F.col(IS_NEW), flag).otherwise(F.col(name)) for name, flag in latches.items()}
+            flags = {
+                name: F.when(F.col(IS_NEW), flag).otherwise(F.col(name))
+                for name, flag in latches.items()
+            }
             latched = rated.with_columns(**flags)
             with cached(latched.rows):
                 raised = feed.append(limited(latched, clocks.read(before=batch_id)), batch_id)
                 held = latched.running(**{name: latest(name) for name in latches})
                 recent.overwrite(recent_events(held.rows, REACTOR, n=SLOPE_ROWS), batch_id)
-        last = raised.groupBy(REACTOR, "channel").agg(F.max(SEQ).alias(SEQ), F.max_by(TIME, SEQ).alias(TIME))
+        last = raised.groupBy(REACTOR, "channel").agg(
+            F.max(SEQ).alias(SEQ), F.max_by(TIME, SEQ).alias(TIME)
+        )
         clocks.upsert(last, batch_id)
 
     def limited(latched: Series, last_alerts: DataFrame) -> DataFrame:

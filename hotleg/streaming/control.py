@@ -23,7 +23,9 @@ _COMMAND = (
     "seq bigint, reactor_id string, ts_epoch double, previous_action string, action string, "
     "reason string"
 )
-_ACTION = "reactor_id string, seq bigint, ts_epoch double, action string, reason string, commands bigint"
+_ACTION = (
+    "reactor_id string, seq bigint, ts_epoch double, action string, reason string, commands bigint"
+)
 _SETTINGS = (
     "reactor_id string, last_command_id bigint, rods_out double, boron double, fault string, "
     "safety_system string, commands bigint, blocked_commands bigint, aborted_commands bigint"
@@ -52,7 +54,9 @@ def safety_controller(
     return _controller(messages, folder, policy, publish)
 
 
-def current_actions(messages: DataFrame, folder: str, policy: Policy = STANDARD_POLICY) -> StreamJob:
+def current_actions(
+    messages: DataFrame, folder: str, policy: Policy = STANDARD_POLICY
+) -> StreamJob:
     """Run the controller and keep each reactor's latest command in the table ``actions``."""
     table = KeyedTable(messages.sparkSession, f"{folder}/actions", _ACTION, [REACTOR])
 
@@ -76,7 +80,11 @@ def current_settings(commands: DataFrame, folder: str) -> StreamJob:
 
 
 def scram_confirmations(
-    commands: DataFrame, readings: DataFrame, folder: str, within_s: float = 10.0, rods_in_pct: float = 1.0
+    commands: DataFrame,
+    readings: DataFrame,
+    folder: str,
+    within_s: float = 10.0,
+    rods_in_pct: float = 1.0,
 ) -> StreamJob:
     """Keep a table that says for each manual shutdown whether the rods were in within ``within_s``.
 
@@ -87,13 +95,24 @@ def scram_confirmations(
     scrams = settings.manual_scrams(commands)
     drops = readings.where(comparable(RODS) <= rods_in_pct).select(REACTOR, TIME, SEQ)
     pairs = join_near(
-        salted(drops, SEQ, _JOIN_SALTS), for_every_salt(scrams, _JOIN_SALTS), "commanded_at", 0, within_s, [REACTOR, SALT]
+        salted(drops, SEQ, _JOIN_SALTS),
+        for_every_salt(scrams, _JOIN_SALTS),
+        "commanded_at",
+        0,
+        within_s,
+        [REACTOR, SALT],
     )
     evidence = pairs.select(
-        *scrams.columns, F.col(SEQ).alias("confirming_seq"), (F.col(TIME) - F.col("commanded_at")).alias("delay_s")
+        *scrams.columns,
+        F.col(SEQ).alias("confirming_seq"),
+        (F.col(TIME) - F.col("commanded_at")).alias("delay_s"),
     ).where(F.col("delay_s").between(0, within_s))
-    news = evidence.unionByName(scrams, allowMissingColumns=True).withColumnRenamed("commanded_at", TIME)
-    table = KeyedTable(commands.sparkSession, f"{folder}/confirmations", _CONFIRMATION, [settings.COMMAND])
+    news = evidence.unionByName(
+        scrams, allowMissingColumns=True
+    ).withColumnRenamed("commanded_at", TIME)
+    table = KeyedTable(
+        commands.sparkSession, f"{folder}/confirmations", _CONFIRMATION, [settings.COMMAND]
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(_earliest_evidence(batch)) as best:
@@ -107,10 +126,14 @@ def scram_confirmations(
 def _earliest_evidence(rows: DataFrame) -> DataFrame:
     earliest = F.min(F.when(present("delay_s"), F.struct("delay_s", "confirming_seq")))
     commands = rows.groupBy(settings.COMMAND, REACTOR, TIME).agg(earliest.alias("earliest"))
-    return commands.select(settings.COMMAND, REACTOR, TIME, present("earliest").alias("confirmed"), "earliest.*")
+    return commands.select(
+        settings.COMMAND, REACTOR, TIME, present("earliest").alias("confirmed"), "earliest.*"
+    )
 
 
-def _controller(messages: DataFrame, folder: str, policy: Policy, on_commands: BatchHandler) -> StreamJob:
+def _controller(
+    messages: DataFrame, folder: str, policy: Policy, on_commands: BatchHandler
+) -> StreamJob:
     """Each micro-batch runs through the replay's operators, behind each reactor's last readings.
 
     ``recent`` keeps as many of those as the warm-up and the slope need. Each acts as a trigger for
@@ -125,10 +148,14 @@ def _controller(messages: DataFrame, folder: str, policy: Policy, on_commands: B
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            inputs = control.controller_inputs(after_memory(batch, recent.read(before=batch_id)), policy)
-            states = control.with_states(inputs, {"state": trigger}, policy)
+            inputs = control.controller_inputs(
+                after_memory(batch, recent.read(before=batch_id)), policy
+            )
+            states = control.with_states(inputs, [trigger], policy)
             with cached(states.rows) as rows:
-                commands = log.append(control.state_changes(states.where(F.col(IS_NEW))).rows, batch_id)
+                commands = log.append(
+                    control.state_changes(states.where(F.col(IS_NEW))).rows, batch_id
+                )
                 on_commands(commands, batch_id)
                 last = recent_events(rows, REACTOR, n=max(policy.warmup_rows, SLOPE_ROWS))
                 recent.overwrite(last.withColumn("known_state", F.col("state")), batch_id)

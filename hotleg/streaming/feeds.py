@@ -73,18 +73,28 @@ def first_copies(messages: DataFrame, folder: str, memory_s: int = 3600) -> Stre
 
 
 def latest_values(readings: DataFrame, folder: str) -> StreamJob:
-    """Keep each sensor's last finite value by event time, so that late readings cannot set it back."""
+    """Keep each sensor's last finite value by event time, which no late reading sets back."""
     newest = [
-        F.max(F.when(is_finite(name), F.struct(TIME, SEQ, F.col(name).cast("double").alias("signal_value")))).alias(name)
+        F.max(
+            F.when(
+                is_finite(name),
+                F.struct(TIME, SEQ, F.col(name).cast("double").alias("signal_value")),
+            )
+        ).alias(name)
         for name in SENSORS
     ]
     values = (
         placed_readings(readings)
         .groupBy(REACTOR)
         .agg(*newest)
-        .select(REACTOR, one_row_each({"sensor": F.lit(name), "newest": F.col(name)} for name in SENSORS))
+        .select(
+            REACTOR,
+            one_row_each({"sensor": F.lit(name), "newest": F.col(name)} for name in SENSORS),
+        )
         .where(present("newest"))
         .select(REACTOR, "sensor", "newest.signal_value", f"newest.{TIME}", f"newest.{SEQ}")
     )
-    table = KeyedTable(readings.sparkSession, f"{folder}/values", values.schema, [REACTOR, "sensor"])
+    table = KeyedTable(
+        readings.sparkSession, f"{folder}/values", values.schema, [REACTOR, "sensor"]
+    )
     return StreamJob(values, table.upsert, folder, table.read, "update")

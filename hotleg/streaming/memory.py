@@ -8,4 +8,6 @@ IS_NEW = "is_new"
 
 def after_memory(batch: DataFrame, remembered: DataFrame) -> DataFrame:
     """Both sets of rows, told apart by ``is_new``."""
-    return batch.withColumn(IS_NEW, F.lit(True)).unionByName(remembered.withColumn(IS_NEW, F.lit(False)))
+    return batch.withColumn(IS_NEW, F.lit(True)).unionByName(
+        remembered.withColumn(IS_NEW, F.lit(False))
+    )

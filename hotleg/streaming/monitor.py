@@ -37,7 +37,9 @@ def run_monitor(
     else:
         jobs = {
             "scores": scores.score_history(messages, f"{folder}/scores"),
-            "windows": windows.window_table(flatten_telemetry(messages, WINDOW_SENSORS), f"{folder}/windows"),
+            "windows": windows.window_table(
+                flatten_telemetry(messages, WINDOW_SENSORS), f"{folder}/windows"
+            ),
         }
     run_together(list(jobs.values()), **trigger)
     return {name: job.result() for name, job in jobs.items()}

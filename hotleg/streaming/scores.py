@@ -5,12 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotleg.functions.columns import one_row_each
 from hotleg.operators import scoring
 from hotleg.operators.catalogues import score_by_catalogues
 from hotleg.operators.codec import flatten_telemetry
 from hotleg.operators.log_lines import score_line
-from hotleg.operators.score_stats import level_counts, score_figures
+from hotleg.operators.score_stats import score_counters
 from hotleg.profile import STANDARD_RULES, Rule
 from hotleg.schema import HISTORY_SENSORS, REACTOR, SCORED_SENSORS, SEQ
 from hotleg.sources.storage import Folder
@@ -44,7 +43,7 @@ def score_history(
         "score",
         "risk_level",
         "triggered_rules",
-        scoring.is_alert().alias("is_alert"),
+        "is_alert",
         *HISTORY_SENSORS,
         F.current_timestamp().alias("received_at"),
     )
@@ -68,25 +67,9 @@ def running_stats(
 
     The whole state is one row of counters, however long the stream has run.
     """
-    flags = scoring.rule_flags(rules)
-    figures = [
-        *[("summary", name, figure) for name, figure in score_figures().items()],
-        *[("level", level, count) for level, count in level_counts().items()],
-        *[("rule", rule.id, F.count_if(flag)) for rule, flag in flags],
-    ]
 
     def tally(rows: DataFrame) -> DataFrame:
-        scored = scoring.evaluate_rules(flatten_telemetry(rows, sensors), rules)
-        scored = scored.withColumn("score", scoring.risk_score(flags))
-        amounts = F.array(*[figure.cast("double") for _, _, figure in figures]).alias("amounts")
-        counters = scored.withColumn("risk_level", scoring.risk_level("score")).agg(amounts)
-        listed = counters.select(
-            one_row_each(
-                {"section": F.lit(section), "name": F.lit(name), "amount": F.col("amounts")[place]}
-                for place, (section, name, _) in enumerate(figures)
-            )
-        )
-        return listed.where((F.col("section") != "rule") | (F.col("amount") > 0))
+        return score_counters(flatten_telemetry(rows, sensors), rules)
 
     spark, current = messages.sparkSession, tally(messages)
     table = KeyedTable(spark, f"{folder}/figures", current.schema, ["section", "name"])
@@ -98,7 +81,9 @@ def running_stats(
     return StreamJob(current, table.overwrite, folder, published, "complete")
 
 
-def catalogue_scores(messages: DataFrame, folder: str, load_catalogues: Callable[[], DataFrame]) -> StreamJob:
+def catalogue_scores(
+    messages: DataFrame, folder: str, load_catalogues: Callable[[], DataFrame]
+) -> StreamJob:
     """Score every message against rule catalogues that may be edited while the stream runs.
 
     The catalogues are loaded anew for each micro-batch. Each score notes ``catalogue_version``, a
@@ -113,7 +98,7 @@ def catalogue_scores(messages: DataFrame, folder: str, load_catalogues: Callable
         (version,) = catalogues.agg(F.format_string("v%016x", content)).first()
         if not versions.has(f"catalogue_version={version}"):
             versions.add(f"catalogue_version={version}", catalogues.write.format("parquet"))
-        scored = score_by_catalogues(batch, catalogues, [REACTOR])
+        scored = score_by_catalogues(batch, catalogues, [SEQ, REACTOR])
         scores.append(scored.withColumn("catalogue_version", F.lit(version)), batch_id)
 
     return StreamJob(flatten_telemetry(messages), score, folder, scores.read)

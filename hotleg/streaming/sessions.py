@@ -44,7 +44,9 @@ def breach_sessions(messages: DataFrame, folder: str, gap_s: float = 30.0) -> St
         "max_pressure": highest("max_pressure"),
         "max_temp_hot": highest("max_temp_hot"),
     }
-    table = KeyedTable(messages.sparkSession, f"{folder}/sessions", breaches.schema, [REACTOR, "first_time"])
+    table = KeyedTable(
+        messages.sparkSession, f"{folder}/sessions", breaches.schema, [REACTOR, "first_time"]
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -63,20 +65,28 @@ def outages(messages: DataFrame, folder: str, patience_s: float = 10.0) -> Strea
     is the topic's latest arrival time, not the wall clock, so a replay gives the same outages.
     """
     signs_of_life = messages.select("msg_key", *_as_span("appended_at"))
-    table = KeyedTable(messages.sparkSession, f"{folder}/activity", _ACTIVITY, ["msg_key", "first_time"])
+    table = KeyedTable(
+        messages.sparkSession, f"{folder}/activity", _ACTIVITY, ["msg_key", "first_time"]
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            can_change = F.isnull("resumed_at") | (F.col("resumed_at") >= _moment(batch, F.min("first_time")))
+            can_change = F.isnull("resumed_at") | (
+                F.col("resumed_at") >= _moment(batch, F.min("first_time"))
+            )
             stored = table.read(before=batch_id, where=can_change)
             spans = batch.unionByName(stored.select(*batch.columns))
             until = F.coalesce("resumed_at", _moment(spans, F.max("last_time")))
             merged = merge_spans(spans, "msg_key", patience_s).lead(resumed_at="first_time").rows
-            table.replace(stored, merged.withColumn("silent_s", seconds_between("last_time", until)), batch_id)
+            table.replace(
+                stored, merged.withColumn("silent_s", seconds_between("last_time", until)), batch_id
+            )
 
     def reported() -> DataFrame:
         silences = table.read().where(present("msg_key") & (F.col("silent_s") > patience_s))
-        return silences.select("msg_key", F.col("last_time").alias("last_heard"), "resumed_at", "silent_s")
+        return silences.select(
+            "msg_key", F.col("last_time").alias("last_heard"), "resumed_at", "silent_s"
+        )
 
     return StreamJob(signs_of_life, merge, folder, reported)
 

@@ -123,7 +123,9 @@ class KeyedTable:
             run_for_state(rows)
             return
         version = F.lit(2 * batch_id).cast("bigint") + (~is_removed).cast("int")
-        marked = rows.select(*self._schema.names, version.alias("_version"), is_removed.alias("_removed"))
+        marked = rows.select(
+            *self._schema.names, version.alias("_version"), is_removed.alias("_removed")
+        )
         self._folder.add(name, marked.write.format("parquet"))
 
     def _current(self, before: int | None) -> list[str]:

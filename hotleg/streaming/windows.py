@@ -14,7 +14,7 @@ ALLOWED_LATENESS = "5 seconds"
 
 
 def with_lateness(readings: DataFrame, delay: str | None = ALLOWED_LATENESS) -> DataFrame:
-    """Declare how far behind the newest ``event_time`` a reading may be; ``None`` for any amount."""
+    """Declare how far behind the newest ``event_time`` a reading may be; ``None`` for any."""
     return readings if delay is None else readings.withWatermark("event_time", delay)
 
 
@@ -39,11 +39,17 @@ def window_table(
 
 
 def site_risk(
-    messages: DataFrame, register: DataFrame, folder: str, mode: str = "update", lateness: str | None = None
+    messages: DataFrame,
+    register: DataFrame,
+    folder: str,
+    mode: str = "update",
+    lateness: str | None = None,
 ) -> StreamJob:
     """Follow each site's risk in sliding windows. The options are those of :func:`window_table`."""
     scored = attach_sites(score_events(flatten_telemetry(messages, SCORED_SENSORS)), register)
-    return _windows_job(windows.sliding_risk(with_lateness(scored, lateness), "site"), "site", folder, mode)
+    return _windows_job(
+        windows.sliding_risk(with_lateness(scored, lateness), "site"), "site", folder, mode
+    )
 
 
 def _windows_job(stats: DataFrame, by: str, folder: str, mode: str) -> StreamJob:
@@ -58,4 +64,6 @@ def _windows_job(stats: DataFrame, by: str, folder: str, mode: str) -> StreamJob
 
         return StreamJob(stats, append, folder, closed.read, mode)
     table = KeyedTable(spark, path, stats.schema, [by, "window_start"])
-    return StreamJob(stats, table.overwrite if mode == "complete" else table.upsert, folder, table.read, mode)
+    return StreamJob(
+        stats, table.overwrite if mode == "complete" else table.upsert, folder, table.read, mode
+    )

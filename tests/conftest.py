@@ -6,9 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from hotleg.session import BROADCAST_ROWS, COMPILED_CONDITIONS, SLICE_ROWS, build_session
+from hotleg.session import build_session
 from tests.odd_fleet import write_odd_fleet
-from tests.support import session_settings
+from tests.support import LARGE_SCALE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -41,7 +41,6 @@ def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
 
 @pytest.fixture
 def large_scale_plans(spark: SparkSession) -> Iterator[None]:
-    """Limits so low that operators take the plans meant for huge inputs."""
-    limits = {SLICE_ROWS.setting: 25, BROADCAST_ROWS.setting: 0, COMPILED_CONDITIONS.setting: 0}
-    with session_settings(spark, limits):
+    """Make the operators take the plans meant for huge inputs."""
+    with session_settings(spark, LARGE_SCALE):
         yield

@@ -14,7 +14,16 @@ from tests.support import NOMINAL, write_tables
 FIRST_EPOCH = 19_724 * 86_400 - 300.0
 NAN, INF = math.nan, math.inf
 
-_RUN_LENGTHS = {"HOT": 900, "A-1": 400, "A-2": 300, "a-1": 150, " A‑1 ": 100, "": 60, None: 80, "TINY": 3}
+_RUN_LENGTHS = {
+    "HOT": 900,
+    "A-1": 400,
+    "A-2": 300,
+    "a-1": 150,
+    " A‑1 ": 100,
+    "": 60,
+    None: 80,
+    "TINY": 3,
+}
 # Per second, how each kind of phase moves the sensors.
 _DRIFTS = (
     {},
@@ -47,10 +56,14 @@ def write_odd_fleet(folder: Path, seed: int = 0) -> None:
     tables = {
         "readings": archive,
         "telemetry_messages": [_message(rng, 10 * place, row) for place, row in enumerate(live)],
-        "plant_snapshots": [_snapshot(rng, row) for row in archive[:300] if row["reactor_id"] and row["ts_epoch"]],
+        "plant_snapshots": [
+            _snapshot(rng, row) for row in archive[:300] if row["reactor_id"] and row["ts_epoch"]
+        ],
         "score_requests": [_request(rng, row) for row in archive[::5]],
         "control_commands": _commands(rng, archive),
-        "fault_labels": [_label(rng, number, row) for number, row in enumerate(rng.sample(archive, 40))],
+        "fault_labels": [
+            _label(rng, number, row) for number, row in enumerate(rng.sample(archive, 40))
+        ],
         "reactors": _register(),
         "risk_rules": _rules(),
     }
@@ -60,7 +73,9 @@ def write_odd_fleet(folder: Path, seed: int = 0) -> None:
 
 
 def _readings(rng: random.Random, start: float) -> list[dict]:
-    rows = [row for reactor, length in _RUN_LENGTHS.items() for row in _run(rng, reactor, start, length)]
+    rows = [
+        row for reactor, length in _RUN_LENGTHS.items() for row in _run(rng, reactor, start, length)
+    ]
     rows.sort(key=lambda row: row["received_at"])
     return [row | {"seq": 7 * place + rng.randrange(7) - 100} for place, row in enumerate(rows)]
 
@@ -75,14 +90,21 @@ def _run(rng: random.Random, reactor: str | None, now: float, length: int) -> li
             now += 0 if is_stalled else 1
             for name, nominal in NOMINAL.items():
                 noise = rng.gauss(0, 3 * 10 ** -SENSOR_PLACES[name])
-                state[name] += 0 if is_frozen else drift.get(name, 0) + healing * (nominal - state[name]) + noise
+                state[name] += (
+                    0
+                    if is_frozen
+                    else drift.get(name, 0) + healing * (nominal - state[name]) + noise
+                )
             row = {name: round(value, SENSOR_PLACES[name] or None) for name, value in state.items()}
             sent = now if is_whole or is_stalled else now + rng.random() / 4
             row |= {"reactor_id": reactor, "ts_epoch": sent, "status": "OPERATIONAL"}
             for _ in range(2 if rng.random() < 0.04 else 1):
                 arrival = sent + (rng.choice([3, 40, 400]) if rng.random() < 0.03 else 0)
                 odd_times = _ODD_TIMES if len(rows) > 0.9 * length else _ODD_TIMES[:-1]
-                rows.append(_soiled(rng, row, odd_times) | {"received_at": datetime.fromtimestamp(arrival, UTC)})
+                rows.append(
+                    _soiled(rng, row, odd_times)
+                    | {"received_at": datetime.fromtimestamp(arrival, UTC)}
+                )
     return rows[:length]
 
 
@@ -100,34 +122,56 @@ def _soiled(rng: random.Random, row: dict, odd_times: tuple) -> dict:
 
 
 def _message(rng: random.Random, seq: int, row: dict) -> dict:
-    metadata = {"timestamp": row["ts_epoch"], "reactor_id": row["reactor_id"], "status": row["status"]}
-    body = {"metadata": metadata} | {group: {name: row[name] for name in names} for group, names in SENSOR_GROUPS.items()}
+    metadata = {
+        "timestamp": row["ts_epoch"],
+        "reactor_id": row["reactor_id"],
+        "status": row["status"],
+    }
+    body = {"metadata": metadata} | {
+        group: {name: row[name] for name in names} for group, names in SENSOR_GROUPS.items()
+    }
     luck, group = rng.random(), rng.choice(list(SENSOR_GROUPS))
     if luck < 0.03:
-        body[group][rng.choice(list(body[group]))] = rng.choice(["15.1", "NaN", True, [1], {"v": 1}, 7.5, 7])
+        body[group][rng.choice(list(body[group]))] = rng.choice(
+            ["15.1", "NaN", True, [1], {"v": 1}, 7.5, 7]
+        )
     elif luck < 0.05:
         body[rng.choice([group, group.upper()])] = rng.choice([None, "offline", [], {}])
-    payload = rng.choice(_BROKEN_PAYLOADS) if luck > 0.98 else json.dumps(body, ensure_ascii=luck < 0.5)
+    payload = rng.choice(_BROKEN_PAYLOADS) if luck > 0.98 else json.dumps(
+        body, ensure_ascii=luck < 0.5
+    )
     key = rng.choice([None, "relay"]) if rng.random() < 0.02 else row["reactor_id"]
     return {"seq": seq, "msg_key": key, "payload": payload, "appended_at": row["received_at"]}
 
 
 def _snapshot(rng: random.Random, row: dict) -> dict:
     unrounded = {name: row[name] + rng.random() / 7 for name in NOMINAL if row[name] is not None}
-    boron = {"boron_ppm": rng.choice([-3.9, 2**31 - 0.5, 2.0**31, NAN])} if rng.random() < 0.1 else {}
+    boron = (
+        {"boron_ppm": rng.choice([-3.9, 2**31 - 0.5, 2.0**31, NAN])} if rng.random() < 0.1 else {}
+    )
     return row | unrounded | boron | {"snapshot_id": row["seq"]}
 
 
 def _request(rng: random.Random, row: dict) -> dict:
     body = {name: row[name] for name in ("reactor_id", *SCORED_SENSORS) if rng.random() < 0.95}
     if rng.random() < 0.1:
-        body[rng.choice(["reactor_id", "PRESSURE_MPA", *SCORED_SENSORS])] = rng.choice(["3", 3, [3], True])
+        body[rng.choice(["reactor_id", "PRESSURE_MPA", *SCORED_SENSORS])] = (
+            rng.choice(["3", 3, [3], True])
+        )
     payload = rng.choice(_BROKEN_PAYLOADS) if rng.random() < 0.06 else json.dumps(body)
     return {"request_id": row["seq"], "received_at": row["received_at"], "payload": payload}
 
 
 def _commands(rng: random.Random, archive: list[dict]) -> list[dict]:
-    numbers = ["60", " 42.5 ", "+.5", "7.", "-5", "7.5e2"] * 3 + ["", "55,5", "NaN", "1e999", "1d", "5\n", "٥"]
+    numbers = ["60", " 42.5 ", "+.5", "7.", "-5", "7.5e2"] * 3 + [
+        "",
+        "55,5",
+        "NaN",
+        "1e999",
+        "1d",
+        "5\n",
+        "٥",
+    ]
     fields = {
         "rods_out": numbers,
         "boron": numbers,
@@ -137,9 +181,15 @@ def _commands(rng: random.Random, archive: list[dict]) -> list[dict]:
     rows = []
     for reading in rng.sample(archive, 180):
         if reading["reactor_id"] is not None and reading["ts_epoch"] is not None:
-            given = {name: rng.choice(values) for name, values in fields.items() if rng.random() < 0.45}
+            given = {
+                name: rng.choice(values) for name, values in fields.items() if rng.random() < 0.45
+            }
             time = reading["ts_epoch"] + rng.choice([0, 0, 0.5, -10, -25])
-            command = {"command_id": reading["seq"], "reactor_id": reading["reactor_id"], "ts_epoch": time}
+            command = {
+                "command_id": reading["seq"],
+                "reactor_id": reading["reactor_id"],
+                "ts_epoch": time,
+            }
             rows += [command | given] * rng.choice([1, 1, 1, 2, 3])
     return rows
 
@@ -157,7 +207,14 @@ def _label(rng: random.Random, number: int, reading: dict) -> dict:
 
 
 def _register() -> list[dict]:
-    columns = ("reactor_id", "site", "grid_zone", "pressure_low_mpa", "pressure_high_mpa", "temp_high_c")
+    columns = (
+        "reactor_id",
+        "site",
+        "grid_zone",
+        "pressure_low_mpa",
+        "pressure_high_mpa",
+        "temp_high_c",
+    )
     units = [
         ("HOT", "Nørd", "Z1", 13.5, NAN, None),
         ("A-1", "Süd", "Z1", None, 16.0, 310.0),
@@ -185,6 +242,12 @@ def _rules() -> list[dict]:
         ("faulty", "NOT_A_SENSOR", 10, [("true OR seq", ">", 1.0)]),
     ]
     return [
-        {"rule_no": 10 * number, "rule_set": rule_set, "rule_id": rule_id, "points": points, "conditions": conditions}
+        {
+            "rule_no": 10 * number,
+            "rule_set": rule_set,
+            "rule_id": rule_id,
+            "points": points,
+            "conditions": conditions,
+        }
         for number, (rule_set, rule_id, points, conditions) in enumerate(rules)
     ]

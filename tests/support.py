@@ -1,18 +1,23 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hotleg.schema import TABLE_SCHEMAS
+from hotleg.session import BROADCAST_ROWS, COMPILED_CONDITIONS, SLICE_ROWS
+from hotleg.streaming.jobs import StreamJob
 
 START = 1_704_067_200.0
 NOMINAL = {
@@ -34,6 +39,9 @@ NOMINAL = {
     "ambient_temp_c": 22.0,
 }
 
+# Limits so low that operators take the plans meant for huge inputs.
+LARGE_SCALE = {SLICE_ROWS.setting: 25, BROADCAST_ROWS.setting: 0, COMPILED_CONDITIONS.setting: 0}
+
 Rows = Sequence[Mapping[str, object]]
 
 
@@ -49,9 +57,37 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
             spark.conf.unset(name)
 
 
+@contextmanager
+def side_by_side(
+    request: pytest.FixtureRequest, check: Callable[..., None]
+) -> Iterator[dict[str, Future]]:
+    """Run ``check`` for the parameters of each selected test that uses the requesting fixture.
+
+    Small Spark jobs leave most cores idle, so several run at once. Gives the outcomes by test id.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    try:
+        yield {test.nodeid: pool.submit(check, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def crashing(job: StreamJob) -> StreamJob:
+    """The job, failing after it has handled a batch but before Spark has noted that."""
+
+    def handle_then_crash(batch: DataFrame, batch_id: int) -> None:
+        job.on_batch(batch, batch_id)
+        raise RuntimeError("made-up crash")
+
+    return replace(job, on_batch=handle_then_crash)
+
+
 def arrow_table(name: str, rows: Rows) -> pa.Table:
     """The rows with the schema of the input table of that name; what they lack is null."""
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name])))
+    return pa.Table.from_pylist(
+        list(rows), to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
+    )
 
 
 def frame(spark: SparkSession, name: str, rows: Rows) -> DataFrame:
@@ -104,9 +140,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: DataFrame, expected: DataFrame | pa.Table, tolerance: float = 1e-9
+) -> None:
     """Both have the same columns and, in any order, the same rows. NaN equals NaN."""
-    left, right = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    left, right = (
+        rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)
+    )
     assert left.column_names == right.column_names
     left_rows, right_rows = _sorted_rows(left), _sorted_rows(right)
     for got, wanted in zip(left_rows, right_rows):
