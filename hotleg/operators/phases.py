@@ -50,7 +50,7 @@ def phase_segments(
     remembered = [
         "block",
         "end_epoch",
-        *(f"{name}_{part}" for name in sensors for part in ("level", "move")),
+        *(f"{name}_{part}" for name in sensors for part in ("level", "move", "scatter")),
     ]
     series = Series.of(gauged, REACTOR, ["block"]).lag(
         **{f"last_{name}": name for name in remembered}
@@ -132,6 +132,7 @@ def _unexplained(name: str) -> Column:
     """How far a sensor strays within a block or jumps into it, beyond what a bent ramp would."""
     move, last_move = F.col(f"{name}_move"), F.col(f"last_{name}_move")
     step = (F.col(f"{name}_level") - move / 2) - (F.col(f"last_{name}_level") + last_move / 2)
-    jump = F.abs(step) - 2 * _BEND_ALLOWED * (F.abs(move) + F.abs(last_move))
+    leeway = _BEND_ALLOWED * (F.abs(move) + F.abs(last_move)) + F.col(f"last_{name}_scatter")
+    jump = F.abs(step) - 2 * leeway
     stray = F.col(f"{name}_scatter") - _BEND_ALLOWED * F.abs(move)
     return F.greatest(stray, F.when(F.col("last_block") + 1 == F.col("block"), jump))

@@ -7,8 +7,11 @@ SENSOR_LIST = ", ".join(SENSORS)
 
 
 def comparable(column: str) -> str:
-    """The column with null for NaN, which DuckDB too would order above every number."""
-    return f"if(isnan({column}), NULL, {column})"
+    """The column with null for NaN, which DuckDB too would order above every number.
+
+    DuckDB may fold ``isnan`` to false from Parquet statistics, which leave NaN out.
+    """
+    return f"if({column}::VARCHAR LIKE '%nan', NULL, {column})"
 
 
 def json_number(path: str, is_whole: bool = False) -> str:

@@ -3,7 +3,7 @@
 The thresholds are spelt out again on purpose, so that a slip in the profile fails a test.
 """
 
-from hotleg.plans.ingest_sql import ON_CALENDAR, json_number, with_body
+from hotleg.plans.ingest_sql import ON_CALENDAR, comparable, json_number, with_body
 from hotleg.schema import SCORED_SENSORS, SENSORS
 
 
@@ -20,20 +20,20 @@ def scored(source: str) -> str:
            {level("score")} AS risk_level, score > 40 AS is_alert,
            coalesce(array_to_string([rule[2] FOR rule IN fired], ','), '') AS triggered_rules
     FROM (SELECT *, [rule FOR rule IN [
-        CASE WHEN isnan(pressure_mpa) THEN NULL
+        CASE WHEN {comparable("pressure_mpa")} IS NULL THEN NULL
              WHEN pressure_mpa < 13 THEN (1, 'PRESSURE_CRITICAL_LOW', 40)
              WHEN pressure_mpa < 14.5 THEN (2, 'PRESSURE_WARN_LOW', 15)
              WHEN pressure_mpa > 17 THEN (3, 'PRESSURE_CRITICAL_HIGH', 40)
              WHEN pressure_mpa > 15.5 THEN (4, 'PRESSURE_WARN_HIGH', 10) END,
-        CASE WHEN isnan(temp_hot_c) THEN NULL
+        CASE WHEN {comparable("temp_hot_c")} IS NULL THEN NULL
              WHEN temp_hot_c > 340 THEN (5, 'TEMP_CRITICAL_HIGH', 45)
              WHEN temp_hot_c > 320 THEN (6, 'TEMP_WARN_HIGH', 20) END,
-        CASE WHEN isnan(neutron_flux_pct) THEN NULL
+        CASE WHEN {comparable("neutron_flux_pct")} IS NULL THEN NULL
              WHEN neutron_flux_pct > 95 THEN (7, 'NEUTRON_FLUX_CRITICAL', 30)
              WHEN neutron_flux_pct > 85 THEN (8, 'NEUTRON_FLUX_HIGH', 10) END,
         CASE WHEN flow_pct < 40 THEN (9, 'FLOW_CRITICAL_LOW', 45)
              WHEN flow_pct < 70 THEN (10, 'FLOW_WARN_LOW', 20) END,
-        CASE WHEN isnan(radiation_usvh) THEN NULL
+        CASE WHEN {comparable("radiation_usvh")} IS NULL THEN NULL
              WHEN radiation_usvh > 0.5 THEN (11, 'RADIATION_CRITICAL', 35)
              WHEN radiation_usvh > 0.2 THEN (12, 'RADIATION_ELEVATED', 15) END,
         CASE WHEN power_mwe < 10 THEN (13, 'POWER_ZERO', 30) END
@@ -48,7 +48,7 @@ HISTORY = "score, risk_level, triggered_rules, pressure_mpa, temp_hot_c, radiati
 SCORE_HISTORY = f"SELECT seq, reactor_id, {HISTORY}, received_at FROM ({SCORED})"
 
 _NOMINAL = dict(zip(SCORED_SENSORS, (60, 15, 305, 100, 0.12, 600)))
-_IS_MISSING = {name: f"coalesce(isnan({name}), true)" for name in _NOMINAL}
+_IS_MISSING = {name: f"({comparable(name)} IS NULL)" for name in _NOMINAL}
 
 SCORING_PAYLOADS = f"""
 SELECT seq, coalesce(reactor_id, 'UNKNOWN') AS reactor_id,

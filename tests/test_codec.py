@@ -21,7 +21,20 @@ WHOLE = json.dumps(
 
 # Made up for the test: payloads that are broken, or that a lenient parser would misread.
 TRICKY = [
-    *(None, "", " ", "null", "7", '"text"', "[]", "{}", " {} ", "{bad", f"[{WHOLE}]", f"﻿{WHOLE}"),
+    *(
+        None,
+        "",
+        " ",
+        "null",
+        "7",
+        '"text"',
+        "[]",
+        "{}",
+        " {} ",
+        "{bad",
+        f"[{WHOLE}]",
+        f"\ufeff{WHOLE}",
+    ),
     *(
         WHOLE + tail
         for tail in ("", "\r\n", " x", "}", ",", WHOLE, ",null", ",null]}", '],"a":[{}')
@@ -87,7 +100,8 @@ TRICKY = [
     '{"core": {"boron_ppm": "1", "boron_ppm": 2}}',
     '{"core": {"boron_ppm": 1}, "core": {"neutron_flux_pct": 2}}',
     '{"core": {"boron_ppm": 1}, "core": "offline"}',
-    '{"core": "{\\"boron_ppm\\": 1}", "output": [{"power_mwe": 1}], "Safety": {"radiation_usvh": 1}}',
+    '{"core": "{\\"boron_ppm\\": 1}", "output": [{"power_mwe": 1}]}',
+    '{"Safety": {"radiation_usvh": 1}, "output": {"POWER_MWE": 1}}',
     '{"c\\u006fre": {"boron_ppm": 1}, "core.boron_ppm": 2, "": {"": [":", "a\\":1,"]}, ":5,": 1}',
 ]
 

@@ -69,7 +69,8 @@ def test_a_planted_cause_ranks_first(spark, tmp_path):
         readings=reading_rows(flow_pct=flow, temp_hot_c=temperature) + sudden,
         control_commands=commands,
     )
-    assert tuples(incidents.incident_root_cause(spark, data_dir), "reactor_id", "kind", "place", "cause") == [
+    suspects = incidents.incident_root_cause(spark, data_dir)
+    assert tuples(suspects, "reactor_id", "kind", "place", "cause") == [
         ("NO-PAST", "UNKNOWN", 1, None),
         ("UNIT-0", "COMMAND", 1, "fault set to PUMP_FAIL"),
         ("UNIT-0", "COMMAND", 2, "boron raised"),

@@ -41,7 +41,8 @@ EDGES = {
 
 
 def test_known_scenarios(spark):
-    assert tuples(scoring.score_events(readings(spark, **SCENARIOS)), "score", "risk_level", "triggered_rules") == [
+    scored = scoring.score_events(readings(spark, **SCENARIOS))
+    assert tuples(scored, "score", "risk_level", "triggered_rules") == [
         (0, "LOW", ""),
         (55, "HIGH", "PRESSURE_CRITICAL_LOW,RADIATION_ELEVATED"),
         (65, "HIGH", "TEMP_WARN_HIGH,FLOW_CRITICAL_LOW"),
@@ -133,7 +134,8 @@ def test_requests_name_their_reactor_in_many_ways(spark):
         "score_requests",
         [{"request_id": n, "payload": body} for n, body in enumerate(bodies)],
     )
-    assert tuples(scoring.score_requests(requests), "request_id", "accepted", "reactor_id", "score") == [
+    scored = scoring.score_requests(requests)
+    assert tuples(scored, "request_id", "accepted", "reactor_id", "score") == [
         (0, True, "UNKNOWN", 0),
         (1, True, None, 0),
         (2, True, "7", 0),

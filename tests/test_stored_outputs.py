@@ -146,7 +146,8 @@ def test_a_reading_gives_one_line_whatever_it_lacks(spark, tmp_path):
     rows = reading_rows(
         ts_epoch=[START, None], power_mwe=[600.0, math.nan], status=["two\r\nlines", None]
     )
-    assert tuples(sensors.reading_log_lines(spark, write_tables(tmp_path, readings=rows)), "line") == [
+    lines = sensors.reading_log_lines(spark, write_tables(tmp_path, readings=rows))
+    assert tuples(lines, "line") == [
         ("00:00:00 | flux 59.000 % | output 600.00 MW | two lines",),
         ("flux 59.000 % | output ? MW",),
     ]
