@@ -59,6 +59,11 @@ def typed_number(text: ColumnOrName) -> Column:
     return finite(F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double")))
 
 
+def varies(value: ColumnOrName) -> Column:
+    """Aggregate: whether there are two different values. A computed variance may be off zero."""
+    return F.min(value) < F.max(value)
+
+
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """The exact quotient of two whole numbers, rounded with halves away from zero.
 

@@ -12,7 +12,7 @@ asked for text, does not tell ``15`` from ``"15"``. Two devices close these gaps
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hotleg.functions.columns import first_match, holds
+from hotleg.functions.columns import any_of, first_match, holds
 
 TAG = "~"
 
@@ -45,10 +45,8 @@ def parse_member(member: Column, schema: str) -> Column:
 
 
 def may_mislead(text: Column) -> Column:
-    """Whether the text may hold a word that Spark reads as a number although it is none."""
-    return (
-        text.contains('NaN"') | text.contains("Inf") | text.contains("INF") | text.contains("\\u")
-    )
+    """Whether the text may hold a word that Spark could mistake for a number, or the reverse."""
+    return any_of(text.contains(word) for word in ("NaN", "Inf", "INF", "\\u00"))
 
 
 def tag_strings(text: Column) -> Column:

@@ -9,7 +9,7 @@ from hotleg.functions.columns import all_of, holds
 from hotleg.functions.numbers import is_finite
 from hotleg.models import training
 from hotleg.operators.joins import as_of_join
-from hotleg.operators.timeline import placed_readings, timeline
+from hotleg.operators.timeline import timeline
 from hotleg.operators.trends import is_breach
 from hotleg.schema import FLOW, FLUX, PRESSURE, RADIATION, SCORED_SENSORS, TEMPERATURE, TIME
 
@@ -18,11 +18,11 @@ _CHANGES = training.change_features((PRESSURE, TEMPERATURE, FLOW, FLUX, RADIATIO
 
 def examples(readings: DataFrame, horizon_s: float = 30.0) -> DataFrame:
     """The complete readings within limits; ``actual`` is whether a breach soon follows."""
-    calm = placed_readings(readings).where(~is_breach() & all_of(map(is_finite, SCORED_SENSORS)))
-    foreseen = as_of_join(calm, readings.where(is_breach()), F.col(TIME), forward=True, strict=True)
-    actual = holds(F.col("match") - F.col(TIME) <= horizon_s).alias("actual")
-    series = timeline(foreseen, *SCORED_SENSORS, actual, training.is_test_day().alias("is_test"))
-    return training.with_changes(series, _CHANGES).to_frame()
+    calm = readings.where(~is_breach() & all_of(map(is_finite, SCORED_SENSORS)))
+    rows = training.with_changes(timeline(calm, *SCORED_SENSORS), _CHANGES)
+    rows = as_of_join(rows, readings.where(is_breach()), F.col(TIME), forward=True, strict=True)
+    actual = holds(F.col("match") - F.col(TIME) <= horizon_s)
+    return rows.withColumns({"actual": actual, "is_test": training.is_test_day()}).drop("match")
 
 
 def fit(rows: DataFrame, trees: int = 10, depth: int = 6) -> PipelineModel:

@@ -9,7 +9,7 @@ from hotleg.functions.columns import all_of, translate
 from hotleg.functions.numbers import is_finite
 from hotleg.models import training
 from hotleg.operators.labels import attach_labels
-from hotleg.operators.timeline import placed_readings, timeline
+from hotleg.operators.timeline import timeline
 from hotleg.profile import FAULTS, NONE
 from hotleg.schema import FLOW, PRESSURE, RADIATION, SENSORS, TEMPERATURE
 
@@ -32,15 +32,11 @@ _CHANGES = training.change_features(
 
 def examples(readings: DataFrame, labels: DataFrame) -> DataFrame:
     """The readings whose sensors are all finite, with the noted fault as ``actual``."""
-    complete = placed_readings(readings).where(all_of(map(is_finite, SENSORS)))
-    sound = labels.where(
-        F.col("fault").isin(*FAULTS) & is_finite("start_epoch") & is_finite("end_epoch")
-    )
-    actual = F.coalesce("fault", F.lit(NONE)).alias("actual")
-    series = timeline(
-        attach_labels(complete, sound), *SENSORS, actual, training.is_test_day().alias("is_test")
-    )
-    return training.with_changes(series, _CHANGES).to_frame()
+    series = timeline(readings.where(all_of(map(is_finite, SENSORS))), *SENSORS)
+    is_sound = F.col("fault").isin(*FAULTS) & is_finite("start_epoch") & is_finite("end_epoch")
+    rows = attach_labels(training.with_changes(series, _CHANGES), labels.where(is_sound))
+    answers = {"actual": F.coalesce("fault", F.lit(NONE)), "is_test": training.is_test_day()}
+    return rows.withColumns(answers).drop("label_id", "fault")
 
 
 def fit(rows: DataFrame, trees: int = 12, depth: int = 7) -> PipelineModel:

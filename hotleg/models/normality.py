@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotleg.functions.columns import all_of, one_row_each, present, sum_of
-from hotleg.functions.numbers import is_finite
+from hotleg.functions.numbers import is_finite, varies
 from hotleg.operators.labels import attach_labels
 from hotleg.schema import REACTOR, SCORED_SENSORS, SEQ, TIME
-from hotleg.sources.storage import checkpointed
+from hotleg.sources.storage import staged
 
 # The 99.9th percentile of the chi-squared distribution with six degrees of freedom.
 ANOMALY_THRESHOLD = 22.46
@@ -32,14 +32,14 @@ class NormalModel:
     def learn(cls, rows: DataFrame, sensors: Sequence[str]) -> "NormalModel":
         """Learn from complete rows in one aggregation."""
         upper = np.triu_indices(len(sensors))
-        means, moments, varies = rows.agg(
+        means, moments, changes = rows.agg(
             F.array(*map(F.avg, sensors)),
             F.array(*[F.covar_pop(sensors[row], sensors[column]) for row, column in zip(*upper)]),
-            F.array(*[F.min(name) < F.max(name) for name in sensors]),
+            F.array(*map(varies, sensors)),
         ).first()
         covariances = np.empty((len(sensors), len(sensors)))
         covariances[upper] = covariances.T[upper] = np.array(moments, dtype=float)
-        changing = np.array(varies, dtype=float)
+        changing = np.array(changes, dtype=float)
         return cls(
             sensors, np.array(means, dtype=float), covariances * np.outer(changing, changing)
         )
@@ -83,7 +83,7 @@ def multivariate_anomalies(
     """Score each complete reading against a model of all those that no label covers."""
     complete = readings.where(all_of(map(is_finite, sensors))).select(SEQ, REACTOR, TIME, *sensors)
     in_fault = present("label_id").alias("in_fault")
-    marked = checkpointed(attach_labels(complete, labels).select(SEQ, REACTOR, in_fault, *sensors))
+    marked = staged(attach_labels(complete, labels).select(SEQ, REACTOR, in_fault, *sensors))
     model = NormalModel.learn(marked.where(~F.col("in_fault")), sensors)
     scored = marked.withColumn("anomaly_score", model.squared_distance()).drop(*sensors)
     return scored.withColumn("is_anomaly", F.col("anomaly_score") > threshold), model

@@ -14,31 +14,33 @@ from hotleg.schema import PRESSURE, TIME
 ROWS_AHEAD = 5
 
 _CHANGES = training.change_features([PRESSURE], (1, 2, SLOPE_ROWS))
-# In MPa. A change beyond the first per reading is mostly a spike, and is not extrapolated in full.
-# Errors below the second are noise, and no real change comes near the third.
-_FASTEST_CHANGE, _NOISE, _LARGEST_CHANGE = 0.15, 0.02, 100.0
+# MPa per reading. A faster change is mostly a spike, and is not extrapolated in full.
+_FASTEST_CHANGE = 0.15
+# MPa. Smaller errors are noise, and get no more weight in the fit than this one.
+_NOISE = 0.02
+# MPa. No real change comes near this; absurd ones are cut down to it for the fit.
+_LARGEST_CHANGE = 100.0
 
 
 def examples(readings: DataFrame) -> DataFrame:
     """The readings whose fifth successor came on time, with that one's pressure as ``actual``."""
 
     def around(window: WindowSpec) -> dict[str, Column]:
-        ahead = {
-            name: F.lead(source, ROWS_AHEAD).over(window)
-            for name, source in (("actual", PRESSURE), ("_due", TIME))
+        return {
+            "actual": F.lead(PRESSURE, ROWS_AHEAD).over(window),
+            "ahead_s": F.lead(TIME, ROWS_AHEAD).over(window) - F.col(TIME),
+            **training.recent_changes(window, _CHANGES),
         }
-        return ahead | training.recent_changes(window, _CHANGES)
 
-    series = timeline(
-        readings.where(is_finite(PRESSURE)), PRESSURE, training.is_test_day().alias("is_test")
-    )
+    series = timeline(readings.where(is_finite(PRESSURE)), PRESSURE)
     rows = series.nearby(around, before=SLOPE_ROWS, after=ROWS_AHEAD).to_frame()
-    straight_line = F.col(PRESSURE) + F.col(f"{PRESSURE}_change_{SLOPE_ROWS}") * (
-        ROWS_AHEAD / SLOPE_ROWS
-    )
-    tamed = {name: clamp(F.col(name), lag * _FASTEST_CHANGE) for name, (_, lag) in _CHANGES.items()}
-    on_time = rows.where((F.col("_due") - F.col(TIME)).between(ROWS_AHEAD - 1, ROWS_AHEAD + 1))
-    return on_time.withColumns({"straight_line": straight_line, **tamed}).drop("_due")
+    per_reading = F.col(f"{PRESSURE}_change_{SLOPE_ROWS}") / SLOPE_ROWS
+    derived = {
+        "is_test": training.is_test_day(),
+        "straight_line": F.col(PRESSURE) + per_reading * ROWS_AHEAD,
+        **{name: clamp(F.col(name), lag * _FASTEST_CHANGE) for name, (_, lag) in _CHANGES.items()},
+    }
+    return rows.where(F.col("ahead_s").between(ROWS_AHEAD - 1, ROWS_AHEAD + 1)).withColumns(derived)
 
 
 def fit(rows: DataFrame, passes: int = 3) -> PipelineModel:

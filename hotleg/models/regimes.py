@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotleg.functions.columns import all_of, named, sum_of
-from hotleg.functions.numbers import cell_of, finite, is_finite
+from hotleg.functions.numbers import cell_of, finite, is_finite, varies
 from hotleg.schema import SCORED_SENSORS
 from hotleg.sources.storage import checkpointed
 
@@ -24,43 +24,29 @@ def operating_regimes(
     The second table gives each regime's size and its centre in sensor units.
     """
     axes = [f"_standard_{name}" for name in sensors]
-    points = _standardised(
-        readings.where(all_of(map(is_finite, sensors))), dict(zip(axes, sensors))
-    )
-    distances = [
-        _squared_distance(axes, map(F.lit, centre))
-        for centre in _centres(points, axes, k, attempts)
-    ]
+    points = _standardised(readings.where(all_of(map(is_finite, sensors))), sensors)
+    centres = _centres(points, axes, k, attempts)
+    distances = F.array(*[_squared_distance(axes, F.lit(centre)) for centre in centres])
     nearest = F.array_position("_distances", F.array_min("_distances")) - 1
-    assigned = points.withColumn("_distances", F.array(*distances)).withColumn("regime", nearest)
+    assigned = points.withColumn("_distances", distances).withColumn("regime", nearest)
 
-    means = {name: F.avg(name) for name in (*sensors, *axes)}
-    regimes = checkpointed(
-        assigned.groupBy("regime").agg(F.count("*").alias("events"), *named(means))
-    )
-    found = {row.regime: row for row in regimes.collect()}
-    own_mean = [
-        F.lit(
-            [found[regime][axis] if regime in found else 0.0 for regime in range(k)]
-        )[F.col("regime")]
-        for axis in axes
-    ]
-    distance = F.sqrt(_squared_distance(axes, own_mean)).alias("distance")
+    figures = {"events": F.count("*"), **{name: F.avg(name) for name in (*sensors, *axes)}}
+    regimes = checkpointed(assigned.groupBy("regime").agg(*named(figures)))
+    for regime, *mean in regimes.select("regime", *axes).collect():
+        centres[regime] = mean
+    distance = F.sqrt(_squared_distance(axes, F.lit(centres)[F.col("regime")])).alias("distance")
     return assigned.select(*readings.columns, "regime", distance), regimes.drop(*axes)
 
 
-def _standardised(rows: DataFrame, axes: dict[str, str]) -> DataFrame:
+def _standardised(rows: DataFrame, sensors: Sequence[str]) -> DataFrame:
     """Add each sensor in standard deviations from its mean; 0 if it never changes."""
-    spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in axes.values()]
-    means, spreads = rows.agg(F.array(*map(F.avg, axes.values())), F.array(*spreads)).first()
-    return rows.withColumns(
-        {
-            axis: F.coalesce(finite((F.col(name) - mean) / spread), F.lit(0.0))
-            if spread
-            else F.lit(0.0)
-            for (axis, name), mean, spread in zip(axes.items(), means, spreads)
-        }
-    )
+    deviations = [F.when(varies(name), F.stddev_pop(name)) for name in sensors]
+    means, spreads = rows.agg(F.array(*map(F.avg, sensors)), F.array(*deviations)).first()
+    axes = {
+        f"_standard_{name}": F.coalesce(finite((F.col(name) - mean) / (spread or None)), F.lit(0.0))
+        for name, mean, spread in zip(sensors, means, spreads)
+    }
+    return rows.withColumns(axes)
 
 
 def _centres(points: DataFrame, axes: Sequence[str], k: int, attempts: int) -> list[list[float]]:
@@ -83,6 +69,6 @@ def _centres(points: DataFrame, axes: Sequence[str], k: int, attempts: int) -> l
     return [centre.tolist() for centre in best.clusterCenters()]
 
 
-def _squared_distance(axes: Sequence[str], centre: Sequence[Column]) -> Column:
-    gaps = [F.col(axis) - coordinate for axis, coordinate in zip(axes, centre)]
+def _squared_distance(axes: Sequence[str], centre: Column) -> Column:
+    gaps = [F.col(axis) - centre[place] for place, axis in enumerate(axes)]
     return sum_of(gap * gap for gap in gaps)

@@ -38,22 +38,18 @@ def recent_changes(window: WindowSpec, changes: Mapping[str, tuple[str, int]]) -
 
     def change(sensor: str, lag: int) -> Column:
         then = F.lag(TIME, lag).over(window)
-        is_recent = (F.col(TIME) - then <= lag + MAX_STEP_S) & (
-            cell_of(then, DAY_S) == cell_of(TIME, DAY_S)
-        )
-        return F.coalesce(
-            F.when(is_recent, finite(F.col(sensor) - F.lag(sensor, lag).over(window))), F.lit(0.0)
-        )
+        is_near = F.col(TIME) - then <= lag + MAX_STEP_S
+        is_same_day = cell_of(then, DAY_S) == cell_of(TIME, DAY_S)
+        difference = finite(F.col(sensor) - F.lag(sensor, lag).over(window))
+        return F.coalesce(F.when(is_near & is_same_day, difference), F.lit(0.0))
 
     return {name: change(*source) for name, source in changes.items()}
 
 
-def with_changes(series: Series, changes: Mapping[str, tuple[str, int]]) -> Series:
-    """Add :func:`recent_changes` to a timeline."""
-    return series.nearby(
-        lambda window: recent_changes(window, changes),
-        before=max(lag for _, lag in changes.values()),
-    )
+def with_changes(series: Series, changes: Mapping[str, tuple[str, int]]) -> DataFrame:
+    """The rows of a timeline with their :func:`recent_changes`."""
+    reach = max(lag for _, lag in changes.values())
+    return series.nearby(lambda window: recent_changes(window, changes), before=reach).to_frame()
 
 
 def fit_pipeline(

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hotleg.functions.columns import named, one_row_each
-from hotleg.functions.numbers import cell_of, finite
+from hotleg.functions.numbers import cell_of, finite, varies
 from hotleg.operators.timeline import placed_readings
 from hotleg.schema import PRESSURE, REACTOR, SEQ, TEMPERATURE, TIME
+from hotleg.sources.storage import staged
 
 
 def rolling_anomalies(
@@ -29,6 +30,7 @@ def rolling_anomalies(
     The baseline is the sensor's finite values in the ``baseline_s`` seconds before the reading's
     time. It needs ``min_values`` values that are not all equal.
     """
+    # A time too large to subtract from has an empty baseline.
     placed = placed_readings(readings).where(F.col(TIME) - baseline_s < F.col(TIME))
     baselines = _baselines(_instants(placed, sensors), sensors, baseline_s)
 
@@ -36,7 +38,7 @@ def rolling_anomalies(
         return finite(F.try_divide(value - F.col("baseline_mean"), "baseline_sd"))
 
     has_outlier = (z_score(F.col("high")) > max_z) | (z_score(F.col("low")) < -max_z)
-    suspects = baselines.where((F.col("baseline_count") >= min_values) & has_outlier)
+    suspects = staged(baselines.where((F.col("baseline_count") >= min_values) & has_outlier))
     value = F.coalesce(*[F.when(F.col("sensor") == name, finite(name)) for name in sensors])
     scored = placed.join(suspects, [REACTOR, TIME]).select(
         SEQ,
@@ -55,13 +57,12 @@ def _instants(placed: DataFrame, sensors: Sequence[str]) -> DataFrame:
     figures = {}
     for sensor in sensors:
         value = finite(sensor)
-        varies = F.min(value) < F.max(value)
         figures |= {
             f"{sensor}_count": F.count(value),
             f"{sensor}_low": F.min(value),
             f"{sensor}_high": F.max(value),
-            f"{sensor}_mean": F.when(varies, F.avg(value)).otherwise(F.min(value)),
-            f"{sensor}_variance": F.when(varies, F.var_pop(value)).otherwise(0.0),
+            f"{sensor}_mean": F.when(varies(value), F.avg(value)).otherwise(F.min(value)),
+            f"{sensor}_variance": F.when(varies(value), F.var_pop(value)).otherwise(0.0),
         }
     return placed.groupBy(REACTOR, TIME).agg(*named(figures))
 
@@ -94,25 +95,23 @@ def _with_moments(
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     origins, moments = {}, {}
     for sensor in sensors:
-        count, origin = F.when(counts, F.col(f"{sensor}_count")), F.col(f"{sensor}_origin")
-        offset = F.col(f"{sensor}_mean") - origin
-        values = F.sum(count).over(frame)
-        offsets = F.sum(count * offset).over(frame)
-        squares = F.sum(count * (offset * offset + F.col(f"{sensor}_variance"))).over(frame)
-        origins[f"{sensor}_origin"] = (
-            F.first(F.when(counts, F.col(f"{sensor}_mean")), True).over(so_far)
-        )
+        mean, origin = F.col(f"{sensor}_mean"), F.col(f"{sensor}_origin")
+        weight, offset = F.when(counts, F.col(f"{sensor}_count")), mean - origin
+        count = F.sum(weight).over(frame)
+        offsets = F.sum(weight * offset).over(frame)
+        raw_squares = F.sum(weight * (offset * offset + F.col(f"{sensor}_variance"))).over(frame)
+        squares = raw_squares - F.try_divide(offsets * offsets, count)
+        origins[f"{sensor}_origin"] = F.first(F.when(counts, mean), ignorenulls=True).over(so_far)
         moments |= {
-            f"{sensor}_{part}_count": F.coalesce(values, F.lit(0)),
-            f"{sensor}_{part}_mean": origin + F.try_divide(offsets, values),
-            f"{sensor}_{part}_squares": F.coalesce(
-                squares - F.try_divide(offsets * offsets, values), F.lit(0.0)
-            ),
+            f"{sensor}_{part}_count": F.coalesce(count, F.lit(0)),
+            f"{sensor}_{part}_mean": origin + F.try_divide(offsets, count),
+            f"{sensor}_{part}_squares": F.coalesce(squares, F.lit(0.0)),
         }
     return rows.withColumns(origins).withColumns(moments)
 
 
 def _merged_moments(sensor: str) -> dict[str, Column]:
+    """A sensor's baseline, from its parts in the previous (old) and the own (new) block."""
     old_count, old_mean, old_squares, new_count, new_mean, new_squares = (
         F.col(f"{sensor}_{part}_{figure}")
         for part in ("old", "new")

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotleg.functions.columns import one_row_each, present
+from hotleg.functions.columns import named, one_row_each, present
 from hotleg.functions.numbers import is_finite
 from hotleg.operators import control, trends
 from hotleg.operators.alerts import is_alarm, trend_alerts
@@ -38,47 +38,32 @@ def forecast_accuracy(
     )
     waited = F.col("match") - F.col(TIME)
     actual = F.when(waited <= horizon_s, waited)
-    return checked.withColumns(
-        {"came_true": actual.isNotNull(), "actual_s": actual, "error_s": actual - F.col("eta_s")}
-    ).drop(TIME, "limit_id", "match")
+    error = actual - F.col("eta_s")
+    verdict = {"came_true": actual.isNotNull(), "actual_s": actual, "error_s": error}
+    return checked.withColumns(verdict).drop(TIME, "limit_id", "match")
 
 
 def detection_delays(readings: DataFrame, labels: DataFrame) -> DataFrame:
     """For each noted fault, the seconds until each of the three detectors first reacted to it."""
-    states = control.safety_states(control.controller_readings(readings))
-    commands = control.state_changes(states).rows.where(F.col("action") != NONE)
-    alarms = trend_alerts(readings).where(is_alarm())
-    stateful = _detections(alarms, "trend").union(_detections(commands, "control", F.col("action")))
-    detections = _detections(score_events(readings).where("is_alert"), "score").union(
-        checkpointed(stateful)
-    )
-
     start, end = F.col("start_epoch"), F.col("end_epoch")
     faults = labels.where(present(REACTOR) & is_finite(start) & is_finite(end) & (start < end))
-    questions = faults.select(
-        "label_id",
-        REACTOR,
-        "fault",
-        start.alias(TIME),
-        end,
-        F.explode(F.lit(list(_DETECTORS))).alias("detector"),
-    )
+    detector = F.explode(F.lit(list(_DETECTORS))).alias("detector")
     answers = as_of_join(
-        questions,
-        detections,
+        faults.select("label_id", REACTOR, "fault", start.alias(TIME), end, detector),
+        _detections(readings),
         F.struct(TIME, "action"),
         row_id="label_id",
         kind="detector",
         forward=True,
     )
-    in_time, delay = F.col("match")[TIME] < end, F.col("match")[TIME] - F.col(TIME)
-    return answers.groupBy("label_id", REACTOR, "fault").agg(
-        *[
-            F.min(F.when(in_time & (F.col("detector") == name), delay)).alias(f"{name}_delay_s")
-            for name in _DETECTORS
-        ],
-        F.min(F.when(in_time, F.col("match.action"))).alias("first_action"),
-    )
+    in_time = F.col("match")[TIME] < end
+    delay = F.when(in_time, F.col("match")[TIME] - F.col(TIME))
+    delays = [
+        F.min(F.when(F.col("detector") == name, delay)).alias(f"{name}_delay_s")
+        for name in _DETECTORS
+    ]
+    action = F.min(F.when(in_time, F.col("match.action"))).alias("first_action")
+    return answers.groupBy("label_id", REACTOR, "fault").agg(*delays, action)
 
 
 def blind_spots(readings: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
@@ -95,6 +80,16 @@ def blind_spots(readings: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFr
     return combinations.where(F.col("unhandled_events") > 0)
 
 
-def _detections(rows: DataFrame, detector: str, action: Column | None = None) -> DataFrame:
-    what = F.lit(action).cast("string").alias("action")
-    return rows.select(REACTOR, SEQ, TIME, F.lit(detector).alias("detector"), what)
+def _detections(readings: DataFrame) -> DataFrame:
+    """Every moment at which a ``detector`` raised its voice, with the controller's ``action``."""
+
+    def by(detector: str, rows: DataFrame) -> DataFrame:
+        action = F.col("action") if detector == "control" else F.lit(None).cast("string")
+        return rows.select(
+            REACTOR, SEQ, TIME, *named({"detector": F.lit(detector), "action": action})
+        )
+
+    warnings = by("score", score_events(readings).where("is_alert"))
+    alarms = by("trend", trend_alerts(readings).where(is_alarm()))
+    commands = by("control", control.safety_commands(readings).where(F.col("action") != NONE))
+    return warnings.union(checkpointed(alarms.union(commands)))

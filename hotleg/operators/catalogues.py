@@ -38,11 +38,11 @@ def compare_with_standard(readings: DataFrame, catalogues: DataFrame) -> DataFra
     Readings that the rules cannot tell apart are counted first and scored once.
     """
     rules, events = _prepared(catalogues), F.col("events")
-    standard = {"standard_score": F.col("score"), "standard_level": F.col("risk_level")}
-    alike = score_events(readings).groupBy(REACTOR, *named(standard | rules.evidence))
+    standard = F.col("score").alias("standard_score")
+    alike = score_events(readings).groupBy(REACTOR, standard, *named(rules.evidence))
     both = _with_scores(rules.fire(alike.agg(F.count("*").alias("events"))))
-    move = ["rule_set", "standard_level", F.col("risk_level").alias("custom_level")]
-    return both.groupBy(*move).agg(
+    levels = {"standard_level": risk_level("standard_score"), "custom_level": F.col("risk_level")}
+    return both.groupBy("rule_set", *named(levels)).agg(
         F.sum(events).alias("events"),
         F.count_distinct(REACTOR).alias("reactors"),
         F.sum(events * (F.col("score") - F.col("standard_score"))).alias("score_change"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotleg.functions.columns import one_row_each
-from hotleg.sources.storage import checkpointed
+from hotleg.sources.storage import staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,13 +18,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves are not listed.
     """
     first, second = links.columns
-    edges = checkpointed(
+    edges = staged(
         links.where(F.col(first) != F.col(second))
         .select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
         .distinct()
     )
     while not _are_stars(edges):
-        edges = checkpointed(_link_smaller_neighbours(_link_larger_neighbours(edges)))
+        edges = staged(_link_smaller_neighbours(_link_larger_neighbours(edges)))
     return edges
 
 

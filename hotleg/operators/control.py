@@ -52,21 +52,21 @@ def controller_inputs(usable: DataFrame, policy: Policy = STANDARD_POLICY) -> Se
 
 
 def trigger(policy: Policy = STANDARD_POLICY) -> Column:
-    """The most urgent action that a controller input calls for; null if none, or in warm-up."""
-    pressure, slope, radiation = (
-        comparable(PRESSURE), F.col("pressure_slope"), comparable(RADIATION)
-    )
-    is_uncooled = (comparable(FLOW) < policy.scram_flow) | (
-        comparable(TEMPERATURE) > policy.scram_temperature
-    )
-    is_surging = (pressure > policy.dump_pressure) | (slope > policy.dump_slope)
-    is_leaking = (slope <= policy.leak_slope) & (radiation >= policy.leak_radiation)
+    """The most urgent action that a controller input calls for; null if none, or in warm-up.
+
+    Spark orders NaN above every number, so only the tests for "greater" need a guard against it.
+    """
+    slope = F.col("pressure_slope")
+    is_starved = F.col(FLOW) < policy.scram_flow
+    is_overheated = comparable(TEMPERATURE) > policy.scram_temperature
+    is_surging = (comparable(PRESSURE) > policy.dump_pressure) | (slope > policy.dump_slope)
+    is_leaking = (slope <= policy.leak_slope) & (comparable(RADIATION) >= policy.leak_radiation)
     return first_match(
         [
             (F.col("is_warmup"), None),
-            (is_uncooled, SCRAM),
-            (is_surging & (radiation < policy.leak_radiation), STEAM_DUMP),
-            (is_leaking | (pressure < policy.leak_pressure), EMERGENCY_BORON),
+            (is_starved | is_overheated, SCRAM),
+            (is_surging & (F.col(RADIATION) < policy.leak_radiation), STEAM_DUMP),
+            (is_leaking | (F.col(PRESSURE) < policy.leak_pressure), EMERGENCY_BORON),
         ]
     )
 
@@ -79,17 +79,24 @@ def releases(policy: Policy = STANDARD_POLICY) -> dict[str, Column]:
     }
 
 
-def with_states(inputs: Series, triggers: Sequence[Column], policy: Policy) -> Series:
+def with_states(
+    inputs: Series, triggers: Sequence[Column], policy: Policy, thinned: bool = False
+) -> Series:
     """Add the controller's ``previous_state`` and ``state`` at each of its inputs.
 
     Several triggers are variants of the controller that share the releases of ``policy`` and run
     in one pass. Each input then gives one row per ``variant``, numbered from 0.
+
+    An input that calls for and releases the same as the one before cannot change the state. With
+    ``thinned``, such inputs are only counted, in ``repeats``, and the sensors are left out.
     """
-    released = releases(policy)
-    history = {
-        f"_ended_{action}": latest(F.when(test, F.col(SEQ))) for action, test in released.items()
-    }
     calls = {f"_called_{variant}": called for variant, called in enumerate(triggers)}
+    ends = {f"_ends_{action}": test for action, test in releases(policy).items()}
+    steps = inputs.with_columns(**calls, **ends)
+    if thinned:
+        steps = steps.select(TIME, *calls, *ends).without_repeats(*calls, *ends).settled()
+
+    history = {f"{name}_at": latest(F.when(F.col(name), F.col(SEQ))) for name in ends}
     for variant, name in enumerate(calls):
         history[f"_last_{variant}"] = latest(name)
         history[f"_since_{variant}"] = latest(F.when(F.isnotnull(name), F.col(SEQ)))
@@ -98,16 +105,19 @@ def with_states(inputs: Series, triggers: Sequence[Column], policy: Policy) -> S
         {"variant": F.lit(variant), **{part: F.col(f"{part}_{variant}") for part in parts}}
         for variant in range(len(triggers))
     )
-    ended_at = translate("_last", {action: F.col(f"_ended_{action}") for action in released})
+    ended_at = translate(
+        "_last", {action: F.col(f"_ends_{action}_at") for action in RELEASE_REASONS}
+    )
+    ends_now = translate(
+        "previous_state", {action: F.col(f"_ends_{action}") for action in RELEASE_REASONS}
+    )
     is_over = F.isnull("_last") | (ended_at > F.col("_since"))
-    release = F.when(translate("previous_state", released), NONE)
     return inputs.with_rows(
-        inputs.with_columns(**calls)
-        .preceding(**history)
+        steps.preceding(**history)
         .rows.select("*", variants)
         .withColumn("previous_state", F.when(is_over, NONE).otherwise(F.col("_last")))
-        .withColumn("state", F.coalesce("_called", release, "previous_state"))
-        .drop(*calls, *history, *parts)
+        .withColumn("state", F.coalesce("_called", F.when(ends_now, NONE), "previous_state"))
+        .drop(*calls, *ends, *history, *parts)
     )
 
 
@@ -153,8 +163,9 @@ def safety_triggers(readings: DataFrame, policy: Policy = STANDARD_POLICY) -> Da
 
 def safety_commands(readings: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The command log for a table of readings; ``is_current`` marks each reactor's last."""
-    commands = state_changes(safety_states(controller_readings(readings), policy))
-    followed = commands.settled().lead(_next=SEQ).rows
+    inputs = controller_inputs(controller_readings(readings), policy)
+    commands = state_changes(with_states(inputs, [trigger(policy)], policy, thinned=True))
+    followed = commands.lead(_next=SEQ).rows
     return followed.select(*COMMAND_COLUMNS, F.isnull("_next").alias("is_current"))
 
 
@@ -224,9 +235,8 @@ def dump_threshold_sweep(
     """
     pairs = [{"dump_pressure": p, "dump_slope": s} for p in pressures for s in slopes]
     triggers = [trigger(replace(policy, **pair)) for pair in pairs]
-    steps = (
-        with_states(controller_inputs(controller_readings(readings), policy), triggers, policy).rows
-    )
+    inputs = controller_inputs(controller_readings(readings), policy)
+    steps = with_states(inputs, triggers, policy, thinned=True).rows
     commands = {
         "scrams": SCRAM,
         "steam_dumps": STEAM_DUMP,
@@ -239,7 +249,7 @@ def dump_threshold_sweep(
             name: F.count_if(_has_changed() & (F.col("state") == to))
             for name, to in commands.items()
         },
-        "active_events": F.count_if(is_active),
+        "active_events": F.sum(F.when(is_active, F.col("repeats"))),
         "reactors": F.count_distinct(REACTOR),
     }
     tally = steps.where(is_active | _has_changed()).groupBy("variant").agg(*named(counts))

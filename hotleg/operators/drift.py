@@ -47,7 +47,9 @@ class DriftSums:
     added_columns = "direction string, drift_sum bigint"
 
     def run(self, rows: pa.Table, state: State) -> pa.Table:
-        (up, down), slack, threshold = map(int, state), self.slack, self.threshold
+        """The rows that raise an alarm."""
+        up, down = map(int, state)
+        slack, threshold = self.slack, self.threshold
         places, directions, sums = [], [], []
         for place, offset in enumerate(rows["offset"].to_numpy().tolist()):
             up, down = max(0, up + offset - slack), max(0, down - offset - slack)
@@ -79,37 +81,32 @@ class DriftSums:
         next_alarm = _suffix_minimum(rises)
         last_alarm = _follow_to_end(np.where(next_alarm == never, np.arange(never), next_alarm))
 
-        summary = {}
+        summary = {"never": [never]}
         for name, total in totals.items():
-            peaks, places = np.unique(
-                np.maximum.accumulate(total[: next_alarm[0]]), return_index=True
-            )
-            summary[f"{name} peaks"], summary[f"{name} places"] = (
-                peaks, np.append(places, next_alarm[0])
-            )
+            records = np.maximum.accumulate(total[: next_alarm[0]])
+            peaks, places = np.unique(records, return_index=True)
+            summary[f"{name} peaks"] = peaks
+            summary[f"{name} places"] = np.append(places, next_alarm[0])
             summary[f"{name} total"] = total[-1:]
-        first_alarms = np.union1d(summary["UP places"], summary["DOWN places"])
-        restarts = last_alarm[first_alarms % never]
+        summary["first alarms"] = np.union1d(summary["UP places"], summary["DOWN places"])
+        # Without any alarm, the last restart is the slice's beginning.
+        restarts = np.append(last_alarm, 0)[summary["first alarms"]]
         for name, total in totals.items():
             summary[f"{name} at end"] = total[-1] - _suffix_minimum(total)[restarts]
-        summary |= {"first alarms": first_alarms, "never": np.array([never])}
-        return {name: values.astype(float).tolist() for name, values in summary.items()}
+        return {name: list(map(float, values)) for name, values in summary.items()}
 
     def advance(self, summary: Mapping[str, list[float]], state: State) -> State:
-        entered = dict(zip(_SIGNS, state))
-        peaks_below = {
-            name: bisect_right(summary[f"{name} peaks"], self.threshold - start)
-            for name, start in entered.items()
-        }
-        first_alarm = min(summary[f"{name} places"][count] for name, count in peaks_below.items())
+        """The sums at the slice's end. Without an alarm, the entry sums may live on in them."""
+        first_alarm = never = summary["never"][0]
+        for name, start in zip(_SIGNS, state):
+            harmless_peaks = bisect_right(summary[f"{name} peaks"], self.threshold - start)
+            first_alarm = min(first_alarm, summary[f"{name} places"][harmless_peaks])
         case = summary["first alarms"].index(first_alarm)
-        from_zero = {name: summary[f"{name} at end"][case] for name in _SIGNS}
-        if first_alarm < summary["never"][0]:
-            return list(from_zero.values())
-        return [
-            max(from_zero[name], start + summary[f"{name} total"][0])
-            for name, start in entered.items()
-        ]
+        sums = []
+        for name, start in zip(_SIGNS, state):
+            carried = start + summary[f"{name} total"][0] if first_alarm == never else 0.0
+            sums.append(max(carried, summary[f"{name} at end"][case]))
+        return sums
 
 
 def _suffix_minimum(values: np.ndarray) -> np.ndarray:

@@ -72,11 +72,11 @@ def riskiest_reactors(scored: DataFrame, k: int = 3) -> DataFrame:
         F.count("*").alias("events"),
     )
     ranking = Window.partitionBy(DAY).orderBy(F.desc("total_score"), REACTOR)
-    ranked = totals.where(F.col("total_score") > 0).withColumn(
-        "place", F.row_number().over(ranking)
-    )
-    return ranked.where(F.col("place") <= k).select(
-        DAY, F.col("place").cast("bigint"), REACTOR, "total_score", "peak_score", "events"
+    return (
+        totals.where(F.col("total_score") > 0)
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= k)
+        .select(DAY, F.col("place").cast("bigint"), REACTOR, "total_score", "peak_score", "events")
     )
 
 
@@ -89,15 +89,14 @@ def unit_limit_breaches(readings: DataFrame, register: DataFrame) -> DataFrame:
     }
     listed = register.select(REACTOR, F.lit(True).alias("registered"), *standard)
     limits = {name: F.coalesce(finite(name), F.lit(value)) for name, value in standard.items()}
-    limited = (
-        lookup_join(readings.where(present(REACTOR)), listed, [REACTOR], SEQ).withColumns(limits)
-    )
+    joined = lookup_join(readings.where(present(REACTOR)), listed, [REACTOR], SEQ)
+    limited = joined.withColumns({**limits, "registered": holds(F.col("registered"))})
     breaches_own = (
         (comparable(PRESSURE) <= F.col("pressure_low_mpa"))
         | (comparable(PRESSURE) >= F.col("pressure_high_mpa"))
         | (comparable(TEMPERATURE) >= F.col("temp_high_c"))
     )
-    return limited.groupBy(REACTOR, holds(F.col("registered")).alias("registered"), *limits).agg(
+    return limited.groupBy(REACTOR, "registered", *limits).agg(
         F.count("*").alias("events"),
         F.count_if(breaches_own).alias("own_breaches"),
         F.count_if(is_breach()).alias("standard_breaches"),

@@ -1,12 +1,13 @@
 """Joins on time that Spark has no operator for, built so that a busy reactor is spread out."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotleg.functions.columns import ColumnOrName, column, present
-from hotleg.functions.numbers import cell_of, finite, is_finite
+from hotleg.functions.columns import ColumnOrName, present
+from hotleg.functions.numbers import cell_of, comparable, finite, is_finite
 from hotleg.operators.series import Series, latest
 from hotleg.schema import REACTOR, SEQ, TIME
 from hotleg.session import BROADCAST_ROWS
@@ -19,7 +20,7 @@ _FINEST_CELL_S = 30.0
 _COARSEST_GRID = 8
 
 
-def salted(rows: DataFrame, spread_by: str, salts: int = _SALTS) -> DataFrame:
+def salted(rows: DataFrame, spread_by: ColumnOrName, salts: int = _SALTS) -> DataFrame:
     """Add a salt from the hash of a column. Unlike a random one, it is the same after a retry."""
     return rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
 
@@ -48,15 +49,14 @@ def as_of_join(
     events: DataFrame,
     match: Column,
     *,
-    key: str = REACTOR,
-    time: str = TIME,
+    time: ColumnOrName = TIME,
     row_id: str = SEQ,
     event_id: str = SEQ,
     kind: str | None = None,
     forward: bool = False,
     strict: bool = False,
 ) -> DataFrame:
-    """Give each row, as column ``match``, that expression of the nearest event with its key.
+    """Give each row, as column ``match``, that expression of its reactor's nearest event.
 
     Rows and events are sorted into one series and the events are carried along it, so no pairs
     are formed. ``match`` is null for a row without such an event or without a finite time.
@@ -69,7 +69,7 @@ def as_of_join(
         forward: take the next event instead of the last.
         strict: ignore events at exactly the row's time.
     """
-    keys = [key, kind] if kind else [key]
+    keys = [REACTOR, kind] if kind else [REACTOR]
     instant = (-finite(time) if forward else finite(time)).alias("_instant")
     event_rank = F.bitwise_not(event_id) if forward else F.col(event_id)
     asking = rows.select("*", instant, F.lit(0).alias("_side"), F.col(row_id).alias("_rank"))
@@ -81,7 +81,7 @@ def as_of_join(
         match.alias("_event"),
     )
     merged = asking.unionByName(telling, allowMissingColumns=True)
-    series = Series.of(merged, key, ["_instant", "_side", "_rank"])
+    series = Series.of(merged, REACTOR, ["_instant", "_side", "_rank"])
     if kind:
         series = series.split_by(kind)
     answered = series.running(match=latest("_event")).rows.where(F.col("_side") == 0)
@@ -115,13 +115,10 @@ def join_during(points: DataFrame, intervals: DataFrame, start: str, end: str) -
     Intervals may be of any length. A long one is filed under a coarse grid of time cells, so it
     is never repeated more than a few dozen times, and points probe only the grids in use.
     """
-    length = F.col(end) - F.col(start)
-    fitting = F.floor(
-        F.log(float(_CELLS_PER_INTERVAL), F.least(length / _FINEST_CELL_S, F.lit(1e30)))
-    )
-    graded = intervals.where((F.col(start) < F.col(end)) & ~F.isnan(end)).withColumn(
-        "_grid", F.least(F.greatest(fitting, F.lit(0)), F.lit(_COARSEST_GRID)).cast("int")
-    )
+    cells = F.least((F.col(end) - F.col(start)) / _FINEST_CELL_S, F.lit(sys.float_info.max))
+    fitting = F.log(float(_CELLS_PER_INTERVAL), F.greatest(cells, F.lit(1.0))).cast("int")
+    proper = intervals.where(F.col(start) < comparable(end))
+    graded = proper.withColumn("_grid", F.least(fitting, F.lit(_COARSEST_GRID)))
     grids = [grid for (grid,) in graded.select("_grid").distinct().collect()]
 
     def placed(time: str) -> Column:
@@ -139,6 +136,6 @@ def join_during(points: DataFrame, intervals: DataFrame, start: str, end: str) -
     return probes.join(filed, [REACTOR, "_grid", "_cell"]).where(inside).drop("_grid", "_cell")
 
 
-def _cells(first: ColumnOrName, last: ColumnOrName, width: Column | float) -> Column:
+def _cells(first: Column, last: Column, width: Column | float) -> Column:
     """A generator of the cells that the range from ``first`` to ``last`` touches."""
-    return F.explode(F.sequence(cell_of(column(first), width), cell_of(column(last), width)))
+    return F.explode(F.sequence(cell_of(first, width), cell_of(last, width)))

@@ -10,6 +10,8 @@ from hotleg.operators.joins import as_of_join, join_during
 from hotleg.schema import REACTOR, SEQ, TIME
 from hotleg.sources.storage import checkpointed
 
+_BOUNDS = ("start_epoch", "end_epoch")
+
 
 def attach_labels(readings: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``label_id`` and ``fault`` of the last entered label that covers each reading.
@@ -17,22 +19,18 @@ def attach_labels(readings: DataFrame, labels: DataFrame) -> DataFrame:
     A label covers ``[start_epoch, end_epoch)``. Overlaps are resolved among the labels alone, at
     the moments when one starts or ends, so they never multiply readings.
     """
-    bounds = [_moment(name).alias(name) for name in ("start_epoch", "end_epoch")]
-    spans = labels.groupBy(REACTOR, *bounds).agg(
-        F.max(F.struct("label_id", "fault")).alias("label")
-    )
-    edges = (
-        spans.select(REACTOR, F.explode(F.array("start_epoch", "end_epoch")).alias(TIME)).distinct()
-    )
-    covered = join_during(edges, spans, "start_epoch", "end_epoch").select(REACTOR, TIME, "label")
-    changes = (
-        covered.unionByName(edges, allowMissingColumns=True)
+    bounds = [_moment(name).alias(name) for name in _BOUNDS]
+    last_entered = F.max(F.struct("label_id", "fault")).alias("label")
+    spans = labels.groupBy(REACTOR, *bounds).agg(last_entered)
+    edges = spans.select(REACTOR, F.explode(F.array(*_BOUNDS)).alias(TIME)).distinct()
+    changes = checkpointed(
+        join_during(edges, spans, *_BOUNDS)
+        .unionByName(edges, allowMissingColumns=True)
         .groupBy(REACTOR, TIME)
         .agg(F.max("label").alias("label"), F.lit(0).alias(SEQ))
     )
-    timed = readings.withColumns({"_time": F.col(TIME), TIME: _moment(TIME)})
-    matched = as_of_join(timed, checkpointed(changes), F.struct("label"))
-    return matched.withColumn(TIME, F.col("_time")).select(*readings.columns, "match.label.*")
+    matched = as_of_join(readings, changes, F.struct("label"), time=_moment(TIME))
+    return matched.select(*readings.columns, "match.label.*")
 
 
 def _moment(time: str) -> Column:

@@ -1,6 +1,6 @@
 """Parsing JSON payloads against a declared layout, entirely in the JVM."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,27 +22,23 @@ def parse_payloads(rows: DataFrame, layout: Layout, payload: str = "payload") ->
     Nearly every payload is settled by one typed parse. Only those that this parse finds fault
     with, or might misread, are parsed a second time, member by member.
     """
-    text = F.col(payload)
-    groups = {name: members for name, members in layout.items() if not isinstance(members, str)}
-    needs_care = ~sj.is_flawless(F.col("_typed")) | sj.may_mislead(text)
-    careful = sj.parse_document(sj.tag_strings(text), _as_text(layout))
-    members = F.when(sj.is_flawless(F.col("_careful")), sj.document(F.col("_careful")))
-    parsed = (
-        rows.withColumn("_typed", sj.parse_document(text, _as_declared(layout)))
-        .withColumn("_needs_care", needs_care)
-        .withColumn("_careful", F.when(F.col("_needs_care"), careful))
-        .withColumn("_members", members)
-        .withColumns(
-            {
-                f"_in_{name}": sj.parse_member(F.col("_members")[sj.TAG + name], _as_text(group))
-                for name, group in groups.items()
-            }
-        )
+    text, needs_care = F.col(payload), F.col("_needs_care")
+    first, second = F.col("_first_parse"), F.col("_second_parse")
+    documents = {
+        "_typed": F.when(~needs_care, sj.document(first)),
+        "_tagged": F.when(sj.is_flawless(second), sj.document(second)),
+    }
+    groups, values = _members(layout)
+    well_formed = ~needs_care | F.isnotnull("_tagged")
+    packed = (
+        rows.withColumn("_first_parse", sj.parse_document(text, _as_declared(layout)))
+        .withColumn("_needs_care", ~sj.is_flawless(first) | sj.may_mislead(text))
+        .withColumn("_tagged_text", F.when(needs_care, sj.tag_strings(text)))
+        .withColumn("_second_parse", sj.parse_document(F.col("_tagged_text"), _as_text(layout)))
+        .withColumns(documents)
+        .withColumns(groups)
+        .withColumn("_values", F.array(F.struct(well_formed.alias("well_formed"), *named(values))))
     )
-    values = {"well_formed": ~F.col("_needs_care") | F.col("_members").isNotNull()}
-    for name, typed, careful_value in _values(layout):
-        values[name] = F.when(F.col("_needs_care"), careful_value).otherwise(typed)
-    packed = parsed.withColumn("_values", F.array(F.struct(*named(values))))
     # Behind a generator, later filters cannot be pushed down into copies of the parse.
     return packed.select(*rows.columns, F.inline_outer("_values"))
 
@@ -52,16 +48,22 @@ def has_member(payload: Column, name: str) -> Column:
     return holds(F.map_contains_key(F.from_json(payload, "map<string, string>"), name))
 
 
-def _values(layout: Layout) -> Iterator[tuple[str, Column, Column]]:
-    """Each value's name, and how to get it from the typed and from the careful parse."""
-    typed = sj.document(F.col("_typed"))
+def _members(layout: Layout) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The groups of both documents, and each value from whichever document a payload has."""
+
+    def value(parent: str, name: str, kind: str) -> Column:
+        tagged = F.col(f"_tagged{parent}")[sj.TAG + name]
+        return F.coalesce(F.col(f"_typed{parent}")[name], sj.member_as(tagged, kind))
+
+    groups, values = {}, {}
     for name, kind in layout.items():
         if isinstance(kind, str):
-            yield name, typed[name], sj.member_as(F.col("_members")[sj.TAG + name], kind)
+            values[name] = value("", name, kind)
             continue
-        for member, member_kind in kind.items():
-            tagged = F.col(f"_in_{name}")[sj.TAG + member]
-            yield member, typed[name][member], sj.member_as(tagged, member_kind)
+        groups[f"_typed_{name}"] = F.col("_typed")[name]
+        groups[f"_tagged_{name}"] = sj.parse_member(F.col("_tagged")[sj.TAG + name], _as_text(kind))
+        values |= {member: value(f"_{name}", member, kind[member]) for member in kind}
+    return groups, values
 
 
 def _as_declared(layout: Layout) -> str:

@@ -11,17 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotleg.functions.columns import any_of, first_match, holds, named, sum_of
-from hotleg.functions.numbers import cell_of, finite, floor_at, is_finite
+from hotleg.functions.numbers import cell_of, finite, is_finite
 from hotleg.operators.joins import lookup_join
-from hotleg.operators.series import Series, highest, lowest, total
+from hotleg.operators.series import Series, highest, latest, lowest, total
 from hotleg.operators.timeline import placed_readings
-from hotleg.schema import FLOW, FLUX, PRESSURE, REACTOR, SENSOR_PLACES, SEQ, TEMPERATURE, TIME
-from hotleg.sources.storage import checkpointed
+from hotleg.schema import FLOW, FLUX, PRESSURE, REACTOR, SENSOR_STEPS, SEQ, TEMPERATURE, TIME
+from hotleg.sources.storage import checkpointed, staged
 
 # A ramp may bend: up to this share of its movement in a block may lie off the straight line.
 _BEND_ALLOWED = 0.15
-# A line through fewer values than this says nothing about noise or movement.
+# A line needs this many values, and their times the variance of those that fill half a block.
 _MIN_VALUES = 4
+_MIN_COVERAGE = 0.02
+_LINE = ("level", "move", "scatter")
 
 
 def phase_segments(
@@ -37,102 +39,110 @@ def phase_segments(
     than ``sensitivity`` times its noise. Else it is RAMPING if a line moves that far, else STEADY.
     A new segment starts when the phase changes, a ramp turns round, or after a gap.
     """
-    blocks = checkpointed(_fitted_blocks(readings, sensors, block_s))
-    noises = [
-        F.greatest(
-            F.percentile_approx(f"{name}_scatter", 0.5, 100), F.lit(10.0 ** -SENSOR_PLACES[name])
-        ).alias(f"{name}_noise")
-        for name in sensors
-    ]
-    gauged = lookup_join(
-        blocks, checkpointed(blocks.groupBy(REACTOR).agg(*noises)), [REACTOR], "block"
-    )
-    remembered = [
-        "block",
-        "end_epoch",
-        *(f"{name}_{part}" for name in sensors for part in ("level", "move", "scatter")),
-    ]
-    series = Series.of(gauged, REACTOR, ["block"]).lag(
-        **{f"last_{name}": name for name in remembered}
-    )
+    blocks = _in_noise_units(staged(_fitted_blocks(readings, sensors, block_s)), sensors)
+    remembered = {f"last_{name}": name for name in ("block", "end_epoch", *sensors)}
+    series = Series.of(blocks, REACTOR, ["block"]).lag(**remembered)
+    series = series.with_columns(**{f"{name}_upset": _upset(name) for name in sensors})
 
-    moves = {name: F.col(f"{name}_move") / F.col(f"{name}_noise") for name in sensors}
-    upsets = {name: _unexplained(name) / F.col(f"{name}_noise") for name in sensors}
-    phase = first_match(
-        [
-            (any_of(upset > sensitivity for upset in upsets.values()), "DISTURBED"),
-            (any_of(F.abs(move) > sensitivity for move in moves.values()), "RAMPING"),
-        ],
-        "STEADY",
-    )
-    agreement = sum_of(
-        F.coalesce(move * F.col(f"last_{name}_move") / F.col(f"{name}_noise"), F.lit(0.0))
-        for name, move in moves.items()
-    )
-    goes_on = (
-        (F.col("phase") == F.col("last_phase"))
-        & (F.col("start_epoch") - F.col("last_end_epoch") <= max_gap_s)
-        & ((F.col("phase") != "RAMPING") | (agreement > 0))
-    )
-    prominence = [
-        F.struct(
-            F.greatest(F.abs(moves[name]), upsets[name]).alias("strength"),
-            F.lit(name).alias("sensor"),
-        )
-        for name in sensors
-    ]
-    segments = series.with_columns(phase=phase).lag(last_phase="phase").runs(
-        ~holds(goes_on),
+    is_disturbed = any_of(F.col(f"{name}_upset") > sensitivity for name in sensors)
+    is_ramping = any_of(F.abs(f"{name}.move") > sensitivity for name in sensors)
+    phase = first_match([(is_disturbed, "DISTURBED"), (is_ramping, "RAMPING")], "STEADY")
+    labelled = series.with_columns(phase=phase).preceding(last_phase=latest("phase"))
+    segments = labelled.runs(
+        ~_continues(sensors, max_gap_s),
         ["phase", "start_epoch"],
         first_seq=lowest("first_seq"),
         end_epoch=highest("end_epoch"),
         events=total("events"),
-        leader=highest(F.when(F.col("phase") != "STEADY", F.array_max(F.array(*prominence)))),
-    )
-    return segments.rows.select(
-        "first_seq",
-        REACTOR,
-        "start_epoch",
-        "end_epoch",
-        "phase",
-        "events",
-        F.col("leader.sensor").alias("leading_sensor"),
-        "leader.strength",
+        leader=highest(F.when(F.col("phase") != "STEADY", _most_prominent(sensors))),
     )
+    columns = ("first_seq", REACTOR, "start_epoch", "end_epoch", "phase", "events")
+    return segments.rows.select(*columns, "leader.leading_sensor", "leader.strength")
 
 
 def _fitted_blocks(readings: DataFrame, sensors: Sequence[str], block_s: float) -> DataFrame:
-    """Per block and sensor: the line's ``level`` in mid-block, its ``move`` and the ``scatter``."""
-    block = cell_of(TIME, block_s)
-    fits = {}
-    for name in sensors:
-        value, place = finite(name), F.when(is_finite(name), F.col(TIME) / block_s - block - 0.5)
-        joint = F.covar_pop(value, place)
-        move = F.when(F.count(value) >= _MIN_VALUES, finite(F.try_divide(joint, F.var_pop(place))))
-        move = F.when(F.max(place) - F.min(place) >= 0.5, move)
-        fits |= {
-            f"{name}_level": finite(F.avg(value) - move * F.avg(place)),
-            f"{name}_move": move,
-            f"{name}_scatter": finite(F.sqrt(floor_at(F.var_pop(value) - move * joint))),
+    """Per block, a line for each sensor: its ``level`` in mid-block, ``move`` and ``scatter``."""
+
+    def moments(sensor: str) -> dict[str, Column]:
+        value, place = finite(sensor), F.when(is_finite(sensor), F.col("place"))
+        return {
+            f"{sensor}_count": F.count(value),
+            f"{sensor}_mean": F.avg(value),
+            f"{sensor}_variance": F.var_pop(value),
+            f"{sensor}_centre": F.avg(place),
+            f"{sensor}_coverage": F.var_pop(place),
+            f"{sensor}_joint": F.covar_pop(value, place),
+        }
+
+    def line(sensor: str) -> Column:
+        count, mean, variance, centre, coverage, joint = map(F.col, moments(sensor))
+        move = joint / coverage
+        fit = {
+            "level": mean - move * centre,
+            "move": move,
+            "scatter": F.sqrt(F.greatest(variance - move * joint, F.lit(0.0))),
         }
+        is_sound = (count >= _MIN_VALUES) & (coverage >= _MIN_COVERAGE) & is_finite(variance)
+        return F.when(is_sound, F.struct(*named(fit))).alias(sensor)
+
+    extent = {
+        "first_seq": F.min(SEQ),
+        "start_epoch": F.min(TIME),
+        "end_epoch": F.max(TIME),
+        "events": F.count("*"),
+    }
     return (
         placed_readings(readings)
-        .groupBy(REACTOR, block.alias("block"))
-        .agg(
-            F.min(SEQ).alias("first_seq"),
-            F.min(TIME).alias("start_epoch"),
-            F.max(TIME).alias("end_epoch"),
-            F.count("*").alias("events"),
-            *named(fits),
-        )
+        .withColumn("block", cell_of(TIME, block_s))
+        .withColumn("place", F.col(TIME) / block_s - F.col("block") - 0.5)
+        .groupBy(REACTOR, "block")
+        .agg(*named(extent), *[moment for name in sensors for moment in named(moments(name))])
+        .select(REACTOR, "block", *extent, *map(line, sensors))
     )
 
 
-def _unexplained(name: str) -> Column:
+def _in_noise_units(blocks: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """Divide each line by its sensor's noise: the reactor's median scatter, or one sent digit."""
+
+    def noise(sensor: str) -> Column:
+        usual = F.percentile_approx(f"{sensor}.scatter", 0.5, 100)
+        return F.greatest(usual, F.lit(SENSOR_STEPS[sensor])).alias(f"{sensor}_noise")
+
+    def scaled(sensor: str) -> Column:
+        parts = {part: F.col(sensor)[part] / F.col(f"{sensor}_noise") for part in _LINE}
+        return F.struct(*named(parts))
+
+    noises = checkpointed(blocks.groupBy(REACTOR).agg(*map(noise, sensors)))
+    gauged = lookup_join(blocks, noises, [REACTOR], "block")
+    return gauged.withColumns({name: scaled(name) for name in sensors}).select(*blocks.columns)
+
+
+def _upset(sensor: str) -> Column:
     """How far a sensor strays within a block or jumps into it, beyond what a bent ramp would."""
-    move, last_move = F.col(f"{name}_move"), F.col(f"last_{name}_move")
-    step = (F.col(f"{name}_level") - move / 2) - (F.col(f"last_{name}_level") + last_move / 2)
-    leeway = _BEND_ALLOWED * (F.abs(move) + F.abs(last_move)) + F.col(f"last_{name}_scatter")
-    jump = F.abs(step) - 2 * leeway
-    stray = F.col(f"{name}_scatter") - _BEND_ALLOWED * F.abs(move)
-    return F.greatest(stray, F.when(F.col("last_block") + 1 == F.col("block"), jump))
+    level, move, scatter = (F.col(sensor)[part] for part in _LINE)
+    last_level, last_move, last_scatter = (F.col(f"last_{sensor}")[part] for part in _LINE)
+    step = (level - move / 2) - (last_level + last_move / 2)
+    leeway = _BEND_ALLOWED * (F.abs(move) + F.abs(last_move)) + last_scatter
+    jump = F.when(F.col("last_block") + 1 == F.col("block"), F.abs(step) - 2 * leeway)
+    return F.greatest(scatter - _BEND_ALLOWED * F.abs(move), jump)
+
+
+def _continues(sensors: Sequence[str], max_gap_s: float) -> Column:
+    """Whether a block belongs to the same segment as the one before."""
+    products = (F.col(f"{name}.move") * F.col(f"last_{name}.move") for name in sensors)
+    keeps_direction = sum_of(F.coalesce(product, F.lit(0.0)) for product in products) > 0
+    return holds(
+        (F.col("phase") == F.col("last_phase"))
+        & (F.col("start_epoch") - F.col("last_end_epoch") <= max_gap_s)
+        & ((F.col("phase") != "RAMPING") | keeps_direction)
+    )
+
+
+def _most_prominent(sensors: Sequence[str]) -> Column:
+    """The sensor that moves or strays furthest in a block, with how far."""
+
+    def prominence(sensor: str) -> Column:
+        strength = F.greatest(F.abs(f"{sensor}.move"), f"{sensor}_upset")
+        return F.struct(strength.alias("strength"), F.lit(sensor).alias("leading_sensor"))
+
+    return F.array_max(F.array(*map(prominence, sensors)))

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from hotleg.functions.columns import holds, named, one_row_each
+from hotleg.functions.columns import holds, one_row_each
 from hotleg.functions.numbers import finite
 from hotleg.functions.times import on_calendar, whole_seconds
+from hotleg.operators.sensor_stats import per_sensor
 from hotleg.operators.series import Series, highest, total
 from hotleg.operators.timeline import MAX_STEP_S, timeline
 from hotleg.schema import FLUX, PRESSURE, RADIATION, REACTOR, SENSORS, SEQ, TEMPERATURE, TIME
@@ -19,20 +20,18 @@ NOISY_SENSORS = (PRESSURE, TEMPERATURE, FLUX, RADIATION)
 def sensor_profile(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """Per reactor and sensor: null and non-finite values, and the range and mean of the rest."""
 
-    def profile(sensor: str) -> Column:
-        value = finite(F.col(sensor).cast("double"))
-        return F.struct(
-            F.count("*").alias("events"),
-            (F.count("*") - F.count(sensor)).alias("null_values"),
-            (F.count(sensor) - F.count(value)).alias("bad_values"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.try_divide(F.sum(value), F.count(value)).alias("mean_value"),
-        )
+    def figures(value: Column) -> dict[str, Column]:
+        usable = finite(value)
+        return {
+            "events": F.count("*"),
+            "null_values": F.count("*") - F.count(value),
+            "bad_values": F.count(value) - F.count(usable),
+            "min_value": F.min(usable),
+            "max_value": F.max(usable),
+            "mean_value": F.try_divide(F.sum(usable), F.count(usable)),
+        }
 
-    wide = readings.groupBy(REACTOR).agg(*[profile(sensor).alias(sensor) for sensor in sensors])
-    per_sensor = one_row_each({"sensor": F.lit(name), "profile": F.col(name)} for name in sensors)
-    return wide.select(REACTOR, per_sensor).select(REACTOR, "sensor", "profile.*")
+    return per_sensor(readings, [REACTOR], sensors, figures)
 
 
 def frozen_sensors(
@@ -50,15 +49,13 @@ def frozen_sensors(
 
     def repeats(w: WindowSpec) -> dict[str, Column]:
         follows = F.col(TIME) - F.lag(TIME).over(w) <= max_step_s
-        flags = {
-            f"_repeats_{name}": holds(follows & (finite(name) == F.lag(name).over(w)))
-            for name in sensors
-        }
-        return flags | {
-            f"_repeated_{name}": finite(name) == F.lead(name).over(w) for name in sensors
-        }
+        flags = {}
+        for name in sensors:
+            flags[f"_repeats_{name}"] = holds(follows & (finite(name) == F.lag(name).over(w)))
+            flags[f"_repeated_{name}"] = finite(name) == F.lead(name).over(w)
+        return flags
 
-    per_sensor = one_row_each(
+    each_sensor = one_row_each(
         {
             "sensor": F.lit(name),
             "signal_value": F.col(name).cast("double"),
@@ -70,7 +67,7 @@ def frozen_sensors(
     stretches = (
         timeline(readings, *sensors)
         .nearby(repeats, before=1, after=1)
-        .select(per_sensor)
+        .select(each_sensor)
         .where(F.col("repeats") | F.col("is_repeated"))
         .split_by("sensor")
         .runs(~F.col("repeats"), ["signal_value"], end_epoch=highest(TIME), events=total(F.lit(1)))
@@ -90,24 +87,17 @@ def lateness_sweep(
     readings: DataFrame, delays_s: Sequence[int] = (0, 5, 30, 300, 3600)
 ) -> DataFrame:
     """How many readings each watermark delay would leave behind, fleet-wide and per reactor."""
+    second = whole_seconds(TIME).alias("second")
     timed = readings.where(on_calendar(TIME)).select(
-        REACTOR, SEQ, whole_seconds(TIME).alias("second")
+        F.lit("all").alias("fleet"), REACTOR, SEQ, second
     )
 
-    def late_counts(rows: DataFrame, scope: str) -> DataFrame:
-        series = Series.of(rows, REACTOR, [SEQ]).preceding(newest=highest("second"))
-        behind_s = F.col("newest") - F.col("second")
-        late = {f"late_{delay}": F.count_if(behind_s > delay) for delay in delays_s}
-        return series.rows.agg(F.count("*").alias("events"), *named(late)).select(
-            "events",
-            one_row_each(
-                {"delay_s": F.lit(delay).cast("bigint"), scope: F.col(f"late_{delay}")}
-                for delay in delays_s
-            ),
-        )
-
-    fleet = late_counts(timed.withColumn(REACTOR, F.lit("fleet")), "late_in_fleet")
-    both = fleet.unionByName(late_counts(timed, "late_in_reactor"), allowMissingColumns=True)
-    return both.groupBy("delay_s").agg(
-        *[F.max(name).alias(name) for name in ("events", "late_in_fleet", "late_in_reactor")]
-    )
+    def late_counts(key: str, name: str) -> DataFrame:
+        series = Series.of(timed, key, [SEQ]).preceding(newest=highest("second"))
+        late = [F.count_if(F.col("newest") - F.col("second") > delay) for delay in delays_s]
+        by_delay = F.map_from_arrays(F.lit(list(delays_s)).cast("array<bigint>"), F.array(*late))
+        counts = series.rows.agg(F.count("*").alias("events"), by_delay.alias("late"))
+        return counts.select("events", F.explode("late").alias("delay_s", name))
+
+    in_fleet = late_counts("fleet", "late_in_fleet")
+    return in_fleet.join(late_counts(REACTOR, "late_in_reactor"), ["delay_s", "events"])

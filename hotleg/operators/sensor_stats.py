@@ -1,15 +1,26 @@
 """What is usual for each sensor: quantiles, correlations, calibration and operating points."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotleg.functions.columns import all_of, named, one_row_each, present
-from hotleg.functions.numbers import clamp, finite, is_finite
+from hotleg.functions.columns import ColumnOrName, all_of, named, one_row_each, present
+from hotleg.functions.numbers import clamp, finite, is_finite, varies
 from hotleg.operators.joins import lookup_join
-from hotleg.schema import FLUX, POWER, PRESSURE, REACTOR, SCORED_SENSORS, SEQ, TEMPERATURE
+from hotleg.operators.timeline import placed_readings
+from hotleg.schema import (
+    FLUX,
+    POWER,
+    PRESSURE,
+    REACTOR,
+    SCORED_SENSORS,
+    SENSORS,
+    SEQ,
+    TEMPERATURE,
+    TIME,
+)
 from hotleg.sources.storage import checkpointed
 
 # Fewer values than this say too little about a sensor.
@@ -17,23 +28,51 @@ MIN_VALUES = 30
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
 
+def per_sensor(
+    readings: DataFrame,
+    by: Sequence[ColumnOrName],
+    sensors: Sequence[str],
+    figures: Callable[[Column], Mapping[str, Column]],
+) -> DataFrame:
+    """One row per group and ``sensor``, with the aggregates that ``figures`` gives for its values.
+
+    The sensors are aggregated side by side and only the results are turned into rows, so the
+    readings are never multiplied.
+    """
+    summaries = {name: F.struct(*named(figures(F.col(name).cast("double")))) for name in sensors}
+    wide = readings.groupBy(*by).agg(*named(summaries))
+    groups = wide.drop(*sensors).columns
+    rows = one_row_each({"sensor": F.lit(name), "figures": F.col(name)} for name in sensors)
+    return wide.select(*groups, rows).select(*groups, "sensor", "figures.*")
+
+
+def newest_value(value: Column) -> Column:
+    """Aggregate: the last finite value by time, then arrival, as ``(ts_epoch, seq, value)``."""
+    return F.max(F.when(is_finite(value), F.struct(TIME, SEQ, value.alias("value"))))
+
+
+def latest_values(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
+    """Each reactor's last finite value of each sensor, for a table or a stream."""
+
+    def figures(value: Column) -> dict[str, Column]:
+        newest = newest_value(value)
+        return {"signal_value": newest["value"], TIME: newest[TIME], SEQ: newest[SEQ]}
+
+    return per_sensor(placed_readings(readings), [REACTOR], sensors, figures).where(present(SEQ))
+
+
 def sensor_quantiles(
     readings: DataFrame, sensors: Sequence[str] = SCORED_SENSORS, rank_error: float = 0.001
 ) -> DataFrame:
     """Estimated :data:`QUANTILES` of each reactor's finite values, from mergeable sketches."""
+    accuracy = round(1 / rank_error)
 
-    def summary(sensor: str) -> Column:
-        estimates = F.percentile_approx(
-            finite(sensor), list(QUANTILES.values()), round(1 / rank_error)
-        )
-        quantiles = [estimates[place].alias(name) for place, name in enumerate(QUANTILES)]
-        return F.struct(F.count(finite(sensor)).alias("value_count"), *quantiles)
+    def figures(value: Column) -> dict[str, Column]:
+        estimates = F.percentile_approx(finite(value), list(QUANTILES.values()), accuracy)
+        quantiles = {name: estimates[place] for place, name in enumerate(QUANTILES)}
+        return {"value_count": F.count(finite(value)), **quantiles}
 
-    wide = readings.where(present(REACTOR)).groupBy(REACTOR).agg(
-        *[summary(name).alias(name) for name in sensors]
-    )
-    per_sensor = one_row_each({"sensor": F.lit(name), "summary": F.col(name)} for name in sensors)
-    summaries = wide.select(REACTOR, per_sensor).select(REACTOR, "sensor", "summary.*")
+    summaries = per_sensor(readings.where(present(REACTOR)), [REACTOR], sensors, figures)
     return summaries.where(F.col("value_count") > 0)
 
 
@@ -42,27 +81,22 @@ def sensor_correlations(readings: DataFrame, sensors: Sequence[str] = SCORED_SEN
 
     It is null for too few values, or if a sensor never changes.
     """
-    pairs = list(combinations(sensors, 2))
-    values = readings.where(present(REACTOR)).select(
-        REACTOR,
-        one_row_each(
-            {"pair": F.lit(number), "a": finite(a), "b": finite(b)}
-            for number, (a, b) in enumerate(pairs)
-        ),
+    pairs = [list(pair) for pair in combinations(sensors, 2)]
+    each_pair = one_row_each(
+        {"pair": F.lit(number), "a": finite(first), "b": finite(second)}
+        for number, (first, second) in enumerate(pairs)
     )
     a, b = F.when(present("b"), F.col("a")), F.when(present("a"), F.col("b"))
-    is_defined = (F.count(a) >= MIN_VALUES) & _varies(a) & _varies(b)
-    correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-    names = F.lit([list(pair) for pair in pairs])[F.col("pair")]
+    is_defined = (F.count(a) >= MIN_VALUES) & varies(a) & varies(b)
+    pearson = finite(F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
+    figures = {"pairs": F.count(a), "correlation": F.when(is_defined, clamp(pearson, 1.0))}
+    names = F.lit(pairs)[F.col("pair")]
     return (
-        values.groupBy(REACTOR, "pair")
-        .agg(
-            F.count(a).alias("pairs"),
-            F.when(is_defined, clamp(finite(correlation), 1.0)).alias("correlation"),
-        )
-        .select(
-            REACTOR, names[0].alias("sensor_a"), names[1].alias("sensor_b"), "pairs", "correlation"
-        )
+        readings.where(present(REACTOR))
+        .select(REACTOR, each_pair)
+        .groupBy(REACTOR, "pair")
+        .agg(*named(figures))
+        .select(REACTOR, names[0].alias("sensor_a"), names[1].alias("sensor_b"), *figures)
     )
 
 
@@ -75,7 +109,7 @@ def power_calibration(readings: DataFrame) -> DataFrame:
     points = readings.where(present(REACTOR) & is_finite(FLUX) & is_finite(POWER))
     slope = F.try_divide(F.covar_pop(FLUX, POWER), F.var_pop(FLUX))
     fits = points.groupBy(REACTOR).agg(
-        F.when((F.count("*") >= MIN_VALUES) & _varies(F.col(FLUX)), slope).alias("slope"),
+        F.when((F.count("*") >= MIN_VALUES) & varies(FLUX), slope).alias("slope"),
         (F.avg(POWER) - slope * F.avg(FLUX)).alias("intercept"),
     )
     residual = F.col(POWER) - F.col("intercept") - F.col("slope") * F.col(FLUX)
@@ -103,8 +137,3 @@ def frequent_operating_points(readings: DataFrame, min_share: float = 0.001) ->
     cell = named({name: F.floor(value) for name, value in scaled.items()})
     cells = readings.where(fits).groupBy(*cell).agg(F.count("*").alias("events"))
     return cells.where(F.col("events") / cells.agg(F.sum("events")).scalar() >= min_share)
-
-
-def _varies(value: Column) -> Column:
-    """Aggregate: whether there are two different values. A computed variance may be off zero."""
-    return F.min(value) < F.max(value)

@@ -8,9 +8,11 @@ of the plain window, and where no key is heavy the plan is the plain window.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from hotleg.functions.columns import ColumnOrName, all_of, column, named
 from hotleg.operators.slicing import SLICE, cut_into_slices
 from hotleg.sources.storage import checkpointed
 
+_OPENS = "_opens_slice"
+
 
 @dataclass(frozen=True, eq=False)
 class Fold:
@@ -68,7 +72,7 @@ class Series:
         rows: the data, with its slice number.
         keys: the columns that tell one series from another; null is a key like any other.
         order: the columns that order a series. Together they must be unique within it.
-        is_cut: a filter for the keys that span several slices; ``None`` if there are none.
+        is_cut: a filter that keeps at least the keys with several slices; ``None`` if none has.
     """
 
     rows: DataFrame
@@ -160,13 +164,14 @@ class Series:
     def carried_in(self, **folds: Fold) -> Series:
         """Add each fold over all earlier slices of a series with cut keys; null if it has none."""
         totals = self.rows.where(self.is_cut).groupBy(*self.keys, SLICE).agg(*self._totals(folds))
-        earlier = Window.partitionBy(*self.keys).orderBy(SLICE)
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
+        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         carries = {name: fold.aggregate(F.col(name)).over(earlier) for name, fold in folds.items()}
-        return self.join_slices(totals.withColumns(carries))
+        numbered = totals.withColumns({**carries, "_turn": F.row_number().over(slices)})
+        return self.join_slices(numbered.where(F.col("_turn") > 1).drop("_turn"))
 
     def join_slices(self, per_slice: DataFrame) -> Series:
-        """Add the columns of a table that has at most one row per slice of the cut keys.
+        """Add the columns of a table that has a row for each slice but the first of a series.
 
         ``MAX_SLICES`` bounds such a table, so it is broadcast and the rows stay where they are.
         """
@@ -175,6 +180,23 @@ class Series:
         lookup = F.broadcast(per_slice.withColumnsRenamed(theirs))
         return self.with_rows(self.rows.join(lookup, same_slice, "left").drop(*theirs.values()))
 
+    def without_repeats(self, *columns: str) -> Series:
+        """Drop most rows that agree in these columns with the row before, to thin a later step.
+
+        ``repeats`` counts the rows that each kept one stands for. Slices do this on their own, so
+        each keeps its first row.
+        """
+        window, values = self._window(), F.struct(*columns)
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        marks = {
+            "_place": F.row_number().over(window),
+            "_is_repeat": values.eqNullSafe(F.lag(values).over(window)),
+            "_size": F.count("*").over(whole),
+        }
+        repeats = F.coalesce(F.lead("_place").over(window), F.col("_size") + 1) - F.col("_place")
+        kept = self.rows.withColumns(marks).where(~F.col("_is_repeat"))
+        return self.with_rows(kept.withColumn("repeats", repeats).drop(*marks))
+
     def runs(self, starts: Column, first: Sequence[str] = (), **folds: Fold) -> Series:
         """Condense the rows into runs; ``starts`` marks the first row of each.
 
@@ -195,12 +217,18 @@ class Series:
         return self.with_rows(pieces.select(*self.keys, SLICE, "_run.*", *folds))
 
     def map_slices(self, function: Callable[[pa.Table], pa.Table], schema: StructType) -> Series:
-        """Replace each slice by what the function makes of its rows, which it gets in order."""
-        ascending = [(name, "ascending") for name in self.order]
-        slices = self.rows.groupBy(*self.keys, SLICE)
-        return self.with_rows(
-            slices.applyInArrow(lambda rows: function(rows.sort_by(ascending)), schema)
-        )
+        """Replace each slice by what the function makes of its rows, which it gets in order.
+
+        ``applyInArrow`` would open an Arrow stream per slice, which costs more than a short slice
+        does. Here a window lines the slices up, and they share their task's one stream.
+        """
+
+        def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for slices in _whole_slices(batches):
+                yield from pa.concat_tables(map(function, slices)).combine_chunks().to_batches()
+
+        lined_up = self.rows.withColumn(_OPENS, F.row_number().over(self._window()) == 1)
+        return self.with_rows(lined_up.mapInArrow(map_partition, schema))
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
@@ -243,3 +271,18 @@ class Series:
             .withColumn(SLICE, F.explode(F.array_remove("_borrowers", F.col(SLICE))))
             .select(*self.rows.columns, F.lit(True).alias("_lent"))
         )
+
+
+def _whole_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Table]]:
+    """Regroup batches, which end anywhere, into lists of complete slices."""
+    pending, size = [], 0
+    for batch in batches:
+        openings = size + np.flatnonzero(batch[_OPENS].to_numpy(zero_copy_only=False))
+        pending.append(batch.drop_columns(_OPENS))
+        size += len(batch)
+        if ends := openings[openings > 0].tolist():
+            rows = pa.Table.from_batches(pending)
+            yield [rows[start:end] for start, end in pairwise([0, *ends])]
+            pending, size = rows[ends[-1] :].to_batches(), size - ends[-1]
+    if size:
+        yield [pa.Table.from_batches(pending)]

@@ -6,7 +6,6 @@ clipped by distributed aggregations instead.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotleg.functions.columns import present
-from hotleg.functions.numbers import is_finite
+from hotleg.functions.numbers import is_finite, varies
 from hotleg.operators.joins import lookup_join
 from hotleg.operators.sensor_stats import MIN_VALUES
 from hotleg.schema import PRESSURE, REACTOR, TEMPERATURE
 from hotleg.session import SLICE_ROWS
-from hotleg.sources.storage import checkpointed
+from hotleg.sources.storage import staged
 
 _KEYS = [REACTOR, "sensor"]
 _FIGURES = {
@@ -45,7 +44,7 @@ def clipped_setpoints(
     left. The ``rounds`` column counts the passes that discarded something.
     """
     values = readings.where(present(REACTOR)).unpivot(REACTOR, list(sensors), "sensor", "value")
-    histograms = checkpointed(
+    histograms = staged(
         values.where(is_finite("value")).groupBy(*_KEYS, "value").agg(F.count("*").alias("weight"))
     )
     sizes = histograms.groupBy(*_KEYS).agg(F.count("*").alias("bins"))
@@ -53,7 +52,7 @@ def clipped_setpoints(
     if oversized.isEmpty():
         clipped = _clip_in_tasks(histograms, deviations, max_passes)
     else:
-        sized = lookup_join(histograms, checkpointed(oversized), _KEYS, "value")
+        sized = lookup_join(histograms, staged(oversized), _KEYS, "value")
         small, large = sized.where(F.isnull("bins")), sized.where(present("bins"))
         clipped = _clip_in_tasks(small, deviations, max_passes).unionByName(
             _clip_across_tasks(large, deviations, max_passes)
@@ -84,12 +83,14 @@ def _clip_in_tasks(histograms: DataFrame, deviations: float, max_passes: int) ->
 def _clip_across_tasks(histograms: DataFrame, deviations: float, max_passes: int) -> DataFrame:
     """What is left of a histogram is a range of values, so only the range's ends are carried on."""
     value, weight = F.col("value"), F.col("weight")
-    within = partial(
-        lookup_join, histograms.select(*_KEYS, value, weight), on=_KEYS, spread_by="value"
-    )
+    bins = histograms.select(*_KEYS, value, weight)
+
+    def remaining(ranges: DataFrame) -> DataFrame:
+        joined = lookup_join(bins, ranges, _KEYS, "value")
+        return joined.where(value.between(F.col("low"), F.col("high")))
 
     def measure(rows: DataFrame) -> DataFrame:
-        mean = F.when(F.min(value) < F.max(value), F.sum(value * weight) / F.sum(weight))
+        mean = F.when(varies(value), F.sum(value * weight) / F.sum(weight))
         has_shrunk = F.sum(weight) < F.max("kept_count")
         ranges = rows.groupBy(*_KEYS).agg(
             F.min(value).alias("low"),
@@ -99,18 +100,15 @@ def _clip_across_tasks(histograms: DataFrame, deviations: float, max_passes: int
             F.coalesce(F.max("rounds") + has_shrunk.cast("int"), F.lit(0)).alias("rounds"),
             F.coalesce(mean, F.min(value)).alias("setpoint"),
         )
-        left = within(checkpointed(ranges)).where(value.between(F.col("low"), F.col("high")))
-        variance = F.sum(weight * (value - F.col("setpoint")) ** 2) / F.sum(weight)
-        return checkpointed(left.groupBy(*ranges.columns).agg(F.sqrt(variance).alias("spread")))
+        spread = F.sqrt(F.sum(weight * (value - F.col("setpoint")) ** 2) / F.sum(weight))
+        groups = remaining(staged(ranges)).groupBy(*ranges.columns)
+        return staged(groups.agg(spread.alias("spread")))
 
-    figures = measure(
-        histograms.withColumns({name: F.lit(None).cast(kind) for name, kind in _FIGURES.items()})
-    )
+    unmeasured = {name: F.lit(None).cast(kind) for name, kind in _FIGURES.items()}
+    figures = measure(bins.withColumns(unmeasured))
     is_far = F.abs(value - F.col("setpoint")) > deviations * F.col("spread") + _SLACK
     for passes in range(1, max_passes + 1):
-        figures = measure(
-            within(figures).where(value.between(F.col("low"), F.col("high")) & ~is_far)
-        )
+        figures = measure(remaining(figures).where(~is_far))
         if figures.where(F.col("rounds") == passes).isEmpty():
             break
     return figures.select(*_KEYS, *_FIGURES)

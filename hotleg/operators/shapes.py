@@ -11,24 +11,26 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hotleg.functions.columns import all_of, one_row_each, translate
+from hotleg.functions.columns import all_of, present, translate
 from hotleg.functions.numbers import is_finite
 from hotleg.operators.joins import join_during, lookup_join
 from hotleg.operators.series import Series
 from hotleg.profile import FAULTS
 from hotleg.schema import PRESSURE, REACTOR, SEQ, TEMPERATURE, TIME
 from hotleg.session import SLICE_ROWS
-from hotleg.sources.storage import checkpointed
+from hotleg.sources.storage import staged
 
 # Two points differ by the sum of their differences in these sensors, each divided by its scale.
 SENSOR_SCALES = {PRESSURE: 1.0, TEMPERATURE: 10.0}
 
-_TILE = ["label_id", "template_id", "part", "template_part"]
+_TEMPLATE_PART = ["template_id", "template_part"]
+_TILE = ["label_id", "part", *_TEMPLATE_PART]
 _WARPED = (
-    ", ".join(f"{name} bigint" for name in _TILE) + ", bottom array<double>, right array<double>"
+    "label_id bigint, part bigint, template_id bigint, template_part bigint, "
+    "bottom array<double>, right array<double>"
 )
 _RESULT = "label_id bigint, template_fault string, template_id bigint, distance double"
 
@@ -36,39 +38,31 @@ _RESULT = "label_id bigint, template_fault string, template_id bigint, distance
 def match_fault_shapes(readings: DataFrame, labels: DataFrame) -> DataFrame:
     """The warping distance of each label's trace from the first noted one of each fault."""
     spark = readings.sparkSession
-    parts = checkpointed(_trace_parts(readings, labels))
-    traces = parts.groupBy("label_id", "fault").agg(
-        F.max("part").alias("last"), F.sum("size").alias("size")
-    )
-    first = F.min(F.struct("label_id", "last", "size")).alias("template")
-    kinds = traces.groupBy("fault").agg(first, F.max("last").alias("last")).collect()
-    templates = {kind.fault: kind.template for kind in kinds if kind.fault is not None}
+    parts = staged(_trace_parts(readings, labels))
+    templates, longest = _templates(parts)
     if not templates:
         return spark.createDataFrame([], _RESULT)
 
-    faults = {template.label_id: fault for fault, template in templates.items()}
-    template_parts = parts.where(F.col("label_id").isin(*faults)).select(
-        "label_id", "part", "points"
-    )
-    template_parts = template_parts.toDF("template_id", "template_part", "template_points")
-    pairs = parts.select(
-        "*", one_row_each({"template_id": F.lit(key).cast("bigint")} for key in faults)
+    faults = {template.label_id: template.fault for template in templates}
+    own_parts = parts.select("label_id", "part", "points")
+    template_parts = own_parts.where(F.col("label_id").isin(*faults))
+    template_parts = template_parts.toDF(*_TEMPLATE_PART, "template_points")
+    template_size = sum(template.size for template in templates)
+    pairs = own_parts.withColumn(
+        "template_id", F.explode(F.lit(list(faults)).cast("array<bigint>"))
     )
-    template_size = sum(template.size for template in templates.values())
-    diagonals = 1 + max(kind.last for kind in kinds) + max(t.last for t in templates.values())
 
     warped: list[DataFrame] = []
-    for diagonal in range(diagonals):
-        tiles = pairs.withColumn("template_part", diagonal - F.col("part"))
-        tiles = lookup_join(
-            tiles, template_parts, ["template_id", "template_part"], "label_id", template_size
-        )
-        tiles = _with_borders(
-            tiles.where(F.isnotnull("template_points")), warped[-1] if warped else None
-        )
-        spread = tiles.repartition(spark.sparkContext.defaultParallelism, *_TILE)
-        done = spread.mapInPandas(_warp_tiles, _WARPED)
-        warped.append(checkpointed(done) if diagonal + 1 < diagonals else done)
+    widest = max(template.parts for template in templates)
+    for diagonal in range(longest + widest - 1):
+        previous = warped[-1] if warped else None
+        due = pairs.withColumn("template_part", diagonal - F.col("part"))
+        due = due.where(F.col("template_part").between(0, widest - 1))
+        # Tiles are small but slow, so they are spread wider than their size would suggest.
+        due = due.repartition(spark.sparkContext.defaultParallelism, *_TILE)
+        tiles = lookup_join(due, template_parts, _TEMPLATE_PART, "label_id", template_size)
+        tiles = _with_borders(tiles.where(present("template_points")), previous)
+        warped.append(staged(tiles.mapInPandas(_warp_tiles, _WARPED)))
 
     last_corner = F.max_by(F.element_at("bottom", -1), F.col("part") + F.col("template_part"))
     pair = ["label_id", translate("template_id", faults).alias("template_fault"), "template_id"]
@@ -77,35 +71,38 @@ def match_fault_shapes(readings: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _trace_parts(readings: DataFrame, labels: DataFrame) -> DataFrame:
     """Each label's readings in time order, in parts of bounded size with flattened ``points``."""
-    points = readings.where(all_of(map(is_finite, SENSOR_SCALES))).select(
-        REACTOR, TIME, SEQ, *SENSOR_SCALES
-    )
+    bounds = ("start_epoch", "end_epoch")
     fault = F.when(F.col("fault").isin(*FAULTS), F.col("fault")).alias("fault")
-    spans = labels.where(is_finite("start_epoch") & is_finite("end_epoch"))
-    spans = spans.select("label_id", REACTOR, "start_epoch", "end_epoch", fault)
-    covered = join_during(points, spans, "start_epoch", "end_epoch")
-    covered = checkpointed(covered.select("label_id", "fault", TIME, SEQ, *SENSOR_SCALES))
+    spans = labels.where(all_of(map(is_finite, bounds))).select("label_id", REACTOR, *bounds, fault)
+    covered = join_during(readings.where(all_of(map(is_finite, SENSOR_SCALES))), spans, *bounds)
+    covered = staged(covered.select("label_id", "fault", TIME, SEQ, *SENSOR_SCALES))
     numbered = Series.of(covered, "label_id", [TIME, SEQ]).numbered("place").rows
     part = F.floor((F.col("place") - 1) / SLICE_ROWS.of(readings.sparkSession)).alias("part")
-    in_order = F.sort_array(
-        F.collect_list(F.struct("place", F.array(*SENSOR_SCALES).alias("point")))
-    )
-    return numbered.groupBy("label_id", "fault", part).agg(
-        F.flatten(in_order["point"]).alias("points"), F.count("*").alias("size")
-    )
+    point = F.struct("place", F.array(*SENSOR_SCALES).alias("values"))
+    points = F.flatten(F.sort_array(F.collect_list(point))["values"]).alias("points")
+    return numbered.groupBy("label_id", "fault", part).agg(points, F.count("*").alias("size"))
+
+
+def _templates(parts: DataFrame) -> tuple[list[Row], int]:
+    """The first trace of each kind of fault, and the most parts that any trace has."""
+    measures = [F.count("*").alias("parts"), F.sum("size").alias("size")]
+    traces = parts.groupBy("label_id", "fault").agg(*measures)
+    kinds = traces.groupBy("fault").agg(F.min(F.struct("*")), F.max("parts")).collect()
+    firsts = [first for fault, first, _ in kinds if fault is not None]
+    return firsts, max((longest for _, _, longest in kinds), default=0)
 
 
 def _with_borders(tiles: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Add the costs ``above`` and ``left`` of each tile; null at the rim of the matrix."""
-    if previous is None:
-        return tiles.withColumns(
-            dict.fromkeys(["above", "left"], F.lit(None).cast("array<double>"))
-        )
-    below = previous.withColumn("part", F.col("part") + 1)
-    beside = previous.withColumn("template_part", F.col("template_part") + 1)
-    return tiles.join(below.select(*_TILE, F.col("bottom").alias("above")), _TILE, "left").join(
-        beside.select(*_TILE, F.col("right").alias("left")), _TILE, "left"
-    )
+    """Add the costs ``above`` and ``left`` of each tile from the diagonal before; else empty."""
+    rim, on_diagonal = F.array().cast("array<double>"), ["label_id", "template_id", "part"]
+    for border, edge, parts_down in (("above", "bottom", 1), ("left", "right", 0)):
+        if previous is None:
+            tiles = tiles.withColumn(border, rim)
+            continue
+        handed_on = previous.withColumn("part", F.col("part") + parts_down)
+        tiles = tiles.join(handed_on.select(*on_diagonal, edge), on_diagonal, "left")
+        tiles = tiles.withColumn(border, F.coalesce(edge, rim)).drop(edge)
+    return tiles
 
 
 def _warp_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -126,17 +123,13 @@ def _warp_together(tiles: pd.DataFrame) -> pd.DataFrame:
     """
     count, sensors = len(tiles), len(SENSOR_SCALES)
     scales = np.array(list(SENSOR_SCALES.values()))[:, np.newaxis]
-    heights, widths = (
-        tiles[name].map(len).to_numpy() // sensors for name in ("points", "template_points")
-    )
+    heights = tiles["points"].map(len).to_numpy() // sensors
+    widths = tiles["template_points"].map(len).to_numpy() // sensors
     height, width, each = heights.max(), widths.max(), np.arange(count)
-    traces = _stack(tiles["points"], height * sensors, 0.0).reshape(height, sensors, count)
-    templates = (
-        _stack(tiles["template_points"], width * sensors, 0.0).reshape(width, sensors, count)
-    )
-    above, left = _stack(tiles["above"], width + 1, np.inf), _stack(
-        tiles["left"], height + 1, np.inf
-    )
+    traces = _stack(tiles["points"], height * sensors, 0.0).reshape(-1, sensors, count)
+    templates = _stack(tiles["template_points"], width * sensors, 0.0).reshape(-1, sensors, count)
+    above = _stack(tiles["above"], width + 1, np.inf)
+    left = _stack(tiles["left"], height + 1, np.inf)
     above[0, ((tiles["part"] == 0) & (tiles["template_part"] == 0)).to_numpy()] = 0.0
 
     older, old, new = np.full((3, height + 1, count), np.inf)
@@ -145,11 +138,10 @@ def _warp_together(tiles: pd.DataFrame) -> pd.DataFrame:
         older, old, new = old, new, older
         top, end = max(1, diagonal - width), min(height + 1, diagonal)
         if top < end:
-            gaps = traces[top - 1 : end - 1] - templates[diagonal - end : diagonal - top][::-1]
-            way_in = np.minimum(
-                np.minimum(old[top - 1 : end - 1], old[top:end]), older[top - 1 : end - 1]
-            )
-            new[top:end] = way_in + (np.abs(gaps) / scales).sum(axis=1)
+            rows, rows_above = slice(top, end), slice(top - 1, end - 1)
+            gaps = traces[rows_above] - templates[diagonal - end : diagonal - top][::-1]
+            way_in = np.minimum(np.minimum(old[rows_above], old[rows]), older[rows_above])
+            new[rows] = way_in + (np.abs(gaps) / scales).sum(axis=1)
         if diagonal <= height:
             new[diagonal] = left[diagonal]
         if diagonal <= width:
@@ -163,9 +155,9 @@ def _warp_together(tiles: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _stack(arrays: Sequence[np.ndarray | None], length: int, padding: float) -> np.ndarray:
+def _stack(arrays: Sequence[np.ndarray], length: int, padding: float) -> np.ndarray:
+    """The arrays as the columns of a matrix, each padded to the length."""
     stacked = np.full((length, len(arrays)), padding)
     for place, array in enumerate(arrays):
-        if array is not None:
-            stacked[: len(array), place] = array
+        stacked[: len(array), place] = array
     return stacked

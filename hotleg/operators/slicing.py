@@ -29,8 +29,11 @@ def cut_into_slices(
 ) -> tuple[DataFrame, Column | None]:
     """Add a slice number that never falls along ``order`` within a key, and is 0 for light keys.
 
-    Also returns a filter for the keys that were cut, or ``None`` if all fit one slice. Cuts fall
-    between any two positions, so even a mass of rows with one timestamp is spread out.
+    Cuts fall between any two positions, so even a mass of rows with one timestamp is spread out.
+
+    Also returns a filter that keeps the keys that were cut, or ``None`` if none was. If these hold
+    most of the rows, the filter keeps everything: a pass over the cut keys then has the same input
+    as the main pass, and Spark shares one shuffle between the two.
     """
     slice_rows = SLICE_ROWS.of(rows.sparkSession)
     step = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -39,13 +42,15 @@ def cut_into_slices(
         heavy = dict(sizes.orderBy(F.desc("count")).limit(MAX_SLICES).collect())
         if not heavy:
             return rows.withColumn(SLICE, F.lit(0)), None
-        is_cut = F.col(key).isin([value for value in heavy if value is not None])
+        is_heavy = F.col(key).isin([value for value in heavy if value is not None])
         if None in heavy:
-            is_cut |= F.col(key).isNull()
-        affordable = min(1.0, MAX_SLICES * step / sum(heavy.values()))
-        cuts = _ascending_positions(sample.where(is_cut).sample(affordable, seed=2**40))[step::step]
+            is_heavy |= F.col(key).isNull()
+        heavy_size = sum(heavy.values())
+        is_cut = F.lit(True) if heavy_size > sample.count() / 2 else is_heavy
+        affordable = F.pmod(F.xxhash64(key, *order), F.lit(heavy_size)) < MAX_SLICES * step
+        cuts = _ascending_positions(sample.where(is_heavy & affordable))[step::step]
 
-    placed = rows.withColumn("_position", F.when(is_cut, F.struct(key, *order)))
+    placed = rows.withColumn("_position", F.when(is_heavy, F.struct(key, *order)))
     return _count_cuts_passed(placed, cuts[:MAX_SLICES]).drop("_position"), is_cut
 
 

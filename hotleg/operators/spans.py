@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from hotleg.functions.columns import ColumnOrName, holds
 from hotleg.operators.series import Fold, Series, highest
-from hotleg.sources.storage import checkpointed
 
 _MICROS = 1_000_000
 
@@ -28,7 +27,7 @@ def merge_spans(spans: DataFrame, key: str, gap_s: float, **folds: Fold) -> Seri
         F.min("first_time").alias("first_time"),
         *[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()],
     )
-    series = Series.of(checkpointed(cells), key, ["first_time"]).preceding(
+    series = Series.of(cells, key, ["first_time"]).preceding(
         _until=highest("last_time")
     )
     return series.runs(~holds(seconds_between("_until", "first_time") <= gap_s), **folds)

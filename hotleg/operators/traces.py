@@ -32,13 +32,10 @@ def resample_to_seconds(
     first = F.when(holds(time - then <= max_step_s), F.floor(then) + 1).otherwise(F.ceil(time))
     seconds = F.when(first <= F.floor(time), F.sequence(first, F.floor(time)))
     is_between, share = second != time, F.try_divide(second - then, time - then)
-    values = {
-        name: F.when(
-            is_between, F.col(f"_former_{name}") + (F.col(name) - F.col(f"_former_{name}")) * share
-        )
-        .otherwise(F.col(name))
-        for name in sensors
-    }
+    values = {}
+    for name in sensors:
+        former, value = F.col(f"_former_{name}"), F.col(name)
+        values[name] = F.when(is_between, former + (value - former) * share).otherwise(value)
     grid = steps.withColumn("epoch_second", F.explode(seconds))
     return grid.select(REACTOR, second, *named(values), is_between.alias("interpolated"))
 

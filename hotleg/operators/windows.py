@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotleg.functions.columns import named, one_row_each, present
-from hotleg.functions.numbers import exact_mean, finite, is_finite
+from hotleg.functions.columns import named, present
+from hotleg.functions.numbers import exact_mean, finite
 from hotleg.functions.times import on_calendar, whole_seconds
+from hotleg.operators.sensor_stats import newest_value, per_sensor
 from hotleg.schema import (
     FLUX,
     POWER,
@@ -15,7 +16,6 @@ from hotleg.schema import (
     RADIATION,
     REACTOR,
     SCORED_SENSORS,
-    SEQ,
     TEMPERATURE,
     TIME,
 )
@@ -65,25 +65,19 @@ def finest_tier(
     The sum and the closing reading's position are kept too, so that :func:`coarser_tier` is exact.
     """
 
-    def summary(sensor: str) -> Column:
-        value = finite(sensor)
-        reading = F.when(is_finite(sensor), F.struct(TIME, SEQ, F.col(sensor).alias("value")))
-        return F.struct(
-            F.count(value).alias("value_count"),
-            F.sum(value).alias("value_sum"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.max(reading).alias("closing"),
-        )
-
-    wide = (
-        readings.where(present(REACTOR) & on_calendar(TIME))
-        .groupBy(REACTOR, _window_start(whole_seconds(TIME), tier_s))
-        .agg(*[summary(name).alias(name) for name in sensors])
-    )
-    per_sensor = one_row_each({"sensor": F.lit(name), "summary": F.col(name)} for name in sensors)
-    tier = wide.select(REACTOR, "window_start", per_sensor).where(F.col("summary.value_count") > 0)
-    return _finish_tier(tier.select(REACTOR, "window_start", "sensor", "summary.*"), tier_s)
+    def figures(value: Column) -> dict[str, Column]:
+        return {
+            "value_count": F.count(finite(value)),
+            "value_sum": F.sum(finite(value)),
+            "min_value": F.min(finite(value)),
+            "max_value": F.max(finite(value)),
+            "closing": newest_value(value),
+        }
+
+    placed = readings.where(present(REACTOR) & on_calendar(TIME))
+    start = _window_start(whole_seconds(TIME), tier_s)
+    tier = per_sensor(placed, [REACTOR, start], sensors, figures)
+    return _finish_tier(tier.where(F.col("value_count") > 0), tier_s)
 
 
 def coarser_tier(finer: DataFrame, tier_s: int) -> DataFrame:

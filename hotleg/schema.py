@@ -1,5 +1,6 @@
 """The layout of a telemetry message and the declared schemas of the input tables."""
 
+COMMAND_ID = "command_id"
 REACTOR = "reactor_id"
 SEQ = "seq"
 TIME = "ts_epoch"
@@ -34,6 +35,7 @@ METADATA_TYPES = {
 
 SENSOR_PLACES = {name: places for group in SENSOR_GROUPS.values() for name, places in group.items()}
 SENSOR_TYPES = {name: "double" if places else "int" for name, places in SENSOR_PLACES.items()}
+SENSOR_STEPS = {name: 10.0**-places for name, places in SENSOR_PLACES.items()}
 SENSORS = tuple(SENSOR_PLACES)
 
 # The sensors that the risk rules read, and those of them that the score history keeps.

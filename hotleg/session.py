@@ -10,6 +10,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a small file of JSON payloads be parsed by several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Lets streaming queries share compiled code instead of each loading its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM never optimises a method longer than this, so Spark had better split it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

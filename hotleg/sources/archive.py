@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hotleg.functions.columns import holds, present
 from hotleg.functions.times import on_calendar, utc_day
 from hotleg.schema import REACTOR, SENSOR_TYPES, SENSORS, SEQ, TIME
-from hotleg.sources.storage import Folder, checkpointed
+from hotleg.sources.storage import Folder, staged
 from hotleg.sources.tables import DAY, replace_days
 
 _KEY = [REACTOR, TIME]
@@ -43,11 +43,9 @@ class Archive:
         """Fill the archive with its first readings, unless that has been done."""
         if self._root.has("readings"):
             return
-        self._set_aside(readings, "loaded")
-        kept = _last_per_key(readings).withColumn("outcome", F.lit("KEPT"))
-        self._root.add(
-            "readings", kept.hint("rebalance", DAY).write.format("parquet").partitionBy(DAY)
-        )
+        self._set_aside(readings.withColumn("payload", F.lit(None).cast("string")), "loaded")
+        kept = _last_per_key(readings).withColumn("outcome", F.lit("KEPT")).hint("rebalance", DAY)
+        self._root.add("readings", kept.write.format("parquet").partitionBy(DAY))
 
     def merge(self, decoded: DataFrame) -> None:
         """Upsert decoded messages: they beat loaded readings, and messages with a lower ``seq``.
@@ -55,18 +53,16 @@ class Archive:
         Only days in which something changes are written, so repeating a merge writes nothing.
         """
         evidence = F.when(~_has_key(), F.col("payload")).alias("payload")
-        incoming = checkpointed(decoded.select(*_KEY, *_VALUES, evidence))
+        incoming = staged(decoded.select(*_KEY, *_VALUES, evidence))
         (fingerprint,) = incoming.where(~_has_key()).agg(F.hex(F.bit_xor(F.xxhash64(SEQ)))).first()
         if fingerprint:
             self._set_aside(incoming, f"merged-{fingerprint}")
         self._finish_merges()
 
-        winners = checkpointed(self._winners(incoming))
+        winners = staged(self._winners(incoming))
         if not winners.isEmpty():
-            survivors = self._days_of(winners).join(winners, _KEY, "left_anti")
-            self._journal.add(
-                uuid.uuid4().hex, survivors.unionByName(winners).write.format("parquet")
-            )
+            days = self._days_of(winners).join(winners, _KEY, "left_anti").unionByName(winners)
+            self._journal.add(uuid.uuid4().hex, days.write.format("parquet"))
             self._finish_merges()
 
     def _winners(self, incoming: DataFrame) -> DataFrame:
@@ -98,9 +94,8 @@ class Archive:
 
     def _set_aside(self, readings: DataFrame, name: str) -> None:
         if not self._quarantine.has(f"source={name}"):
-            self._quarantine.add(
-                f"source={name}", readings.where(~_has_key()).write.format("parquet")
-            )
+            keyless = readings.where(~_has_key()).select(*_KEY, *_VALUES, "payload")
+            self._quarantine.add(f"source={name}", keyless.write.format("parquet"))
 
 
 def _has_key() -> Column:
@@ -108,7 +103,6 @@ def _has_key() -> Column:
 
 
 def _last_per_key(readings: DataFrame) -> DataFrame:
-    last = readings.where(_has_key()).groupBy(*_KEY).agg(
-        F.max_by(F.struct(*_VALUES), SEQ).alias("last")
-    )
-    return last.select(*_KEY, "last.*", utc_day(TIME).alias(DAY))
+    last = F.max_by(F.struct(*_VALUES), SEQ).alias("last")
+    per_key = readings.where(_has_key()).groupBy(*_KEY).agg(last)
+    return per_key.select(*_KEY, "last.*", utc_day(TIME).alias(DAY))

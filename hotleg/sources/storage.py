@@ -38,6 +38,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as a Parquet table that lasts as long as the application.
+
+    That takes a little longer to start. In return, later steps read only the columns they need,
+    and Spark plans with the table's true size. A checkpoint keeps the planner's guess at the size,
+    which in a loop of joins grows with every pass.
+    """
+    spark = rows.sparkSession
+    folder = Folder(spark, output_folder(spark, None, "staged"))
+    folder.add("rows", rows.write.format("parquet"))
+    folder.discard("rows", at_exit=True)
+    return spark.read.schema(rows.schema).parquet(folder.child("rows"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows cached for the length of a ``with`` block."""
@@ -88,8 +102,12 @@ class Folder:
             raise OSError(f"could not commit {self.child(name)}")
         self._added.add(name)
 
-    def discard(self, name: str) -> None:
+    def discard(self, name: str, at_exit: bool = False) -> None:
         """Remove a child that this very object added. Anything else is left alone."""
-        if name in self._added:
+        if name not in self._added:
+            return
+        self._added.remove(name)
+        if at_exit:
+            self._files.deleteOnExit(self._hadoop_path(self.child(name)))
+        else:
             self._files.delete(self._hadoop_path(self.child(name)), True)
-            self._added.remove(name)

@@ -47,27 +47,28 @@ def trend_alerts(
     feed = AppendTable(spark, f"{folder}/alerts", _ALERT)
     recent = KeyedTable(spark, f"{folder}/recent", readings.schema, [SEQ])
     clocks = KeyedTable(spark, f"{folder}/clocks", _CLOCK, [REACTOR, "channel"])
+    flags = {
+        name: F.when(F.col(IS_NEW), flag).otherwise(F.col(name)) for name, flag in latches.items()
+    }
+
+    def raise_alerts(latched: Series, batch_id: int) -> None:
+        """A channel's last alert goes first: it passes again and so sets the channel's clock."""
+        candidates = alerts.alert_candidates(latched, signals, IS_NEW).where(F.col(IS_NEW))
+        passed = alerts.rate_limit(candidates.prepend(clocks.read(before=batch_id)), spacing)
+        raised = feed.append(passed.where(present(IS_NEW)), batch_id)
+        last = [F.max(SEQ).alias(SEQ), F.max_by(TIME, SEQ).alias(TIME)]
+        clocks.upsert(raised.groupBy(REACTOR, "channel").agg(*last), batch_id)
+
+    def remember(latched: Series, batch_id: int) -> None:
+        held = latched.running(**{name: latest(name) for name in latches})
+        recent.overwrite(recent_events(held.rows, REACTOR, n=SLOPE_ROWS), batch_id)
 
     def analyse(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            rated = trends.rate_signals(after_memory(batch, recent.read(before=batch_id)), signals)
-            flags = {
-                name: F.when(F.col(IS_NEW), flag).otherwise(F.col(name))
-                for name, flag in latches.items()
-            }
-            latched = rated.with_columns(**flags)
+            rows = after_memory(batch, recent.read(before=batch_id))
+            latched = trends.rate_signals(rows, signals).with_columns(**flags)
             with cached(latched.rows):
-                raised = feed.append(limited(latched, clocks.read(before=batch_id)), batch_id)
-                held = latched.running(**{name: latest(name) for name in latches})
-                recent.overwrite(recent_events(held.rows, REACTOR, n=SLOPE_ROWS), batch_id)
-        last = raised.groupBy(REACTOR, "channel").agg(
-            F.max(SEQ).alias(SEQ), F.max_by(TIME, SEQ).alias(TIME)
-        )
-        clocks.upsert(last, batch_id)
-
-    def limited(latched: Series, last_alerts: DataFrame) -> DataFrame:
-        """A channel's last alert goes first: it passes again and so sets the channel's clock."""
-        candidates = alerts.alert_candidates(latched, signals, IS_NEW).where(F.col(IS_NEW))
-        return alerts.rate_limit(candidates.prepend(last_alerts), spacing).where(present(IS_NEW))
+                raise_alerts(latched, batch_id)
+                remember(latched, batch_id)
 
     return StreamJob(readings, analyse, folder, feed.read)

@@ -12,7 +12,7 @@ from hotleg.operators.codec import encode_commands, flatten_telemetry
 from hotleg.operators.joins import SALT, for_every_salt, join_near, salted
 from hotleg.operators.score_stats import recent_events
 from hotleg.profile import SLOPE_ROWS, STANDARD_POLICY, Policy
-from hotleg.schema import REACTOR, RODS, SEQ, TIME
+from hotleg.schema import COMMAND_ID, REACTOR, RODS, SEQ, TIME
 from hotleg.sources.storage import Folder, cached
 from hotleg.sources.topics import Topic
 from hotleg.streaming.jobs import BatchHandler, StreamJob
@@ -94,30 +94,23 @@ def scram_confirmations(
     """
     scrams = settings.manual_scrams(commands)
     drops = readings.where(comparable(RODS) <= rods_in_pct).select(REACTOR, TIME, SEQ)
-    pairs = join_near(
-        salted(drops, SEQ, _JOIN_SALTS),
-        for_every_salt(scrams, _JOIN_SALTS),
-        "commanded_at",
-        0,
-        within_s,
-        [REACTOR, SALT],
+    probes, anchors = salted(drops, SEQ, _JOIN_SALTS), for_every_salt(scrams, _JOIN_SALTS)
+    delay = (F.col(TIME) - F.col("commanded_at")).alias("delay_s")
+    news = (
+        join_near(probes, anchors, "commanded_at", 0, within_s, on=[REACTOR, SALT])
+        .select(*scrams.columns, F.col(SEQ).alias("confirming_seq"), delay)
+        .where(F.col("delay_s").between(0, within_s))
+        .unionByName(scrams, allowMissingColumns=True)
+        .withColumnRenamed("commanded_at", TIME)
     )
-    evidence = pairs.select(
-        *scrams.columns,
-        F.col(SEQ).alias("confirming_seq"),
-        (F.col(TIME) - F.col("commanded_at")).alias("delay_s"),
-    ).where(F.col("delay_s").between(0, within_s))
-    news = evidence.unionByName(
-        scrams, allowMissingColumns=True
-    ).withColumnRenamed("commanded_at", TIME)
     table = KeyedTable(
-        commands.sparkSession, f"{folder}/confirmations", _CONFIRMATION, [settings.COMMAND]
+        commands.sparkSession, f"{folder}/confirmations", _CONFIRMATION, [COMMAND_ID]
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(_earliest_evidence(batch)) as best:
             run_for_state(best)
-            earlier = table.read(before=batch_id).join(best, settings.COMMAND, "left_semi")
+            earlier = table.read(before=batch_id).join(best, COMMAND_ID, "left_semi")
             table.upsert(_earliest_evidence(best.unionByName(earlier)), batch_id)
 
     return StreamJob(news, merge, folder, table.read)
@@ -125,9 +118,9 @@ def scram_confirmations(
 
 def _earliest_evidence(rows: DataFrame) -> DataFrame:
     earliest = F.min(F.when(present("delay_s"), F.struct("delay_s", "confirming_seq")))
-    commands = rows.groupBy(settings.COMMAND, REACTOR, TIME).agg(earliest.alias("earliest"))
+    commands = rows.groupBy(COMMAND_ID, REACTOR, TIME).agg(earliest.alias("earliest"))
     return commands.select(
-        settings.COMMAND, REACTOR, TIME, present("earliest").alias("confirmed"), "earliest.*"
+        COMMAND_ID, REACTOR, TIME, present("earliest").alias("confirmed"), "earliest.*"
     )
 
 
@@ -147,17 +140,14 @@ def _controller(
     trigger = F.coalesce("known_state", control.trigger(policy))
 
     def decide(batch: DataFrame, batch_id: int) -> None:
+        remembered = recent.read(before=batch_id)
         with cached(batch):
-            inputs = control.controller_inputs(
-                after_memory(batch, recent.read(before=batch_id)), policy
-            )
+            inputs = control.controller_inputs(after_memory(batch, remembered), policy)
             states = control.with_states(inputs, [trigger], policy)
-            with cached(states.rows) as rows:
-                commands = log.append(
-                    control.state_changes(states.where(F.col(IS_NEW))).rows, batch_id
-                )
-                on_commands(commands, batch_id)
-                last = recent_events(rows, REACTOR, n=max(policy.warmup_rows, SLOPE_ROWS))
+            with cached(states.rows):
+                changes = control.state_changes(states.where(F.col(IS_NEW)))
+                on_commands(log.append(changes.rows, batch_id), batch_id)
+                last = recent_events(states.rows, REACTOR, n=max(policy.warmup_rows, SLOPE_ROWS))
                 recent.overwrite(last.withColumn("known_state", F.col("state")), batch_id)
 
     return StreamJob(readings, decide, folder, log.read)

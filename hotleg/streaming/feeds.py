@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotleg.functions.columns import one_row_each, present
-from hotleg.functions.numbers import is_finite
+from hotleg.functions.columns import present
+from hotleg.operators import sensor_stats
 from hotleg.operators.codec import decode_telemetry, flatten_telemetry
-from hotleg.operators.timeline import placed_readings
 from hotleg.schema import REACTOR, SENSORS, SEQ, TIME
 from hotleg.sources.storage import cached
 from hotleg.streaming.jobs import BatchHandler, StreamJob
@@ -74,27 +73,7 @@ def first_copies(messages: DataFrame, folder: str, memory_s: int = 3600) -> Stre
 
 def latest_values(readings: DataFrame, folder: str) -> StreamJob:
     """Keep each sensor's last finite value by event time, which no late reading sets back."""
-    newest = [
-        F.max(
-            F.when(
-                is_finite(name),
-                F.struct(TIME, SEQ, F.col(name).cast("double").alias("signal_value")),
-            )
-        ).alias(name)
-        for name in SENSORS
-    ]
-    values = (
-        placed_readings(readings)
-        .groupBy(REACTOR)
-        .agg(*newest)
-        .select(
-            REACTOR,
-            one_row_each({"sensor": F.lit(name), "newest": F.col(name)} for name in SENSORS),
-        )
-        .where(present("newest"))
-        .select(REACTOR, "sensor", "newest.signal_value", f"newest.{TIME}", f"newest.{SEQ}")
-    )
-    table = KeyedTable(
-        readings.sparkSession, f"{folder}/values", values.schema, [REACTOR, "sensor"]
-    )
+    values = sensor_stats.latest_values(readings)
+    keys = [REACTOR, "sensor"]
+    table = KeyedTable(readings.sparkSession, f"{folder}/values", values.schema, keys)
     return StreamJob(values, table.upsert, folder, table.read, "update")

@@ -19,6 +19,24 @@ _STATE_SETTINGS = {
 }
 
 
+def for_each_batch(
+    rows: DataFrame,
+    handler: BatchHandler,
+    folder: str,
+    output_mode: str = "append",
+    **trigger: str | bool,
+) -> StreamingQuery:
+    """Start a query that hands each micro-batch and its id to the handler.
+
+    Its checkpoint lies below ``folder``. ``trigger`` is as for ``DataStreamWriter.trigger``.
+    """
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handler)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    with _state_defaults(rows.sparkSession):
+        return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, what becomes of each micro-batch, and how to read what has been delivered.
@@ -35,11 +53,7 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the query. ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.on_batch)
-        if trigger:
-            writer = writer.trigger(**trigger)
-        with _state_defaults(self.rows.sparkSession):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        return for_each_batch(self.rows, self.on_batch, self.folder, self.output_mode, **trigger)
 
     def catch_up(self) -> DataFrame:
         """Work through all that the source holds now, stop, and return what has been delivered."""

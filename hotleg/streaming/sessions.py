@@ -71,16 +71,13 @@ def outages(messages: DataFrame, folder: str, patience_s: float = 10.0) -> Strea
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            can_change = F.isnull("resumed_at") | (
-                F.col("resumed_at") >= _moment(batch, F.min("first_time"))
-            )
-            stored = table.read(before=batch_id, where=can_change)
+            is_reached = F.col("resumed_at") >= _moment(batch, F.min("first_time"))
+            stored = table.read(before=batch_id, where=F.isnull("resumed_at") | is_reached)
             spans = batch.unionByName(stored.select(*batch.columns))
-            until = F.coalesce("resumed_at", _moment(spans, F.max("last_time")))
-            merged = merge_spans(spans, "msg_key", patience_s).lead(resumed_at="first_time").rows
-            table.replace(
-                stored, merged.withColumn("silent_s", seconds_between("last_time", until)), batch_id
-            )
+            now = _moment(spans, F.max("last_time"))
+            silence = seconds_between("last_time", F.coalesce("resumed_at", now))
+            merged = merge_spans(spans, "msg_key", patience_s).lead(resumed_at="first_time")
+            table.replace(stored, merged.rows.withColumn("silent_s", silence), batch_id)
 
     def reported() -> DataFrame:
         silences = table.read().where(present("msg_key") & (F.col("silent_s") > patience_s))

@@ -3,6 +3,7 @@
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -20,24 +21,32 @@ def plain_window():
     return Window.partitionBy("key").orderBy(*ORDER)
 
 
-@pytest.fixture(scope="module")
-def rows(spark):
+def made_up_rows(spark, light_keys):
     rng = random.Random(1)
-    keys = ["heavy"] * 5 + [None] * 3 + ["", "it's \"odd\""]
+    keys = ["heavy"] * 5 + [None] * 3 + ["", 'it\'s "odd"']
     times = [*map(float, range(20)), *[7.0] * 15, None, math.nan, math.inf, -math.inf]
+    owners = [*rng.choices(keys, k=300), *map(str, range(light_keys))]
     data = [
-        (rng.choice(keys), rng.choice(times), n, rng.choice([None, None, *range(4)]))
-        for n in range(300)
+        (key, rng.choice(times), number, rng.choice([None, None, *range(4)]))
+        for number, key in enumerate(owners)
     ]
-    return spark.createDataFrame(
-        [*data, ("lone", 0.0, 300, 1)], "key string, time double, id long, value long"
-    ).cache()
+    return spark.createDataFrame(data, "key string, time double, id long, value long").cache()
 
 
-@pytest.fixture(scope="module", params=[1, 3, 40, 10_000], ids="slices of {}".format)
-def series(request, spark, rows):
-    with session_settings(spark, {SLICE_ROWS.setting: request.param}):
-        return Series.of(rows, "key", ORDER)
+@pytest.fixture(
+    scope="module",
+    params=[(1, 1), (3, 400), (40, 1), (10_000, 1)],
+    ids=lambda sizes: "slices of {}, {} light keys".format(*sizes),
+)
+def series(request, spark):
+    slice_rows, light_keys = request.param
+    with session_settings(spark, {SLICE_ROWS.setting: slice_rows}):
+        return Series.of(made_up_rows(spark, light_keys), "key", ORDER)
+
+
+@pytest.fixture
+def rows(series):
+    return series.to_frame()
 
 
 def test_neighbours_are_found_across_slices(rows, series):
@@ -87,6 +96,22 @@ def test_runs_are_joined_across_slices(rows, series):
     assert_same_rows(runs.rows.select(*plain.columns), plain)
 
 
+def test_dropped_repeats_are_counted(rows, series):
+    kept = series.without_repeats("value").rows.orderBy("key", *ORDER).collect()
+    restored = [(row.key, row.value) for row in kept for _ in range(row.repeats)]
+    assert restored == [(row.key, row.value) for row in rows.orderBy("key", *ORDER).collect()]
+
+
+def test_a_function_gets_whole_slices_in_order(spark, series):
+    def numbered(table):
+        return table.append_column("place", pa.array(range(1, len(table) + 1), pa.int32()))
+
+    in_slice = Window.partitionBy("key", SLICE).orderBy(*ORDER)
+    plain = series.rows.withColumn("place", F.row_number().over(in_slice))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert_same_rows(series.map_slices(numbered, plain.schema.toNullable()).rows, plain)
+
+
 def stalled_fleet(spark):
     """A third of the rows share one key and one time."""
     key = F.when(F.col("id") % 3 == 0, "stalled").otherwise((F.col("id") % 500).cast("string"))

@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hotleg.operators.codec import encode_telemetry, flatten_telemetry
+from hotleg.operators.windows import window_stats
 from hotleg.plans import streams, streams_sql
 from hotleg.sources import topics
 from hotleg.sources.topics import FolderTopic
 from hotleg.streaming import control, feeds, scores, sessions, windows
-from hotleg.streaming.jobs import run_together
+from hotleg.streaming.jobs import for_each_batch, run_together
 from hotleg.streaming.monitor import run_monitor
 from tests.support import START, assert_same_rows, crashing, frame, readings, run_sql, tuples
 
@@ -87,6 +88,16 @@ def test_display_shows_twenty_rows_and_hands_over_all(sender, capsys):
     assert handed == {0: 25}
 
 
+def test_the_whole_window_table_can_be_shown_on_each_trigger(sender, capsys):
+    stats = window_stats(flatten_telemetry(sender.messages))
+    for second in (0, 30):
+        sender.send([second])
+        for_each_batch(
+            stats, feeds.show_batch, sender.out, "complete", availableNow=True
+        ).awaitTermination()
+    assert capsys.readouterr().out.split("Micro-batch 1")[1].count("UNIT-0") == 2
+
+
 def test_warnings_are_reported_with_their_rules(spark, sender):
     sender.send([0, 1], flow_pct=[100.0, 10.0])
     history = scores.score_history(sender.messages, sender.out).catch_up()
