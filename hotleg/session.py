@@ -12,13 +12,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets a small file of JSON payloads be parsed by several tasks.
     "spark.sql.files.openCostInBytes": "256k",
-    # Lets streaming queries share compiled code instead of each loading its own.
+    # These let queries and micro-batches reuse compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never optimises a method longer than this, so Spark had better split it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -16,7 +16,10 @@ def spark() -> Iterator[SparkSession]:
     """A session in a zone with daylight saving and an odd offset, which no result may depend on."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "6g",
+        "spark.default.parallelism": "3",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     session = build_session("hotleg-tests", "local[*]", settings)
