@@ -10,7 +10,7 @@ from hotleg.functions.numbers import is_finite
 from hotleg.models import training
 from hotleg.operators.labels import attach_labels
 from hotleg.operators.timeline import timeline
-from hotleg.profile import FAULTS, NONE
+from hotleg.plant import FAULTS, NONE
 from hotleg.schema import FLOW, PRESSURE, RADIATION, SENSORS, TEMPERATURE
 
 CLASSES = (NONE, *FAULTS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hotleg.functions.numbers import clamp, is_finite
 from hotleg.models import training
 from hotleg.operators.timeline import timeline
-from hotleg.profile import SLOPE_ROWS
+from hotleg.plant import SLOPE_ROWS
 from hotleg.schema import PRESSURE, TIME
 
 ROWS_AHEAD = 5

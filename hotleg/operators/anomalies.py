@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hotleg.functions.columns import named, one_row_each
-from hotleg.functions.numbers import cell_of, finite, varies
+from hotleg.functions.numbers import cell_of, comparable, finite, varies
 from hotleg.operators.timeline import placed_readings
 from hotleg.schema import PRESSURE, REACTOR, SEQ, TEMPERATURE, TIME
 from hotleg.sources.storage import staged
@@ -35,7 +35,7 @@ def rolling_anomalies(
     baselines = _baselines(_instants(placed, sensors), sensors, baseline_s)
 
     def z_score(value: Column) -> Column:
-        return finite(F.try_divide(value - F.col("baseline_mean"), "baseline_sd"))
+        return comparable(F.try_divide(value - F.col("baseline_mean"), "baseline_sd"))
 
     has_outlier = (z_score(F.col("high")) > max_z) | (z_score(F.col("low")) < -max_z)
     suspects = staged(baselines.where((F.col("baseline_count") >= min_values) & has_outlier))

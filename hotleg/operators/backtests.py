@@ -11,7 +11,7 @@ from hotleg.operators import control, trends
 from hotleg.operators.alerts import is_alarm, trend_alerts
 from hotleg.operators.joins import as_of_join
 from hotleg.operators.scoring import score_events
-from hotleg.profile import NONE, STANDARD_POLICY, STANDARD_SIGNALS, Policy, Signal
+from hotleg.plant import NONE, STANDARD_POLICY, STANDARD_SIGNALS, Policy, Signal
 from hotleg.schema import POWER, REACTOR, SEQ, TIME
 from hotleg.sources.storage import checkpointed
 

@@ -15,7 +15,7 @@ from hotleg.functions.columns import first_match, holds, named, one_row_each, tr
 from hotleg.functions.numbers import comparable, finite
 from hotleg.operators.series import Series, highest, latest, lowest, total
 from hotleg.operators.trends import usable_readings, with_slopes
-from hotleg.profile import EMERGENCY_BORON, NONE, SCRAM, STANDARD_POLICY, STEAM_DUMP, Policy
+from hotleg.plant import EMERGENCY_BORON, NONE, SCRAM, STANDARD_POLICY, STEAM_DUMP, Policy
 from hotleg.schema import FLOW, FLUX, PRESSURE, RADIATION, REACTOR, SEQ, TEMPERATURE, TIME
 
 CONTROL_SENSORS = (PRESSURE, TEMPERATURE, RADIATION, FLOW, FLUX)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hotleg.functions.numbers import clamp, is_finite
 from hotleg.operators.recurrence import State, run_recurrence
 from hotleg.operators.timeline import timeline
-from hotleg.profile import PRESSURE_SIGNAL, Signal
+from hotleg.plant import PRESSURE_SIGNAL, Signal
 from hotleg.schema import REACTOR, SEQ, TIME
 
 _PER_UNIT = 1000

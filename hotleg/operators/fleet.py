@@ -9,7 +9,7 @@ from hotleg.functions.times import on_calendar, utc_day, whole_seconds
 from hotleg.operators.joins import lookup_join
 from hotleg.operators.timeline import MAX_STEP_S, timeline
 from hotleg.operators.trends import is_breach
-from hotleg.profile import PRESSURE_SIGNAL, TEMPERATURE_SIGNAL, UNKNOWN
+from hotleg.plant import PRESSURE_SIGNAL, TEMPERATURE_SIGNAL, UNKNOWN
 from hotleg.schema import POWER, PRESSURE, RADIATION, REACTOR, SEQ, TEMPERATURE, TIME
 from hotleg.sources.tables import DAY
 

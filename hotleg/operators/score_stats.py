@@ -13,7 +13,7 @@ from hotleg.functions.columns import named, one_row_each
 from hotleg.functions.numbers import rounded_ratio
 from hotleg.functions.text import as_list
 from hotleg.operators.scoring import rule_flags, score_events
-from hotleg.profile import RISK_LEVELS, STANDARD_RULES, Rule
+from hotleg.plant import RISK_LEVELS, STANDARD_RULES, Rule
 from hotleg.schema import REACTOR, SEQ
 
 EMPTY_HISTORY_MESSAGE = "Nothing has been scored yet."

@@ -11,7 +11,7 @@ from hotleg.functions.numbers import comparable
 from hotleg.functions.text import as_list, names_where
 from hotleg.functions.times import utc_text
 from hotleg.operators.payloads import has_member, parse_payloads
-from hotleg.profile import (
+from hotleg.plant import (
     ALERT_LEVELS,
     LEVEL_CEILINGS,
     NOMINAL_VALUES,

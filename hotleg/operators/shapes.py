@@ -18,7 +18,7 @@ from hotleg.functions.columns import all_of, present, translate
 from hotleg.functions.numbers import is_finite
 from hotleg.operators.joins import join_during, lookup_join
 from hotleg.operators.series import Series
-from hotleg.profile import FAULTS
+from hotleg.plant import FAULTS
 from hotleg.schema import PRESSURE, REACTOR, SEQ, TEMPERATURE, TIME
 from hotleg.session import SLICE_ROWS
 from hotleg.sources.storage import staged

@@ -13,7 +13,7 @@ from hotleg.functions.columns import any_of, first_match, holds, one_row_each, p
 from hotleg.functions.numbers import comparable, finite, is_finite
 from hotleg.functions.text import names_where
 from hotleg.operators.series import Series
-from hotleg.profile import SLOPE_ROWS, STANDARD_SIGNALS, Signal
+from hotleg.plant import SLOPE_ROWS, STANDARD_SIGNALS, Signal
 from hotleg.schema import REACTOR, SEQ, TIME
 
 

@@ -3,8 +3,9 @@
 They step through the controller's states and the commands one by one, as Spark's plans do not.
 """
 
-from hotleg.plans.ingest_sql import comparable
+from hotleg.plans.ingest_sql import ON_CALENDAR, comparable
 from hotleg.plans.scoring_sql import SCORED
+from hotleg.plans.trends_sql import TREND_ALERTS_REPLAY
 
 
 def controller(source: str, pressures: str = "[15.5]", slopes: str = "[0.06]") -> str:
@@ -219,3 +220,17 @@ SELECT command_id, reactor_id, rod_change, flux_before, flux_after,
                  AND c.ts_epoch >= m.ts_epoch - 10 AND c.ts_epoch < m.ts_epoch + 25) AS disturbed
 FROM measured m
 """
+
+# The operator log apart from the wording of its messages.
+OPERATOR_LOG_ENTRIES = f"""
+WITH entries AS (
+    SELECT *, CASE WHEN {ON_CALENDAR} THEN make_timestamp(floor(ts_epoch)::BIGINT * 1000000) END
+                  AS event_time
+    FROM (FROM ({TREND_ALERTS_REPLAY})
+          UNION ALL BY NAME SELECT *, 'COMMAND' AS channel FROM ({SAFETY_COMMANDS_REPLAY})))
+SELECT seq, channel, reactor_id,
+       row_number() OVER (PARTITION BY reactor_id ORDER BY seq, channel) AS line_no,
+       strftime(event_time, '%Y-%m-%dT%H:%M:%SZ') AS iso_time,
+       strftime(event_time, '%H:%M:%S') AS clock_time
+FROM entries
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotleg.operators import catalogues, log_lines, score_stats, scoring
-from hotleg.profile import RISK_LEVELS
+from hotleg.plant import RISK_LEVELS
 from hotleg.schema import HISTORY_SENSORS, REACTOR, SEQ
 from hotleg.sources.storage import checkpointed, output_folder
 from hotleg.sources.tables import read_table, write_table

@@ -1,6 +1,6 @@
 """DuckDB statements of what the jobs in :mod:`hotleg.plans.scoring` return.
 
-The thresholds are spelt out again on purpose, so that a slip in the profile fails a test.
+The thresholds are spelt out again on purpose, so that a slip in the rule table fails a test.
 """
 
 from hotleg.plans.ingest_sql import ON_CALENDAR, comparable, json_number, with_body
@@ -45,6 +45,9 @@ SCORED = scored("readings")
 MEAN_SCORE = "((200 * sum(score) + count(*)) // (2 * count(*)))::DOUBLE / 100"
 HISTORY = "score, risk_level, triggered_rules, pressure_mpa, temp_hot_c, radiation_usvh, flow_pct"
 
+# The scores apart from the wording of their details.
+READING_SCORES = f"SELECT seq, reactor_id, score, risk_level, triggered_rules FROM ({SCORED})"
+
 SCORE_HISTORY = f"SELECT seq, reactor_id, {HISTORY}, received_at FROM ({SCORED})"
 
 _NOMINAL = dict(zip(SCORED_SENSORS, (60, 15, 305, 100, 0.12, 600)))
@@ -75,24 +78,31 @@ SELECT seq, reactor_id, if(is_alert, 'WARNING', 'OK') AS route,
 FROM ({SCORED})
 """
 
-CUSTOM_RULE_SCORES = f"""
-WITH conditions AS (SELECT rule_no, unnest(conditions, recursive := true) FROM risk_rules),
-measured AS (
-    SELECT seq, reactor_id, unnest({list(SENSORS)}) AS sensor,
-           unnest([{", ".join(SENSORS)}]) AS value
-    FROM readings),
-met AS (
-    SELECT seq, reactor_id, rule_no, count(*) AS conditions_met
-    FROM measured JOIN conditions USING (sensor)
-    WHERE NOT isnan(value) AND NOT isnan(bound)
-      AND CASE op WHEN '<' THEN value < bound WHEN '<=' THEN value <= bound
-                  WHEN '>' THEN value > bound WHEN '>=' THEN value >= bound END
-    GROUP BY ALL)
-SELECT seq, rule_set, reactor_id, sum(coalesce(points, 0))::BIGINT AS score,
-       {level("score")} AS risk_level, string_agg(rule_id, ',' ORDER BY rule_no) AS triggered_rules
-FROM met JOIN risk_rules USING (rule_no)
-WHERE conditions_met = len(conditions) GROUP BY seq, rule_set, reactor_id
-"""
+
+def catalogue_scores(source: str) -> str:
+    """The source's scores in each user catalogue in which a rule fires."""
+    return f"""
+    WITH conditions AS (SELECT rule_no, unnest(conditions, recursive := true) FROM risk_rules),
+    measured AS (
+        SELECT seq, reactor_id, unnest({list(SENSORS)}) AS sensor,
+               unnest([{", ".join(SENSORS)}]) AS value
+        FROM {source}),
+    met AS (
+        SELECT seq, reactor_id, rule_no, count(*) AS conditions_met
+        FROM measured JOIN conditions USING (sensor)
+        WHERE NOT isnan(value) AND NOT isnan(bound)
+          AND CASE op WHEN '<' THEN value < bound WHEN '<=' THEN value <= bound
+                      WHEN '>' THEN value > bound WHEN '>=' THEN value >= bound END
+        GROUP BY ALL)
+    SELECT seq, rule_set, reactor_id, sum(coalesce(points, 0))::BIGINT AS score,
+           {level("score")} AS risk_level,
+           string_agg(rule_id, ',' ORDER BY rule_no) AS triggered_rules
+    FROM met JOIN risk_rules USING (rule_no)
+    WHERE conditions_met = len(conditions) GROUP BY seq, rule_set, reactor_id
+    """
+
+
+CUSTOM_RULE_SCORES = catalogue_scores("readings")
 
 RULE_SET_COMPARISON = f"""
 WITH standard AS (

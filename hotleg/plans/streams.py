@@ -4,7 +4,7 @@ Each returns what its query delivered. Run again with the same ``out_dir``, a jo
 files that were added since. For a topic without end, start the jobs of :mod:`hotleg.streaming`.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +57,15 @@ def stream_running_stats(
     return scores.running_stats(_messages(spark, data_dir), folder).catch_up()
 
 
+def stream_catalogue_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Score every message against users' catalogues, which are read anew for each micro-batch."""
+    folder = output_folder(spark, out_dir, "stream_catalogue_scores")
+    load = partial(read_table, spark, data_dir, "risk_rules")
+    return scores.catalogue_scores(_messages(spark, data_dir), folder, load).catch_up()
+
+
 def stream_window_stats(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

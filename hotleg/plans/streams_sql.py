@@ -3,7 +3,7 @@
 from hotleg.plans.control_sql import CONTROL_SETTINGS, SCRAMS, controller
 from hotleg.plans.ingest_sql import DECODED, SENSOR_LIST
 from hotleg.plans.reports_sql import sensor_values, window_stats
-from hotleg.plans.scoring_sql import MEAN_SCORE, scored
+from hotleg.plans.scoring_sql import MEAN_SCORE, catalogue_scores, scored
 from hotleg.plans.trends_sql import BREACHES, analyser
 from hotleg.schema import SENSORS
 
@@ -27,6 +27,9 @@ SELECT seq, reactor_id, event_time, score, risk_level, triggered_rules, is_alert
 FROM ({scored(_TOPIC)})
 """
 
+# The catalogue scores in which a rule fired, apart from their version.
+FIRED_CATALOGUE_SCORES = catalogue_scores(_TOPIC)
+
 RUNNING_STATS = f"""
 WITH history AS MATERIALIZED ({scored(_TOPIC)})
 SELECT 'summary' AS section,
@@ -105,3 +108,15 @@ FROM ({SCRAMS}) c LEFT JOIN readings r
  AND r.ts_epoch - c.ts_epoch BETWEEN 0 AND 10
 QUALIFY row_number() OVER (PARTITION BY command_id ORDER BY r.ts_epoch, seq) = 1
 """
+
+MONITOR_FIGURES = f"""
+WITH history AS MATERIALIZED ({MESSAGE_SCORES})
+SELECT 'display' AS output_name, reactor_id, 'stream' AS mode, count(*) AS row_count,
+       count(event_time) AS total
+FROM history GROUP BY reactor_id
+UNION ALL
+SELECT 'scores', reactor_id, 'api', count(*), sum(score)::BIGINT FROM history GROUP BY reactor_id
+UNION ALL
+SELECT 'windows', reactor_id, 'api', count(*), sum(events_count)::BIGINT
+FROM ({TOPIC_WINDOWS}) GROUP BY reactor_id
+"""

@@ -25,7 +25,7 @@ class Archive:
 
     ``outcome`` tells a reading that was KEPT as loaded from one that a merge UPDATED or INSERTED.
 
-    Replacing a day is not atomic, so a merge first writes the new days to a journal. If it is
+    Replacing a day is not atomic, so a merge first writes such days to a journal. If it is
     interrupted after that, the next merge finishes it. One merge may run at a time.
     """
 
@@ -50,7 +50,8 @@ class Archive:
     def merge(self, decoded: DataFrame) -> None:
         """Upsert decoded messages: they beat loaded readings, and messages with a lower ``seq``.
 
-        Only days in which something changes are written, so repeating a merge writes nothing.
+        New readings are appended, and only days with a correction are rewritten. So repeating a
+        merge writes nothing, and repeating an interrupted one writes what is still missing.
         """
         evidence = F.when(~_has_key(), F.col("payload")).alias("payload")
         incoming = staged(decoded.select(*_KEY, *_VALUES, evidence))
@@ -60,24 +61,23 @@ class Archive:
         self._finish_merges()
 
         winners = staged(self._winners(incoming))
-        if not winners.isEmpty():
-            days = self._days_of(winners).join(winners, _KEY, "left_anti").unionByName(winners)
+        corrections = winners.where("is_known").drop("is_known")
+        if not corrections.isEmpty():
+            others = self._days_of(corrections).join(corrections, _KEY, "left_anti")
+            days = others.unionByName(corrections)
             self._journal.add(uuid.uuid4().hex, days.write.format("parquet"))
             self._finish_merges()
+        additions = winners.where("NOT is_known").drop("is_known").hint("rebalance", DAY)
+        additions.write.mode("append").partitionBy(DAY).parquet(self._root.child("readings"))
 
     def _winners(self, incoming: DataFrame) -> DataFrame:
         """The incoming readings that are new or beat the stored one, with their outcome."""
-        was, was_seq = F.col("was"), F.col("was_seq")
-        stored = self._days_of(incoming).select(
-            *_KEY, F.col("outcome").alias("was"), F.col(SEQ).alias("was_seq")
-        )
-        return (
-            _last_per_key(incoming)
-            .join(stored, _KEY, "left")
-            .where(was.isNull() | (was == "KEPT") | (F.col(SEQ) > was_seq))
-            .withColumn("outcome", F.when(was != "INSERTED", "UPDATED").otherwise("INSERTED"))
-            .drop("was", "was_seq")
-        )
+        stored = self._days_of(incoming).select(*_KEY, F.struct("outcome", SEQ).alias("stored"))
+        was = F.col("stored.outcome")
+        wins = was.isNull() | (was == "KEPT") | (F.col(SEQ) > F.col("stored")[SEQ])
+        outcome = F.when(was != "INSERTED", "UPDATED").otherwise("INSERTED")
+        winners = _last_per_key(incoming).join(stored, _KEY, "left").where(wins)
+        return winners.withColumns({"outcome": outcome, "is_known": was.isNotNull()}).drop("stored")
 
     def _days_of(self, readings: DataFrame) -> DataFrame:
         """The stored days on which the readings fall. The calendar bounds the collected list."""

@@ -16,7 +16,7 @@ from hotleg.operators import alerts, trends
 from hotleg.operators.codec import flatten_telemetry
 from hotleg.operators.score_stats import recent_events
 from hotleg.operators.series import Series, latest
-from hotleg.profile import SLOPE_ROWS, STANDARD_SIGNALS, STANDARD_SPACING, AlertSpacing, Signal
+from hotleg.plant import SLOPE_ROWS, STANDARD_SIGNALS, STANDARD_SPACING, AlertSpacing, Signal
 from hotleg.schema import REACTOR, SEQ, TIME
 from hotleg.sources.storage import cached
 from hotleg.streaming.jobs import StreamJob

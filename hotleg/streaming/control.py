@@ -11,7 +11,7 @@ from hotleg.operators import control, settings
 from hotleg.operators.codec import encode_commands, flatten_telemetry
 from hotleg.operators.joins import SALT, for_every_salt, join_near, salted
 from hotleg.operators.score_stats import recent_events
-from hotleg.profile import SLOPE_ROWS, STANDARD_POLICY, Policy
+from hotleg.plant import SLOPE_ROWS, STANDARD_POLICY, Policy
 from hotleg.schema import COMMAND_ID, REACTOR, RODS, SEQ, TIME
 from hotleg.sources.storage import Folder, cached
 from hotleg.sources.topics import Topic

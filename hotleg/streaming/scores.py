@@ -10,7 +10,7 @@ from hotleg.operators.catalogues import score_by_catalogues
 from hotleg.operators.codec import flatten_telemetry
 from hotleg.operators.log_lines import score_line
 from hotleg.operators.score_stats import score_counters
-from hotleg.profile import STANDARD_RULES, Rule
+from hotleg.plant import STANDARD_RULES, Rule
 from hotleg.schema import HISTORY_SENSORS, REACTOR, SCORED_SENSORS, SEQ
 from hotleg.sources.storage import Folder
 from hotleg.streaming.jobs import StreamJob

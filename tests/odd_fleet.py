@@ -6,7 +6,7 @@ import random
 from datetime import UTC, datetime
 from pathlib import Path
 
-from hotleg.profile import FAULTS
+from hotleg.plant import FAULTS
 from hotleg.schema import SCORED_SENSORS, SENSOR_GROUPS, SENSOR_PLACES
 from tests.support import NOMINAL, write_tables
 

@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 
 from hotleg.operators.alerts import thinned_breaches, trend_alerts
-from hotleg.profile import PRESSURE_SIGNAL, AlertSpacing
+from hotleg.plant import PRESSURE_SIGNAL, AlertSpacing
 from tests.support import START, frame, reading_rows, readings, tuples
 
 

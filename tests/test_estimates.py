@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from hotleg.plans import incidents, reports, sensors
-from hotleg.profile import FAULTS
+from hotleg.plant import FAULTS
 from hotleg.schema import SCORED_SENSORS
 from hotleg.session import BROADCAST_ROWS, SLICE_ROWS
 from tests.support import assert_same_rows, session_settings, stored_rows, write_tables

@@ -8,10 +8,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from hotleg.models import breaches, faults, pressure
-from hotleg.plans import models
-from hotleg.plans.trends_sql import BREACHES
-from hotleg.profile import FAULTS
-from hotleg.schema import SCORED_SENSORS, SENSORS
+from hotleg.plans import models, models_sql
+from hotleg.schema import SCORED_SENSORS
 from hotleg.sources.tables import read_table
 from tests.support import (
     START,
@@ -26,10 +24,6 @@ from tests.support import (
 TEST_DAY = START + 86_400
 
 
-def finite_in(*columns):
-    return " AND ".join(f"isfinite({name})" for name in columns)
-
-
 def test_faults_are_recognised_on_held_out_days(spark, sample_dir, tmp_path):
     predictions = models.fault_classifier(spark, sample_dir, str(tmp_path))
     rows = predictions.toPandas()
@@ -63,24 +57,10 @@ def test_the_pressure_forecast_beats_both_simple_ones(spark, sample_dir, tmp_pat
 
 def test_examples_among_odd_rows_have_the_right_answers(spark, odd_dir, large_scale_plans):
     archive, labels = (read_table(spark, odd_dir, name) for name in ("readings", "fault_labels"))
-    head = "SELECT seq, floor(ts_epoch / 86400) % 4 = 0 AS is_test,"
-    placed = "FROM readings r WHERE reactor_id IS NOT NULL AND isfinite(ts_epoch)"
-    noted = f"""{head} coalesce((
-        SELECT arg_max(fault, label_id) FROM fault_labels l
-        WHERE l.reactor_id = r.reactor_id AND fault IN {FAULTS} AND start_epoch <= ts_epoch
-          AND ts_epoch < end_epoch AND {finite_in("start_epoch", "end_epoch")}), 'NONE') AS actual
-        {placed} AND {finite_in(*SENSORS)}"""
-    breached = f"""{head} EXISTS (
-        FROM readings b WHERE b.reactor_id = r.reactor_id AND {BREACHES} <> ''
-          AND b.ts_epoch - r.ts_epoch > 0 AND b.ts_epoch - r.ts_epoch <= 30) AS actual
-        {placed} AND {finite_in(*SCORED_SENSORS)} AND {BREACHES} = ''"""
-    ahead = f"""{head} lead(pressure_mpa, 5) OVER w AS actual {placed} AND isfinite(pressure_mpa)
-        WINDOW w AS (PARTITION BY reactor_id ORDER BY ts_epoch, seq)
-        QUALIFY lead(ts_epoch, 5) OVER w - ts_epoch BETWEEN 4 AND 6"""
     for examples, expected in (
-        (faults.examples(archive, labels), noted),
-        (breaches.examples(archive), breached),
-        (pressure.examples(archive), ahead),
+        (faults.examples(archive, labels), models_sql.FAULT_EXAMPLES),
+        (breaches.examples(archive), models_sql.BREACH_EXAMPLES),
+        (pressure.examples(archive), models_sql.PRESSURE_EXAMPLES),
     ):
         assert_same_rows(examples.select("seq", "is_test", "actual"), run_sql(expected, odd_dir))
 
@@ -115,12 +95,7 @@ def test_little_to_learn_from_gives_the_plain_answer(
 
 
 def complete_readings(data_dir):
-    covered = """EXISTS (FROM fault_labels l WHERE l.reactor_id = r.reactor_id
-        AND start_epoch <= ts_epoch AND ts_epoch < end_epoch AND NOT isnan(end_epoch))"""
-    statement = (
-        f"SELECT *, {covered} AS in_fault FROM readings r WHERE {finite_in(*SCORED_SENSORS)}"
-    )
-    return run_sql(statement, data_dir).sort_by("seq").to_pandas()
+    return run_sql(models_sql.COMPLETE_READINGS, data_dir).sort_by("seq").to_pandas()
 
 
 def test_regimes_are_tight_and_each_reading_is_near_its_own(spark, sample_dir, tmp_path):

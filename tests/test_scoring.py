@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hotleg.operators import score_stats, scoring
 from hotleg.plans import scoring as jobs
 from hotleg.plans import scoring_sql
-from hotleg.profile import STANDARD_RULES, Rule
+from hotleg.plant import STANDARD_RULES, Rule
 from hotleg.schema import SCORED_SENSORS
 from tests.support import assert_same_rows, frame, readings, run_sql, tuples
 
@@ -102,11 +102,7 @@ def test_a_long_rule_list_can_be_filtered_on(spark):
 
 def test_archive_scores_with_one_description_per_rule(spark, odd_dir):
     scored = jobs.reading_risk_scores(spark, odd_dir)
-    columns = scored.drop("details").columns
-    assert_same_rows(
-        scored.drop("details"),
-        run_sql(f"SELECT {', '.join(columns)} FROM ({scoring_sql.SCORED})", odd_dir),
-    )
+    assert_same_rows(scored.drop("details"), run_sql(scoring_sql.READING_SCORES, odd_dir))
     descriptions = {"": ""} | {rule.id: rule.description for rule in STANDARD_RULES}
     for rules, details in scored.select("triggered_rules", "details").distinct().collect():
         assert details.split("|") == [descriptions[rule] for rule in rules.split(",")]

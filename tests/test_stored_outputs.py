@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from hotleg.plans import control, control_sql, ingest, reports, scoring, sensors, trends_sql
+from hotleg.plans import control, control_sql, ingest, reports, scoring, sensors
 from tests.support import (
     START,
     assert_same_rows,
@@ -109,16 +109,8 @@ def test_running_a_day_again_replaces_only_that_day(spark, tmp_path):
 
 
 def test_the_log_has_every_alert_and_command_in_order(spark, odd_dir, tmp_path, large_scale_plans):
-    expected = f"""
-    SELECT seq, channel, reactor_id,
-           row_number() OVER (PARTITION BY reactor_id ORDER BY seq, channel) AS line_no
-    FROM (FROM ({trends_sql.TREND_ALERTS_REPLAY}) UNION ALL BY NAME
-          SELECT *, 'COMMAND' AS channel FROM ({control_sql.SAFETY_COMMANDS_REPLAY}))
-    """
     log = control.operator_log_lines(spark, odd_dir, str(tmp_path))
-    assert_same_rows(
-        log.select("seq", "channel", "reactor_id", "line_no"), run_sql(expected, odd_dir)
-    )
+    assert_same_rows(log.drop("message"), run_sql(control_sql.OPERATOR_LOG_ENTRIES, odd_dir))
     entries = tuples(log, "reactor_id", "line_no", "message")
     for line, (reactor, number, message) in zip(lines_in(tmp_path / "log"), entries, strict=True):
         assert line.startswith(f"{reactor} {number} ") and line.endswith(message)

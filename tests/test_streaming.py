@@ -187,16 +187,12 @@ def test_one_failing_output_stops_the_others(spark, sender):
     assert not spark.streams.active
 
 
-def test_the_monitor_loses_and_doubles_nothing_at_a_stop(spark, odd_dir):
-    expected = f"""
-    SELECT 'display' AS output_name, reactor_id, 'stream' AS mode, count(*) AS row_count,
-           count(event_time) AS total FROM ({streams_sql.MESSAGE_SCORES}) GROUP BY ALL
-    UNION ALL SELECT 'scores', reactor_id, 'api', count(*), sum(score)::BIGINT
-    FROM ({streams_sql.MESSAGE_SCORES}) GROUP BY ALL
-    UNION ALL SELECT 'windows', reactor_id, 'api', count(*), sum(events_count)::BIGINT
-    FROM ({streams_sql.TOPIC_WINDOWS}) GROUP BY ALL
-    """
-    assert_same_rows(streams.monitor_entry_point(spark, odd_dir), run_sql(expected, odd_dir))
+def test_live_catalogue_scores_match_their_statement(spark, odd_dir):
+    scored = streams.stream_catalogue_scores(spark, odd_dir).drop("catalogue_version")
+    fired = spark.createDataFrame(run_sql(streams_sql.FIRED_CATALOGUE_SCORES, odd_dir))
+    assert_same_rows(scored.join(fired, ["seq", "rule_set"], "left_semi"), fired)
+    others = scored.join(fired, ["seq", "rule_set"], "left_anti")
+    assert set(tuples(others, "score", "risk_level", "triggered_rules")) == {(0, "LOW", "")}
 
 
 def test_messages_survive_the_shape_of_kafka_records(spark):
