@@ -30,7 +30,7 @@ def stream_decode_display(
 def stream_deduplicate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pass each reading of the topic on once, although senders retry."""
     folder = output_folder(spark, out_dir, "stream_deduplicate")
-    return feeds.first_copies(_messages(spark, data_dir), folder).catch_up()
+    return feeds.first_copies(_messages(spark, data_dir, in_order=True), folder).catch_up()
 
 
 def stream_latest_values(
@@ -89,7 +89,7 @@ def stream_closed_windows(
 ) -> DataFrame:
     """Emit each 30-second window once, after five seconds of lateness, and keep no state for it."""
     folder = output_folder(spark, out_dir, "stream_closed_windows")
-    readings = flatten_telemetry(_messages(spark, data_dir), WINDOW_SENSORS)
+    readings = flatten_telemetry(_messages(spark, data_dir, in_order=True), WINDOW_SENSORS)
     return windows.window_table(readings, folder, "append", windows.ALLOWED_LATENESS).catch_up()
 
 
@@ -107,7 +107,7 @@ def stream_trend_alerts(
 ) -> DataFrame:
     """Raise rate-limited breach alerts, warnings and stabilisation notices from the topic."""
     folder = output_folder(spark, out_dir, "stream_trend_alerts")
-    return alerts.trend_alerts(_messages(spark, data_dir), folder).catch_up()
+    return alerts.trend_alerts(_messages(spark, data_dir, in_order=True), folder).catch_up()
 
 
 def stream_breach_sessions(
@@ -123,7 +123,7 @@ def stream_silent_reactors(
 ) -> DataFrame:
     """Raise an outage when a sender is silent for over ten seconds; close it when it resumes."""
     folder = output_folder(spark, out_dir, "stream_silent_reactors")
-    return sessions.outages(_messages(spark, data_dir), folder).catch_up()
+    return sessions.outages(_messages(spark, data_dir, in_order=True), folder).catch_up()
 
 
 def stream_safety_controller(
@@ -131,8 +131,8 @@ def stream_safety_controller(
 ) -> DataFrame:
     """Run the safety controller on the topic and publish a command at each change of action."""
     folder = output_folder(spark, out_dir, "stream_safety_controller")
-    topic = FolderTopic(f"{folder}/topic")
-    return control.safety_controller(_messages(spark, data_dir), folder, topic).catch_up()
+    messages = _messages(spark, data_dir, in_order=True)
+    return control.safety_controller(messages, folder, FolderTopic(f"{folder}/topic")).catch_up()
 
 
 def stream_current_action(
@@ -140,7 +140,7 @@ def stream_current_action(
 ) -> DataFrame:
     """Keep a table of each reactor's latest safety command, as the plant reads it."""
     folder = output_folder(spark, out_dir, "stream_current_action")
-    return control.current_actions(_messages(spark, data_dir), folder).catch_up()
+    return control.current_actions(_messages(spark, data_dir, in_order=True), folder).catch_up()
 
 
 def stream_current_settings(
@@ -148,9 +148,8 @@ def stream_current_settings(
 ) -> DataFrame:
     """Keep each reactor's commanded settings current as operators' commands come in."""
     folder = output_folder(spark, out_dir, "stream_current_settings")
-    return control.current_settings(
-        stream_table(spark, data_dir, "control_commands"), folder
-    ).catch_up()
+    commands = stream_table(spark, data_dir, "control_commands", in_order=True)
+    return control.current_settings(commands, folder).catch_up()
 
 
 def stream_scram_confirmation(
@@ -158,9 +157,8 @@ def stream_scram_confirmation(
 ) -> DataFrame:
     """Match shutdown commands with readings to confirm that the rods dropped within ten seconds."""
     folder = output_folder(spark, out_dir, "stream_scram_confirmation")
-    commands, readings = (
-        stream_table(spark, data_dir, name) for name in ("control_commands", "readings")
-    )
+    commands = stream_table(spark, data_dir, "control_commands")
+    readings = stream_table(spark, data_dir, "readings")
     return control.scram_confirmations(commands, readings, folder).catch_up()
 
 
@@ -194,5 +192,5 @@ def monitor_entry_point(
     return reduce(DataFrame.unionByName, figures)
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "telemetry_messages")
+def _messages(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
+    return stream_table(spark, data_dir, "telemetry_messages", in_order)

@@ -44,6 +44,8 @@ SLICE_ROWS = Limit("spark.hotleg.sliceRows", 100_000)
 BROADCAST_ROWS = Limit("spark.hotleg.broadcastRows", 200_000)
 # A rule catalogue with more conditions than this is joined instead of compiled into the plan.
 COMPILED_CONDITIONS = Limit("spark.hotleg.compiledConditions", 400)
+# A stream over a stored table takes about this many bytes per micro-batch, if order is no concern.
+BATCH_BYTES = Limit("spark.hotleg.batchBytes", 256 * 2**30)
 
 
 def build_session(

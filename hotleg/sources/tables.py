@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hotleg.schema import TABLE_SCHEMAS
+from hotleg.session import BATCH_BYTES
 
 DAY = "day"
 
@@ -17,14 +18,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, in_order: bool = False
+) -> DataFrame:
     """An input table as a stream that also picks up files added later.
 
-    Files hold their rows in any order, so by default a micro-batch takes all that are there.
+    A large table comes in several micro-batches, so that a failure repeats little. But files hold
+    their rows in any order: for a job that needs them ``in_order``, one micro-batch takes all the
+    files that are there, and the job sorts them.
     """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if not in_order:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
     # The file source takes a plain path for a folder; as a pattern it matches a single file too.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(pattern)
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

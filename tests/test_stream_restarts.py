@@ -8,10 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from hotleg.functions.times import event_time
 from hotleg.operators.codec import flatten_telemetry
-from hotleg.plans import ingest_sql, reports_sql, streams_sql
+from hotleg.plans import ingest_sql, reports_sql, streams, streams_sql
+from hotleg.session import BATCH_BYTES
 from hotleg.sources.tables import read_table, stream_table
 from hotleg.sources.topics import FolderTopic
 from hotleg.streaming import alerts, control, feeds, scores, sessions, windows
+from tests.statements import STATEMENTS
 from tests.support import assert_same_rows, crashing, run_sql, side_by_side
 
 STREAMED = {"telemetry_messages": "seq", "readings": "seq", "control_commands": "command_id"}
@@ -102,3 +104,35 @@ def interrupted_runs(request, spark, odd_dir, tmp_path_factory):
 @pytest.mark.parametrize("name", JOBS)
 def test_interruptions_do_not_matter(request, interrupted_runs, name):
     interrupted_runs[request.node.nodeid].result()
+
+
+@pytest.fixture(scope="module")
+def unordered_runs(request, spark, odd_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("unordered")
+    for name in STREAMED:
+        (root / f"{name}.parquet").mkdir()
+        table = pq.read_table(f"{odd_dir}/{name}.parquet")
+        for number, half in enumerate((table[: len(table) // 2], table[len(table) // 2 :])):
+            pq.write_table(half, root / f"{name}.parquet" / f"{number}.parquet")
+
+    def run(job):
+        session, out = spark.newSession(), root / job.__name__
+        session.conf.set(BATCH_BYTES.setting, "1")
+        assert_same_rows(job(session, str(root), str(out)), run_sql(STATEMENTS[job], odd_dir))
+        assert (out / "checkpoint" / "commits" / "1").exists()
+
+    with side_by_side(request, run) as outcomes:
+        yield outcomes
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.stream_window_stats,
+        streams.stream_latest_values,
+        streams.stream_breach_sessions,
+        streams.stream_scram_confirmation,
+    ],
+)
+def test_files_may_come_in_any_order(request, unordered_runs, job):
+    unordered_runs[request.node.nodeid].result()
