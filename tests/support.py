@@ -45,6 +45,14 @@ LARGE_SCALE = {SLICE_ROWS.setting: 25, BROADCAST_ROWS.setting: 0, COMPILED_CONDI
 Rows = Sequence[Mapping[str, object]]
 
 
+def new_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session with settings of its own, for a check that runs beside others."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
+    return session
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change settings of the session for the length of a ``with`` block."""

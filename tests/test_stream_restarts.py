@@ -14,9 +14,18 @@ from hotleg.sources.tables import read_table, stream_table
 from hotleg.sources.topics import FolderTopic
 from hotleg.streaming import alerts, control, feeds, scores, sessions, windows
 from tests.statements import STATEMENTS
-from tests.support import assert_same_rows, crashing, run_sql, side_by_side
+from tests.support import (
+    LARGE_SCALE,
+    assert_same_rows,
+    crashing,
+    new_session,
+    run_sql,
+    side_by_side,
+)
 
 STREAMED = {"telemetry_messages": "seq", "readings": "seq", "control_commands": "command_id"}
+# The jobs that put rows from earlier micro-batches into a series.
+REMEMBERING = ("alerts", "controller", "settings", "outages")
 CUTS = (0.0, 0.02, 0.41, 0.4115, 1.0)
 
 
@@ -87,8 +96,10 @@ JOBS = {
 def interrupted_runs(request, spark, odd_dir, tmp_path_factory):
     root = tmp_path_factory.mktemp("restarts")
 
-    def run(name):
-        (build, statement), plant = JOBS[name], Plant(spark.newSession(), odd_dir, root / name)
+    def run(name, settings):
+        build, statement = JOBS[name]
+        session = new_session(spark, settings)
+        plant = Plant(session, odd_dir, root / f"{name}-{len(settings)}")
         for start, end in zip(CUTS, CUTS[1:]):
             plant.deliver(start, end)
             if start == CUTS[1]:
@@ -101,8 +112,14 @@ def interrupted_runs(request, spark, odd_dir, tmp_path_factory):
         yield outcomes
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_interruptions_do_not_matter(request, interrupted_runs, name):
+@pytest.mark.parametrize(
+    ("name", "settings"),
+    [
+        *[pytest.param(name, {}, id=name) for name in JOBS],
+        *[pytest.param(name, LARGE_SCALE, id=f"{name}, sliced") for name in REMEMBERING],
+    ],
+)
+def test_interruptions_do_not_matter(request, interrupted_runs, name, settings):
     interrupted_runs[request.node.nodeid].result()
 
 
@@ -116,8 +133,7 @@ def unordered_runs(request, spark, odd_dir, tmp_path_factory):
             pq.write_table(half, root / f"{name}.parquet" / f"{number}.parquet")
 
     def run(job):
-        session, out = spark.newSession(), root / job.__name__
-        session.conf.set(BATCH_BYTES.setting, "1")
+        session, out = new_session(spark, {BATCH_BYTES.setting: 1}), root / job.__name__
         assert_same_rows(job(session, str(root), str(out)), run_sql(STATEMENTS[job], odd_dir))
         assert (out / "checkpoint" / "commits" / "1").exists()
 
