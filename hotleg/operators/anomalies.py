@@ -2,17 +2,18 @@
 
 Spark recomputes a sliding frame for every row, which is quadratic in the density of the readings.
 Here time is cut into blocks as long as the baseline instead. A baseline is then the end of the
-previous block plus the beginning of the reading's own, and both are growing frames: linear work,
-in groups no longer than two blocks.
+previous block plus the beginning of the reading's own, and both are running sums: linear work,
+which is sliced like any series if one block is crowded.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotleg.functions.columns import named, one_row_each
 from hotleg.functions.numbers import cell_of, comparable, finite, varies
+from hotleg.operators.series import Series, earliest, total
 from hotleg.operators.timeline import placed_readings
 from hotleg.schema import PRESSURE, REACTOR, SEQ, TEMPERATURE, TIME
 from hotleg.sources.storage import staged
@@ -32,7 +33,7 @@ def rolling_anomalies(
     """
     # A time too large to subtract from has an empty baseline.
     placed = placed_readings(readings).where(F.col(TIME) - baseline_s < F.col(TIME))
-    baselines = _baselines(_instants(placed, sensors), sensors, baseline_s)
+    baselines = _baselines(staged(_instants(placed, sensors)), sensors, baseline_s)
 
     def z_score(value: Column) -> Column:
         return comparable(F.try_divide(value - F.col("baseline_mean"), "baseline_sd"))
@@ -70,44 +71,44 @@ def _instants(placed: DataFrame, sensors: Sequence[str]) -> DataFrame:
 def _baselines(instants: DataFrame, sensors: Sequence[str], baseline_s: float) -> DataFrame:
     """Per instant and sensor: its range of values, and its baseline's count, mean and deviation."""
     is_own = F.col("blocks_ago") == 0
-    doubled = instants.withColumn("blocks_ago", F.explode(F.lit([0, 1]))).withColumns(
-        {
-            "block": cell_of(TIME, baseline_s) + F.col("blocks_ago"),
-            "reach": F.when(is_own, F.col(TIME) - baseline_s).otherwise(F.col(TIME)),
-        }
-    )
-    block = Window.partitionBy(REACTOR, "block")
-    backwards = block.orderBy(F.desc("reach"), F.desc("blocks_ago"))
-    with_old = _with_moments(doubled, sensors, "old", ~is_own, backwards).where(is_own)
-    with_both = _with_moments(with_old, sensors, "new", is_own, block.orderBy(TIME))
+    block = F.concat_ws(" ", cell_of(TIME, baseline_s) + F.col("blocks_ago"), REACTOR)
+    # Backwards in time, an own instant stands at its baseline's start, behind the old ones there.
+    stand = F.when(is_own, F.col(TIME) - baseline_s).otherwise(F.col(TIME))
+    doubled = instants.withColumn("blocks_ago", F.explode(F.lit([0, 1])))
+    doubled = doubled.withColumns({"block": block, "backwards": -stand, "is_own": is_own})
+    backwards = Series.of(doubled, "block", ["backwards", "is_own", TIME])
+    with_old = _with_moments(backwards, sensors, "old", ~is_own).where(is_own).settled()
+    forwards = Series.of(with_old.to_frame(), "block", [TIME])
+    with_both = _with_moments(forwards, sensors, "new", is_own).rows
     return with_both.select(REACTOR, TIME, one_row_each(map(_merged_moments, sensors)))
 
 
-def _with_moments(
-    rows: DataFrame, sensors: Sequence[str], part: str, counts: Column, window: WindowSpec
-) -> DataFrame:
-    """Add the count, mean and squared deviations of the window's earlier instants that count.
+def _with_moments(series: Series, sensors: Sequence[str], part: str, counts: Column) -> Series:
+    """Add the count, mean and squared deviations of the earlier instants that count.
 
     Values are taken relative to the first of them. That keeps the sums of squares free of
     cancellation, and exactly 0 if all values are equal.
     """
-    frame = window.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    origins, moments = {}, {}
+    origins, sums, moments = {}, {}, {}
     for sensor in sensors:
         mean, origin = F.col(f"{sensor}_mean"), F.col(f"{sensor}_origin")
         weight, offset = F.when(counts, F.col(f"{sensor}_count")), mean - origin
-        count = F.sum(weight).over(frame)
-        offsets = F.sum(weight * offset).over(frame)
-        raw_squares = F.sum(weight * (offset * offset + F.col(f"{sensor}_variance"))).over(frame)
+        terms = {
+            f"{sensor}_weights": total(weight),
+            f"{sensor}_offsets": total(weight * offset),
+            f"{sensor}_squares": total(weight * (offset * offset + F.col(f"{sensor}_variance"))),
+        }
+        count, offsets, raw_squares = map(F.col, terms)
         squares = raw_squares - F.try_divide(offsets * offsets, count)
-        origins[f"{sensor}_origin"] = F.first(F.when(counts, mean), ignorenulls=True).over(so_far)
+        origins[f"{sensor}_origin"] = earliest(F.when(counts, mean))
+        sums |= terms
         moments |= {
             f"{sensor}_{part}_count": F.coalesce(count, F.lit(0)),
             f"{sensor}_{part}_mean": origin + F.try_divide(offsets, count),
             f"{sensor}_{part}_squares": F.coalesce(squares, F.lit(0.0)),
         }
-    return rows.withColumns(origins).withColumns(moments)
+    summed = series.running(**origins).preceding(**sums)
+    return summed.with_columns(**moments).drop(*origins, *sums)
 
 
 def _merged_moments(sensor: str) -> dict[str, Column]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -30,13 +31,14 @@ class Fold:
     """An aggregate that ignores nulls and can be put together from its parts.
 
     ``aggregate`` folds values, and folds partial results just as well; ``combine`` joins the
-    result for earlier rows with the result for later ones.
+    result for earlier rows with the result for later ones. A fold that depends on the order of
+    its rows has ``by_position``, which picks a value from unordered rows and their positions.
     """
 
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
-    needs_order: bool = False
+    by_position: Callable[[Column, Column], Column] | None = None
 
 
 def total(value: ColumnOrName) -> Fold:
@@ -54,14 +56,15 @@ def lowest(value: ColumnOrName) -> Fold:
     return Fold(column(value), F.min, F.least)
 
 
+def earliest(value: ColumnOrName) -> Fold:
+    """The first value that is not null."""
+    return Fold(column(value), partial(F.first, ignorenulls=True), F.coalesce, F.min_by)
+
+
 def latest(value: ColumnOrName) -> Fold:
     """The last value that is not null."""
-    return Fold(
-        column(value),
-        lambda values: F.last(values, ignorenulls=True),
-        lambda early, late: F.coalesce(late, early),
-        needs_order=True,
-    )
+    last = partial(F.last, ignorenulls=True)
+    return Fold(column(value), last, lambda early, late: F.coalesce(late, early), F.max_by)
 
 
 @dataclass(frozen=True, eq=False)
@@ -106,6 +109,10 @@ class Series:
         """Keep the keys, the order and the given columns."""
         return self.with_rows(self.rows.select(*self.keys, SLICE, *self.order, *columns))
 
+    def drop(self, *names: str) -> Series:
+        """Leave out columns other than the keys and the order."""
+        return self.with_rows(self.rows.drop(*names))
+
     def split_by(self, name: str) -> Series:
         """Divide each series by a column with a few fixed values, such as a channel."""
         return replace(self, keys=(*self.keys, name))
@@ -237,8 +244,8 @@ class Series:
         """The folds as aggregates for ``groupBy``, which sees the rows in any order."""
         position = F.struct(*self.order)
         return [
-            F.max_by(fold.value, F.when(fold.value.isNotNull(), position)).alias(name)
-            if fold.needs_order
+            fold.by_position(fold.value, F.when(fold.value.isNotNull(), position)).alias(name)
+            if fold.by_position
             else fold.aggregate(fold.value).alias(name)
             for name, fold in folds.items()
         ]
@@ -252,7 +259,7 @@ class Series:
         whole = {
             name: fold.combine(F.col(f"_carry_{name}"), local[name]) for name, fold in folds.items()
         }
-        return self.with_rows(self.carried_in(**carries).rows.withColumns(whole).drop(*carries))
+        return self.carried_in(**carries).with_columns(**whole).drop(*carries)
 
     def _lent_rows(self, reach: int, forward: bool) -> DataFrame:
         """Copies of the rows at one edge of each slice, addressed to the slices that need them.

@@ -26,4 +26,4 @@ def timeline(readings: DataFrame, *columns: ColumnOrName) -> Series:
 def last_per_instant(series: Series) -> Series:
     """Of a timeline's readings with one timestamp, only the last to arrive: the correction."""
     final = series.lead(_next_time=TIME).where(~holds(F.col("_next_time") == F.col(TIME)))
-    return final.with_rows(final.rows.drop("_next_time"))
+    return final.drop("_next_time")

@@ -136,8 +136,7 @@ def with_slopes(series: Series, slopes: Mapping[str, str], rows_back: int = SLOP
         name: F.when(dt > 0, comparable((F.col(sensor) - F.col(f"_earlier_{sensor}")) / dt))
         for name, sensor in slopes.items()
     }
-    rated = series.lag(rows_back, **earlier).with_columns(dt=dt, **rates)
-    return rated.with_rows(rated.rows.drop(*earlier))
+    return series.lag(rows_back, **earlier).with_columns(dt=dt, **rates).drop(*earlier)
 
 
 def rate_signals(usable: DataFrame, signals: Sequence[Signal] = STANDARD_SIGNALS) -> Series:

@@ -94,7 +94,8 @@ def scram_confirmations(
     """
     scrams = settings.manual_scrams(commands)
     drops = readings.where(comparable(RODS) <= rods_in_pct).select(REACTOR, TIME, SEQ)
-    probes, anchors = salted(drops, SEQ, _JOIN_SALTS), for_every_salt(scrams, _JOIN_SALTS)
+    probes = salted(drops, SEQ, _JOIN_SALTS)
+    anchors = for_every_salt(scrams.distinct(), _JOIN_SALTS)
     delay = (F.col(TIME) - F.col("commanded_at")).alias("delay_s")
     news = (
         join_near(probes, anchors, "commanded_at", 0, within_s, on=[REACTOR, SALT])

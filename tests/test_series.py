@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hotleg.operators import slicing
-from hotleg.operators.series import Series, highest, latest, lowest, total
+from hotleg.operators.series import Series, earliest, highest, latest, lowest, total
 from hotleg.operators.slicing import SLICE
 from hotleg.session import SLICE_ROWS
 from tests.support import assert_same_rows, session_settings
@@ -71,9 +71,15 @@ def test_folds_are_carried_across_slices(rows, series, method, end):
         "max": F.max("id"),
         "min": F.min("id"),
         "last": F.last("value", True),
+        "first": F.first("value", True),
     }
     folded = method(
-        series, sum=total("value"), max=highest("id"), min=lowest("id"), last=latest("value")
+        series,
+        sum=total("value"),
+        max=highest("id"),
+        min=lowest("id"),
+        last=latest("value"),
+        first=earliest("value"),
     )
     assert_same_rows(
         folded.to_frame(),
