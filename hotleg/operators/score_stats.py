@@ -15,6 +15,7 @@ from hotleg.functions.text import as_list
 from hotleg.operators.scoring import rule_flags, score_events
 from hotleg.plant import RISK_LEVELS, STANDARD_RULES, Rule
 from hotleg.schema import REACTOR, SEQ
+from hotleg.sources.storage import checkpointed
 
 EMPTY_HISTORY_MESSAGE = "Nothing has been scored yet."
 
@@ -72,10 +73,12 @@ def score_counters(events: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) ->
 
     It is one aggregation without groups, and so works on a stream with a single row of state.
     """
+    # Not count_if: it names each flag in the plan, and planning time doubles with every such name.
+    firings = [(rule.id, F.count(F.when(flag, 1))) for rule, flag in rule_flags(events, rules)]
     figures = [
         *[("summary", name, figure) for name, figure in score_figures().items()],
         *[("level", level, count) for level, count in level_counts().items()],
-        *[("rule", rule.id, F.count_if(flag)) for rule, flag in rule_flags(events, rules)],
+        *[("rule", rule_id, count) for rule_id, count in firings],
     ]
     amounts = F.array(*[figure.cast("double") for _, _, figure in figures]).alias("amounts")
     labels = F.lit([[section, name] for section, name, _ in figures])[F.col("place")]
@@ -116,7 +119,7 @@ def top_rules(scored: DataFrame, k: int = 10, order: str = SEQ) -> DataFrame:
 
 def rule_cooccurrence(scored: DataFrame) -> DataFrame:
     """Pairs of rules that fired together, and how much more often than chance (``lift``)."""
-    combinations = scored.groupBy("triggered_rules").agg(F.count("*").alias("events"))
+    combinations = checkpointed(scored.groupBy("triggered_rules").agg(F.count("*").alias("events")))
     firings = (
         combinations.withColumn("all", combinations.agg(F.sum("events")).scalar())
         .withColumn("rules", as_list("triggered_rules"))

@@ -92,12 +92,13 @@ def test_own_rules_may_be_sql_or_columns(spark):
     assert flags == [(1, True, False), (2, False, False), (3, False, True)]
 
 
-def test_a_long_rule_list_can_be_filtered_on(spark):
+def test_a_long_rule_list_can_be_filtered_on_and_counted(spark):
     rules = [Rule(f"ABOVE_{bound}", f"temp_hot_c > {bound}", 1) for bound in range(300, 360)]
-    scored = scoring.score_events(readings(spark, temp_hot_c=[305.5, 350.5]), rules)
-    assert tuples(
-        scored.where("is_alert").groupBy("score", "triggered_rules").count(), "score"
-    ) == [(51,)]
+    events = readings(spark, temp_hot_c=[305.5, 350.5]).repartition(2)
+    warnings = scoring.score_events(events, rules).where("is_alert")
+    assert tuples(warnings.groupBy("score", "triggered_rules").count(), "score") == [(51,)]
+    firings = score_stats.score_counters(events, rules).where("section = 'rule'")
+    assert tuples(firings, "amount") == [(1,)] * 45 + [(2,)] * 6
 
 
 def test_archive_scores_with_one_description_per_rule(spark, odd_dir):
