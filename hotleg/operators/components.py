@@ -1,14 +1,15 @@
 """Connected components by alternating star contraction.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
-number of passes grows with the logarithm of a chain's length, and no pass gathers a component in
-one task.
+number of passes grows with the logarithm of a chain's length. Neighbourhoods are aggregated, never
+gathered, and the edges of a hub are scattered in the joins, so no task gets a whole component.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotleg.functions.columns import one_row_each
+from hotleg.operators.joins import join_counted
 from hotleg.sources.storage import staged
 
 
@@ -20,41 +21,46 @@ def connected_components(links: DataFrame) -> DataFrame:
     first, second = links.columns
     edges = staged(
         links.where(F.col(first) != F.col(second))
-        .select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
+        .select(F.greatest(first, second).alias("hub"), F.least(first, second).alias("other"))
         .distinct()
     )
-    while not _are_stars(edges):
-        edges = staged(_link_smaller_neighbours(_link_larger_neighbours(edges)))
-    return edges
+    while True:
+        hubs = _neighbourhoods(_both_ways(edges))
+        if _are_stars(hubs):
+            return edges.toDF("node", "root")
+        edges = staged(_link_smaller_neighbours(_link_larger_neighbours(edges, hubs)))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    node, root = F.col("node"), F.col("root")
-    return edges.select(one_row_each([{"hub": node, "other": root}, {"hub": root, "other": node}]))
+    hub, other = F.col("hub"), F.col("other")
+    return edges.select(one_row_each([{"hub": hub, "other": other}, {"hub": other, "other": hub}]))
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """The least neighbour and the number of edges of each hub that has several."""
+    hubs = edges.groupBy("hub").agg(F.min("other").alias("least"), F.count("*").alias("edges"))
+    return staged(hubs.where(F.col("edges") > 1))
+
+
+def _are_stars(hubs: DataFrame) -> bool:
     """Whether every node that points at a smaller one has no other edge."""
-    hubs = _both_ways(edges).groupBy("hub").agg(
-        F.min("other").alias("least"), F.count("*").alias("edges")
-    )
-    return hubs.where((F.col("least") < F.col("hub")) & (F.col("edges") > 1)).isEmpty()
+    return hubs.where(F.col("least") < F.col("hub")).isEmpty()
 
 
-def _link_larger_neighbours(edges: DataFrame) -> DataFrame:
+def _link_larger_neighbours(edges: DataFrame, hubs: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the least of it and its neighbours."""
-    around = _both_ways(edges)
-    least = around.groupBy("hub").agg(F.least("hub", F.min("other")).alias("root"))
-    larger = around.where(F.col("other") > F.col("hub"))
-    return larger.join(least, "hub").select(F.col("other").alias("node"), "root")
+    upwards = edges.select(F.col("other").alias("hub"), F.col("hub").alias("larger"))
+    return join_counted(upwards, hubs, ["hub"], "edges", spread_by="larger").select(
+        F.col("larger").alias("hub"), F.least("hub", "least").alias("other")
+    )
 
 
 def _link_smaller_neighbours(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the least of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
+    least = F.coalesce("least", "other")
+    moved = F.when(F.col("other") == least, F.col("hub")).otherwise(F.col("other"))
     return (
-        edges.join(least, "node")
-        .select(moved.alias("node"), F.col("least").alias("root"))
+        join_counted(edges, _neighbourhoods(edges), ["hub"], "edges", spread_by="other")
+        .select(moved.alias("hub"), least.alias("other"))
         .distinct()
     )

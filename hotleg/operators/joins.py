@@ -44,6 +44,45 @@ def lookup_join(
     return salted(rows, spread_by).join(copies, [*on, SALT], "left").drop(SALT)
 
 
+def join_counted(
+    rows: DataFrame,
+    table: DataFrame,
+    on: list[str],
+    count: str,
+    spread_by: ColumnOrName,
+    weight: Column | None = None,
+) -> DataFrame:
+    """Left-join a table of any size that has one row per key and knows how frequent the key is.
+
+    A small table is broadcast. Of a large one, only the keys with more than their share of the
+    rows are, and so few can exist that they fit the same limit. Their rows are then scattered by
+    ``spread_by`` while all others meet their key in a shuffle. The table is read several times, so
+    it should be a stored one.
+
+    Args:
+        count: the table's column with the number of ``rows`` that have the key.
+        weight: how many rows' worth of memory a row of the table takes; 1 by default.
+    """
+    limit = BROADCAST_ROWS.of(table.sparkSession)
+    weight = F.lit(1) if weight is None else weight
+    size, matches = table.agg(F.sum(weight), F.sum(count)).first()
+    if size is None or size <= limit:
+        return rows.join(F.broadcast(table), on, "left")
+
+    values = F.struct(*[name for name in table.columns if name not in on])
+    is_frequent = F.col(count) / matches * limit > weight
+    frequent = table.where(is_frequent).select(*on, values.alias("_frequent"))
+    rare = table.where(~is_frequent).select(*on, F.lit(0).alias(SALT), values.alias("_rare"))
+    scatter = F.when(F.col("_frequent").isNull(), 0).otherwise(F.hash(spread_by))
+    return (
+        rows.join(F.broadcast(frequent), on, "left")
+        .withColumn(SALT, scatter)
+        .join(rare, [*on, SALT], "left")
+        .withColumn("_found", F.coalesce("_frequent", "_rare"))
+        .select(*on, *[name for name in rows.columns if name not in on], "_found.*")
+    )
+
+
 def as_of_join(
     rows: DataFrame,
     events: DataFrame,

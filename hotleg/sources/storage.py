@@ -10,7 +10,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from hotleg.session import session_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Spark otherwise keeps a finished job's shuffle files until it happens to collect its garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,11 +47,12 @@ def staged(rows: DataFrame) -> DataFrame:
 
     That takes a little longer to start. In return, later steps read only the columns they need,
     and Spark plans with the table's true size. A checkpoint keeps the planner's guess at the size,
-    which in a loop of joins grows with every pass.
+    which in a loop of joins grows with every pass. The shuffles behind the rows are freed at once.
     """
     spark = rows.sparkSession
     folder = Folder(spark, output_folder(spark, None, "staged"))
-    folder.add("rows", rows.write.format("parquet"))
+    with session_settings(spark, _FREE_SHUFFLES):
+        folder.add("rows", rows.write.format("parquet").option("compression", "zstd"))
     folder.discard("rows", at_exit=True)
     return spark.read.schema(rows.schema).parquet(folder.child("rows"))
 
@@ -87,6 +92,10 @@ class Folder:
         names = (status.getPath().getName() for status in listing)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def create(self, name: str = "") -> None:
         """Make the folder, or an empty child of it, unless it exists."""
         if not self._files.mkdirs(self._hadoop_path(self.child(name))):

@@ -51,4 +51,5 @@ def replace_days(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored if stored.columns == rows.columns else stored.select(*rows.columns)
