@@ -92,6 +92,10 @@ class Folder:
         names = (status.getPath().getName() for status in listing)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def address(self) -> str:
+        """The path as a full URI, for libraries that do not know the default file system."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def size(self) -> int:
         """The bytes of all files at or below the path."""
         return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
