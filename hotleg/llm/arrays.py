@@ -55,11 +55,13 @@ def blocks(
     return (batch[span] for batch in batches for span in block_spans(batch[column], size))
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+def text_function(
+    compute: Callable[[pa.Array], pa.Array], returns: str, size: int = BLOCK_BYTES
+) -> Callable[..., Column]:
     """A Spark function of texts without nulls, from one that works on a block of them."""
 
     def over_blocks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[span]) for span in block_spans(texts)])
+        return pa.concat_arrays([compute(texts[span]) for span in block_spans(texts, size)])
 
     return F.arrow_udf(over_blocks, returns)
 

@@ -9,13 +9,33 @@ from hotleg.llm.bpe import Vocabulary
 from hotleg.llm.decontamination import find_contamination
 from hotleg.llm.documents import ID, IDENTITY, in_fold, read_corpus
 from hotleg.llm.exact_dedup import find_copies
+from hotleg.llm.html_extraction import extract_main_text
 from hotleg.llm.language_id import LanguageModel, fit_languages, identify_languages
+from hotleg.llm.lm_scoring import score_documents
 from hotleg.llm.simhash import FINGERPRINT, find_near_copies
+from hotleg.llm.substring_dedup import remove_repeated_words
+from hotleg.llm.suffix_dedup import remove_repeated_bytes
 from hotleg.llm.tokens import IDS, decode, encode
+from hotleg.llm.web_archive import archive_pages, archived_pages
+from hotleg.sources.storage import output_folder
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 # Which documents are kept out of training, as the number of folds and the fold.
 LANGUAGE_TEST_FOLD = (4, 2)
+SCORING_TEST_FOLD = (7, 2)
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages to WARC files, each payload once, and describe the records as read back."""
+    folder = output_folder(spark, out_dir, "web_archive")
+    archive_pages(read_corpus(spark, data_dir, "pages"), folder, min_revisit_bytes=100)
+    return archived_pages(spark, folder).drop("url", "html")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, without its site's template and other furniture."""
+    texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +50,27 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select(ID, digits.alias(FINGERPRINT), "component_id", "kept")
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every string of 100 bytes that occurred before, and describe what is left."""
+    return remove_repeated_bytes(read_corpus(spark, data_dir), min_bytes=100).select(
+        ID,
+        "n_bytes",
+        _covered("removed").alias("n_removed"),
+        _count("removed").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every run of 13 words that an earlier document has, and describe what is left."""
+    return remove_repeated_words(read_corpus(spark, data_dir), min_words=13).select(
+        ID,
+        "n_words",
+        _covered("removed").alias("n_removed"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that repeat ten words of a benchmark item, and the items."""
     benchmark = read_corpus(spark, data_dir, "benchmark")
@@ -51,6 +92,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a model of text from six sevenths of the documents, and say how likely each one is."""
+    docs, held_out = read_corpus(spark, data_dir), in_fold(*SCORING_TEST_FOLD)
+    scores = score_documents(docs, training=docs.where(~held_out))
+    return scores.select(ID, held_out.alias("held_out"), *scores.columns[1:])
+
+
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -78,5 +126,9 @@ def _count(array: str) -> Column:
     return F.size(array).cast("bigint")
 
 
+def _covered(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, s: total + s.end - s.start)
+
+
 def _list_digest(array: str) -> Column:
     return F.sha2(F.concat_ws(",", F.col(array).cast("array<string>")), 256)

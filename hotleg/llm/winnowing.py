@@ -51,17 +51,23 @@ def word_anchors(words: Words, window: int, gram: int) -> tuple[Anchors, np.ndar
 
 
 def byte_anchors(data: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> Anchors:
-    """The anchors of all windows of so many bytes in the texts between the bounds."""
+    """The anchors of all windows of so many bytes in the texts between the bounds.
+
+    In periodic text one run takes many occurrences of its anchor, and may hold equal windows. The
+    first occurrence always gets a run of its own, so that such an anchor is seen to recur.
+    """
     pieces = eight_bytes_from(np.pad(data, (0, window))) << 8 * max(8 - gram, 0)
-    least = _gram_hashes(scrambled(pieces), [*range(0, gram - 8, 8), max(gram - 8, 0)])
+    least = hashes = _gram_hashes(scrambled(pieces), [*range(0, gram - 8, 8), max(gram - 8, 0)])
     covered, grams = 1, window - gram + 1
     while covered < grams:
         step = min(covered, grams - covered)
         least = np.minimum(least[:-step], least[step:])
         covered += step
     opens = opens_run(least)
-    cuts = np.diff(bounds) // _LONGEST_RUN
-    opens[np.repeat(bounds[:-1], cuts) + ranges_of(1, cuts) * _LONGEST_RUN] = True
+    cuts = np.diff(bounds) // _LONGEST_RUN + 1
+    opens[np.repeat(bounds[:-1], cuts) + ranges_of(0, cuts) * _LONGEST_RUN] = True
+    past_anchor = np.append(np.flatnonzero(hashes[: len(data)] == least[: len(data)]) + 1, len(data))
+    opens[past_anchor[np.searchsorted(past_anchor[:-1], np.flatnonzero(opens), "right")]] = True
     texts, starts, ends = _runs(opens, bounds, window)
     return Anchors(least[starts].view(np.int64), texts, starts, ends)
 

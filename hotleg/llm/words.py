@@ -68,6 +68,10 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.firsts)
 
+    def offsets(self, units: np.ndarray) -> np.ndarray:
+        """Where the words with those numbers begin in ``data``."""
+        return self.bounds[units]
+
     def spaced(self) -> pa.Array:
         """Each word with its closing space."""
         return binary_array(self.data, self.bounds)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 Document = tuple[int | None, str | None]
 
 # Names that the operators use for columns of their own.
-CLASHING = ("identity", "row", "place", "kept", "fingerprint", "ids", "score", "start", "a.b")
+CLASHING = "identity row place kept fingerprint ids score start variant host payload a.b".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
@@ -69,3 +69,9 @@ def odd_documents() -> list[Document]:
 def by_id(document: Document) -> tuple[bool, int]:
     """A sort key that puts null ids last."""
     return document[0] is None, document[0] or 0
+
+
+def pages(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """The ids, urls and html, with further columns whose names clash."""
+    schema = "page_id bigint, url string, html string"
+    return with_clashing_columns(spark.createDataFrame(list(rows), schema))
