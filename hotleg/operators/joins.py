@@ -72,7 +72,9 @@ def join_counted(
     values = F.struct(*[name for name in table.columns if name not in on])
     is_frequent = F.col(count) / matches * limit > weight
     frequent = table.where(is_frequent).select(*on, values.alias("_frequent"))
-    rare = table.where(~is_frequent).select(*on, F.lit(0).alias(SALT), values.alias("_rare"))
+    # Always 0, but as a literal it would be folded out of the join's keys along with the salt.
+    unsalted = F.least(F.col(count), F.lit(0)).cast("int").alias(SALT)
+    rare = table.where(~is_frequent).select(*on, unsalted, values.alias("_rare"))
     scatter = F.when(F.col("_frequent").isNull(), 0).otherwise(F.hash(spread_by))
     return (
         rows.join(F.broadcast(frequent), on, "left")
