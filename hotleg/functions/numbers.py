@@ -14,8 +14,8 @@ from hotleg.functions.columns import ColumnOrName, column
 _DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 _MILLION = 1_000_000
-# Below this size a value's millionths fit 64 bits; beyond it a double has no sixth decimal.
-_EXACT_BELOW = 1e12
+# Below this size, the millionths of ten billion values still add up within 38 digits.
+_EXACT_BELOW = 1e22
 # Far enough inside 64 bits that a cell's neighbours can be numbered too.
 _LAST_CELL = 2.0**62
 
@@ -77,21 +77,33 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
 
 
 def exact_mean(value: ColumnOrName, places: int) -> Column:
-    """Aggregate: the rounded mean of the finite values, each taken to six decimals.
+    """Aggregate: the rounded mean of the finite values, each taken to six decimals."""
+    return mean_of_sums(*map(F.sum, mean_terms(value).values()), places)
 
-    The sum is kept in whole millionths, so the last digit does not depend on row order,
-    partitioning or micro-batch cuts.
+
+def mean_terms(value: ColumnOrName) -> dict[str, Column]:
+    """What a value adds to the three sums behind an exact mean.
+
+    Whole millionths add up alike in any row order, partitioning or micro-batch cut. Only values too
+    large for Spark's widest decimal are summed apart, as doubles.
     """
     value = finite(value)
-    millionths = F.when(F.abs(value) < _EXACT_BELOW, _millionths(value)).cast("decimal(22,0)")
-    exact = rounded_ratio(F.sum(millionths), F.count(value) * _MILLION, places)
-    fits = F.max(F.abs(value)) < _EXACT_BELOW
-    return F.when(fits, exact).otherwise(F.round(F.avg(value), places))
-
-
-def _millionths(value: Column) -> Column:
-    """The value in whole millionths. Only near-ties pay for the slow decimal conversion."""
-    scaled = value * float(_MILLION)
-    is_clear = (F.abs(scaled - F.rint(scaled)) < 0.25) & (F.abs(value) < 1e8)
-    by_decimal = value.try_cast("decimal(19,6)") * _MILLION
-    return F.when(is_clear, F.rint(scaled).cast("bigint")).otherwise(by_decimal.cast("bigint"))
+    scaled, size = value * float(_MILLION), F.abs(value)
+    # Only near-ties and large values pay for the slow decimal conversion.
+    is_clear = (F.abs(scaled - F.rint(scaled)) < 0.25) & (size < 1e8)
+    by_decimal = (value.try_cast("decimal(28,6)") * _MILLION).cast("decimal(28,0)")
+    millionths = F.when(is_clear, F.rint(scaled).cast("bigint")).otherwise(by_decimal)
+    return {
+        "count": value.isNotNull().cast("bigint"),
+        "millionths": F.when(size < _EXACT_BELOW, millionths),
+        "vast": F.when(size >= _EXACT_BELOW, value / _EXACT_BELOW),
+    }
+
+
+def mean_of_sums(count: Column, millionths: Column, vast: Column, places: int) -> Column:
+    """The mean from the sums of :func:`mean_terms`, halves away from zero; null without values."""
+    step = F.nullif(count, F.lit(0)) * 10 ** (6 - places)
+    raised = F.abs(F.zeroifnull(millionths)) + F.shiftright(step, 1)
+    units = ((raised - raised % step) / step).cast("decimal(30,0)")
+    signed = F.when(millionths < 0, -units).otherwise(units).cast("double")
+    return signed / float(10**places) + F.zeroifnull(F.try_divide(vast, count)) * _EXACT_BELOW

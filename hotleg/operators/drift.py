@@ -1,7 +1,6 @@
 """Cumulative sums that catch lasting offsets too slow for the slope warnings."""
 
 from bisect import bisect_right
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,14 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotleg.functions.numbers import clamp, is_finite
-from hotleg.operators.recurrence import State, run_recurrence
+from hotleg.operators.recurrence import State, Summary, run_recurrence
 from hotleg.operators.timeline import timeline
 from hotleg.plant import PRESSURE_SIGNAL, Signal
 from hotleg.schema import REACTOR, SEQ, TIME
 
 _PER_UNIT = 1000
-# An absurd value is cut down to this, which still raises its alarm and fits 64 bits.
-_LARGEST_OFFSET = 9e18
+_LARGEST_SUM = 2**63 - 1
 _SIGNS = {"UP": 1, "DOWN": -1}
 
 
@@ -27,12 +25,13 @@ def drift_alarms(
     """A two-sided CUSUM per reactor, in thousandths of the signal's unit.
 
     One sum gathers what lies above the stable band and one what lies below; neither falls under
-    0. When one exceeds ``threshold`` the reading raises an alarm and both start again.
+    0. When one exceeds ``threshold`` the reading raises an alarm and both start again. The sum is
+    exact; one that fits no bigint is reported as the greatest that does.
     """
-    thousandths = F.round(clamp(F.col(signal.sensor) * _PER_UNIT, _LARGEST_OFFSET)).cast("bigint")
-    offset = thousandths - round(signal.target * _PER_UNIT)
-    series = timeline(readings.where(is_finite(signal.sensor)), offset.alias("offset"))
-    alarms = run_recurrence(series, DriftSums(round(signal.margin * _PER_UNIT), threshold))
+    thousandths = F.round(clamp(F.col(signal.sensor) * float(_PER_UNIT), 2.0 * _LARGEST_SUM))
+    series = timeline(readings.where(is_finite(signal.sensor)), thousandths.alias("level"))
+    slack, centre = round(signal.margin * _PER_UNIT), round(signal.target * _PER_UNIT)
+    alarms = run_recurrence(series, DriftSums(slack, threshold, centre))
     return alarms.rows.select(SEQ, REACTOR, TIME, "direction", "drift_sum")
 
 
@@ -42,36 +41,38 @@ class DriftSums:
 
     slack: int
     threshold: int
+    centre: int = 0
 
     initial = [0.0, 0.0]
     added_columns = "direction string, drift_sum bigint"
 
-    def run(self, rows: pa.Table, state: State) -> pa.Table:
+    def run(self, rows: pa.RecordBatch, state: State) -> tuple[pa.RecordBatch, State]:
         """The rows that raise an alarm."""
         up, down = map(int, state)
         slack, threshold = self.slack, self.threshold
         places, directions, sums = [], [], []
-        for place, offset in enumerate(rows["offset"].to_numpy().tolist()):
+        for place, level in enumerate(rows["level"].to_numpy().tolist()):
+            offset = int(level) - self.centre
             up, down = max(0, up + offset - slack), max(0, down - offset - slack)
             if up > threshold or down > threshold:
                 places.append(place)
                 directions.append("UP" if up > threshold else "DOWN")
-                sums.append(max(up, down))
+                sums.append(min(max(up, down), _LARGEST_SUM))
                 up = down = 0
         alarms = rows.take(pa.array(places, pa.int64()))
         alarms = alarms.append_column("direction", pa.array(directions, pa.string()))
-        return alarms.append_column("drift_sum", pa.array(sums, pa.int64()))
+        return alarms.append_column("drift_sum", pa.array(sums, pa.int64())), [up, down]
 
-    def summarise(self, rows: pa.Table) -> Mapping[str, list[float]]:
-        """Where the first alarm can fall, and the sums at the slice's end in each case.
+    def summarise(self, rows: pa.RecordBatch, before: Summary | None) -> Summary:
+        """Where the first alarm can fall, and the sums at the batch's end in each case.
 
         The entry state matters only up to the first alarm. That comes where it would from zero,
-        or earlier at a new peak of the slice's own running total. Place ``i`` is the moment after
+        or earlier at a new peak of the batch's own running total. Place ``i`` is the moment after
         the ``i``-th row, and the place after the last one stands for "no alarm".
         """
         # Beyond this size an offset alarms, or empties the other sum, whatever the state.
         decisive = self.threshold + self.slack + 1
-        offsets = np.clip(rows["offset"].to_numpy(), -decisive, decisive)
+        offsets = (rows["level"].to_numpy() - self.centre).clip(-decisive, decisive).astype(int)
         totals = {
             name: np.append(0, np.cumsum(sign * offsets - self.slack))
             for name, sign in _SIGNS.items()
@@ -89,14 +90,22 @@ class DriftSums:
             summary[f"{name} places"] = np.append(places, next_alarm[0])
             summary[f"{name} total"] = total[-1:]
         summary["first alarms"] = np.union1d(summary["UP places"], summary["DOWN places"])
-        # Without any alarm, the last restart is the slice's beginning.
+        # Without any alarm, the last restart is the batch's beginning.
         restarts = np.append(last_alarm, 0)[summary["first alarms"]]
         for name, total in totals.items():
             summary[f"{name} at end"] = total[-1] - _suffix_minimum(total)[restarts]
         return {name: list(map(float, values)) for name, values in summary.items()}
 
-    def advance(self, summary: Mapping[str, list[float]], state: State) -> State:
-        """The sums at the slice's end. Without an alarm, the entry sums may live on in them."""
+    def exits(self, summary: Summary) -> list[State]:
+        """The sums after a batch in which an alarm or a long fall is sure to wipe out the old."""
+        may_pass_quietly = summary["never"][0] in summary["first alarms"]
+        may_outlast = any(summary[f"{name} total"][0] > -self.threshold for name in _SIGNS)
+        if may_pass_quietly and may_outlast:
+            return []
+        return list(map(list, zip(*(summary[f"{name} at end"] for name in _SIGNS))))
+
+    def advance(self, summary: Summary, state: State) -> State:
+        """The sums at the batch's end. Without an alarm, the entry sums may live on in them."""
         first_alarm = never = summary["never"][0]
         for name, start in zip(_SIGNS, state):
             harmless_peaks = bisect_right(summary[f"{name} peaks"], self.threshold - start)

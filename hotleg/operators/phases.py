@@ -1,148 +1,163 @@
 """Splitting each reactor's history into steady, ramping and disturbed phases.
 
-Readings are first condensed into short blocks with a straight line per sensor. That is a plain
-aggregation, so no task ever holds a reactor's history. The lines are then measured in units of the
-reactor's own noise, and a change point lies wherever their character changes.
+Every reading is judged by the few readings before and after it, in units of its reactor's own
+noise. Neighbours are counted in readings and not in seconds, so a slow sender is judged like a fast
+one, and a phase can begin at any reading.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate, pairwise
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from hotleg.functions.columns import any_of, first_match, holds, named, sum_of
-from hotleg.functions.numbers import cell_of, finite, is_finite
+from hotleg.functions.numbers import finite
 from hotleg.operators.joins import lookup_join
 from hotleg.operators.series import Series, highest, latest, lowest, total
-from hotleg.operators.timeline import placed_readings
+from hotleg.operators.timeline import timeline
 from hotleg.schema import FLOW, FLUX, PRESSURE, REACTOR, SENSOR_STEPS, SEQ, TEMPERATURE, TIME
-from hotleg.sources.storage import checkpointed, staged
+from hotleg.sources.storage import staged
 
-# A ramp may bend: up to this share of its movement in a block may lie off the straight line.
-_BEND_ALLOWED = 0.15
-# A line needs this many values, and their times the variance of those that fill half a block.
-_MIN_VALUES = 4
-_MIN_COVERAGE = 0.02
-_LINE = ("level", "move", "scatter")
+# Where a ramp starts or turns, the bend is at most a fifth of the range nearby; at a jump, half.
+_CORNER_SHARE = 0.35
+# A ramp goes on until its movement has fallen to this share of what it takes to start one.
+_HYSTERESIS = 0.6
+# The standard deviation of normal noise, over the geometric mean of the bends that it causes.
+_NOISE_PER_BEND = 1.5
+_SHAPE = ("activity", "move", "bend")
 
 
 def phase_segments(
     readings: DataFrame,
     sensors: Sequence[str] = (PRESSURE, TEMPERATURE, FLUX, FLOW),
-    block_s: float = 10.0,
-    sensitivity: float = 12.0,
+    reach: int = 5,
+    sensitivity: float = 7.0,
     max_gap_s: float = 30.0,
 ) -> DataFrame:
     """One row per phase of each reactor, with the sensor that stood out most in it.
 
-    A block is DISTURBED if a sensor leaves its line, or jumps from the previous block's, by more
-    than ``sensitivity`` times its noise. Else it is RAMPING if a line moves that far, else STEADY.
-    A new segment starts when the phase changes, a ramp turns round, or after a gap.
+    A reading is DISTURBED if a sensor lies more than ``sensitivity`` times its noise off the line
+    between its two neighbours, as at a spike or a jump. Else it is RAMPING if a sensor moves that
+    far both in the ``reach`` readings before and in those after, and STEADY if none does. A reading
+    with nothing to compare keeps the phase before it, and is UNKNOWN if there is none. A new
+    segment starts when the phase changes, a ramp turns round, or after a gap.
     """
-    blocks = _in_noise_units(staged(_fitted_blocks(readings, sensors, block_s)), sensors)
-    remembered = {f"last_{name}": name for name in ("block", "end_epoch", *sensors)}
-    series = Series.of(blocks, REACTOR, ["block"]).lag(**remembered)
-    series = series.with_columns(**{f"{name}_upset": _upset(name) for name in sensors})
-
-    is_disturbed = any_of(F.col(f"{name}_upset") > sensitivity for name in sensors)
-    is_ramping = any_of(F.abs(f"{name}.move") > sensitivity for name in sensors)
-    phase = first_match([(is_disturbed, "DISTURBED"), (is_ramping, "RAMPING")], "STEADY")
-    labelled = series.with_columns(phase=phase).preceding(last_phase=latest("phase"))
-    segments = labelled.runs(
-        ~_continues(sensors, max_gap_s),
-        ["phase", "start_epoch"],
-        first_seq=lowest("first_seq"),
-        end_epoch=highest("end_epoch"),
-        events=total("events"),
-        leader=highest(F.when(F.col("phase") != "STEADY", _most_prominent(sensors))),
+    series = _in_noise_units(_shapes(readings, sensors, reach, max_gap_s), sensors)
+    activity = F.array_max(F.array(*[f"{name}.activity" for name in sensors]))
+    trend = first_match(
+        [
+            (activity > sensitivity, "RAMPING"),
+            (activity < _HYSTERESIS * sensitivity, "STEADY"),
+            (F.col("opens"), "UNKNOWN"),
+        ]
+    )
+    phase = first_match(
+        [
+            (any_of(F.col(f"{name}.bend") > sensitivity for name in sensors), "DISTURBED"),
+            ((F.col("trend") == "UNKNOWN") & activity.isNotNull(), "STEADY"),
+        ],
+        F.col("trend"),
+    )
+    moves = F.array(*[F.zeroifnull(f"{name}.move") for name in sensors])
+    labelled = series.running(trend=latest(trend)).with_columns(phase=phase, moves=moves)
+    segments = labelled.preceding(last_phase=latest("phase"), last_moves=latest("moves")).runs(
+        ~_continues(len(sensors)),
+        ["phase"],
+        first_seq=lowest(SEQ),
+        end_epoch=highest(TIME),
+        events=total(F.lit(1)),
+        leader=highest(F.when(F.col("phase").isin("RAMPING", "DISTURBED"), _leader(sensors))),
+    )
+    extent = ("first_seq", REACTOR, F.col(TIME).alias("start_epoch"), "end_epoch")
+    return segments.rows.select(
+        *extent, "phase", "events", "leader.leading_sensor", "leader.strength"
     )
-    columns = ("first_seq", REACTOR, "start_epoch", "end_epoch", "phase", "events")
-    return segments.rows.select(*columns, "leader.leading_sensor", "leader.strength")
 
 
-def _fitted_blocks(readings: DataFrame, sensors: Sequence[str], block_s: float) -> DataFrame:
-    """Per block, a line for each sensor: its ``level`` in mid-block, ``move`` and ``scatter``."""
+def _shapes(readings: DataFrame, sensors: Sequence[str], reach: int, max_gap_s: float) -> Series:
+    """Whether each reading ``opens`` a stretch without gaps, and each sensor's :func:`_shape`."""
+    sides = [[f"{side}_{far}" for far in range(1, reach + 1)] for side in ("back", "ahead")]
 
-    def moments(sensor: str) -> dict[str, Column]:
-        value, place = finite(sensor), F.when(is_finite(sensor), F.col("place"))
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
         return {
-            f"{sensor}_count": F.count(value),
-            f"{sensor}_mean": F.avg(value),
-            f"{sensor}_variance": F.var_pop(value),
-            f"{sensor}_centre": F.avg(place),
-            f"{sensor}_coverage": F.var_pop(place),
-            f"{sensor}_joint": F.covar_pop(value, place),
+            name: shifted(F.struct(TIME, *sensors), far).over(window)
+            for side, shifted in zip(sides, (F.lag, F.lead))
+            for far, name in enumerate(side, 1)
         }
 
-    def line(sensor: str) -> Column:
-        count, mean, variance, centre, coverage, joint = map(F.col, moments(sensor))
-        move = joint / coverage
-        fit = {
-            "level": mean - move * centre,
-            "move": move,
-            "scatter": F.sqrt(F.greatest(variance - move * joint, F.lit(0.0))),
-        }
-        is_sound = (count >= _MIN_VALUES) & (coverage >= _MIN_COVERAGE) & is_finite(variance)
-        return F.when(is_sound, F.struct(*named(fit))).alias(sensor)
-
-    extent = {
-        "first_seq": F.min(SEQ),
-        "start_epoch": F.min(TIME),
-        "end_epoch": F.max(TIME),
-        "events": F.count("*"),
-    }
-    return (
-        placed_readings(readings)
-        .withColumn("block", cell_of(TIME, block_s))
-        .withColumn("place", F.col(TIME) / block_s - F.col("block") - 0.5)
-        .groupBy(REACTOR, "block")
-        .agg(*named(extent), *[moment for name in sensors for moment in named(moments(name))])
-        .select(REACTOR, "block", *extent, *map(line, sensors))
-    )
+    def up_to_gap(side: list[str]) -> dict[str, Column]:
+        times = [F.col(TIME), *(F.col(name)[TIME] for name in side)]
+        unbroken = accumulate((F.abs(b - a) <= max_gap_s for a, b in pairwise(times)), and_)
+        return {name: F.when(is_near, F.col(name)) for name, is_near in zip(side, unbroken)}
+
+    series = timeline(readings, *[finite(name).cast("double").alias(name) for name in sensors])
+    near = series.nearby(neighbours, before=reach, after=reach)
+    near = near.with_columns(**up_to_gap(sides[0]), **up_to_gap(sides[1]))
+    shapes = near.select(F.isnull("back_1").alias("opens"), *[_shape(s, sides) for s in sensors])
+    return shapes.with_rows(staged(shapes.rows))
 
 
-def _in_noise_units(blocks: DataFrame, sensors: Sequence[str]) -> DataFrame:
-    """Divide each line by its sensor's noise: the reactor's median scatter, or one sent digit."""
+def _shape(sensor: str, sides: list[list[str]]) -> Column:
+    """How a sensor behaves around a reading.
+
+    ``move`` is its change from the furthest neighbour before to the furthest after. ``activity`` is
+    the lesser of its ranges on the two sides, or next to a gap the size of the move. ``bend`` is its
+    distance from the line between the nearest neighbours, unless a ramp's corner explains that.
+    """
+    value = F.col(sensor)
+    back, ahead = ([value, *(F.col(name)[sensor] for name in side)] for side in sides)
+    course = [*reversed(back), *ahead[1:]]
+    has_two = sum_of(point.isNotNull().cast("int") for point in course) > 1
+    move = F.when(has_two, F.coalesce(*reversed(course)) - F.coalesce(*course))
+    ranges = [F.greatest(*side) - F.least(*side) for side in (back, ahead)]
+    is_inside = back[-1].isNotNull() & ahead[-1].isNotNull()
+    activity = F.when(is_inside, F.least(*ranges)).otherwise(F.abs(move))
+
+    then, soon = (F.col(side[0])[TIME] for side in sides)
+    share = F.coalesce(F.try_divide(F.col(TIME) - then, soon - then), F.lit(0.5))
+    bend = F.abs(value - back[1] - (ahead[1] - back[1]) * share)
+    parts = (activity, move, F.when(bend > _CORNER_SHARE * F.greatest(*ranges), bend))
+    shape = dict(zip(_SHAPE, map(finite, parts))) | {"wobble": finite(bend)}
+    return F.struct(*named(shape)).alias(sensor)
+
+
+def _in_noise_units(shapes: Series, sensors: Sequence[str]) -> Series:
+    """Divide each shape by its sensor's noise at that reactor, which is at least one sent digit.
+
+    A geometric mean hardly feels outliers, and over rounded logarithms it is the same in any order.
+    """
 
     def noise(sensor: str) -> Column:
-        usual = F.percentile_approx(f"{sensor}.scatter", 0.5, 100)
-        return F.greatest(usual, F.lit(SENSOR_STEPS[sensor])).alias(f"{sensor}_noise")
+        wobble, digit = F.col(sensor)["wobble"], SENSOR_STEPS[sensor]
+        sixteenths = F.floor(F.log2(F.when(wobble < digit, digit).otherwise(wobble)) * 16)
+        usual = F.coalesce(F.pow(F.lit(2.0), F.avg(sixteenths) / 16), F.lit(digit))
+        return (usual * _NOISE_PER_BEND).alias(f"{sensor}_noise")
 
     def scaled(sensor: str) -> Column:
-        parts = {part: F.col(sensor)[part] / F.col(f"{sensor}_noise") for part in _LINE}
+        parts = {part: F.col(sensor)[part] / F.col(f"{sensor}_noise") for part in _SHAPE}
         return F.struct(*named(parts))
 
-    noises = checkpointed(blocks.groupBy(REACTOR).agg(*map(noise, sensors)))
-    gauged = lookup_join(blocks, noises, [REACTOR], "block")
-    return gauged.withColumns({name: scaled(name) for name in sensors}).select(*blocks.columns)
-
-
-def _upset(sensor: str) -> Column:
-    """How far a sensor strays within a block or jumps into it, beyond what a bent ramp would."""
-    level, move, scatter = (F.col(sensor)[part] for part in _LINE)
-    last_level, last_move, last_scatter = (F.col(f"last_{sensor}")[part] for part in _LINE)
-    step = (level - move / 2) - (last_level + last_move / 2)
-    leeway = _BEND_ALLOWED * (F.abs(move) + F.abs(last_move)) + last_scatter
-    jump = F.when(F.col("last_block") + 1 == F.col("block"), F.abs(step) - 2 * leeway)
-    return F.greatest(scatter - _BEND_ALLOWED * F.abs(move), jump)
-
-
-def _continues(sensors: Sequence[str], max_gap_s: float) -> Column:
-    """Whether a block belongs to the same segment as the one before."""
-    products = (F.col(f"{name}.move") * F.col(f"last_{name}.move") for name in sensors)
-    keeps_direction = sum_of(F.coalesce(product, F.lit(0.0)) for product in products) > 0
-    return holds(
-        (F.col("phase") == F.col("last_phase"))
-        & (F.col("start_epoch") - F.col("last_end_epoch") <= max_gap_s)
-        & ((F.col("phase") != "RAMPING") | keeps_direction)
-    )
+    noises = staged(shapes.rows.groupBy(REACTOR).agg(*map(noise, sensors)))
+    gauged = lookup_join(shapes.rows, noises, [REACTOR], SEQ)
+    in_units = gauged.withColumns({name: scaled(name) for name in sensors})
+    return shapes.with_rows(in_units.select(*shapes.rows.columns))
+
+
+def _continues(sensors: int) -> Column:
+    """Whether a reading belongs to the same segment as the one before."""
+    agreement = sum_of(F.col("moves")[at] * F.col("last_moves")[at] for at in range(sensors))
+    keeps_direction = (F.col("phase") != "RAMPING") | (agreement > 0)
+    return holds(~F.col("opens") & (F.col("phase") == F.col("last_phase")) & keeps_direction)
 
 
-def _most_prominent(sensors: Sequence[str]) -> Column:
-    """The sensor that moves or strays furthest in a block, with how far."""
+def _leader(sensors: Sequence[str]) -> Column:
+    """The sensor that moves or strays furthest at a reading, with how far."""
 
     def prominence(sensor: str) -> Column:
-        strength = F.greatest(F.abs(f"{sensor}.move"), f"{sensor}_upset")
+        is_ramping = F.col("phase") == "RAMPING"
+        strength = F.when(is_ramping, F.abs(f"{sensor}.move")).otherwise(F.col(f"{sensor}.bend"))
         return F.struct(strength.alias("strength"), F.lit(sensor).alias("leading_sensor"))
 
     return F.array_max(F.array(*map(prominence, sensors)))

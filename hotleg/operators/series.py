@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,10 @@ from hotleg.functions.columns import ColumnOrName, all_of, column, named
 from hotleg.operators.slicing import SLICE, cut_into_slices
 from hotleg.sources.storage import checkpointed
 
+Batches = Iterator[pa.RecordBatch]
+
 _OPENS = "_opens_slice"
+_OUTPUT_ROWS = 10_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -89,6 +93,11 @@ class Series:
         sliced, is_cut = cut_into_slices(rows, key, order)
         return cls(sliced, (key,), tuple(order), is_cut)
 
+    @classmethod
+    def whole(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
+        """Series that are known to be short, which need no measuring."""
+        return cls(rows.withColumn(SLICE, F.lit(0)), tuple(keys), tuple(order), None)
+
     def to_frame(self) -> DataFrame:
         """The rows without their slice number."""
         return self.rows.drop(SLICE)
@@ -223,16 +232,16 @@ class Series:
             )
         return self.with_rows(pieces.select(*self.keys, SLICE, "_run.*", *folds))
 
-    def map_slices(self, function: Callable[[pa.Table], pa.Table], schema: StructType) -> Series:
-        """Replace each slice by what the function makes of its rows, which it gets in order.
+    def map_slices(self, function: Callable[[Batches], Batches], schema: StructType) -> Series:
+        """Replace each slice by what the function makes of it, from batches of bounded size.
 
         ``applyInArrow`` would open an Arrow stream per slice, which costs more than a short slice
         does. Here a window lines the slices up, and they share their task's one stream.
         """
 
-        def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for slices in _whole_slices(batches):
-                yield from pa.concat_tables(map(function, slices)).combine_chunks().to_batches()
+        def map_partition(batches: Batches) -> Batches:
+            slices = groupby(_cut_at_openings(batches), key=itemgetter(0))
+            return _packed(out for _, part in slices for out in function(map(itemgetter(1), part)))
 
         lined_up = self.rows.withColumn(_OPENS, F.row_number().over(self._window()) == 1)
         return self.with_rows(lined_up.mapInArrow(map_partition, schema))
@@ -280,16 +289,24 @@ class Series:
         )
 
 
-def _whole_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Table]]:
-    """Regroup batches, which end anywhere, into lists of complete slices."""
-    pending, size = [], 0
+def _cut_at_openings(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The batches cut where a slice begins, each piece with a running number of its slice."""
+    number = 0
     for batch in batches:
-        openings = size + np.flatnonzero(batch[_OPENS].to_numpy(zero_copy_only=False))
-        pending.append(batch.drop_columns(_OPENS))
+        opens, rows = batch[_OPENS].to_numpy(zero_copy_only=False), batch.drop_columns(_OPENS)
+        for start, end in pairwise([0, *(np.flatnonzero(opens[1:]) + 1).tolist(), len(batch)]):
+            number += int(opens[start])
+            yield number, rows[start:end]
+
+
+def _packed(batches: Batches) -> Batches:
+    """The same rows, with small batches joined."""
+    held, size = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
         size += len(batch)
-        if ends := openings[openings > 0].tolist():
-            rows = pa.Table.from_batches(pending)
-            yield [rows[start:end] for start, end in pairwise([0, *ends])]
-            pending, size = rows[ends[-1] :].to_batches(), size - ends[-1]
-    if size:
-        yield [pa.Table.from_batches(pending)]
+        if size >= _OUTPUT_ROWS:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)

@@ -5,6 +5,7 @@ pure function of the row: it is the same in every branch of a plan and after eve
 poor sample can only unbalance the slices, never change a result.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from hotleg.sources.storage import cached
 SLICE = "_slice"
 
 # Caps both the heavy keys and the cuts, and so bounds every table that has a row per slice.
-# When the data asks for more, the slices grow instead.
+# When the data asks for more, all slices grow alike; no operator holds one in memory.
 MAX_SLICES = 2**17
 _SAMPLES_PER_SLICE = 16
 _JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
@@ -48,10 +49,12 @@ def cut_into_slices(
         heavy_size = sum(heavy.values())
         is_cut = F.lit(True) if heavy_size > sample.count() / 2 else is_heavy
         affordable = F.pmod(F.xxhash64(key, *order), F.lit(heavy_size)) < MAX_SLICES * step
-        cuts = _ascending_positions(sample.where(is_heavy & affordable))[step::step]
+        positions = _ascending_positions(sample.where(is_heavy & affordable))
 
+    slices = min(math.ceil(len(positions) / step), MAX_SLICES)
+    cuts = [positions[number * len(positions) // slices] for number in range(1, slices)]
     placed = rows.withColumn("_position", F.when(is_heavy, F.struct(key, *order)))
-    return _count_cuts_passed(placed, cuts[:MAX_SLICES]).drop("_position"), is_cut
+    return _count_cuts_passed(placed, cuts).drop("_position"), is_cut
 
 
 def _ascending_positions(sample: DataFrame) -> list[str]:

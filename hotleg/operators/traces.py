@@ -2,17 +2,26 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotleg.functions.columns import all_of, holds, named
-from hotleg.functions.numbers import is_finite
+from hotleg.functions.numbers import cell_of, is_finite
 from hotleg.functions.times import on_calendar
-from hotleg.operators.series import latest
-from hotleg.operators.timeline import MAX_STEP_S, last_per_instant, timeline
+from hotleg.operators.series import Batches, Series, latest
+from hotleg.operators.timeline import MAX_STEP_S, last_per_instant, placed_readings, timeline
 from hotleg.schema import PRESSURE, REACTOR, SEQ, TEMPERATURE, TIME
+from hotleg.sources.storage import staged
+
+# Traces are thinned in cells of this length, and the seams of a whole era are then looked at.
+_CELL_S = 6 * 3600.0
+_ERA_S = _CELL_S * 2**17
+# A point must be kept, may be kept, or has only to lie near the line that passes it.
+_FIXED, _FREE, _PASSED = range(3)
 
 
 def resample_to_seconds(
@@ -48,32 +57,86 @@ def compress_trace(
 ) -> DataFrame:
     """The points from which straight lines redraw each reactor's trace within ``tolerance``.
 
-    The points on either side of a gap are kept. So are those at the ends of a slice, which lets
-    slices be thinned independently at the price of two points each.
+    The points on either side of a gap are kept. Fixed cells of time are thinned side by side, and
+    lines are then joined across their seams wherever the skipped points allow it. So the result
+    depends on nothing but the trace, and no task holds more than some hours of it.
     """
-    points = last_per_instant(timeline(readings.where(is_finite(sensor)), sensor))
+    points = (
+        placed_readings(readings.where(is_finite(sensor)))
+        .groupBy(REACTOR, TIME)
+        .agg(F.max(SEQ).alias(SEQ), F.max_by(sensor, SEQ).alias("value"))
+        .withColumn("cell", cell_of(TIME, _CELL_S))
+    )
+    cells = Series.whole(points, [REACTOR, "cell"], [TIME])
+    schema = cells.rows.schema.toNullable().add("role", "long").add("at_seam", "boolean")
+    thin = partial(_thin_cell, tolerance=tolerance, max_step_s=max_step_s)
+    thinned = staged(cells.map_slices(thin, schema).to_frame())
+
+    at_seams = thinned.where("at_seam").withColumn("era", cell_of(TIME, _ERA_S))
+    eras = Series.whole(at_seams, [REACTOR, "era"], [TIME])
+    join = partial(_join_seams, tolerance=tolerance, max_step_s=max_step_s)
+    joined = eras.map_slices(join, eras.rows.schema).rows
+    columns = (SEQ, REACTOR, TIME, F.col("value").alias(sensor))
+    return thinned.where(~F.col("at_seam")).select(*columns).union(joined.select(*columns))
+
+
+def _thin_cell(batches: Batches, tolerance: float, max_step_s: float) -> Batches:
+    """A cell's corners. A line that ends near a seam also gives the hull of the points it skips."""
+    rows = pa.concat_batches(list(batches))
+    times, values = rows[TIME].to_numpy().tolist(), rows["value"].to_numpy().tolist()
+    is_linked = np.diff(times, prepend=-math.inf, append=math.inf) <= max_step_s
+    roles = np.where(is_linked[:-1] & is_linked[1:], _FREE, _FIXED).tolist()
+    corners = _corners(times, values, roles, tolerance)
+
+    roles, at_seam = dict.fromkeys(corners, _FIXED), set()
+    for outer, line, step_s in ((0, corners[:2], -max_step_s), (-1, corners[-2:], max_step_s)):
+        if (times[outer] + step_s) // _CELL_S != times[outer] // _CELL_S:
+            at_seam |= _hull(times, values, range(line[0], line[-1] + 1))
+            if len(line) == 1 or is_linked[line[-1]]:
+                roles[corners[outer]] = _FREE
+    places = sorted({*corners, *at_seam})
+    kept = rows.take(places).append_column("role", [roles.get(at, _PASSED) for at in places])
+    yield kept.append_column("at_seam", [at in at_seam for at in places])
 
-    def thin(rows: pa.Table) -> pa.Table:
-        times, values = rows[TIME].to_numpy().tolist(), rows[sensor].to_numpy().tolist()
-        return rows.take(_corner_points(times, values, tolerance, max_step_s))
 
-    return points.map_slices(thin, points.rows.schema).rows.select(SEQ, REACTOR, TIME, sensor)
+def _join_seams(batches: Batches, tolerance: float, max_step_s: float) -> Batches:
+    """Of the points at seams, those that are still needed if lines may run on into the next cell."""
+    rows = pa.concat_batches(list(batches))
+    times, cells = rows[TIME].to_numpy(), rows["cell"].to_numpy()
+    is_gap = np.r_[True, (cells[1:] != cells[:-1]) & (np.diff(times) > max_step_s), True]
+    roles = np.where(is_gap[:-1] | is_gap[1:], _FIXED, rows["role"].to_numpy())
+    yield rows.take(_corners(times.tolist(), rows["value"].to_pylist(), roles.tolist(), tolerance))
 
 
-def _corner_points(
-    times: list[float], values: list[float], tolerance: float, max_step_s: float
-) -> list[int]:
+def _corners(times: list[float], values: list[float], roles: list[int], limit: float) -> list[int]:
     """Extend each line for as long as its slope stays among those that all skipped points allow."""
-    kept, low, high = [0], -math.inf, math.inf
-    for place in range(1, len(times)):
-        if times[place] - times[place - 1] > max_step_s:
-            kept += [place] if kept[-1] == place - 1 else [place - 1, place]
-            low, high = -math.inf, math.inf
-            continue
+    kept, end, place, low, high = [0], 0, 1, -math.inf, math.inf
+    while place < len(times):
         run, rise = times[place] - times[kept[-1]], values[place] - values[kept[-1]]
-        if not low <= rise / run <= high:
-            kept.append(place - 1)
-            run, rise = times[place] - times[place - 1], values[place] - values[place - 1]
-            low, high = -math.inf, math.inf
-        low, high = max(low, (rise - tolerance) / run), min(high, (rise + tolerance) / run)
-    return kept if kept[-1] == len(times) - 1 else [*kept, len(times) - 1]
+        if roles[place] != _PASSED:
+            fits = end == kept[-1] or low <= rise / run <= high
+            end = place if fits else end
+            if not fits or roles[place] == _FIXED:
+                kept.append(end)
+                place, low, high = end + 1, -math.inf, math.inf
+                continue
+        low, high = max(low, (rise - limit) / run), min(high, (rise + limit) / run)
+        place += 1
+    return kept
+
+
+def _hull(times: list[float], values: list[float], places: range) -> set[int]:
+    """The points of the convex hull. A line that is near all of these is near all the others."""
+
+    def slope(first: int, second: int) -> float:
+        return (values[second] - values[first]) / (times[second] - times[first])
+
+    hull = set()
+    for side in (1, -1):
+        chain: list[int] = []
+        for place in places:
+            while len(chain) > 1 and side * slope(*chain[-2:]) <= side * slope(chain[-1], place):
+                chain.pop()
+            chain.append(place)
+        hull.update(chain)
+    return hull

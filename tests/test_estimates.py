@@ -7,12 +7,14 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from hotleg.operators.traces import compress_trace
 from hotleg.plans import incidents, reports, sensors
 from hotleg.plant import FAULTS
 from hotleg.schema import SCORED_SENSORS
-from hotleg.session import BROADCAST_ROWS, SLICE_ROWS
-from tests.support import assert_same_rows, session_settings, stored_rows, write_tables
+from hotleg.session import BROADCAST_ROWS, SLICE_ROWS, session_settings
+from tests.support import START, assert_same_rows, stored_rows, write_tables
 
 
 def are_finite(row, *names):
@@ -110,6 +112,24 @@ def test_a_thinned_trace_can_be_redrawn(spark, data_dir):
     assert len(kept_seqs) == kept_count <= 1.3 * greedy_count
 
 
+def test_long_traces_are_thinned_alike_at_any_slice_size(spark):
+    second, is_steady = F.col("id") % 600_000, F.col("id") < 600_000
+    noise = F.pmod(F.hash("id"), F.lit(19)) / 1000
+    rows = spark.range(700_000).select(
+        F.col("id").alias("seq"),
+        F.when(is_steady, "STEADY").otherwise("WAVY").alias("reactor_id"),
+        (second + START + 7).alias("ts_epoch"),
+        (15 + F.when(is_steady, noise).otherwise(F.sin(second / 9000))).alias("pressure_mpa"),
+    )
+    kept = compress_trace(rows).toArrow()
+    with session_settings(spark, {SLICE_ROWS.setting: 200}):
+        assert_same_rows(compress_trace(rows), kept)
+    seqs = sorted(kept["seq"].to_pylist())
+    assert seqs[:3] == [0, 599_999, 600_000] and len(seqs) < 30
+    wave = rows.where(~is_steady).drop("reactor_id").toPandas().to_numpy()
+    assert redrawing_error(wave, wave[np.isin(wave[:, 0], seqs)]) <= 0.02 + 1e-9
+
+
 def warping_distance(trace, template):
     costs = [0.0] + [math.inf] * len(template)
     for pressure, temperature in trace:

@@ -75,3 +75,11 @@ def test_times_are_utc_even_in_the_hour_that_the_session_zone_skips(spark):
     assert apply(spark, times.iso_time, epochs) == expected + [None] * 4
     assert apply(spark, times.clock_time, epochs[:1]) == ["02:30:00"]
     assert apply(spark, times.utc_day, epochs[:1]) == [date(2025, 3, 9)]
+
+
+def test_a_mean_with_huge_values_is_exact_in_any_order(spark):
+    values = [1e13, 0.0004, -1e13, 1e21, 0.0001, -1e21]
+    for ordered in (values, sorted(values)):
+        assert apply(spark, lambda value: numbers.exact_mean(value, 4), ordered) == [0.0001]
+    assert apply(spark, lambda value: numbers.exact_mean(value, 2), [1e13, 0.02]) == [5e12 + 0.01]
+    assert apply(spark, lambda value: numbers.exact_mean(value, 2), [1e308] * 2) == [1e308]

@@ -2,8 +2,11 @@
 
 import random
 
+import pytest
+
 from hotleg.operators.phases import phase_segments
 from hotleg.plans import incidents
+from hotleg.session import session_settings
 from tests.support import (
     LARGE_SCALE,
     START,
@@ -11,7 +14,6 @@ from tests.support import (
     reading_rows,
     readings,
     run_sql,
-    session_settings,
     tuples,
     write_tables,
 )
@@ -22,24 +24,43 @@ def noisy(values, size):
     return [value + rng.gauss(0, size) for value in values]
 
 
+def assert_phases(spark, course, expected, step_s=1):
+    """The phases come in that order, each beginning within two readings of where it was planted."""
+    times = [START + step_s * place for place in range(len(course))]
+    segments = phase_segments(readings(spark, pressure_mpa=noisy(course, 0.004), ts_epoch=times))
+    assert tuples(segments, "first_seq", "phase", "leading_sensor") == [
+        (pytest.approx(first, abs=2), phase, None if phase == "STEADY" else "pressure_mpa")
+        for first, phase in expected
+    ]
+
+
 def test_planted_phases_are_found(spark):
     up, down = (
         [start + step * second for second in range(40)]
         for start, step in ((15.0, 0.02), (15.8, -0.02))
     )
     shaking = [15.0 + 0.3 * (-1) ** second for second in range(30)]
-    course = [*[15.0] * 100, *up, *down, *[15.0] * 60, *shaking, *[15.0] * 80, *[16.0] * 60]
-    segments = phase_segments(readings(spark, pressure_mpa=noisy(course, 0.004)))
-    assert tuples(segments, "first_seq", "events", "phase", "leading_sensor") == [
-        (1, 100, "STEADY", None),
-        (101, 40, "RAMPING", "pressure_mpa"),
-        (141, 40, "RAMPING", "pressure_mpa"),
-        (181, 60, "STEADY", None),
-        (241, 30, "DISTURBED", "pressure_mpa"),
-        (271, 80, "STEADY", None),
-        (351, 10, "DISTURBED", "pressure_mpa"),
-        (361, 50, "STEADY", None),
-    ]
+    course = [*[15.0] * 105, *up, *down, *[15.0] * 60, *shaking, *[15.0] * 80, *[16.0] * 60]
+    expected = [(1, "STEADY"), (107, "RAMPING"), (147, "RAMPING"), (186, "STEADY")]
+    expected += [(246, "DISTURBED"), (276, "STEADY"), (356, "DISTURBED"), (357, "STEADY")]
+    assert_phases(spark, course, expected)
+
+
+@pytest.mark.parametrize("step_s", [1, 3, 4])
+def test_one_ramp_is_found_however_slowly_readings_come(spark, step_s):
+    course = [*[15.0] * 67, *(15.0 - 0.1 * place for place in range(1, 81))]
+    assert_phases(spark, course, [(1, "STEADY"), (68, "RAMPING")], step_s)
+
+
+def test_a_few_readings_are_never_taken_for_steady(spark):
+    seconds = [*range(100), 200, 201, 202, 300]
+    rows = readings(
+        spark,
+        ts_epoch=[START + second for second in seconds],
+        temp_hot_c=[*noisy([305.4] * 100, 0.05), 334.0, 338.0, 342.0, 305.4],
+    )
+    phases = tuples(phase_segments(rows), "first_seq", "phase")
+    assert phases == [(1, "STEADY"), (101, "RAMPING"), (104, "UNKNOWN")]
 
 
 def test_segments_cover_every_placed_reading_wherever_slices_are_cut(spark, odd_dir):

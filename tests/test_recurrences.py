@@ -5,7 +5,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hotleg.operators.cooldown import Cooldown
-from hotleg.operators.drift import DriftSums
+from hotleg.operators.drift import DriftSums, drift_alarms
+from hotleg.operators.recurrence import Passage
+from tests.support import readings, tuples
 
 thorough = settings(max_examples=300, deadline=None, database=None)
 
@@ -14,20 +16,25 @@ def sliced(values):
     return st.lists(st.lists(values, min_size=1, max_size=25), min_size=1, max_size=6)
 
 
-def run_in_slices(rule, slices):
-    state, picked = rule.initial, []
+def run_in_slices(rule, slices, batch_rows):
+    entry, picked = rule.initial, []
     for rows in slices:
-        picked += rule.run(rows, state).to_pylist()
-        state = rule.advance(rule.summarise(rows), state)
-    return picked, state
+        state, batches = entry, rows.to_batches(batch_rows)
+        for batch in batches:
+            some, state = rule.run(batch, state)
+            picked += some.to_pylist()
+        entry = Passage.through(batches, rule).follow(rule, entry)
+        assert entry == state
+    return picked, entry
 
 
 @thorough
 @given(
     sliced(st.sampled_from([1.0, 1.0, 1.0, 0.1, 0.0, -2.0, 3.0, 2.9])),
     st.sampled_from([-4.0, 1.7e9]),
+    st.integers(1, 25),
 )
-def test_cooldown(steps, now):
+def test_cooldown(steps, now, batch_rows):
     slices, newest, clock, expected = [], 0.0, 0.0, []
     for part in steps:
         times = [now := now + step for step in part]
@@ -40,22 +47,38 @@ def test_cooldown(steps, now):
         for time in times:
             expected.append(time - clock >= 3)
             clock = time if expected[-1] else clock
-    picked, state = run_in_slices(Cooldown(), slices)
+    picked, state = run_in_slices(Cooldown(), slices, batch_rows)
     assert [row["kept"] for row in picked] == expected
     assert state == [clock]
 
 
 @thorough
-@given(sliced(st.integers(-9, 9) | st.sampled_from([3, 3, -3, 40, -(10**18)])))
-def test_drift_sums(offsets):
+@given(sliced(st.integers(-9, 9) | st.sampled_from([3, 3, -3, 40, -(10**18)])), st.integers(1, 25))
+def test_drift_sums(offsets, batch_rows):
     up, down, expected = 0, 0, []
     for offset in (offset for part in offsets for offset in part):
         up, down = max(0, up + offset - 2), max(0, down - offset - 2)
         if max(up, down) > 12:
             expected.append(("UP" if up > down else "DOWN", max(up, down)))
             up, down = 0, 0
-    picked, state = run_in_slices(
-        DriftSums(slack=2, threshold=12), [pa.table({"offset": part}) for part in offsets]
-    )
+    slices = [pa.table({"level": part}) for part in offsets]
+    picked, state = run_in_slices(DriftSums(slack=2, threshold=12), slices, batch_rows)
     assert [(row["direction"], row["drift_sum"]) for row in picked] == expected
     assert state == [up, down]
+
+
+def test_the_summary_of_a_slice_does_not_grow_with_its_length():
+    for level in (0, 3):
+        batches = (pa.record_batch({"level": [level] * 100}) for _ in range(200))
+        passage = Passage.through(batches, DriftSums(slack=2, threshold=12))
+        assert len(passage.opening) == 1 and len(passage.exits) <= 13
+
+
+def test_a_drift_sum_is_exact_as_long_as_it_fits(spark):
+    alarms = drift_alarms(readings(spark, pressure_mpa=[9.1e15, -9.2e15, 9.3e15, 1e308]))
+    assert tuples(alarms, "seq", "drift_sum") == [
+        (1, 9_100_000_000_000_000_000 - 15_120),
+        (2, 9_200_000_000_000_000_000 + 15_020),
+        (3, 2**63 - 1),
+        (4, 2**63 - 1),
+    ]

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from hotleg.operators import slicing
 from hotleg.operators.series import Series, earliest, highest, latest, lowest, total
 from hotleg.operators.slicing import SLICE
-from hotleg.session import SLICE_ROWS
-from tests.support import assert_same_rows, session_settings
+from hotleg.session import SLICE_ROWS, session_settings
+from tests.support import assert_same_rows
 
 ORDER = ["time", "id"]
 
@@ -108,9 +108,13 @@ def test_dropped_repeats_are_counted(rows, series):
     assert restored == [(row.key, row.value) for row in rows.orderBy("key", *ORDER).collect()]
 
 
-def test_a_function_gets_whole_slices_in_order(spark, series):
-    def numbered(table):
-        return table.append_column("place", pa.array(range(1, len(table) + 1), pa.int32()))
+def test_a_function_gets_each_slice_in_order_and_in_small_batches(spark, series):
+    def numbered(batches):
+        seen = 0
+        for batch in batches:
+            assert len(batch) <= 7
+            places = range(seen + 1, (seen := seen + len(batch)) + 1)
+            yield batch.append_column("place", pa.array(places, pa.int32()))
 
     in_slice = Window.partitionBy("key", SLICE).orderBy(*ORDER)
     plain = series.rows.withColumn("place", F.row_number().over(in_slice))
@@ -136,10 +140,12 @@ def test_a_heavy_key_with_a_stalled_clock_is_spread_out(spark):
     assert {size[SLICE] for size in sizes if size.key != "stalled"} == {0}
 
 
-def test_slices_grow_when_there_would_be_too_many(spark, monkeypatch):
+def test_all_slices_grow_alike_when_there_would_be_too_many(spark, monkeypatch):
     monkeypatch.setattr(slicing, "MAX_SLICES", 10)
     with session_settings(spark, {SLICE_ROWS.setting: 400}):
         series = Series.of(stalled_fleet(spark), "key", ORDER)
-    sizes = series.rows.where(series.is_cut).groupBy(SLICE).count().collect()
-    assert 5 <= len(sizes) <= 11
-    assert max(size["count"] for size in sizes) < 5000
+    stalled = series.numbered("place").rows.where(series.is_cut)
+    sizes = stalled.groupBy(SLICE).agg(F.count("*"), F.every(F.col("id") == 3 * F.col("place") - 3))
+    _, counts, are_right = zip(*sizes.collect())
+    assert 5 <= len(counts) <= 10 and max(counts) < 2 * sum(counts) / len(counts)
+    assert all(are_right)
