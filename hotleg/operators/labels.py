@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotleg.functions.numbers import clamp, comparable
-from hotleg.operators.joins import as_of_join, join_during
+from hotleg.operators.joins import as_of_join, lookup_join
+from hotleg.operators.series import Series
 from hotleg.schema import REACTOR, SEQ, TIME
-from hotleg.sources.storage import checkpointed
-
-_BOUNDS = ("start_epoch", "end_epoch")
+from hotleg.sources.storage import checkpointed, staged
 
 
 def attach_labels(readings: DataFrame, labels: DataFrame) -> DataFrame:
@@ -19,20 +18,46 @@ def attach_labels(readings: DataFrame, labels: DataFrame) -> DataFrame:
     A label covers ``[start_epoch, end_epoch)``. Overlaps are resolved among the labels alone, at
     the moments when one starts or ends, so they never multiply readings.
     """
-    bounds = [_moment(name).alias(name) for name in _BOUNDS]
-    last_entered = F.max(F.struct("label_id", "fault")).alias("label")
-    spans = labels.groupBy(REACTOR, *bounds).agg(last_entered)
-    edges = spans.select(REACTOR, F.explode(F.array(*_BOUNDS)).alias(TIME)).distinct()
-    changes = checkpointed(
-        join_during(edges, spans, *_BOUNDS)
-        .unionByName(edges, allowMissingColumns=True)
-        .groupBy(REACTOR, TIME)
-        .agg(F.max("label").alias("label"), F.lit(0).alias(SEQ))
+    start, end = _moment("start_epoch"), _moment("end_epoch")
+    edges = labels.where(start < end).select(
+        REACTOR, "label_id", "fault", F.explode(F.array(start, end)).alias(TIME)
     )
+    edges = checkpointed(Series.of(edges, REACTOR, [TIME, "label_id"]).numbered(SEQ).to_frame())
+    changes = checkpointed(_labels_in_force(edges))
     matched = as_of_join(readings, changes, F.struct("label"), time=_moment(TIME))
     return matched.select(*readings.columns, "match.label.*")
 
 
+def _labels_in_force(edges: DataFrame) -> DataFrame:
+    """The last entered ``label`` that is open after each of a reactor's numbered edges.
+
+    Edges are grouped into aligned blocks of 1, 2, 4 and so on. A label claims the outermost blocks
+    of each size that it covers whole, and an edge asks its one block of each size. So the work per
+    label is logarithmic however many overlap.
+    """
+    spans = edges.groupBy(REACTOR, F.struct("label_id", "fault").alias("label")).agg(
+        F.min(SEQ).alias("opens"), F.max(SEQ).alias("closes")
+    )
+    (longest,) = spans.agg(F.max(F.col("closes") - F.col("opens"))).first()
+    levels = F.explode(F.sequence(F.lit(0), F.lit((longest or 1).bit_length() - 1)))
+
+    def block_of(number: Column) -> Column:
+        return F.call_function("shiftright", number, F.col("level"))
+
+    first, last = block_of(F.col("opens") - 1) + 1, block_of(F.col("closes")) - 1
+    block = [REACTOR, "level", "block"]
+    claims = staged(
+        spans.withColumn("level", levels)
+        .where(first <= last)
+        .withColumn("block", F.explode(F.array(first, last)))
+        .groupBy(*block)
+        .agg(F.max("label").alias("label"))
+    )
+    questions = edges.withColumn("level", levels).withColumn("block", block_of(F.col(SEQ)))
+    answers = lookup_join(questions, claims, block, SEQ)
+    return answers.groupBy(REACTOR, TIME, SEQ).agg(F.max("label").alias("label"))
+
+
 def _moment(time: str) -> Column:
     """The time with infinities made finite, so that an endless label covers what it should."""
     return clamp(comparable(time), sys.float_info.max)

@@ -81,23 +81,18 @@ def sensor_correlations(readings: DataFrame, sensors: Sequence[str] = SCORED_SEN
 
     It is null for too few values, or if a sensor never changes.
     """
-    pairs = [list(pair) for pair in combinations(sensors, 2)]
-    each_pair = one_row_each(
-        {"pair": F.lit(number), "a": finite(first), "b": finite(second)}
-        for number, (first, second) in enumerate(pairs)
-    )
-    a, b = F.when(present("b"), F.col("a")), F.when(present("a"), F.col("b"))
-    is_defined = (F.count(a) >= MIN_VALUES) & varies(a) & varies(b)
-    pearson = finite(F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
-    figures = {"pairs": F.count(a), "correlation": F.when(is_defined, clamp(pearson, 1.0))}
-    names = F.lit(pairs)[F.col("pair")]
-    return (
-        readings.where(present(REACTOR))
-        .select(REACTOR, each_pair)
-        .groupBy(REACTOR, "pair")
-        .agg(*named(figures))
-        .select(REACTOR, names[0].alias("sensor_a"), names[1].alias("sensor_b"), *figures)
-    )
+
+    def summary(first: str, second: str) -> Column:
+        both = is_finite(first) & is_finite(second)
+        a, b = F.when(both, F.col(first)), F.when(both, F.col(second))
+        is_defined = (F.count(a) >= MIN_VALUES) & varies(a) & varies(b)
+        pearson = finite(F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
+        figures = {"pairs": F.count(a), "correlation": F.when(is_defined, clamp(pearson, 1.0))}
+        return F.struct(*named({"sensor_a": F.lit(first), "sensor_b": F.lit(second), **figures}))
+
+    side_by_side = F.array(*[summary(*pair) for pair in combinations(sensors, 2)])
+    wide = readings.where(present(REACTOR)).groupBy(REACTOR).agg(side_by_side.alias("summaries"))
+    return wide.select(REACTOR, F.inline("summaries"))
 
 
 def power_calibration(readings: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 The cost matrix of two traces is worked through in tiles, and a tile hands only its last row and
 column on. Faults last minutes, so one tile is the rule. A label that spans weeks takes more
-passes, each over one diagonal of tiles, but never more memory in a task.
+passes, each over one diagonal of tiles, but never more memory or cells in a tile.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
@@ -26,6 +27,8 @@ from hotleg.sources.storage import staged
 # Two points differ by the sum of their differences in these sensors, each divided by its scale.
 SENSOR_SCALES = {PRESSURE: 1.0, TEMPERATURE: 10.0}
 
+# A tile of this many cells takes a few seconds.
+_TILE_CELLS = 10**8
 _TEMPLATE_PART = ["template_id", "template_part"]
 _TILE = ["label_id", "part", *_TEMPLATE_PART]
 _WARPED = (
@@ -38,13 +41,17 @@ _RESULT = "label_id bigint, template_fault string, template_id bigint, distance
 def match_fault_shapes(readings: DataFrame, labels: DataFrame) -> DataFrame:
     """The warping distance of each label's trace from the first noted one of each fault."""
     spark = readings.sparkSession
-    parts = staged(_trace_parts(readings, labels))
-    templates, longest = _templates(parts)
+    covered = staged(_covered_readings(readings, labels))
+    templates, longest_trace = _templates(covered)
     if not templates:
         return spark.createDataFrame([], _RESULT)
 
+    # Against short templates a tile is a long strip, and against long ones a square.
+    longest_template = max(template.size for template in templates)
+    side = min(SLICE_ROWS.of(spark), max(_TILE_CELLS // longest_template, math.isqrt(_TILE_CELLS)))
+    longest, widest = math.ceil(longest_trace / side), math.ceil(longest_template / side)
     faults = {template.label_id: template.fault for template in templates}
-    own_parts = parts.select("label_id", "part", "points")
+    own_parts = staged(_trace_parts(covered, side))
     template_parts = own_parts.where(F.col("label_id").isin(*faults))
     template_parts = template_parts.toDF(*_TEMPLATE_PART, "template_points")
     template_size = sum(template.size for template in templates)
@@ -53,7 +60,6 @@ def match_fault_shapes(readings: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
     warped: list[DataFrame] = []
-    widest = max(template.parts for template in templates)
     for diagonal in range(longest + widest - 1):
         previous = warped[-1] if warped else None
         due = pairs.withColumn("template_part", diagonal - F.col("part"))
@@ -69,25 +75,28 @@ def match_fault_shapes(readings: DataFrame, labels: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, warped).groupBy(*pair).agg(last_corner.alias("distance"))
 
 
-def _trace_parts(readings: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each label's readings in time order, in parts of bounded size with flattened ``points``."""
+def _covered_readings(readings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each label with each of the readings that make up its trace."""
     bounds = ("start_epoch", "end_epoch")
     fault = F.when(F.col("fault").isin(*FAULTS), F.col("fault")).alias("fault")
     spans = labels.where(all_of(map(is_finite, bounds))).select("label_id", REACTOR, *bounds, fault)
     covered = join_during(readings.where(all_of(map(is_finite, SENSOR_SCALES))), spans, *bounds)
-    covered = staged(covered.select("label_id", "fault", TIME, SEQ, *SENSOR_SCALES))
+    return covered.select("label_id", "fault", TIME, SEQ, *SENSOR_SCALES)
+
+
+def _trace_parts(covered: DataFrame, size: int) -> DataFrame:
+    """Each label's readings in time order, in parts of that size with flattened ``points``."""
     numbered = Series.of(covered, "label_id", [TIME, SEQ]).numbered("place").rows
-    part = F.floor((F.col("place") - 1) / SLICE_ROWS.of(readings.sparkSession)).alias("part")
+    part = F.floor((F.col("place") - 1) / size).alias("part")
     point = F.struct("place", F.array(*SENSOR_SCALES).alias("values"))
     points = F.flatten(F.sort_array(F.collect_list(point))["values"]).alias("points")
-    return numbered.groupBy("label_id", "fault", part).agg(points, F.count("*").alias("size"))
+    return numbered.groupBy("label_id", part).agg(points)
 
 
-def _templates(parts: DataFrame) -> tuple[list[Row], int]:
-    """The first trace of each kind of fault, and the most parts that any trace has."""
-    measures = [F.count("*").alias("parts"), F.sum("size").alias("size")]
-    traces = parts.groupBy("label_id", "fault").agg(*measures)
-    kinds = traces.groupBy("fault").agg(F.min(F.struct("*")), F.max("parts")).collect()
+def _templates(covered: DataFrame) -> tuple[list[Row], int]:
+    """The first trace of each kind of fault with its size, and the size of the longest trace."""
+    traces = covered.groupBy("label_id", "fault").agg(F.count("*").alias("size"))
+    kinds = traces.groupBy("fault").agg(F.min(F.struct("*")), F.max("size")).collect()
     firsts = [first for fault, first, _ in kinds if fault is not None]
     return firsts, max((longest for _, _, longest in kinds), default=0)
 

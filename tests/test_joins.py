@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hotleg.operators.components import connected_components
-from hotleg.operators.joins import as_of_join, join_during, join_near
+from hotleg.operators.joins import as_of_join, join_counted, join_during, join_near
 from hotleg.operators.labels import attach_labels
-from tests.support import frame, tuples
+from hotleg.session import BROADCAST_ROWS, session_settings
+from tests.support import START, assert_same_rows, frame, readings, tuples
 
 ODD_TIMES = [None, math.nan, math.inf, -math.inf, 1e300, -0.0]
 SCHEMA = "seq long, reactor_id string, ts_epoch double"
@@ -105,3 +106,28 @@ def test_components_follow_a_long_shuffled_chain(spark):
     links = spark.createDataFrame([*zip(chain, chain[1:]), *star, (2000, 2000)], "a long, b long")
     in_star = [(node, 900) for node in (*range(901, 950), 1000)]
     assert tuples(connected_components(links)) == [(node, 0) for node in range(1, 150)] + in_star
+
+
+def test_thousands_of_nested_labels_give_the_innermost(spark):
+    number = F.col("id")
+    labels = spark.range(2000).select(
+        number.alias("label_id"),
+        F.lit("UNIT-0").alias("reactor_id"),
+        (START + number).alias("start_epoch"),
+        (START + 4000 - number).alias("end_epoch"),
+        F.lit("LEAK").alias("fault"),
+    )
+    found = tuples(attach_labels(readings(spark, 4001), labels), "seq", "label_id")
+    assert [label for _, label in found] == [*range(2000), *reversed(range(2000)), None]
+
+
+def test_a_counted_join_scatters_a_frequent_key_of_a_large_table(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500).alias("key")
+    rows = spark.range(6000).select(key, "id")
+    table = rows.where("key != 7").groupBy("key").count()
+    unaided = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, {BROADCAST_ROWS.setting: 20, **unaided}):
+        joined = join_counted(rows, table, ["key"], "count", spread_by="id")
+        placed = joined.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_rows(placed.drop_columns("task"), rows.join(table, "key", "left"))
+    assert len({row["task"] for row in placed.to_pylist() if row["key"] == -1}) == 4
