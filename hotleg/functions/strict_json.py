@@ -45,8 +45,11 @@ def parse_member(member: Column, schema: str) -> Column:
 
 
 def may_mislead(text: Column) -> Column:
-    """Whether the text may hold a word that Spark could mistake for a number, or the reverse."""
-    return any_of(text.contains(word) for word in ("NaN", "Inf", "INF", "\\u00"))
+    """Whether the text may hold a word that Spark could mistake for a number, or the reverse.
+
+    Or the name with which it could close the envelope itself, as it cannot once it is tagged.
+    """
+    return any_of(text.contains(word) for word in ("NaN", "Inf", "INF", "\\u00", "_closed"))
 
 
 def tag_strings(text: Column) -> Column:

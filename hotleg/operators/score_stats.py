@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from hotleg.functions.columns import named, one_row_each
 from hotleg.functions.numbers import rounded_ratio
 from hotleg.functions.text import as_list
-from hotleg.operators.scoring import rule_flags, score_events
+from hotleg.operators.scoring import risk_level, risk_score, with_rule_flags
 from hotleg.plant import RISK_LEVELS, STANDARD_RULES, Rule
 from hotleg.schema import REACTOR, SEQ
 from hotleg.sources.storage import checkpointed
 
 EMPTY_HISTORY_MESSAGE = "Nothing has been scored yet."
+_OUTCOME = ("triggered_rules", "score", "risk_level")
 
 
 def score_figures() -> dict[str, Column]:
@@ -73,8 +74,10 @@ def score_counters(events: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) ->
 
     It is one aggregation without groups, and so works on a stream with a single row of state.
     """
+    flagged, flags = with_rule_flags(events, rules)
+    scored = flagged.withColumn("score", risk_score(flags))
     # Not count_if: it names each flag in the plan, and planning time doubles with every such name.
-    firings = [(rule.id, F.count(F.when(flag, 1))) for rule, flag in rule_flags(events, rules)]
+    firings = [(rule.id, F.count(F.when(flag, 1))) for rule, flag in flags]
     figures = [
         *[("summary", name, figure) for name, figure in score_figures().items()],
         *[("level", level, count) for level, count in level_counts().items()],
@@ -82,7 +85,7 @@ def score_counters(events: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) ->
     ]
     amounts = F.array(*[figure.cast("double") for _, _, figure in figures]).alias("amounts")
     labels = F.lit([[section, name] for section, name, _ in figures])[F.col("place")]
-    counters = score_events(events, rules).agg(amounts).select(
+    counters = scored.withColumn("risk_level", risk_level("score")).agg(amounts).select(
         F.posexplode("amounts").alias("place", "amount")
     )
     listed = counters.select(labels[0].alias("section"), labels[1].alias("name"), "amount")
@@ -151,20 +154,75 @@ def recent_events(history: DataFrame, *by: str, n: int = 5, order: str = SEQ) ->
     return last.withColumn("place", kept + 1 - F.col("_age")).drop("_age")
 
 
+def history_digest(
+    history: DataFrame, order: str = SEQ, n: int = 5
+) -> tuple[DataFrame, DataFrame]:
+    """All that a report needs of a history: its :func:`score_tally` and its last ``n`` records.
+
+    One grouped pass counts the events and finds ``n`` late ones. The last records come no earlier
+    than those, which the scan that fetches them can skip everything else by.
+    """
+    lane = F.pmod(F.hash(order), F.lit(4 * n))
+    groups = checkpointed(
+        history.groupBy(*_OUTCOME, lane).agg(
+            F.count("*").alias("events"), F.min(order).alias("first"), F.max(order).alias("last")
+        )
+    )
+    late = groups.select("last").orderBy(F.desc("last")).take(n)
+    tail = history.where(F.col(order) >= late[-1].last) if len(late) == n else history
+    return score_tally(groups), tail.orderBy(F.desc(order)).limit(n)
+
+
+def score_tally(tallies: DataFrame) -> DataFrame:
+    """Per combination of fired rules, its ``events`` and the ``first`` of them, from such rows."""
+    return tallies.groupBy(*_OUTCOME).agg(
+        F.sum("events").alias("events"), F.min("first").alias("first")
+    )
+
+
 def stats_report(history: DataFrame, order: str = SEQ, k: int = 10, n: int = 5) -> DataFrame:
     """The history in one row: score figures, a map of levels, the top rules, the last records."""
-    ranked = F.sort_array(F.collect_list(F.struct("place", "rule_id", "firings")))
-    rule_list = F.transform(
-        ranked, lambda top: F.struct(top["rule_id"].alias("rule"), top["firings"].alias("count"))
+    return digest_report(*history_digest(history, order, n), order, k)
+
+
+def digest_report(tally: DataFrame, last: DataFrame, order: str = SEQ, k: int = 10) -> DataFrame:
+    """The :func:`stats_report` of a history that is known by its :func:`history_digest`."""
+
+    def events_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("events"))))
+
+    firings = tally.select("*", F.posexplode(as_list("triggered_rules")).alias("place", "rule"))
+    rules = firings.groupBy("rule").agg(
+        F.sum("events").alias("count"), F.min(F.struct("first", "place")).alias("seen")
     )
-    record = F.struct(order, *history.drop(order).columns)
-    last = history.orderBy(F.desc(order)).limit(n).agg(F.sort_array(F.collect_list(record)))
-    levels = F.map_from_arrays(F.lit(list(RISK_LEVELS)), F.array(*level_counts().values()))
-    return history.agg(*named(score_figures()), levels.alias("risk_distribution")).withColumns(
-        {
-            "top_triggered_rules": top_rules(history, k, order).agg(rule_list).scalar(),
-            "recent_events": last.scalar(),
-        }
+    entry = F.struct(-F.col("count"), "seen", F.struct("rule", "count").alias("shown"))
+    ranking = rules.agg(F.slice(F.sort_array(F.collect_list(entry))["shown"], 1, k))
+    records = last.agg(F.sort_array(F.collect_list(F.struct(order, *last.drop(order).columns))))
+
+    total = events_where(F.lit(True))
+    levels = F.array(*[events_where(F.col("risk_level") == level) for level in RISK_LEVELS])
+    return tally.agg(
+        total.alias("total_events"),
+        rounded_ratio(F.sum(F.col("score") * F.col("events")), total, 2).alias("avg_score"),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+        F.map_from_arrays(F.lit(list(RISK_LEVELS)), levels).alias("risk_distribution"),
+    ).withColumns({"top_triggered_rules": ranking.scalar(), "recent_events": records.scalar()})
+
+
+def flat_report(report: DataFrame, order: str = SEQ) -> DataFrame:
+    """A :func:`stats_report` in plain columns, with its lists as text like ``a:1,b:2``."""
+
+    def listed(records: str, *fields: str) -> Column:
+        entries = F.transform(records, lambda it: F.concat_ws(":", *[it[name] for name in fields]))
+        return F.array_join(entries, ",").alias(records)
+
+    counts = {f"{level.lower()}_count": F.col("risk_distribution")[level] for level in RISK_LEVELS}
+    return report.select(
+        *("total_events", "avg_score", "max_score", "min_score"),
+        *named(counts),
+        listed("top_triggered_rules", "rule", "count"),
+        listed("recent_events", order, "score", "risk_level"),
     )
 
 

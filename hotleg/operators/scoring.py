@@ -1,6 +1,5 @@
 """Risk scoring. It is one projection, without a shuffle, and the same for tables and streams."""
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hotleg.functions.columns import ColumnOrName, column, first_match, holds, named, sum_of
 from hotleg.functions.numbers import comparable
-from hotleg.functions.text import as_list, names_where
+from hotleg.functions.text import names_where
 from hotleg.functions.times import utc_text
 from hotleg.operators.payloads import has_member, parse_payloads
 from hotleg.plant import (
@@ -31,34 +30,36 @@ HISTORY_COLUMNS = (
     "received_at",
 )
 
-_SENSOR_NAME = re.compile(rf"`?\b({'|'.join(SENSORS)})\b`?")
 
-
-def rule_flags(
+def with_rule_flags(
     events: DataFrame, rules: Sequence[Rule] = STANDARD_RULES
-) -> list[tuple[Rule, Column]]:
-    """Each rule with whether it fires on one of the events. A null condition does not fire.
+) -> tuple[DataFrame, list[tuple[Rule, Column]]]:
+    """The events with a column per rule for whether it fires, and each rule with that column.
 
-    A condition in SQL sees null in place of a sensor that is NaN or absent. So one broken sensor
-    neither raises an alarm nor hides another sensor's.
+    A null condition does not fire. A condition in SQL is taken as it is written, but sees null in
+    place of a sensor that is NaN or absent. So one broken sensor neither raises an alarm nor hides
+    another sensor's.
     """
-    names = events.columns
-
-    def guarded(mention: re.Match) -> str:
-        return f"nanvl({mention[1]}, NULL)" if mention[1] in names else "NULL"
-
-    def flag(condition: str | Column) -> Column:
-        if isinstance(condition, Column):
-            return holds(condition)
-        return F.expr(f"({_SENSOR_NAME.sub(guarded, condition)}) IS TRUE")
-
-    return [(rule, flag(rule.condition)) for rule in rules]
+    known = {name.lower(): name for name in events.columns}
+    raw = {known[name]: f"_raw_{name}" for name in SENSORS if name in known}
+    guarded = {name: comparable(name) if name in known else F.lit(None) for name in SENSORS}
+    conditions = {f"_fires_{place}": rule.condition for place, rule in enumerate(rules)}
+    in_sql = {name: holds(F.expr(it)) for name, it in conditions.items() if isinstance(it, str)}
+    as_given = {name: holds(it) for name, it in conditions.items() if name not in in_sql}
+    flagged = (
+        events.withColumns({**{copy: F.col(name) for name, copy in raw.items()}, **guarded})
+        .withColumns({**in_sql, **{name: F.col(copy) for name, copy in raw.items()}})
+        .drop(*raw.values(), *[name for name in SENSORS if name not in known])
+    )
+    flags = list(zip(rules, map(F.col, conditions)))
+    return flagged.withColumns(as_given) if as_given else flagged, flags
 
 
 def evaluate_rules(events: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """Add ``fired``, a struct with one flag per rule, named by the rule's id."""
-    flags = [flag.alias(rule.id) for rule, flag in rule_flags(events, rules)]
-    return events.withColumn("fired", F.struct(*flags))
+    flagged, flags = with_rule_flags(events, rules)
+    fired = F.struct(*[flag.alias(rule.id) for rule, flag in flags])
+    return flagged.withColumn("fired", fired).drop(*[flag for _, flag in flags])
 
 
 def risk_score(flags: Sequence[tuple[Rule, Column]]) -> Column:
@@ -80,15 +81,17 @@ def score_events(
     """Add ``score``, ``risk_level``, the evidence, and ``is_alert`` for HIGH and CRITICAL.
 
     ``triggered_rules`` joins the fired rules' ids with commas, and ``details`` their descriptions
-    with bars, both in catalogue order.
+    with bars, both in catalogue order. ``evidence`` lists the same as pairs of id and description.
     """
-    flags = rule_flags(events, rules)
+    flagged, flags = with_rule_flags(events, rules)
+    pairs = [F.when(flag, F.lit([rule.id, rule.description])) for rule, flag in flags]
     outcome = {
         "score": risk_score(flags),
         "triggered_rules": names_where((rule.id, flag) for rule, flag in flags),
         "details": names_where(((rule.description, flag) for rule, flag in flags), "|"),
+        "evidence": F.array_compact(F.array(*pairs)).cast("array<array<string>>"),
     }
-    scored = events.withColumns(outcome)
+    scored = flagged.withColumns(outcome).drop(*[flag for _, flag in flags])
     is_alert = F.col("score") > ceilings[RISK_LEVELS.index(ALERT_LEVELS[0]) - 1]
     return scored.withColumns({"risk_level": risk_level("score", ceilings), "is_alert": is_alert})
 
@@ -130,7 +133,7 @@ def score_requests(requests: DataFrame, rules: Sequence[Rule] = STANDARD_RULES)
     accepted = F.col("accepted")
     unnamed = F.when(accepted & ~has_member(F.col("payload"), REACTOR), UNKNOWN)
     scored = score_events(parsed, rules).withColumn(REACTOR, F.coalesce(REACTOR, unnamed))
-    outcome = ("score", "risk_level", "triggered_rules", "details")
+    outcome = ("score", "risk_level", "triggered_rules", "details", "evidence")
     return scored.withColumns({name: F.when(accepted, F.col(name)) for name in outcome})
 
 
@@ -141,7 +144,7 @@ def score_replies(scored: DataFrame, order: str = SEQ, now: Column | None = None
         REACTOR,
         "score",
         "risk_level",
-        as_list("triggered_rules").alias("triggered_rules"),
-        as_list("details", "|").alias("details"),
+        F.transform("evidence", lambda pair: pair[0]).alias("triggered_rules"),
+        F.transform("evidence", lambda pair: pair[1]).alias("details"),
         (F.current_timestamp() if now is None else now).alias("timestamp_api"),
     )

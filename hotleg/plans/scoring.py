@@ -1,10 +1,9 @@
 """Jobs that score readings and requests for risk, and sum the scores up."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotleg.operators import catalogues, log_lines, score_stats, scoring
-from hotleg.plant import RISK_LEVELS
 from hotleg.schema import HISTORY_SENSORS, REACTOR, SEQ
 from hotleg.sources.storage import checkpointed, output_folder
 from hotleg.sources.tables import read_table, write_table
@@ -65,7 +64,7 @@ def score_request_intake(
     columns = ["request_id", "received_at", "accepted", REACTOR, *_OUTCOME, *HISTORY_SENSORS]
     sorted_out = scoring.score_requests(read_table(spark, data_dir, "score_requests")).select(
         *columns,
-        "details",
+        "evidence",
         F.when(~accepted, F.col("payload")).alias("payload"),
         F.when(accepted, "history").otherwise("quarantine").alias("outlet"),
     )
@@ -77,26 +76,13 @@ def score_request_intake(
 
 def stats_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report on the scored requests in one document: totals, levels, top rules, last events."""
-    accepted = (
-        scoring.score_requests(read_table(spark, data_dir, "score_requests")).where("accepted")
-    )
-    history = checkpointed(scoring.score_history(accepted, "request_id"))
+    requests = scoring.score_requests(read_table(spark, data_dir, "score_requests"))
+    history = scoring.score_history(requests.where("accepted"), "request_id")
     report = checkpointed(score_stats.stats_report(history, "request_id"))
     score_stats.report_document(report).write.text(
         f"{output_folder(spark, out_dir, 'stats_report')}/report"
     )
-    return report.select(
-        "total_events",
-        "avg_score",
-        "max_score",
-        "min_score",
-        *[
-            F.col("risk_distribution")[level].alias(f"{level.lower()}_count")
-            for level in RISK_LEVELS
-        ],
-        _listed("top_triggered_rules", "rule", "count"),
-        _listed("recent_events", "request_id", "score", "risk_level"),
-    )
+    return score_stats.flat_report(report, "request_id")
 
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,11 +125,3 @@ def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_events(read_table(spark, data_dir, "readings"))
-
-
-def _listed(records: str, *fields: str) -> Column:
-    """An array of records as text like ``a:1,b:2``."""
-    entries = F.transform(
-        records, lambda record: F.concat_ws(":", *[record[name] for name in fields])
-    )
-    return F.array_join(entries, ",").alias(records)

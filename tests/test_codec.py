@@ -222,3 +222,11 @@ def as_sent(name, value):
     if name == "boron_ppm":
         return int(value) if value < 2**31 else None
     return round(value, SENSOR_PLACES[name])
+
+
+@pytest.mark.parametrize("name", ["_closed", "\\u005fclosed"])
+def test_a_message_cannot_close_the_parsers_envelope(spark, name):
+    # Made up for the test: a crafted payload that only begins as JSON.
+    crafted = {"seq": 1, "payload": f'{WHOLE},null],"{name}":true}} not json'}
+    judged = codec.judge_messages(frame(spark, "telemetry_messages", [crafted])).first()
+    assert (judged.verdict, judged.reactor_id, judged.pressure_mpa) == ("UNREADABLE", None, None)

@@ -171,3 +171,23 @@ def test_report_on_an_empty_history(spark):
         "total_events": 0,
         "message": score_stats.EMPTY_HISTORY_MESSAGE,
     }
+
+
+def test_a_rule_in_sql_is_taken_as_written_and_guarded_in_any_spelling(spark):
+    rules = [Rule("LOUD", "PRESSURE_MPA > 17", 1), Rule("TEXT", "status = 'pressure_mpa stuck'", 2)]
+    rows = readings(spark, pressure_mpa=[math.nan, 18.0], status=["pressure_mpa stuck", "fine"])
+    first, second = scoring.score_events(rows, rules).orderBy("seq").collect()
+    assert (first.triggered_rules, second.triggered_rules) == ("TEXT", "LOUD")
+    assert math.isnan(first.pressure_mpa)
+
+
+def test_the_lists_of_a_reply_stay_parallel(spark):
+    rules = [Rule("A", "true", 1), Rule("B", "true", 1, "about B | C"), Rule("D", "false", 1)]
+    reply = scoring.score_replies(scoring.score_events(readings(spark, 1), rules)).first()
+    assert (reply.triggered_rules, reply.details) == (["A", "B"], ["", "about B | C"])
+
+
+def test_a_request_cannot_close_the_parsers_envelope(spark):
+    # Made up for the test: a crafted body that only begins as JSON.
+    crafted = {"request_id": 1, "payload": '{"pressure_mpa":12},null],"_closed":true} not json'}
+    assert not scoring.score_requests(frame(spark, "score_requests", [crafted])).first().accepted
