@@ -24,6 +24,7 @@ from hotleg.streaming.alerts import trend_alerts
 from hotleg.streaming.control import safety_controller
 from hotleg.streaming.jobs import run_together
 from hotleg.streaming.monitor import MODES, run_monitor
+from hotleg.streaming.operator_log import operator_log
 
 _JOB_MODULES = (ingest, scoring, trends, control, incidents, reports, sensors, models, streams)
 
@@ -72,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--catch-up", action="store_true", help="stop at the topic's present end")
     add("monitor", _monitor, live).add_argument("--mode", choices=MODES, default="stream")
     add("alerts", _alerts, live)
+    add("log", _log, live)
     add("controller", _controller, live).add_argument(
         "commands", type=open_topic, help="the topic to publish to"
     )
@@ -106,13 +108,19 @@ def _monitor(args: argparse.Namespace) -> None:
 def _alerts(args: argparse.Namespace) -> None:
     """Run the trend analyser on a topic."""
     messages = args.topic.subscribe(build_session("alerts"), args.out, args.start)
-    run_together([trend_alerts(messages, args.out)], **_trigger(args))
+    run_together([trend_alerts(messages, args.out).shown()], **_trigger(args))
 
 
 def _controller(args: argparse.Namespace) -> None:
     """Run the safety controller on a topic."""
     messages = args.topic.subscribe(build_session("controller"), args.out, args.start)
-    run_together([safety_controller(messages, args.out, args.commands)], **_trigger(args))
+    run_together([safety_controller(messages, args.out, args.commands).shown()], **_trigger(args))
+
+
+def _log(args: argparse.Namespace) -> None:
+    """Follow a topic with one log of all scores, alerts and commands."""
+    messages = args.topic.subscribe(build_session("log"), args.out, args.start)
+    run_together([operator_log(messages, args.out).shown()], **_trigger(args))
 
 
 def _trigger(args: argparse.Namespace) -> dict[str, bool]:

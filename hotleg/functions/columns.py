@@ -4,9 +4,11 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import add, and_, or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hotleg.schema import ARRIVAL, SEQ
+
 ColumnOrName = Column | str
 
 
@@ -61,3 +63,8 @@ def translate(value: ColumnOrName, table: Mapping[str, object]) -> Column:
 def one_row_each(records: Iterable[Mapping[str, Column]]) -> Column:
     """A generator for ``select`` that turns an input row into one row per record."""
     return F.inline(F.array(*[F.struct(*named(record)) for record in records]))
+
+
+def arrival_order(rows: DataFrame) -> list[str]:
+    """The columns that put these messages or readings into the order in which they arrived."""
+    return [ARRIVAL, SEQ] if ARRIVAL in rows.columns else [SEQ]

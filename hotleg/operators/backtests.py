@@ -68,7 +68,7 @@ def detection_delays(readings: DataFrame, labels: DataFrame) -> DataFrame:
 
 def blind_spots(readings: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The rule combinations on which the scorer warned while the controller stayed idle."""
-    states = control.safety_states(control.controller_readings(readings, POWER), policy)
+    states = control.safety_states(readings, policy, POWER)
     warned = score_events(states.to_frame().where(~F.col("is_warmup"))).where("is_alert")
     is_unhandled = F.col("state") == NONE
     combinations = warned.groupBy("triggered_rules", "score").agg(
@@ -89,7 +89,8 @@ def _detections(readings: DataFrame) -> DataFrame:
             REACTOR, SEQ, TIME, *named({"detector": F.lit(detector), "action": action})
         )
 
+    series = trends.as_arrived(readings, (), *control.CONTROL_SENSORS)
     warnings = by("score", score_events(readings).where("is_alert"))
-    alarms = by("trend", trend_alerts(readings).where(is_alarm()))
-    commands = by("control", control.safety_commands(readings).where(F.col("action") != NONE))
-    return warnings.union(checkpointed(alarms.union(commands)))
+    alarms = by("trend", trend_alerts(series).where(is_alarm()))
+    commands = by("control", control.command_series(series).rows.where(F.col("action") != NONE))
+    return checkpointed(warnings.union(alarms).union(commands))

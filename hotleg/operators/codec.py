@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotleg.functions.columns import first_match, holds
+from hotleg.functions.columns import arrival_order, first_match, holds
 from hotleg.functions.numbers import finite
 from hotleg.functions.text import names_where
 from hotleg.functions.times import event_time
@@ -116,4 +116,5 @@ def split_invalid(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def encode_commands(commands: DataFrame) -> DataFrame:
     """Safety commands as the messages that the plant reads, keyed by reactor."""
     payload = F.to_json(F.struct(F.col("action").alias("safety_system")))
-    return commands.select(SEQ, F.col(REACTOR).alias("msg_key"), payload.alias("payload"))
+    key = F.col(REACTOR).alias("msg_key")
+    return commands.select(*arrival_order(commands), key, payload.alias("payload"))

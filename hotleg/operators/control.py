@@ -11,10 +11,17 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotleg.functions.columns import first_match, holds, named, one_row_each, translate
+from hotleg.functions.columns import (
+    arrival_order,
+    first_match,
+    holds,
+    named,
+    one_row_each,
+    translate,
+)
 from hotleg.functions.numbers import comparable, finite
 from hotleg.operators.series import Series, highest, latest, lowest, total
-from hotleg.operators.trends import usable_readings, with_slopes
+from hotleg.operators.trends import as_arrived, with_slopes
 from hotleg.plant import EMERGENCY_BORON, NONE, SCRAM, STANDARD_POLICY, STEAM_DUMP, Policy
 from hotleg.schema import FLOW, FLUX, PRESSURE, RADIATION, REACTOR, SEQ, TEMPERATURE, TIME
 
@@ -32,17 +39,15 @@ RELEASE_REASONS = {STEAM_DUMP: "PRESSURE_SAFE", EMERGENCY_BORON: "FLUX_SAFE"}
 _SLOPES = {"pressure_slope": PRESSURE, "temp_slope": TEMPERATURE}
 
 
-def controller_readings(readings: DataFrame, *keep: str) -> DataFrame:
-    """The readings that the controller can use, with the columns it reads and those to ``keep``."""
-    return usable_readings(readings, CONTROL_SENSORS, *keep)
-
-
-def controller_inputs(usable: DataFrame, policy: Policy = STANDARD_POLICY) -> Series:
-    """Number each reactor's readings by arrival, mark the warm-up and add guarded slopes.
+def controller_inputs(
+    readings: DataFrame | Series, policy: Policy = STANDARD_POLICY, *keep: str
+) -> Series:
+    """Number each reactor's usable readings by arrival, mark the warm-up and add guarded slopes.
 
     Over too short a time a slope is mostly noise, so it then counts as 0.
     """
-    rated = with_slopes(Series.of(usable, REACTOR, [SEQ]), _SLOPES).numbered("reading_no")
+    usable = as_arrived(readings, CONTROL_SENSORS, *keep)
+    rated = with_slopes(usable, _SLOPES).numbered("reading_no")
     is_trusted = F.col("dt") >= policy.min_slope_s
     return rated.with_columns(
         is_warmup=F.col("reading_no") <= policy.warmup_rows,
@@ -96,10 +101,11 @@ def with_states(
     if thinned:
         steps = steps.select(TIME, *calls, *ends).without_repeats(*calls, *ends).settled()
 
-    history = {f"{name}_at": latest(F.when(F.col(name), F.col(SEQ))) for name in ends}
+    position = F.struct(*inputs.order) if len(inputs.order) > 1 else F.col(SEQ)
+    history = {f"{name}_at": latest(F.when(F.col(name), position)) for name in ends}
     for variant, name in enumerate(calls):
         history[f"_last_{variant}"] = latest(name)
-        history[f"_since_{variant}"] = latest(F.when(F.isnotnull(name), F.col(SEQ)))
+        history[f"_since_{variant}"] = latest(F.when(F.isnotnull(name), position))
     parts = ("_called", "_last", "_since")
     variants = one_row_each(
         {"variant": F.lit(variant), **{part: F.col(f"{part}_{variant}") for part in parts}}
@@ -121,9 +127,9 @@ def with_states(
     )
 
 
-def safety_states(usable: DataFrame, policy: Policy = STANDARD_POLICY) -> Series:
+def safety_states(readings: DataFrame, policy: Policy = STANDARD_POLICY, *keep: str) -> Series:
     """The controller's inputs with its ``previous_state`` and ``state`` at each usable reading."""
-    return with_states(controller_inputs(usable, policy), [trigger(policy)], policy)
+    return with_states(controller_inputs(readings, policy, *keep), [trigger(policy)], policy)
 
 
 def state_changes(states: Series) -> Series:
@@ -141,14 +147,14 @@ def state_changes(states: Series) -> Series:
 
 def guarded_rates(readings: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Each usable reading's number, warm-up count and finite guarded slopes."""
-    inputs = controller_inputs(controller_readings(readings), policy).rows
+    inputs = controller_inputs(readings, policy).rows
     slopes = [finite(name).alias(name) for name in _SLOPES]
     return inputs.select(SEQ, REACTOR, "reading_no", "is_warmup", "remaining", *slopes)
 
 
 def safety_triggers(readings: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """What each reading after the warm-up calls for or would release, whatever the state."""
-    inputs = controller_inputs(controller_readings(readings), policy).rows
+    inputs = controller_inputs(readings, policy).rows
     called = inputs.where(~F.col("is_warmup")).withColumn("trigger_action", trigger(policy))
     is_calm, released = F.isnull("trigger_action"), releases(policy)
     return called.select(
@@ -161,26 +167,39 @@ def safety_triggers(readings: DataFrame, policy: Policy = STANDARD_POLICY) -> Da
     )
 
 
+def command_series(readings: DataFrame | Series, policy: Policy = STANDARD_POLICY) -> Series:
+    """The commands that the controller sends for the readings, in order."""
+    inputs = controller_inputs(readings, policy)
+    return state_changes(with_states(inputs, [trigger(policy)], policy, thinned=True))
+
+
 def safety_commands(readings: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The command log for a table of readings; ``is_current`` marks each reactor's last."""
-    inputs = controller_inputs(controller_readings(readings), policy)
-    commands = state_changes(with_states(inputs, [trigger(policy)], policy, thinned=True))
-    followed = commands.lead(_next=SEQ).rows
+    followed = command_series(readings, policy).lead(_next=SEQ).rows
     return followed.select(*COMMAND_COLUMNS, F.isnull("_next").alias("is_current"))
 
 
 def current_actions(commands: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Each reactor's latest command and number of commands, on top of an ``earlier`` result."""
-    counted = commands.select(REACTOR, SEQ, TIME, "action", "reason", F.lit(1).alias("commands"))
+    position = F.struct(F.lit(True).alias("is_new"), *arrival_order(commands)).alias("position")
+    command = (SEQ, TIME, "action", "reason")
+    counted = commands.select(REACTOR, *command, position, F.lit(1).alias("commands"))
     if earlier is not None:
-        counted = counted.unionByName(earlier)
-    newest = [F.max_by(name, SEQ).alias(name) for name in (SEQ, TIME, "action", "reason")]
-    return counted.groupBy(REACTOR).agg(*newest, F.sum("commands").alias("commands"))
+        older = earlier.withColumn("position", F.struct(F.lit(False).alias("is_new")))
+        counted = counted.unionByName(older, allowMissingColumns=True)
+    newest = F.max_by(F.struct(*command), "position").alias("newest")
+    totals = counted.groupBy(REACTOR).agg(newest, F.sum("commands").alias("commands"))
+    return totals.select(REACTOR, "newest.*", "commands")
 
 
 def monitoring_status(readings: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The status feed: warm-up progress, then values and slopes while no action is active."""
-    idle = safety_states(controller_readings(readings), policy).rows.where(F.col("state") == NONE)
+    return status_feed(safety_states(readings, policy).rows)
+
+
+def status_feed(states: DataFrame, *keep: str) -> DataFrame:
+    """The rows of :func:`monitoring_status` for controller inputs with their states."""
+    idle = states.where(F.col("state") == NONE)
     is_warmup = F.col("is_warmup")
     shown = {TEMPERATURE: F.col(TEMPERATURE), RADIATION: F.col(RADIATION)}
     shown |= {name: finite(name) for name in _SLOPES}
@@ -192,12 +211,13 @@ def monitoring_status(readings: DataFrame, policy: Policy = STANDARD_POLICY) ->
         F.when(is_warmup, F.col("remaining")).alias("remaining"),
         PRESSURE,
         *[F.when(~is_warmup, value).alias(name) for name, value in shown.items()],
+        *keep,
     )
 
 
 def action_intervals(readings: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Each period in which one action was active: its end, its successor and the extremes in it."""
-    states = safety_states(controller_readings(readings), policy)
+    states = safety_states(readings, policy)
     is_active = F.col("state") != NONE
     periods = states.where(is_active | _has_changed()).runs(
         _has_changed(),
@@ -235,7 +255,7 @@ def dump_threshold_sweep(
     """
     pairs = [{"dump_pressure": p, "dump_slope": s} for p in pressures for s in slopes]
     triggers = [trigger(replace(policy, **pair)) for pair in pairs]
-    inputs = controller_inputs(controller_readings(readings), policy)
+    inputs = controller_inputs(readings, policy)
     steps = with_states(inputs, triggers, policy, thinned=True).rows
     commands = {
         "scrams": SCRAM,

@@ -3,10 +3,12 @@
 Lines carry event time, not the wall clock, so a replay gives the same log.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotleg.functions.columns import translate
+from hotleg.functions.columns import arrival_order, named, translate
 from hotleg.functions.text import fixed, phrase, signed
 from hotleg.functions.times import clock_time, iso_time
 from hotleg.operators.series import Series
@@ -68,12 +70,42 @@ def single_line(text: Column) -> Column:
     return F.regexp_replace(text, r"\R", " ")
 
 
+def status_line() -> Column:
+    """A row of the controller's status feed: how far the warm-up is, or values and slopes."""
+    return F.concat_ws(
+        " | ",
+        "phase",
+        phrase(F.col("remaining").cast("string"), " readings to go"),
+        phrase("P=", _shown(PRESSURE, 2), "MPa"),
+        phrase(signed("pressure_slope", 3), "MPa/s"),
+        phrase("T=", fixed(TEMPERATURE, 1), "C"),
+        phrase(signed("temp_slope", 2), "C/s"),
+        phrase("Rad=", fixed(RADIATION, 4)),
+    )
+
+
+def screen_lines(rows: DataFrame, message: Column) -> DataFrame:
+    """The message about each row, led by its time and reactor; the newest first."""
+    line = F.concat_ws(" ", clock_time(TIME), single_line(F.col(REACTOR)), message)
+    return rows.orderBy(*map(F.desc, arrival_order(rows))).select(line.alias("line"))
+
+
+def log_events(*alerts_or_commands: DataFrame) -> DataFrame:
+    """Alerts and commands as one table with every column that :func:`event_line` reads."""
+    details = dict.fromkeys(("severity", "breaches", "action", "reason"), F.lit(None).cast("string"))
+    details |= dict.fromkeys(("signal_value", "slope", "eta_s"), F.lit(None).cast("double"))
+    details["channel"] = F.lit(COMMAND_CHANNEL)
+
+    def completed(rows: DataFrame) -> DataFrame:
+        own = {name: F.col(name) for name in details if name in rows.columns}
+        return rows.select(REACTOR, *arrival_order(rows), TIME, *named(details | own))
+
+    return reduce(DataFrame.unionByName, map(completed, alerts_or_commands))
+
+
 def operator_log(alerts: DataFrame, commands: DataFrame) -> DataFrame:
     """Trend alerts and safety commands as one numbered log per reactor."""
-    orders = commands.select(
-        SEQ, F.lit(COMMAND_CHANNEL).alias("channel"), REACTOR, TIME, "action", "reason"
-    )
-    events = checkpointed(alerts.unionByName(orders, allowMissingColumns=True))
+    events = checkpointed(log_events(alerts, commands))
     return Series.of(events, REACTOR, [SEQ, "channel"]).numbered("line_no").rows.select(
         SEQ,
         "channel",

@@ -4,12 +4,20 @@ It sees a reactor's readings in the order of their arrival, late and repeated on
 because that is what operators saw. A *rated* reading has ``dt`` and a slope for each signal.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotleg.functions.columns import any_of, first_match, holds, one_row_each, present
+from hotleg.functions.columns import (
+    any_of,
+    arrival_order,
+    first_match,
+    holds,
+    one_row_each,
+    present,
+)
 from hotleg.functions.numbers import comparable, finite, is_finite
 from hotleg.functions.text import names_where
 from hotleg.operators.series import Series
@@ -23,18 +31,22 @@ def slope_name(signal: Signal) -> str:
 
 
 def breach_tests(signal: Signal) -> dict[str, tuple[float, Column]]:
-    """By breach name, each hard limit of the signal and whether a reading is at or beyond it."""
-    value, tests = comparable(signal.sensor), {}
+    """By breach name, each hard limit of the signal and whether a reading is at or beyond it.
+
+    The tests are plain comparisons, which a scan can skip data by. NaN lies above infinity.
+    """
+    value, tests = F.col(signal.sensor), {}
     if signal.low is not None:
-        tests[f"{signal.breach}_LOW"] = signal.low, value <= signal.low
+        tests[f"{signal.breach}_LOW"] = signal.low, value.isNotNull() & (value <= signal.low)
     if signal.high is not None:
-        tests[f"{signal.breach}_HIGH"] = signal.high, value >= signal.high
+        is_high = value.isNotNull() & value.between(signal.high, math.inf)
+        tests[f"{signal.breach}_HIGH"] = signal.high, is_high
     return tests
 
 
 def is_breach(signals: Sequence[Signal] = STANDARD_SIGNALS) -> Column:
     """Whether a reading is at or beyond any hard limit. Null and NaN breach nothing."""
-    return holds(any_of(test for signal in signals for _, test in breach_tests(signal).values()))
+    return any_of(test for signal in signals for _, test in breach_tests(signal).values())
 
 
 def breach_names(signals: Sequence[Signal] = STANDARD_SIGNALS) -> Column:
@@ -122,7 +134,18 @@ def setpoint_deviation(
 def usable_readings(readings: DataFrame, sensors: Sequence[str], *keep: str) -> DataFrame:
     """The readings with a reactor, a finite time and all ``sensors``, cut down to these."""
     usable = readings.where(present(REACTOR, *sensors) & is_finite(TIME))
-    return usable.select(REACTOR, SEQ, TIME, *sensors, *keep)
+    return usable.select(REACTOR, *arrival_order(readings), TIME, *sensors, *keep)
+
+
+def as_arrived(readings: DataFrame | Series, sensors: Sequence[str] = (), *keep: str) -> Series:
+    """Each reactor's :func:`usable_readings` in the order of arrival.
+
+    Given such a series, this narrows it and keeps its cuts. So several analyses of one table need
+    to measure its keys only once.
+    """
+    if isinstance(readings, Series):
+        return readings.where(present(*sensors)).select(TIME, *sensors, *keep)
+    return Series.of(usable_readings(readings, sensors, *keep), REACTOR, arrival_order(readings))
 
 
 def with_slopes(series: Series, slopes: Mapping[str, str], rows_back: int = SLOPE_ROWS) -> Series:
@@ -139,15 +162,12 @@ def with_slopes(series: Series, slopes: Mapping[str, str], rows_back: int = SLOP
     return series.lag(rows_back, **earlier).with_columns(dt=dt, **rates).drop(*earlier)
 
 
-def rate_signals(usable: DataFrame, signals: Sequence[Signal] = STANDARD_SIGNALS) -> Series:
-    """Usable readings as rated series in the order of arrival."""
-    slopes = {slope_name(signal): signal.sensor for signal in signals}
-    return with_slopes(Series.of(usable, REACTOR, [SEQ]), slopes)
-
-
-def rated_readings(readings: DataFrame, signals: Sequence[Signal] = STANDARD_SIGNALS) -> Series:
+def rated_readings(
+    readings: DataFrame | Series, signals: Sequence[Signal] = STANDARD_SIGNALS, *keep: str
+) -> Series:
     """The readings that have every signal, as rated series in the order of arrival."""
-    return rate_signals(usable_readings(readings, [signal.sensor for signal in signals]), signals)
+    slopes = {slope_name(signal): signal.sensor for signal in signals}
+    return with_slopes(as_arrived(readings, list(slopes.values()), *keep), slopes)
 
 
 def analysed_readings(readings: DataFrame, signals: Sequence[Signal]) -> DataFrame:

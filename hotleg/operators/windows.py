@@ -1,14 +1,16 @@
 """Statistics over windows of event time. Tasks aggregate first, so busy reactors cost no skew."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotleg.functions.columns import named, present
-from hotleg.functions.numbers import exact_mean, finite
+from hotleg.functions.numbers import finite, mean_of_sums, mean_terms
 from hotleg.functions.times import on_calendar, whole_seconds
 from hotleg.operators.sensor_stats import newest_value, per_sensor
+from hotleg.operators.series import Fold, highest, lowest, total
 from hotleg.schema import (
     FLUX,
     POWER,
@@ -24,37 +26,85 @@ WINDOW_SENSORS = (FLUX, PRESSURE, TEMPERATURE, RADIATION, POWER)
 WINDOW_LENGTH = "30 seconds"
 
 
-def window_stats(readings: DataFrame, duration: str = WINDOW_LENGTH) -> DataFrame:
-    """Ten measures per reactor and tumbling window of ``event_time``, for a table or a stream.
+@dataclass(frozen=True, eq=False)
+class WindowFigures:
+    """Measures per group and window, derived from partial results that can be merged."""
+
+    by: str
+    window: Column
+    parts: Mapping[str, Fold]
+    measures: Mapping[str, Column]
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns that name a group's window."""
+        return [self.by, "window_start", "window_end"]
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The measures of a table or a stream."""
+        return self.partial(rows).select(*self.keys, *named(self.measures))
+
+    def partial(self, rows: DataFrame) -> DataFrame:
+        """The partial results of some rows."""
+        totals = {name: fold.aggregate(fold.value) for name, fold in self.parts.items()}
+        windows = rows.groupBy(self.by, self.window).agg(*named(totals))
+        return windows.select(self.by, "window.*", *totals).toDF(*self.keys, *totals)
+
+    def merged(self, partials: DataFrame) -> DataFrame:
+        """One partial result per window, from several."""
+        totals = {name: fold.aggregate(F.col(name)) for name, fold in self.parts.items()}
+        return partials.groupBy(*self.keys).agg(*named(totals))
+
+
+def reactor_figures(duration: str = WINDOW_LENGTH) -> WindowFigures:
+    """Ten measures per reactor and tumbling window of ``event_time``.
 
     Only finite values count. Readings without a reactor form a group whose ``events_count`` is 0.
     """
+    parts = {
+        "pressure_high": highest(finite(PRESSURE)),
+        "pressure_low": lowest(finite(PRESSURE)),
+        "temp_high": highest(finite(TEMPERATURE)),
+        "radiation_high": highest(finite(RADIATION)),
+        "events_count": total(present(REACTOR).cast("bigint")),
+    }
+
+    def mean(sensor: str, places: int) -> Column:
+        sums = {f"{sensor}_{name}": total(term) for name, term in mean_terms(sensor).items()}
+        parts.update(sums)
+        return mean_of_sums(*map(F.col, sums), places)
+
     measures = {
-        "avg_flux": exact_mean(FLUX, 2),
-        "avg_pressure": exact_mean(PRESSURE, 3),
-        "max_pressure": F.round(F.max(finite(PRESSURE)), 3),
-        "min_pressure": F.round(F.min(finite(PRESSURE)), 3),
-        "avg_temp_hot": exact_mean(TEMPERATURE, 2),
-        "max_temp_hot": F.round(F.max(finite(TEMPERATURE)), 2),
-        "avg_radiation": exact_mean(RADIATION, 4),
-        "max_radiation": F.round(F.max(finite(RADIATION)), 4),
-        "avg_power_mwe": exact_mean(POWER, 2),
-        "events_count": F.count(REACTOR),
+        "avg_flux": mean(FLUX, 2),
+        "avg_pressure": mean(PRESSURE, 3),
+        "max_pressure": F.round("pressure_high", 3),
+        "min_pressure": F.round("pressure_low", 3),
+        "avg_temp_hot": mean(TEMPERATURE, 2),
+        "max_temp_hot": F.round("temp_high", 2),
+        "avg_radiation": mean(RADIATION, 4),
+        "max_radiation": F.round("radiation_high", 4),
+        "avg_power_mwe": mean(POWER, 2),
+        "events_count": F.col("events_count"),
     }
-    return _per_window(readings, REACTOR, F.window("event_time", duration), measures)
+    return WindowFigures(REACTOR, F.window("event_time", duration), parts, measures)
 
 
-def sliding_risk(
-    scored: DataFrame, by: str, duration: str = "2 minutes", step: str = "30 seconds"
-) -> DataFrame:
+def window_stats(readings: DataFrame, duration: str = WINDOW_LENGTH) -> DataFrame:
+    """The :func:`reactor_figures` of a table or a stream."""
+    return reactor_figures(duration).of(readings)
+
+
+def risk_figures(by: str, duration: str = "2 minutes", step: str = "30 seconds") -> WindowFigures:
     """Warnings and scores per group in overlapping windows of ``event_time``."""
-    measures = {
-        "events": F.count("*"),
-        "alert_events": F.count_if("is_alert"),
-        "max_score": F.max("score"),
-        "avg_score": F.sum("score") / F.count("*"),
+    parts = {
+        "events": total(F.lit(1)),
+        "alert_events": total(F.col("is_alert").cast("int")),
+        "max_score": highest("score"),
     }
-    return _per_window(scored, by, F.window("event_time", duration, step), measures)
+    measures = {name: F.col(name) for name in parts}
+    measures["avg_score"] = F.col("score_sum") / F.col("events")
+    window = F.window("event_time", duration, step)
+    return WindowFigures(by, window, parts | {"score_sum": total("score")}, measures)
 
 
 def finest_tier(
@@ -93,11 +143,6 @@ def coarser_tier(finer: DataFrame, tier_s: int) -> DataFrame:
     return _finish_tier(tier, tier_s)
 
 
-def _per_window(rows: DataFrame, by: str, window: Column, measures: dict[str, Column]) -> DataFrame:
-    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-    return rows.groupBy(by, window).agg(*named(measures)).select(by, *named(bounds), *measures)
-
-
 def _window_start(second: Column, tier_s: int) -> Column:
     return F.timestamp_seconds(second - second % tier_s).alias("window_start")
 

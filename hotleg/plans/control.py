@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hotleg.operators import alerts, backtests, control, log_lines, settings
+from hotleg.operators.trends import as_arrived
 from hotleg.schema import REACTOR, SEQ, TIME
 from hotleg.sources.storage import output_folder
 from hotleg.sources.tables import read_table, write_table
@@ -20,8 +21,8 @@ def safety_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def safety_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct the controller's state after every archived reading."""
-    usable = control.controller_readings(read_table(spark, data_dir, "readings"))
-    return control.safety_states(usable).rows.select(SEQ, REACTOR, TIME, "is_warmup", "state")
+    states = control.safety_states(read_table(spark, data_dir, "readings"))
+    return states.rows.select(SEQ, REACTOR, TIME, "is_warmup", "state")
 
 
 def safety_commands_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +64,16 @@ def control_settings(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return write_table(history, f"{output_folder(spark, out_dir, 'control_settings')}/settings")
 
 
+def merged_control_settings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the settings under both operators and controller, whose shutdowns block rod commands."""
+    automatic = control.command_series(read_table(spark, data_dir, "readings")).rows
+    history = settings.merged_settings(read_table(spark, data_dir, "control_commands"), automatic)
+    folder = output_folder(spark, out_dir, "merged_control_settings")
+    return write_table(history, f"{folder}/settings")
+
+
 def readings_with_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each reading the settings that were commanded at its time."""
     history = settings.control_settings(read_table(spark, data_dir, "control_commands"))
@@ -88,7 +99,7 @@ def rod_command_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operator_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write trend alerts and safety commands as one readable, ordered log per reactor."""
-    readings = read_table(spark, data_dir, "readings")
-    log = log_lines.operator_log(alerts.trend_alerts(readings), control.safety_commands(readings))
+    series = as_arrived(read_table(spark, data_dir, "readings"), (), *control.CONTROL_SENSORS)
+    log = log_lines.operator_log(alerts.trend_alerts(series), control.command_series(series).rows)
     log_lines.log_text(log).write.text(f"{output_folder(spark, out_dir, 'operator_log_lines')}/log")
     return log

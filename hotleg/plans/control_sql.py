@@ -96,7 +96,7 @@ SELECT *, seq = max(seq) OVER (PARTITION BY reactor_id) AS is_current FROM comma
 
 CURRENT_SAFETY_ACTIONS = f"{_ARCHIVE} SELECT * FROM actions"
 
-MONITORING_STATUS = f"""{_ARCHIVE}
+STATUS_FEED = """
 SELECT seq, reactor_id, ts_epoch, 'WARMUP' AS phase, 15 - reading_no AS remaining, pressure_mpa
 FROM states WHERE reading_no <= 15
 UNION ALL BY NAME
@@ -106,6 +106,8 @@ SELECT seq, reactor_id, ts_epoch, 'MONITORING' AS phase, pressure_mpa, temp_hot_
 FROM states WHERE reading_no > 15 AND state = 'NONE'
 """
 
+MONITORING_STATUS = _ARCHIVE + STATUS_FEED
+
 SAFETY_ACTION_INTERVALS = f"""{_ARCHIVE},
 periods AS (
     SELECT min(seq) AS start_seq, reactor_id, state AS action, count(*) AS events,
@@ -150,27 +152,50 @@ def _typed(field: str) -> str:
     return f"if({is_number}, {number}, NULL)"
 
 
-CONTROL_SETTINGS = f"""
-WITH RECURSIVE given AS MATERIALIZED (
-    SELECT *, row_number() OVER (PARTITION BY reactor_id ORDER BY command_id) AS turn,
-           {_typed("rods_out")} AS rods_number, {_typed("boron")} AS boron_number
-    FROM (SELECT DISTINCT * FROM control_commands)),
-folded AS (
-    SELECT DISTINCT 0::BIGINT AS turn, reactor_id, 55::DOUBLE AS rods_out, 700::DOUBLE AS boron,
-           'NONE' AS fault, 'NONE' AS safety_system, false AS blocked, false AS aborted
-    FROM given
-    UNION ALL
-    SELECT g.turn, g.reactor_id,
-           if(is_locked OR g.rods_number IS NULL, f.rods_out, g.rods_number),
-           if(is_locked OR fails OR g.boron IS NULL, f.boron, greatest(g.boron_number, 0)),
-           if(fails, f.fault, coalesce(g.fault, f.fault)),
-           if(fails, f.safety_system, coalesce(g.safety_system, f.safety_system)),
-           is_locked AND coalesce(g.rods_out, g.boron) IS NOT NULL, fails
-    FROM (SELECT f, g, coalesce(g.safety_system, f.safety_system) = 'SCRAM' AS is_locked,
-                 NOT is_locked AND ((g.rods_out IS NOT NULL AND g.rods_number IS NULL)
-                                    OR (g.boron IS NOT NULL AND g.boron_number IS NULL)) AS fails
-          FROM folded f JOIN given g ON g.reactor_id = f.reactor_id AND g.turn = f.turn + 1))
-SELECT command_id, reactor_id, ts_epoch, folded.* EXCLUDE (turn, reactor_id)
+def _folded(commands: str, order: str) -> str:
+    """A WITH clause that applies each reactor's commands, which name their source, in that order."""
+    return f"""
+    WITH RECURSIVE given AS MATERIALIZED (
+        SELECT *, row_number() OVER (PARTITION BY reactor_id ORDER BY {order}) AS turn,
+               {_typed("rods_out")} AS rods_number, {_typed("boron")} AS boron_number
+        FROM ({commands})),
+    folded AS (
+        SELECT DISTINCT 0::BIGINT AS turn, reactor_id, 55::DOUBLE AS rods_out, 700::DOUBLE AS boron,
+               'NONE' AS fault, 'NONE' AS safety_system, NULL::VARCHAR AS safety_source,
+               false AS blocked, false AS aborted
+        FROM given
+        UNION ALL
+        SELECT g.turn, g.reactor_id,
+               if(is_locked OR g.rods_number IS NULL, f.rods_out, g.rods_number),
+               if(is_locked OR fails OR g.boron IS NULL, f.boron, greatest(g.boron_number, 0)),
+               if(fails, f.fault, coalesce(g.fault, f.fault)),
+               if(fails, f.safety_system, coalesce(g.safety_system, f.safety_system)),
+               if(fails OR g.safety_system IS NULL, f.safety_source, g.source),
+               is_locked AND coalesce(g.rods_out, g.boron) IS NOT NULL, fails
+        FROM (SELECT f, g, coalesce(g.safety_system, f.safety_system) = 'SCRAM' AS is_locked,
+                     NOT is_locked AND ((g.rods_out IS NOT NULL AND g.rods_number IS NULL)
+                         OR (g.boron IS NOT NULL AND g.boron_number IS NULL)) AS fails
+              FROM folded f JOIN given g ON g.reactor_id = f.reactor_id AND g.turn = f.turn + 1))
+    """
+
+
+_MANUAL = "SELECT DISTINCT *, 'MANUAL' AS source, command_id AS source_id FROM control_commands"
+
+CONTROL_SETTINGS = f"""{_folded(_MANUAL, "command_id")}
+SELECT command_id, reactor_id, ts_epoch, folded.* EXCLUDE (turn, reactor_id, safety_source)
+FROM folded JOIN given USING (reactor_id, turn)
+"""
+
+_BOTH_LOGS = f"""
+SELECT *, max(if(isfinite(ts_epoch), ts_epoch, '-inf'::DOUBLE))
+              OVER (PARTITION BY reactor_id, source ORDER BY source_id) AS given_at
+FROM ({_MANUAL} UNION ALL BY NAME
+      SELECT 'AUTO' AS source, seq AS source_id, reactor_id, ts_epoch, action AS safety_system
+      FROM ({SAFETY_COMMANDS_REPLAY}))
+"""
+
+MERGED_CONTROL_SETTINGS = f"""{_folded(_BOTH_LOGS, "given_at, source DESC, source_id")}
+SELECT source, source_id, reactor_id, turn AS step_no, ts_epoch, folded.* EXCLUDE (turn, reactor_id)
 FROM folded JOIN given USING (reactor_id, turn)
 """
 

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotleg.models import breaches, faults, normality, pressure, regimes
+from hotleg.models import breaches, estimates, faults, normality, pressure, regimes
 from hotleg.schema import PRESSURE, REACTOR, SEQ
 from hotleg.sources.storage import output_folder
 from hotleg.sources.tables import read_table, write_table
@@ -43,6 +43,22 @@ def pressure_forecast_model(
     ).drop("straight_line")
 
 
+def missing_sensor_estimates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Learn each scored sensor from the others, fill its outages, and try it on held-out days."""
+    folder = output_folder(spark, out_dir, "missing_sensor_estimates")
+    examples = estimates.examples(read_table(spark, data_dir, "readings"))
+    stored = write_table(examples, f"{folder}/examples")
+    model = estimates.fit(stored.where(~F.col("is_test")))
+    model.save(f"{folder}/model")
+    purpose = F.when(F.isnull("actual"), "fill").otherwise("test")
+    estimated = estimates.estimates(stored, model).withColumn("purpose", purpose)
+    estimated = write_table(estimated, f"{folder}/estimates", "purpose")
+    estimates.evaluate(estimated).write.json(f"{folder}/report")
+    return estimated.select(SEQ, "sensor", REACTOR, "actual", "estimate")
+
+
 def operating_regimes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Discover the fleet's six typical operating regimes and assign every reading to one."""
     assigned, centres = regimes.operating_regimes(read_table(spark, data_dir, "readings"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hotleg.functions.columns import any_of
 from hotleg.functions.times import DAY_S, event_time, on_day, utc_day
-from hotleg.operators import fleet, windows
+from hotleg.operators import fleet, reliability, windows
 from hotleg.operators.scoring import score_events
 from hotleg.schema import REACTOR, TIME
 from hotleg.sources.storage import output_folder
@@ -75,6 +75,13 @@ def unit_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reactor_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each reactor's failures, their mean length and distance, and its availability."""
+    return reliability.reliability(
+        read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "fault_labels")
+    )
+
+
 def approx_reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per day how many reactors reported and how many reactor-seconds were covered."""
     return fleet.reporting_coverage(read_table(spark, data_dir, "readings"))

@@ -100,3 +100,31 @@ SELECT reactor_id, registered, pressure_low_mpa, pressure_high_mpa, temp_high_c,
        count(*) FILTER ({BREACHES} <> '') AS standard_breaches
 FROM limited WHERE reactor_id IS NOT NULL GROUP BY ALL
 """
+
+REACTOR_RELIABILITY = """
+WITH observed AS (
+    SELECT reactor_id, ts_epoch AS since,
+           lead(ts_epoch) OVER (PARTITION BY reactor_id ORDER BY ts_epoch) AS till
+    FROM readings WHERE reactor_id IS NOT NULL AND isfinite(ts_epoch)
+    QUALIFY till > since AND till - since <= 5),
+noted AS (
+    SELECT *, start_epoch > max(end_epoch) OVER (
+        PARTITION BY reactor_id ORDER BY start_epoch, label_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS is_new
+    FROM fault_labels
+    WHERE isfinite(start_epoch) AND isfinite(end_epoch) AND start_epoch < end_epoch),
+failed AS (
+    SELECT reactor_id, min(start_epoch) AS began, max(end_epoch) AS ended
+    FROM (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY reactor_id ORDER BY start_epoch) AS n
+          FROM noted)
+    GROUP BY reactor_id, n),
+seen AS (
+    SELECT reactor_id, began, ended, sum(least(ended, till) - greatest(began, since)) AS shared_s
+    FROM failed JOIN observed USING (reactor_id) WHERE began < till AND since < ended GROUP BY ALL)
+SELECT reactor_id, observed_s, coalesce(sum(shared_s), 0) AS faulty_s, count(began) AS failures,
+       avg(ended - began) AS mean_repair_s,
+       (observed_s - faulty_s) / nullif(failures, 0) AS mean_uptime_s,
+       1 - faulty_s / observed_s AS availability
+FROM (SELECT reactor_id, sum(till - since) AS observed_s FROM observed GROUP BY reactor_id)
+LEFT JOIN seen USING (reactor_id) GROUP BY reactor_id, observed_s
+"""

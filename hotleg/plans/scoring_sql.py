@@ -68,15 +68,22 @@ def _shown(sensor: str, places: int) -> str:
     return f"CASE WHEN isfinite({sensor}) THEN {decimal} ELSE '?' END"
 
 
-RISK_ALERT_ROUTING = f"""
-SELECT seq, reactor_id, if(is_alert, 'WARNING', 'OK') AS route,
-       route || ' [' || risk_level || '] score=' || score || ' | P=' || {_shown("pressure_mpa", 2)}
-       || 'MPa T=' || {_shown("temp_hot_c", 1)} || 'C'
-       || if(is_alert,
-             ' Rad=' || {_shown("radiation_usvh", 4)} || ' | Rules: ' || triggered_rules,
-             '') AS line
-FROM ({SCORED})
-"""
+
+def routed_lines(source: str) -> str:
+    """The route and the log line of each of the source's readings."""
+    return f"""
+    SELECT seq, reactor_id, if(is_alert, 'WARNING', 'OK') AS route,
+           route || ' [' || risk_level || '] score=' || score
+           || ' | P=' || {_shown("pressure_mpa", 2)}
+           || 'MPa T=' || {_shown("temp_hot_c", 1)} || 'C'
+           || if(is_alert,
+                 ' Rad=' || {_shown("radiation_usvh", 4)} || ' | Rules: ' || triggered_rules,
+                 '') AS line
+    FROM ({scored(source)})
+    """
+
+
+RISK_ALERT_ROUTING = routed_lines("readings")
 
 
 def catalogue_scores(source: str) -> str:
@@ -127,25 +134,31 @@ SELECT request_id, received_at, score IS NOT NULL AS accepted, reactor_id, {HIST
 FROM score_requests LEFT JOIN ({_REQUESTS}) USING (request_id)
 """
 
-STATS_REPORT = f"""
-WITH history AS ({_REQUESTS}),
-ranked AS (
-    SELECT rule[2] || ':' || count(*) AS entry,
-           row_number() OVER (ORDER BY count(*) DESC, min(request_id), rule[1]) AS place
-    FROM (SELECT request_id, unnest(fired) AS rule FROM history) GROUP BY rule),
-latest AS (FROM history ORDER BY request_id DESC LIMIT 5)
-SELECT count(*) AS total_events, {MEAN_SCORE} AS avg_score,
-       max(score) AS max_score, min(score) AS min_score,
-       count(*) FILTER (risk_level = 'LOW') AS low_count,
-       count(*) FILTER (risk_level = 'MEDIUM') AS medium_count,
-       count(*) FILTER (risk_level = 'HIGH') AS high_count,
-       count(*) FILTER (risk_level = 'CRITICAL') AS critical_count,
-       (SELECT coalesce(string_agg(entry, ',' ORDER BY place), '') FROM ranked WHERE place <= 10)
-           AS top_triggered_rules,
-       (SELECT coalesce(string_agg(concat_ws(':', request_id, score, risk_level), ','
-                                   ORDER BY request_id), '') FROM latest) AS recent_events
-FROM history
-"""
+
+def stats_report(history: str, order: str) -> str:
+    """The report on scored events that arrived in that order."""
+    return f"""
+    WITH history AS ({history}),
+    ranked AS (
+        SELECT rule[2] || ':' || count(*) AS entry,
+               row_number() OVER (ORDER BY count(*) DESC, min({order}), rule[1]) AS place
+        FROM (SELECT {order}, unnest(fired) AS rule FROM history) GROUP BY rule),
+    latest AS (FROM history ORDER BY {order} DESC LIMIT 5)
+    SELECT count(*) AS total_events, {MEAN_SCORE} AS avg_score,
+           max(score) AS max_score, min(score) AS min_score,
+           count(*) FILTER (risk_level = 'LOW') AS low_count,
+           count(*) FILTER (risk_level = 'MEDIUM') AS medium_count,
+           count(*) FILTER (risk_level = 'HIGH') AS high_count,
+           count(*) FILTER (risk_level = 'CRITICAL') AS critical_count,
+           (SELECT coalesce(string_agg(entry, ',' ORDER BY place), '') FROM ranked
+            WHERE place <= 10) AS top_triggered_rules,
+           (SELECT coalesce(string_agg(concat_ws(':', {order}, score, risk_level), ','
+                                       ORDER BY {order}), '') FROM latest) AS recent_events
+    FROM history
+    """
+
+
+STATS_REPORT = stats_report(_REQUESTS, "request_id")
 
 _SUMMARY = f"""
 count(*) AS total_events, {MEAN_SCORE} AS avg_score, min(score) AS min_score,

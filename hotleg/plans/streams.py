@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from hotleg.functions.times import event_time
 from hotleg.operators.codec import flatten_telemetry
+from hotleg.operators.score_stats import flat_report
 from hotleg.operators.windows import WINDOW_SENSORS
 from hotleg.schema import REACTOR, TIME
 from hotleg.sources.storage import output_folder
-from hotleg.sources.tables import read_table, stream_table
+from hotleg.sources.tables import read_table, stream_in_order, stream_table
 from hotleg.sources.topics import FolderTopic, replay_in_halves
 from hotleg.streaming import alerts, control, feeds, monitor, scores, sessions, windows
+from hotleg.streaming.operator_log import operator_log
 
 
 def stream_decode_display(
@@ -30,7 +32,7 @@ def stream_decode_display(
 def stream_deduplicate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pass each reading of the topic on once, although senders retry."""
     folder = output_folder(spark, out_dir, "stream_deduplicate")
-    return feeds.first_copies(_messages(spark, data_dir, in_order=True), folder).catch_up()
+    return feeds.first_copies(_in_order(spark, data_dir, folder), folder).catch_up()
 
 
 def stream_latest_values(
@@ -57,6 +59,14 @@ def stream_running_stats(
     return scores.running_stats(_messages(spark, data_dir), folder).catch_up()
 
 
+def stream_stats_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Keep the whole scoring report current: totals, levels, top rules and the last events."""
+    folder = output_folder(spark, out_dir, "stream_stats_report")
+    return flat_report(scores.live_report(_messages(spark, data_dir), folder).catch_up())
+
+
 def stream_catalogue_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -89,7 +99,7 @@ def stream_closed_windows(
 ) -> DataFrame:
     """Emit each 30-second window once, after five seconds of lateness, and keep no state for it."""
     folder = output_folder(spark, out_dir, "stream_closed_windows")
-    readings = flatten_telemetry(_messages(spark, data_dir, in_order=True), WINDOW_SENSORS)
+    readings = flatten_telemetry(_in_order(spark, data_dir, folder), WINDOW_SENSORS)
     return windows.window_table(readings, folder, "append", windows.ALLOWED_LATENESS).catch_up()
 
 
@@ -107,7 +117,7 @@ def stream_trend_alerts(
 ) -> DataFrame:
     """Raise rate-limited breach alerts, warnings and stabilisation notices from the topic."""
     folder = output_folder(spark, out_dir, "stream_trend_alerts")
-    return alerts.trend_alerts(_messages(spark, data_dir, in_order=True), folder).catch_up()
+    return alerts.trend_alerts(_in_order(spark, data_dir, folder), folder).catch_up()
 
 
 def stream_breach_sessions(
@@ -123,7 +133,7 @@ def stream_silent_reactors(
 ) -> DataFrame:
     """Raise an outage when a sender is silent for over ten seconds; close it when it resumes."""
     folder = output_folder(spark, out_dir, "stream_silent_reactors")
-    return sessions.outages(_messages(spark, data_dir, in_order=True), folder).catch_up()
+    return sessions.outages(_in_order(spark, data_dir, folder), folder).catch_up()
 
 
 def stream_safety_controller(
@@ -131,16 +141,32 @@ def stream_safety_controller(
 ) -> DataFrame:
     """Run the safety controller on the topic and publish a command at each change of action."""
     folder = output_folder(spark, out_dir, "stream_safety_controller")
-    messages = _messages(spark, data_dir, in_order=True)
+    messages = _in_order(spark, data_dir, folder)
     return control.safety_controller(messages, folder, FolderTopic(f"{folder}/topic")).catch_up()
 
 
+def stream_monitoring_status(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Show the live controller's warm-up, and its values and slopes while no action is active."""
+    folder = output_folder(spark, out_dir, "stream_monitoring_status")
+    return control.monitoring_status(_in_order(spark, data_dir, folder), folder).shown().catch_up()
+
+
+def stream_operator_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Give operators one readable log of every score, trend alert and safety command."""
+    folder = output_folder(spark, out_dir, "stream_operator_log")
+    return operator_log(_in_order(spark, data_dir, folder), folder).shown().catch_up()
+
+
 def stream_current_action(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep a table of each reactor's latest safety command, as the plant reads it."""
     folder = output_folder(spark, out_dir, "stream_current_action")
-    return control.current_actions(_messages(spark, data_dir, in_order=True), folder).catch_up()
+    return control.current_actions(_in_order(spark, data_dir, folder), folder).catch_up()
 
 
 def stream_current_settings(
@@ -148,7 +174,7 @@ def stream_current_settings(
 ) -> DataFrame:
     """Keep each reactor's commanded settings current as operators' commands come in."""
     folder = output_folder(spark, out_dir, "stream_current_settings")
-    commands = stream_table(spark, data_dir, "control_commands", in_order=True)
+    commands = stream_in_order(spark, data_dir, "control_commands", folder)
     return control.current_settings(commands, folder).catch_up()
 
 
@@ -192,5 +218,9 @@ def monitor_entry_point(
     return reduce(DataFrame.unionByName, figures)
 
 
-def _messages(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
-    return stream_table(spark, data_dir, "telemetry_messages", in_order)
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "telemetry_messages")
+
+
+def _in_order(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    return stream_in_order(spark, data_dir, "telemetry_messages", folder)

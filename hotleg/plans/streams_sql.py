@@ -1,9 +1,15 @@
 """DuckDB statements of what the jobs in :mod:`hotleg.plans.streams` have delivered at the end."""
 
-from hotleg.plans.control_sql import CONTROL_SETTINGS, SCRAMS, controller
+from hotleg.plans.control_sql import CONTROL_SETTINGS, SCRAMS, STATUS_FEED, controller
 from hotleg.plans.ingest_sql import DECODED, SENSOR_LIST
 from hotleg.plans.reports_sql import sensor_values, window_stats
-from hotleg.plans.scoring_sql import MEAN_SCORE, catalogue_scores, scored
+from hotleg.plans.scoring_sql import (
+    MEAN_SCORE,
+    catalogue_scores,
+    routed_lines,
+    scored,
+    stats_report,
+)
 from hotleg.plans.trends_sql import BREACHES, analyser
 from hotleg.schema import SENSORS
 
@@ -44,6 +50,8 @@ UNION ALL
 SELECT 'rule', rule[2], count(*) FROM (SELECT unnest(fired) AS rule FROM history) GROUP BY rule
 """
 
+TOPIC_REPORT = stats_report(scored(_TOPIC), "seq")
+
 TOPIC_WINDOWS = window_stats(_TOPIC)
 
 # The closed windows if no late row is dropped, as when one micro-batch takes the whole topic.
@@ -52,6 +60,12 @@ SELECT * FROM ({TOPIC_WINDOWS})
 WHERE window_end + INTERVAL 5 SECONDS <= (SELECT max(event_time) FROM {_TOPIC})
 """
 
+# The start of each window that a row reaches only after some earlier message has closed it.
+WINDOWS_WITH_LATE_ROWS = f"""
+SELECT DISTINCT epoch(event_time)::BIGINT // 30 * 30 AS second FROM {_TOPIC}
+QUALIFY epoch(event_time)::BIGINT // 30 * 30 + 35 <= max(epoch(event_time)) OVER (ORDER BY seq)
+"""
+
 SLIDING_RISK = f"""
 SELECT coalesce(site, 'UNKNOWN') AS site,
        make_timestamp((floor(ts_epoch)::BIGINT // 30 - back) * 30000000) AS window_start,
@@ -92,6 +106,19 @@ TOPIC_COMMANDS = f"{controller(_TOPIC)} SELECT * FROM commands"
 
 TOPIC_ACTIONS = f"{controller(_TOPIC)} SELECT * FROM actions"
 
+TOPIC_STATUS = controller(_TOPIC) + STATUS_FEED
+
+# The live log, in which only the wording of the score lines is fixed.
+TOPIC_LOG = f"""
+SELECT seq, channel, reactor_id,
+       row_number() OVER (PARTITION BY reactor_id ORDER BY seq, channel) AS line_no,
+       strftime(event_time, '%H:%M:%S') AS clock_time, line AS message
+FROM (SELECT seq, 'SCORE' AS channel, line FROM ({routed_lines(_TOPIC)})
+      UNION ALL SELECT seq, channel, NULL FROM ({TOPIC_ALERTS})
+      UNION ALL SELECT seq, 'COMMAND', NULL FROM ({TOPIC_COMMANDS}))
+JOIN {_TOPIC} USING (seq)
+"""
+
 CURRENT_SETTINGS = f"""
 SELECT reactor_id, command_id AS last_command_id, rods_out, boron, fault, safety_system,
        count(*) OVER w AS commands, count(*) FILTER (blocked) OVER w AS blocked_commands,

@@ -1,5 +1,7 @@
 """The layout of a telemetry message and the declared schemas of the input tables."""
 
+# Where ``seq`` alone does not give the order of arrival, rows have this column to go before it.
+ARRIVAL = "arrival"
 COMMAND_ID = "command_id"
 REACTOR = "reactor_id"
 SEQ = "seq"

@@ -4,6 +4,7 @@ Paths go through Hadoop's file system layer, so they can lie wherever streaming
 """
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -84,12 +85,12 @@ class Folder:
         """Whether the child exists."""
         return self._files.exists(self._hadoop_path(self.child(name)))
 
-    def names(self) -> list[str]:
-        """The children that Spark's readers see; none if the folder does not exist yet."""
-        if not self.has(""):
+    def names(self, below: str = "") -> list[str]:
+        """The children that Spark's readers see, of the folder or of a child; none if it is absent."""
+        if not self.has(below):
             return []
-        listing = self._files.listStatus(self._hadoop_path(self.path))
-        names = (status.getPath().getName() for status in listing)
+        listing = self._files.listStatus(self._hadoop_path(self.child(below)))
+        names = (listing[place].getPath().getName() for place in range(len(listing)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def address(self) -> str:
@@ -107,14 +108,33 @@ class Folder:
 
     def add(self, name: str, writer: DataFrameWriter) -> None:
         """Write a child under a hidden name, then reveal it in one step."""
-        draft = self.child(f"_draft-{uuid.uuid4().hex}")
-        writer.save(draft)
+        self.reveal(self.draft(writer), name)
+
+    def draft(self, writer: DataFrameWriter) -> str:
+        """Write a child that readers do not see, and return its name."""
+        name = f"_draft-{uuid.uuid4().hex}"
+        self._added.add(name)
+        writer.save(self.child(name))
+        return name
+
+    def reveal(self, draft: str, name: str) -> None:
+        """Give a draft, or a folder within one, its final name."""
         if self.has(name):
             raise FileExistsError(self.child(name))
-        if not self._files.rename(self._hadoop_path(draft), self._hadoop_path(self.child(name))):
+        source, target = (self._hadoop_path(self.child(child)) for child in (draft, name))
+        if not self._files.rename(source, target):
             raise OSError(f"could not commit {self.child(name)}")
+        self._added.discard(draft)
         self._added.add(name)
 
+    def date_files(self, draft: str) -> None:
+        """Date a draft's files in the order of their names, in which a file stream then takes them."""
+        names = self.names(draft)
+        first_ms = time.time_ns() // 10**6 - len(names)
+        for place, name in enumerate(names):
+            path = self._hadoop_path(self.child(f"{draft}/{name}"))
+            self._files.setTimes(path, first_ms + place, -1)
+
     def discard(self, name: str, at_exit: bool = False) -> None:
         """Remove a child that this very object added. Anything else is left alone."""
         if name not in self._added:

@@ -1,11 +1,16 @@
 """Reading and writing Parquet tables. Schemas are always declared, never inferred."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hotleg.schema import TABLE_SCHEMAS
-from hotleg.session import BATCH_BYTES
+from hotleg.session import BATCH_BYTES, shuffle_partitions
+from hotleg.sources.storage import Folder
 
 DAY = "day"
+_SMALLEST_RANGE_BYTES, _LARGEST_RANGE_BYTES = 2**16, 2**27
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,20 +23,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, in_order: bool = False
-) -> DataFrame:
-    """An input table as a stream that also picks up files added later.
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream, in no order, that also picks up files added later.
 
-    A large table comes in several micro-batches, so that a failure repeats little. But files hold
-    their rows in any order: for a job that needs them ``in_order``, one micro-batch takes all the
-    files that are there, and the job sorts them.
+    A large table comes in several micro-batches, so that a failure repeats little.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if not in_order:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
-    # The file source takes a plain path for a folder; as a pattern it matches a single file too.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return _file_stream(spark, data_dir, name, maxBytesPerTrigger=BATCH_BYTES.of(spark))
+
+
+def stream_in_order(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
+    """An input table as a stream in which the first column rises from one micro-batch to the next.
+
+    Files hold their rows in any order. So a table beyond the size of one micro-batch is first dealt
+    into files of ascending ranges, in the job's ``folder``, which each trigger takes a few of. Rows
+    that were added by the next call are appended there. A job keeps the way that it started with.
+    """
+    job, limit = Folder(spark, folder), BATCH_BYTES.of(spark)
+    size = Folder(spark, table_path(data_dir, name)).size()
+    if not job.has("inbox") and (size <= limit or job.has("checkpoint")):
+        return _file_stream(spark, data_dir, name)
+
+    inbox, rows = Folder(spark, job.child("inbox")), read_table(spark, data_dir, name)
+    inbox.create()
+    position = F.col(rows.columns[0])
+    dealt = spark.read.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
+    (last,) = dealt.agg(F.max(position)).first()
+    unseen = rows if last is None else rows.where(position > last)
+    ranges = math.ceil(size / min(limit, _LARGEST_RANGE_BYTES))
+    ranges = min(ranges, max(shuffle_partitions(spark), size // _SMALLEST_RANGE_BYTES))
+    draft = inbox.draft(unseen.repartitionByRange(ranges, position).write.format("parquet"))
+    inbox.date_files(draft)
+    inbox.reveal(draft, f"{len(inbox.names()):06d}")
+    reader = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", limit)
+    return reader.parquet(inbox.path, recursiveFileLookup=True)
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -50,6 +74,12 @@ def replace_days(rows: DataFrame, path: str) -> DataFrame:
     return _stored(rows, path)
 
 
+def _file_stream(spark: SparkSession, data_dir: str, name: str, **options: int) -> DataFrame:
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options)
+    # The file source takes a plain path for a folder; as a pattern it matches a single file too.
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored if stored.columns == rows.columns else stored.select(*rows.columns)

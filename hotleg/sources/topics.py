@@ -1,7 +1,8 @@
 """Message topics: Kafka, or a folder that stands in for it.
 
-Either way a subscriber gets a stream of ``(seq, msg_key, payload, appended_at)``, in which ``seq``
-orders the messages of a key.
+Either way a subscriber gets a stream of ``(seq, msg_key, payload, appended_at)``. In a folder,
+``seq`` orders all messages. Kafka's offsets order only those of one partition, and a reactor's may
+lie in several, so Kafka's messages also have an ``arrival`` that goes before ``seq``.
 """
 
 import uuid
@@ -12,7 +13,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotleg.schema import SEQ, TABLE_SCHEMAS
+from hotleg.functions.columns import arrival_order
+from hotleg.schema import ARRIVAL, SEQ, TABLE_SCHEMAS
+from hotleg.session import BATCH_BYTES
 from hotleg.sources.storage import Folder
 
 STARTS = ("latest", "earliest")
@@ -22,8 +25,13 @@ _MESSAGE_SCHEMA = TABLE_SCHEMAS["telemetry_messages"]
 class Topic(Protocol):
     """A log of keyed UTF-8 messages."""
 
-    def subscribe(self, spark: SparkSession, consumer_dir: str, start: str = "latest") -> DataFrame:
-        """The topic as a stream. ``start`` counts only the first time that a consumer runs."""
+    def subscribe(
+        self, spark: SparkSession, consumer_dir: str, start: str = "latest", in_order: bool = True
+    ) -> DataFrame:
+        """The topic as a stream. ``start`` counts only the first time that a consumer runs.
+
+        A consumer that does not need the messages ``in_order`` may get a backlog in smaller parts.
+        """
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Append ``(seq, msg_key, payload)`` rows; a failed delivery raises."""
@@ -44,7 +52,9 @@ class FolderTopic:
         Folder(spark, self.path).create()
         return spark.read.schema(_MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
-    def subscribe(self, spark: SparkSession, consumer_dir: str, start: str = "latest") -> DataFrame:
+    def subscribe(
+        self, spark: SparkSession, consumer_dir: str, start: str = "latest", in_order: bool = True
+    ) -> DataFrame:
         """The topic as a stream. Where the consumer first joined is noted in ``consumer_dir``."""
         _check_start(start)
         consumer = Folder(spark, consumer_dir)
@@ -52,9 +62,10 @@ class FolderTopic:
             missed = self.read(spark).where(F.lit(start == "latest"))
             consumer.add("joined_after", missed.agg(F.max(SEQ).alias(SEQ)).write.format("json"))
         (joined_after,) = spark.read.json(consumer.child("joined_after"), f"{SEQ} bigint").first()
-        stream = spark.readStream.schema(_MESSAGE_SCHEMA).parquet(
-            self.path, recursiveFileLookup=True
-        )
+        reader = spark.readStream.schema(_MESSAGE_SCHEMA)
+        if not in_order:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
+        stream = reader.parquet(self.path, recursiveFileLookup=True)
         return stream if joined_after is None else stream.where(F.col(SEQ) > joined_after)
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
@@ -78,7 +89,9 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def subscribe(self, spark: SparkSession, consumer_dir: str, start: str = "latest") -> DataFrame:
+    def subscribe(
+        self, spark: SparkSession, consumer_dir: str, start: str = "latest", in_order: bool = True
+    ) -> DataFrame:
         """The topic as a stream. Its position lies in each query's checkpoint."""
         _check_start(start)
         reader = spark.readStream.format("kafka").options(**self._options())
@@ -115,13 +128,14 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka's records as messages.
 
     An offset is unique only within its partition, so the partition fills the low 16 bits of
-    ``seq``. A key stays in one partition, and so keeps its order.
+    ``seq``. Across partitions the records' times give the order, best those of the broker.
     """
     return records.select(
         (F.shiftleft("offset", 16) + F.col("partition")).alias(SEQ),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
         F.col("timestamp").alias("appended_at"),
+        F.unix_micros("timestamp").alias(ARRIVAL),
     )
 
 
@@ -132,7 +146,7 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     )
     return (
         messages.repartition("msg_key")
-        .sortWithinPartitions(SEQ)
+        .sortWithinPartitions(*arrival_order(messages))
         .select(
             F.col("msg_key").cast("binary").alias("key"),
             F.col("payload").cast("binary").alias("value"),

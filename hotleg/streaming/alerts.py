@@ -8,24 +8,24 @@ reactor that floods a batch is sliced like any heavy key. Per-key state in
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotleg.functions.columns import present
 from hotleg.operators import alerts, trends
-from hotleg.operators.codec import flatten_telemetry
-from hotleg.operators.score_stats import recent_events
+from hotleg.operators.log_lines import event_line, log_events, screen_lines
 from hotleg.operators.series import Series, latest
 from hotleg.plant import SLOPE_ROWS, STANDARD_SIGNALS, STANDARD_SPACING, AlertSpacing, Signal
-from hotleg.schema import REACTOR, SEQ, TIME
+from hotleg.schema import ARRIVAL, REACTOR, SENSOR_TYPES, SEQ, TIME
 from hotleg.sources.storage import cached
 from hotleg.streaming.jobs import StreamJob
-from hotleg.streaming.memory import IS_NEW, after_memory
+from hotleg.streaming.memory import IS_NEW, after_memory, live_readings, to_remember
 from hotleg.streaming.sinks import AppendTable, KeyedTable
 
-_CLOCK = "seq bigint, channel string, reactor_id string, ts_epoch double"
+_CLOCK = "channel string, reactor_id string, ts_epoch double"
 _ALERT = (
-    f"{_CLOCK}, severity string, signal_value double, slope double, eta_s double, breaches string"
+    f"arrival bigint, seq bigint, {_CLOCK}, severity string, signal_value double, slope double, "
+    "eta_s double, breaches string"
 )
 
 
@@ -35,40 +35,67 @@ def trend_alerts(
     signals: Sequence[Signal] = STANDARD_SIGNALS,
     spacing: AlertSpacing = STANDARD_SPACING,
 ) -> StreamJob:
-    """Append rate-limited alerts to the table ``alerts``. Unusable messages are skipped.
+    """Append rate-limited alerts to the table ``alerts``. Unusable messages are skipped."""
+    analyser = LiveAnalyser(messages.sparkSession, folder, signals, spacing)
+
+    def analyse(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            analyser.take(batch, batch_id)
+
+    def news(batch_id: int) -> list[DataFrame]:
+        return [screen_lines(log_events(analyser.feed.read_batches([batch_id])), event_line())]
+
+    def raised() -> DataFrame:
+        return analyser.feed.read().drop(ARRIVAL)
+
+    readings = live_readings(messages, [signal.sensor for signal in signals])
+    return StreamJob(readings, analyse, folder, raised, news=news)
+
+
+class LiveAnalyser:
+    """The analyser's tables in a folder.
 
     ``recent`` remembers each reactor's last readings with the band flags after them, and ``clocks``
-    the last alert on each of its channels.
+    the time of the last alert on each of its channels.
     """
-    spark, sensors = messages.sparkSession, [signal.sensor for signal in signals]
-    latches = alerts.band_latches(signals)
-    readings = trends.usable_readings(flatten_telemetry(messages, sensors), sensors)
-    readings = readings.withColumns(dict.fromkeys(latches, F.lit(None).cast("boolean")))
-    feed = AppendTable(spark, f"{folder}/alerts", _ALERT)
-    recent = KeyedTable(spark, f"{folder}/recent", readings.schema, [SEQ])
-    clocks = KeyedTable(spark, f"{folder}/clocks", _CLOCK, [REACTOR, "channel"])
-    flags = {
-        name: F.when(F.col(IS_NEW), flag).otherwise(F.col(name)) for name, flag in latches.items()
-    }
-
-    def raise_alerts(latched: Series, batch_id: int) -> None:
-        """A channel's last alert goes first: it passes again and so sets the channel's clock."""
-        candidates = alerts.alert_candidates(latched, signals, IS_NEW).where(F.col(IS_NEW))
-        passed = alerts.rate_limit(candidates.prepend(clocks.read(before=batch_id)), spacing)
-        raised = feed.append(passed.where(present(IS_NEW)), batch_id)
-        last = [F.max(SEQ).alias(SEQ), F.max_by(TIME, SEQ).alias(TIME)]
-        clocks.upsert(raised.groupBy(REACTOR, "channel").agg(*last), batch_id)
 
-    def remember(latched: Series, batch_id: int) -> None:
-        held = latched.running(**{name: latest(name) for name in latches})
-        recent.overwrite(recent_events(held.rows, REACTOR, n=SLOPE_ROWS), batch_id)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        signals: Sequence[Signal] = STANDARD_SIGNALS,
+        spacing: AlertSpacing = STANDARD_SPACING,
+    ) -> None:
+        self._signals, self._spacing, self._latches = signals, spacing, alerts.band_latches(signals)
+        remembered = [
+            "reactor_id string, arrival bigint, seq bigint, ts_epoch double",
+            *(f"{signal.sensor} {SENSOR_TYPES[signal.sensor]}" for signal in signals),
+            *(f"{name} boolean" for name in self._latches),
+        ]
+        self.feed = AppendTable(spark, f"{folder}/alerts", _ALERT)
+        self._recent = KeyedTable(spark, f"{folder}/recent", ", ".join(remembered), [SEQ])
+        self._clocks = KeyedTable(spark, f"{folder}/clocks", _CLOCK, [REACTOR, "channel"])
 
-    def analyse(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            rows = after_memory(batch, recent.read(before=batch_id))
-            latched = trends.rate_signals(rows, signals).with_columns(**flags)
-            with cached(latched.rows):
-                raise_alerts(latched, batch_id)
-                remember(latched, batch_id)
+    def take(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Analyse a cached micro-batch of live readings, and return its alerts."""
+        flags = {
+            name: F.when(F.col(IS_NEW), flag).otherwise(F.col(name))
+            for name, flag in self._latches.items()
+        }
+        rows = after_memory(batch, self._recent.read(before=batch_id))
+        latched = trends.rated_readings(rows, self._signals, IS_NEW, *flags).with_columns(**flags)
+        with cached(latched.rows):
+            raised = self._raise_alerts(latched, batch_id)
+            held = latched.running(**{name: latest(name) for name in flags})
+            self._recent.overwrite(to_remember(held.rows, SLOPE_ROWS), batch_id)
+        return raised
 
-    return StreamJob(readings, analyse, folder, feed.read)
+    def _raise_alerts(self, latched: Series, batch_id: int) -> DataFrame:
+        """A channel's last alert goes first: it passes again and so sets the channel's clock."""
+        candidates = alerts.alert_candidates(latched, self._signals, IS_NEW).where(F.col(IS_NEW))
+        primed = candidates.prepend(self._clocks.read(before=batch_id))
+        passed = alerts.rate_limit(primed, self._spacing)
+        raised = self.feed.append(passed.where(present(IS_NEW)), batch_id)
+        clocks = raised.groupBy(REACTOR, "channel").agg(F.max(TIME).alias(TIME))
+        self._clocks.upsert(clocks, batch_id)
+        return raised

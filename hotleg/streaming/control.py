@@ -2,26 +2,32 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotleg.functions.columns import present
 from hotleg.functions.numbers import comparable
 from hotleg.operators import control, settings
-from hotleg.operators.codec import encode_commands, flatten_telemetry
-from hotleg.operators.joins import SALT, for_every_salt, join_near, salted
-from hotleg.operators.score_stats import recent_events
+from hotleg.operators.codec import encode_commands
+from hotleg.operators.joins import join_near
+from hotleg.operators.log_lines import event_line, log_events, screen_lines, status_line
+from hotleg.operators.timeline import placed_readings
 from hotleg.plant import SLOPE_ROWS, STANDARD_POLICY, Policy
-from hotleg.schema import COMMAND_ID, REACTOR, RODS, SEQ, TIME
+from hotleg.schema import ARRIVAL, COMMAND_ID, REACTOR, RODS, SEQ, TIME
 from hotleg.sources.storage import Folder, cached
 from hotleg.sources.topics import Topic
 from hotleg.streaming.jobs import BatchHandler, StreamJob
-from hotleg.streaming.memory import IS_NEW, after_memory
-from hotleg.streaming.sinks import AppendTable, KeyedTable, run_for_state
+from hotleg.streaming.memory import IS_NEW, after_memory, live_readings, to_remember
+from hotleg.streaming.sinks import AppendTable, KeyedTable, day_number, days_of
 
-_COMMAND = (
-    "seq bigint, reactor_id string, ts_epoch double, previous_action string, action string, "
-    "reason string"
+_READING = "seq bigint, reactor_id string, ts_epoch double"
+_REMEMBERED = f"arrival bigint, {_READING}, known_state string, " + ", ".join(
+    f"{name} double" for name in control.CONTROL_SENSORS
+)
+_COMMAND = f"arrival bigint, {_READING}, previous_action string, action string, reason string"
+_STATUS = (
+    f"arrival bigint, {_READING}, phase string, remaining bigint, pressure_mpa double, "
+    "temp_hot_c double, radiation_usvh double, pressure_slope double, temp_slope double"
 )
 _ACTION = (
     "reactor_id string, seq bigint, ts_epoch double, action string, reason string, commands bigint"
@@ -34,8 +40,6 @@ _CONFIRMATION = (
     "command_id bigint, reactor_id string, ts_epoch double, confirmed boolean, "
     "confirming_seq bigint, delay_s double"
 )
-# Streaming joins get no help with skew from Spark, so readings with one timestamp are salted.
-_JOIN_SALTS = 8
 
 
 def safety_controller(
@@ -67,6 +71,29 @@ def current_actions(
     return replace(_controller(messages, folder, policy, upsert), result=table.read)
 
 
+def monitoring_status(
+    messages: DataFrame, folder: str, policy: Policy = STANDARD_POLICY
+) -> StreamJob:
+    """Run the controller and append its warm-up progress and idle readings to the feed ``status``."""
+    controller = LiveController(messages.sparkSession, folder, policy)
+    feed = AppendTable(messages.sparkSession, f"{folder}/status", _STATUS)
+
+    def append(states: DataFrame, batch_id: int) -> None:
+        feed.append(control.status_feed(states, ARRIVAL), batch_id)
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            controller.take(batch, batch_id, on_states=append)
+
+    def news(batch_id: int) -> list[DataFrame]:
+        newest = F.max_by(F.struct("*"), F.struct(ARRIVAL, SEQ)).alias("row")
+        per_reactor = feed.read_batches([batch_id]).groupBy(REACTOR).agg(newest)
+        return [screen_lines(per_reactor.select("row.*"), status_line())]
+
+    readings = live_readings(messages, control.CONTROL_SENSORS)
+    return StreamJob(readings, report, folder, lambda: feed.read().drop(ARRIVAL), news=news)
+
+
 def current_settings(commands: DataFrame, folder: str) -> StreamJob:
     """Merge operators' sparse commands, each once, into the table ``settings`` by reactor."""
     table = KeyedTable(commands.sparkSession, f"{folder}/settings", _SETTINGS, [REACTOR])
@@ -88,33 +115,72 @@ def scram_confirmations(
 ) -> StreamJob:
     """Keep a table that says for each manual shutdown whether the rods were in within ``within_s``.
 
-    A command is listed as unconfirmed at once, and confirmed whenever its reading turns up. The
-    join has no watermark, so neither side can be too late; in return its state holds the shutdown
-    commands and the times of the readings with the rods in.
+    A command is listed as unconfirmed at once, and confirmed whenever its reading turns up. Neither
+    side can be too late, and yet there is no state store: the readings with the rods in are kept in
+    ``drops``, both tables are divided by day, and a micro-batch opens only the days it reaches.
+    """
+    spark, day = commands.sparkSession, day_number(TIME)
+    scrams = settings.manual_scrams(commands).withColumnRenamed("commanded_at", TIME)
+    rods_in = placed_readings(readings).where(comparable(RODS) <= rods_in_pct)
+    both = scrams.unionByName(rods_in.select(SEQ, REACTOR, TIME), allowMissingColumns=True)
+    drops = KeyedTable(spark, f"{folder}/drops", _READING, [SEQ, TIME], day=day)
+    table = KeyedTable(spark, f"{folder}/confirmations", _CONFIRMATION, [COMMAND_ID], day=day)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            drops.upsert(batch.where(present(SEQ)), batch_id)
+            reach_s = within_s + 1
+            days = days_of(batch, *(day_number(F.col(TIME) + s) for s in (-reach_s, 0, reach_s)))
+            span = batch.agg(F.min(TIME) - reach_s, F.max(TIME) + reach_s).first()
+            near = {"where": F.col(TIME).between(*span), "days": days}
+            earlier = table.read(before=batch_id, **near)
+            given = earlier.unionByName(batch.where(present(COMMAND_ID)).drop(SEQ), True)
+            evidence = _evidence(given, drops.read(**near), within_s)
+            table.replace(earlier, _earliest_evidence(given.unionByName(evidence, True)), batch_id)
+
+    return StreamJob(both, merge, folder, table.read)
+
+
+class LiveController:
+    """The controller's tables in a folder.
+
+    Each micro-batch runs through the replay's operators, behind each reactor's last readings.
+    ``recent`` keeps as many of those as the warm-up and the slope need. Each acts as a trigger for
+    the state that it is known to have led to, which is all that the controller must remember.
     """
-    scrams = settings.manual_scrams(commands)
-    drops = readings.where(comparable(RODS) <= rods_in_pct).select(REACTOR, TIME, SEQ)
-    probes = salted(drops, SEQ, _JOIN_SALTS)
-    anchors = for_every_salt(scrams.distinct(), _JOIN_SALTS)
+
+    def __init__(self, spark: SparkSession, folder: str, policy: Policy = STANDARD_POLICY) -> None:
+        self._policy = policy
+        self.log = AppendTable(spark, f"{folder}/commands", _COMMAND)
+        self._recent = KeyedTable(spark, f"{folder}/recent", _REMEMBERED, [SEQ])
+
+    def take(
+        self, batch: DataFrame, batch_id: int, on_states: BatchHandler | None = None
+    ) -> DataFrame:
+        """Decide on a cached micro-batch of live readings, and return its commands."""
+        policy, rows = self._policy, after_memory(batch, self._recent.read(before=batch_id))
+        inputs = control.controller_inputs(rows, policy, IS_NEW, "known_state")
+        trigger = F.coalesce("known_state", control.trigger(policy))
+        states = control.with_states(inputs, [trigger], policy)
+        with cached(states.rows):
+            new = states.where(F.col(IS_NEW))
+            commands = self.log.append(control.state_changes(new).rows, batch_id)
+            if on_states:
+                on_states(new.rows, batch_id)
+            last = to_remember(states.rows, max(policy.warmup_rows, SLOPE_ROWS))
+            self._recent.overwrite(last.withColumn("known_state", F.col("state")), batch_id)
+        return commands
+
+
+def _evidence(commands: DataFrame, drops: DataFrame, within_s: float) -> DataFrame:
+    anchors = commands.select(COMMAND_ID, REACTOR, F.col(TIME).alias("commanded_at")).distinct()
     delay = (F.col(TIME) - F.col("commanded_at")).alias("delay_s")
-    news = (
-        join_near(probes, anchors, "commanded_at", 0, within_s, on=[REACTOR, SALT])
-        .select(*scrams.columns, F.col(SEQ).alias("confirming_seq"), delay)
+    return (
+        join_near(drops, anchors, "commanded_at", 0, within_s)
+        .select(*anchors.columns, F.col(SEQ).alias("confirming_seq"), delay)
         .where(F.col("delay_s").between(0, within_s))
-        .unionByName(scrams, allowMissingColumns=True)
         .withColumnRenamed("commanded_at", TIME)
     )
-    table = KeyedTable(
-        commands.sparkSession, f"{folder}/confirmations", _CONFIRMATION, [COMMAND_ID]
-    )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(_earliest_evidence(batch)) as best:
-            run_for_state(best)
-            earlier = table.read(before=batch_id).join(best, COMMAND_ID, "left_semi")
-            table.upsert(_earliest_evidence(best.unionByName(earlier)), batch_id)
-
-    return StreamJob(news, merge, folder, table.read)
 
 
 def _earliest_evidence(rows: DataFrame) -> DataFrame:
@@ -128,27 +194,17 @@ def _earliest_evidence(rows: DataFrame) -> DataFrame:
 def _controller(
     messages: DataFrame, folder: str, policy: Policy, on_commands: BatchHandler
 ) -> StreamJob:
-    """Each micro-batch runs through the replay's operators, behind each reactor's last readings.
-
-    ``recent`` keeps as many of those as the warm-up and the slope need. Each acts as a trigger for
-    the state that it is known to have led to, which is all that the controller must remember.
-    """
-    spark = messages.sparkSession
-    readings = control.controller_readings(flatten_telemetry(messages, control.CONTROL_SENSORS))
-    readings = readings.withColumn("known_state", F.lit(None).cast("string"))
-    log = AppendTable(spark, f"{folder}/commands", _COMMAND)
-    recent = KeyedTable(spark, f"{folder}/recent", readings.schema, [SEQ])
-    trigger = F.coalesce("known_state", control.trigger(policy))
+    controller = LiveController(messages.sparkSession, folder, policy)
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        remembered = recent.read(before=batch_id)
         with cached(batch):
-            inputs = control.controller_inputs(after_memory(batch, remembered), policy)
-            states = control.with_states(inputs, [trigger], policy)
-            with cached(states.rows):
-                changes = control.state_changes(states.where(F.col(IS_NEW)))
-                on_commands(log.append(changes.rows, batch_id), batch_id)
-                last = recent_events(states.rows, REACTOR, n=max(policy.warmup_rows, SLOPE_ROWS))
-                recent.overwrite(last.withColumn("known_state", F.col("state")), batch_id)
-
-    return StreamJob(readings, decide, folder, log.read)
+            on_commands(controller.take(batch, batch_id), batch_id)
+
+    def news(batch_id: int) -> list[DataFrame]:
+        return [screen_lines(log_events(controller.log.read_batches([batch_id])), event_line())]
+
+    def sent() -> DataFrame:
+        return controller.log.read().drop(ARRIVAL)
+
+    readings = live_readings(messages, control.CONTROL_SENSORS)
+    return StreamJob(readings, decide, folder, sent, news=news)

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotleg.functions.columns import present
+from hotleg.functions.times import DAY_S
 from hotleg.operators import sensor_stats
 from hotleg.operators.codec import decode_telemetry, flatten_telemetry
 from hotleg.schema import REACTOR, SENSORS, SEQ, TIME
 from hotleg.sources.storage import cached
 from hotleg.streaming.jobs import BatchHandler, StreamJob
-from hotleg.streaming.sinks import BATCH_ID, AppendTable, KeyedTable
+from hotleg.streaming.sinks import BATCH_ID, AppendTable, KeyedTable, day_number
 
 _CONTENT = (REACTOR, TIME, *SENSORS)
+_ARRIVALS = f"{BATCH_ID} bigint, first bigint, last bigint"
 
 
 def show_batch(rows: DataFrame, batch_id: int) -> None:
@@ -39,34 +41,38 @@ def first_copies(messages: DataFrame, folder: str, memory_s: int = 3600) -> Stre
     """Pass on only the first of the messages that agree in reactor, time and all sensors.
 
     A copy is recognised if it arrives within ``memory_s`` seconds of the first. The clean table is
-    itself the memory, and a micro-batch reads only the batches that arrived that near to it.
+    itself the memory. ``arrivals`` notes by day when each micro-batch's messages came, so that a
+    later one reads only the batches that arrived that near to it.
     ``dropDuplicatesWithinWatermark`` would keep any one copy of a micro-batch, not the first.
     """
+    spark, second = messages.sparkSession, F.unix_seconds("appended_at")
     decoded = decode_telemetry(messages).where(present(REACTOR, "event_time"))
     readings = decoded.select(SEQ, *_CONTENT, "appended_at")
-    clean = AppendTable(messages.sparkSession, f"{folder}/readings", readings.schema)
-    arrival_span = [F.min(F.unix_seconds("appended_at")), F.max(F.unix_seconds("appended_at"))]
-    stored = clean.read_with_batch_ids().groupBy(BATCH_ID).agg(*arrival_span).collect()
-    arrivals = {batch_id: (first, last) for batch_id, first, last in stored}
+    clean = AppendTable(spark, f"{folder}/readings", readings.schema)
+    arrivals = KeyedTable(
+        spark, f"{folder}/arrivals", _ARRIVALS, [BATCH_ID, "first"], day=day_number("first")
+    )
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy(*_CONTENT).agg(
             F.min(SEQ).alias(SEQ), F.min_by("appended_at", SEQ).alias("appended_at")
         )
+        extent = [F.min(second).alias("first"), F.max(second).alias("last")]
         with cached(batch):
-            start, end = batch.agg(*arrival_span).first()
-            if start is None:
+            first, last = batch.agg(*extent).first()
+            if first is None:
                 return
-            near = [
-                earlier_id
-                for earlier_id, (first, last) in arrivals.items()
-                if first <= end + memory_s and last >= start - memory_s
-            ]
-            if near:
-                seen = clean.read_batches(near).select(F.struct(*_CONTENT).alias("seen"))
+            start, end = first - memory_s, last + memory_s
+            days = [day for day in arrivals.days() if start // DAY_S <= day <= end // DAY_S]
+            near = arrivals.read(before=batch_id, days=days).where(
+                (F.col("first") <= end) & (F.col("last") >= start)
+            )
+            if near_ids := near.agg(F.collect_set(BATCH_ID)).first()[0]:
+                seen = clean.read_batches(near_ids).select(F.struct(*_CONTENT).alias("seen"))
                 firsts = firsts.join(seen, F.struct(*_CONTENT) == F.col("seen"), "left_anti")
             clean.append(firsts, batch_id)
-        arrivals[batch_id] = start, end
+            this_batch = F.lit(batch_id).cast("bigint").alias(BATCH_ID)
+            arrivals.upsert(batch.groupBy(day_number(second)).agg(this_batch, *extent), batch_id)
 
     return StreamJob(readings, append_new, folder, lambda: clean.read().drop("appended_at"))
 

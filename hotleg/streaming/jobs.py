@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -42,7 +42,8 @@ class StreamJob:
     """A stream, what becomes of each micro-batch, and how to read what has been delivered.
 
     A job keeps its checkpoint and its tables together in ``folder``. A job that is built again on
-    the same folder carries on where the last one stopped.
+    the same folder carries on where the last one stopped. ``news`` gives the tables that are worth
+    showing to people after the micro-batch with some id.
     """
 
     rows: DataFrame
@@ -50,6 +51,18 @@ class StreamJob:
     folder: str
     result: Callable[[], DataFrame]
     output_mode: str = "append"
+    news: Callable[[int], Sequence[DataFrame]] | None = None
+
+    def shown(self, rows: int = 20) -> "StreamJob":
+        """The job, printing so many rows of its news after each micro-batch."""
+
+        def handle_and_show(batch: DataFrame, batch_id: int) -> None:
+            self.on_batch(batch, batch_id)
+            print(f"Micro-batch {batch_id}")
+            for table in self.news(batch_id):
+                table.show(rows, truncate=False)
+
+        return replace(self, on_batch=handle_and_show) if self.news else self
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the query. ``trigger`` is as for ``DataStreamWriter.trigger``."""

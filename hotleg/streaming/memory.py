@@ -1,13 +1,35 @@
 """Putting the rows remembered from earlier micro-batches in front of a new one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hotleg.operators.codec import decode_telemetry
+from hotleg.operators.score_stats import recent_events
+from hotleg.schema import ARRIVAL, REACTOR, SEQ, TIME
+
 IS_NEW = "is_new"
+_LONG_AGO = -(2**62)
+
+
+def live_readings(messages: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """Decoded messages with their ``arrival``, which is 0 where ``seq`` alone gives the order."""
+    if ARRIVAL not in messages.columns:
+        messages = messages.withColumn(ARRIVAL, F.lit(0).cast("bigint"))
+    decoded = decode_telemetry(messages, sensors)
+    return decoded.select(REACTOR, ARRIVAL, SEQ, TIME, "event_time", *sensors)
+
+
+def to_remember(rows: DataFrame, n: int) -> DataFrame:
+    """Each reactor's last ``n`` rows, dated back so that they come before any later micro-batch."""
+    placed = rows.withColumn("_position", F.struct(ARRIVAL, SEQ))
+    last = recent_events(placed, REACTOR, n=n, order="_position")
+    return last.withColumn(ARRIVAL, F.col("place") + _LONG_AGO)
 
 
 def after_memory(batch: DataFrame, remembered: DataFrame) -> DataFrame:
-    """Both sets of rows, told apart by ``is_new``."""
+    """Both sets of rows, told apart by ``is_new``. Columns that one of them lacks are null."""
     return batch.withColumn(IS_NEW, F.lit(True)).unionByName(
-        remembered.withColumn(IS_NEW, F.lit(False))
+        remembered.withColumn(IS_NEW, F.lit(False)), allowMissingColumns=True
     )

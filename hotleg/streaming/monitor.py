@@ -21,8 +21,8 @@ def run_monitor(
 ) -> dict[str, DataFrame]:
     """Monitor the topic until an output ends or fails; return what each output has delivered.
 
-    Each output has its own checkpoint below ``folder`` and resumes from it. A failure stops the
-    other outputs and is raised.
+    Each output prints what is new after a trigger. It has its own checkpoint below ``folder`` and
+    resumes from it. A failure stops the other outputs and is raised.
 
     Args:
         mode: ``stream`` gives the output ``display``; ``api`` gives ``scores`` and ``windows``.
@@ -31,7 +31,7 @@ def run_monitor(
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
-    messages = topic.subscribe(spark, f"{folder}/{mode}", start)
+    messages = topic.subscribe(spark, f"{folder}/{mode}", start, in_order=False)
     if mode == "stream":
         jobs = {"display": feeds.display(messages, f"{folder}/display")}
     else:
@@ -41,5 +41,5 @@ def run_monitor(
                 flatten_telemetry(messages, WINDOW_SENSORS), f"{folder}/windows"
             ),
         }
-    run_together(list(jobs.values()), **trigger)
+    run_together([job.shown() for job in jobs.values()], **trigger)
     return {name: job.result() for name, job in jobs.items()}

@@ -1,18 +1,20 @@
 """Risk scoring on the live topic."""
 
+import logging
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotleg.operators import scoring
+from hotleg.operators import score_stats, scoring
 from hotleg.operators.catalogues import score_by_catalogues
 from hotleg.operators.codec import flatten_telemetry
-from hotleg.operators.log_lines import score_line
-from hotleg.operators.score_stats import score_counters
+from hotleg.operators.log_lines import score_line, screen_lines
 from hotleg.plant import STANDARD_RULES, Rule
-from hotleg.schema import HISTORY_SENSORS, REACTOR, SCORED_SENSORS, SEQ
-from hotleg.sources.storage import Folder
+from hotleg.schema import HISTORY_SENSORS, REACTOR, SCORED_SENSORS, SEQ, TIME
+from hotleg.sources.storage import Folder, cached
 from hotleg.streaming.jobs import StreamJob
 from hotleg.streaming.sinks import AppendTable, KeyedTable
 
@@ -20,6 +22,7 @@ _WARNING = (
     "seq bigint, reactor_id string, event_time timestamp, risk_level string, "
     "triggered_rules string, line string"
 )
+_TALLY = "triggered_rules string, score bigint, risk_level string, events bigint, first bigint"
 _CATALOGUE_SCORE = (
     "seq bigint, rule_set string, reactor_id string, score bigint, risk_level string, "
     "triggered_rules string, catalogue_version string"
@@ -54,7 +57,11 @@ def score_history(
         alerts = scoring.route_alerts(history.append(batch, batch_id).where("is_alert"))
         warnings.append(alerts.withColumn("line", score_line()), batch_id)
 
-    return StreamJob(records, record, folder, history.read)
+    def news(batch_id: int) -> list[DataFrame]:
+        routed = scoring.route_alerts(history.read_batches([batch_id]))
+        return [screen_lines(routed.withColumn(TIME, F.unix_seconds("event_time")), score_line())]
+
+    return StreamJob(records, record, folder, history.read, news=news)
 
 
 def running_stats(
@@ -69,7 +76,7 @@ def running_stats(
     """
 
     def tally(rows: DataFrame) -> DataFrame:
-        return score_counters(flatten_telemetry(rows, sensors), rules)
+        return score_stats.score_counters(flatten_telemetry(rows, sensors), rules)
 
     spark, current = messages.sparkSession, tally(messages)
     table = KeyedTable(spark, f"{folder}/figures", current.schema, ["section", "name"])
@@ -81,24 +88,86 @@ def running_stats(
     return StreamJob(current, table.overwrite, folder, published, "complete")
 
 
+def live_report(
+    messages: DataFrame, folder: str, rules: Sequence[Rule] = STANDARD_RULES, n: int = 5
+) -> StreamJob:
+    """After each trigger, publish the whole scoring report as one JSON document in ``reports``.
+
+    Each report appears in one step, so the last by name is always whole. The job remembers only a
+    tally per combination of fired rules and the last ``n`` records.
+    """
+    spark = messages.sparkSession
+    scored = scoring.score_events(flatten_telemetry(messages, SCORED_SENSORS), rules)
+    history = scoring.score_history(scored.withColumn("received_at", F.current_timestamp()))
+    tally = KeyedTable(spark, f"{folder}/tally", _TALLY, ["triggered_rules"])
+    last = KeyedTable(spark, f"{folder}/last", history.schema, [SEQ])
+    reports = Folder(spark, f"{folder}/reports")
+
+    def report_before(batch_id: int) -> DataFrame:
+        return score_stats.digest_report(tally.read(batch_id), last.read(batch_id))
+
+    def publish(batches: int) -> None:
+        if not reports.has(f"{batches:012d}"):
+            document = score_stats.report_document(report_before(batches))
+            reports.add(f"{batches:012d}", document.write.format("text"))
+        reports.discard(f"{batches - 2:012d}")
+
+    def count_in(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            counts, records = score_stats.history_digest(batch, n=n)
+            counts = score_stats.score_tally(counts.unionByName(tally.read(before=batch_id)))
+            tally.overwrite(counts, batch_id)
+            records = records.unionByName(last.read(before=batch_id))
+            last.overwrite(records.orderBy(F.desc(SEQ)).limit(n), batch_id)
+        publish(batch_id + 1)
+
+    if not reports.names():
+        publish(0)
+    return StreamJob(history, count_in, folder, lambda: report_before(int(reports.names()[-1])))
+
+
 def catalogue_scores(
     messages: DataFrame, folder: str, load_catalogues: Callable[[], DataFrame]
 ) -> StreamJob:
     """Score every message against rule catalogues that may be edited while the stream runs.
 
-    The catalogues are loaded anew for each micro-batch. Each score notes ``catalogue_version``, a
-    hash of their content, and every version in use is kept under ``catalogues`` for audits.
+    The catalogues are read once for each micro-batch and copied to ``catalogues``, where every
+    version in use is kept for audits. Scores come from that copy and note its ``catalogue_version``,
+    a hash of its content. While the catalogues are empty or unreadable, as in the middle of a save,
+    the last good version stays in force. Without one the micro-batch fails, and so is not lost.
     """
-    scores = AppendTable(messages.sparkSession, f"{folder}/scores", _CATALOGUE_SCORE)
-    versions = Folder(messages.sparkSession, f"{folder}/catalogues")
+    spark = messages.sparkSession
+    scores = AppendTable(spark, f"{folder}/scores", _CATALOGUE_SCORE)
+    versions, switches = Folder(spark, f"{folder}/catalogues"), Folder(spark, f"{folder}/switches")
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        catalogues = load_catalogues()
-        content = F.coalesce(F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))), F.lit(0))
-        (version,) = catalogues.agg(F.format_string("v%016x", content)).first()
-        if not versions.has(f"catalogue_version={version}"):
-            versions.add(f"catalogue_version={version}", catalogues.write.format("parquet"))
+        if scores.has(batch_id) or batch.isEmpty():
+            return
+        in_force = next((name.split("-")[1] for name in reversed(switches.names())), None)
+        version = _snapshot(load_catalogues, versions) or in_force
+        if version is None:
+            raise RuntimeError("there is no rule catalogue to score with")
+        if version != in_force:
+            switches.create(f"{len(switches.names()):06d}-{version}")
+        catalogues = spark.read.parquet(versions.child(f"catalogue_version={version}"))
         scored = score_by_catalogues(batch, catalogues, [SEQ, REACTOR])
         scores.append(scored.withColumn("catalogue_version", F.lit(version)), batch_id)
 
     return StreamJob(flatten_telemetry(messages), score, folder, scores.read)
+
+
+def _snapshot(load_catalogues: Callable[[], DataFrame], versions: Folder) -> str | None:
+    """Copy the catalogues as they are now and name their version; none if that fails."""
+    try:
+        catalogues = load_catalogues()
+        draft = versions.draft(catalogues.write.format("parquet"))
+    except (OSError, Py4JJavaError, PySparkException) as error:
+        logging.getLogger(__name__).warning("could not load the rule catalogues: %s", error)
+        return None
+    copy = catalogues.sparkSession.read.schema(catalogues.schema).parquet(versions.child(draft))
+    content = F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))
+    (version,) = copy.agg(F.when(F.count("*") > 0, F.format_string("v%016x", content))).first()
+    if version and not versions.has(f"catalogue_version={version}"):
+        versions.reveal(draft, f"catalogue_version={version}")
+    versions.discard(draft)
+    return version

@@ -19,7 +19,7 @@ from hotleg.operators.trends import is_breach
 from hotleg.schema import PRESSURE, REACTOR, TEMPERATURE
 from hotleg.sources.storage import cached
 from hotleg.streaming.jobs import StreamJob
-from hotleg.streaming.sinks import KeyedTable
+from hotleg.streaming.sinks import KeyedTable, day_number, days_of
 
 _ACTIVITY = (
     "msg_key string, first_time timestamp, last_time timestamp, resumed_at timestamp, "
@@ -28,7 +28,11 @@ _ACTIVITY = (
 
 
 def breach_sessions(messages: DataFrame, folder: str, gap_s: float = 30.0) -> StreamJob:
-    """Keep one row in ``sessions`` per burst of a reactor's breaches at most ``gap_s`` apart."""
+    """Keep one row in ``sessions`` per burst of a reactor's breaches at most ``gap_s`` apart.
+
+    A burst is stored in pieces that end at midnight and are joined on reading. So a late breach
+    meets only the pieces of its own reactor and day.
+    """
     readings = flatten_telemetry(messages, [PRESSURE, TEMPERATURE])
     breaches = readings.where(present(REACTOR, "event_time") & is_breach()).select(
         REACTOR,
@@ -44,18 +48,24 @@ def breach_sessions(messages: DataFrame, folder: str, gap_s: float = 30.0) -> St
         "max_pressure": highest("max_pressure"),
         "max_temp_hot": highest("max_temp_hot"),
     }
-    table = KeyedTable(
-        messages.sparkSession, f"{folder}/sessions", breaches.schema, [REACTOR, "first_time"]
-    )
+    day, keys = day_number(F.unix_seconds("first_time")), [REACTOR, "first_time"]
+    table = KeyedTable(messages.sparkSession, f"{folder}/sessions", breaches.schema, keys, day=day)
+    reactor_day = F.concat_ws(" ", day, REACTOR)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            reach = _moment(batch, F.min("first_time")) - F.make_dt_interval(secs=F.lit(gap_s))
-            stored = table.read(before=batch_id, where=F.col("last_time") >= reach)
-            merged = merge_spans(batch.unionByName(stored), REACTOR, gap_s, **folds)
+        with cached(batch.withColumn("reactor_day", reactor_day)) as new:
+            on_days = table.read(before=batch_id, days=days_of(new, day))
+            stored = on_days.withColumn("reactor_day", reactor_day).join(
+                new.select("reactor_day").distinct(), "reactor_day", "left_semi"
+            )
+            spans = new.unionByName(stored)
+            merged = merge_spans(spans, "reactor_day", gap_s, reactor_id=lowest(REACTOR), **folds)
             table.replace(stored, merged.rows, batch_id)
 
-    return StreamJob(breaches, merge, folder, table.read)
+    def bursts() -> DataFrame:
+        return merge_spans(table.read(), REACTOR, gap_s, **folds).to_frame()
+
+    return StreamJob(breaches, merge, folder, bursts)
 
 
 def outages(messages: DataFrame, folder: str, patience_s: float = 10.0) -> StreamJob:

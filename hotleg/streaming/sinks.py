@@ -5,15 +5,30 @@ failure Spark hands the same batch over again; its folder is then either there o
 neither loses nor doubles a row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hotleg.functions.columns import ColumnOrName, column
+from hotleg.functions.numbers import clamp
+from hotleg.functions.times import DAY_S
 from hotleg.sources.storage import Folder
 
 BATCH_ID = "batch_id"
+_DAY = "unix_day"
+_LAST_DAY = 3e6
+
+
+def day_number(epoch: ColumnOrName) -> Column:
+    """The UTC day of an epoch, counted from 1970. Absurd times share the outermost days."""
+    return F.floor(clamp(column(epoch) / DAY_S, _LAST_DAY))
+
+
+def days_of(rows: DataFrame, *days: Column) -> list[int]:
+    """The values that the :func:`day_number` expressions take; the calendar bounds how many."""
+    return [day for (day,) in rows.select(F.explode(F.array(*days))).distinct().collect()]
 
 
 def run_for_state(batch: DataFrame) -> None:
@@ -42,13 +57,9 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self.read_with_batch_ids().drop(BATCH_ID)
-
-    def read_with_batch_ids(self) -> DataFrame:
-        """All rows, each with the ``batch_id`` that wrote it."""
         self._folder.create()
         schema = StructType([*self._schema]).add(BATCH_ID, "long")
-        return self._spark.read.schema(schema).parquet(self._folder.path)
+        return self._spark.read.schema(schema).parquet(self._folder.path).drop(BATCH_ID)
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of these batches only."""
@@ -61,6 +72,9 @@ class KeyedTable:
 
     A micro-batch writes only the rows that it changed. Once ``max_changes`` such folders have
     gathered, they are folded into a new whole copy, so reading does not slow down with age.
+
+    A table that grows with history is divided by ``day``, a :func:`day_number` of its keys. Each day
+    then has copy and changes of its own, and a late row reads and rewrites nothing but its day.
     """
 
     def __init__(
@@ -70,36 +84,42 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         max_changes: int = 256,
+        day: Column | None = None,
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
         self._max_changes = max_changes
+        self._day = day
+
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return not self._folder.has("")
 
-    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
+    def days(self) -> list[int]:
+        """The days of a divided table, in order."""
+        return sorted(int(name.removeprefix(f"{_DAY}=")) for name in self._folder.names())
+
+    def read(
+        self,
+        before: int | None = None,
+        where: Column | None = None,
+        days: Iterable[int] | None = None,
+    ) -> DataFrame:
         """The table now, or as it was ``before`` a batch, which is what that batch must build on.
 
         ``where`` is applied in the scan. It may use any column if the table is written with
-        :meth:`replace`, and only the keys otherwise.
+        :meth:`replace`, and only the keys otherwise. With ``days``, no other day is opened.
         """
-        names = self._current(before)
-        stored = StructType([*self._schema]).add("_version", "long").add("_removed", "boolean")
-        rows = self._spark.read.schema(stored).parquet(*map(self._folder.child, names))
-        if where is not None:
-            rows = rows.where(where)
-        if len(names) > 1:
-            newest = F.max_by(F.struct(*rows.drop(*self._keys).columns), "_version")
-            rows = rows.groupBy(*self._keys).agg(newest.alias("_row")).select(*self._keys, "_row.*")
-        return rows.where(~F.col("_removed")).select(*self._schema.names)
+        if self._day is None:
+            return self._read_parts([""], before, where)
+        wanted = self.days() if days is None else days
+        return self._read_parts([f"{_DAY}={day}/" for day in wanted], before, where)
 
     def overwrite(self, rows: DataFrame, batch_id: int) -> None:
-        """Make these rows the whole table."""
-        self._write(rows, batch_id, "whole", F.lit(False))
-        needed = self._current(batch_id)
-        for name in self._folder.names():
-            if needed and name < needed[0]:
-                self._folder.discard(name)
+        """Make these rows the whole of a table that is not divided."""
+        self._write_whole("", rows, batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert these rows, in place of those with the same keys."""
@@ -112,24 +132,66 @@ class KeyedTable:
         net = votes.groupBy(*columns).agg(F.sum("_vote").alias("_vote"))
         self._change(net.where(F.col("_vote") != 0), batch_id, F.col("_vote") < 0)
 
-    def _change(self, rows: DataFrame, batch_id: int, is_removed: Column) -> None:
-        self._write(rows, batch_id, "changes", is_removed)
-        if len(self._current(None)) > self._max_changes:
-            self.overwrite(self.read(), batch_id)
+    def _read_parts(self, parts: list[str], before: int | None, where: Column | None) -> DataFrame:
+        layers = [self._current(part, before) for part in parts]
+        rows = self._scan([names[0] for names in layers if len(names) == 1], where)
+        # Only the parts with changes need a shuffle to find the newest version of each row.
+        if changed := [name for names in layers if len(names) > 1 for name in names]:
+            newest = F.max_by(F.struct(*rows.columns), "_version").alias("_row")
+            versions = self._scan(changed, where)
+            rows = rows.union(versions.groupBy(*self._keys).agg(newest).select("_row.*"))
+        return rows.where(~F.col("_removed")).select(*self._schema.names)
 
-    def _write(self, rows: DataFrame, batch_id: int, kind: str, is_removed: Column) -> None:
-        name = f"{batch_id:012d}-{kind}"
+    def _scan(self, names: Sequence[str], where: Column | None) -> DataFrame:
+        stored = StructType([*self._schema]).add("_version", "long").add("_removed", "boolean")
+        rows = self._spark.read.schema(stored).parquet(*map(self._folder.child, names))
+        return rows if where is None else rows.where(where)
+
+    def _change(self, rows: DataFrame, batch_id: int, is_removed: Column) -> None:
+        marked, name = self._marked(rows, batch_id, is_removed), f"{batch_id:012d}-changes"
+        if self._day is None:
+            parts = [""]
+            self._write(name, marked)
+        else:
+            parts = self._write_by_day(name, marked)
+        for part in parts if batch_id >= self._max_changes else []:
+            if len(self._current(part, None)) > self._max_changes:
+                self._write_whole(part, self._read_parts([part], None, None), batch_id)
+
+    def _write_whole(self, part: str, rows: DataFrame, batch_id: int) -> None:
+        self._write(f"{part}{batch_id:012d}-whole", self._marked(rows, batch_id, F.lit(False)))
+        needed = self._current(part, batch_id)
+        for name in self._folder.names(part):
+            if needed and part + name < needed[0]:
+                self._folder.discard(part + name)
+
+    def _write(self, name: str, marked: DataFrame) -> None:
         if self._folder.has(name):
-            run_for_state(rows)
-            return
+            run_for_state(marked)
+        else:
+            self._folder.add(name, marked.write.format("parquet"))
+
+    def _write_by_day(self, name: str, marked: DataFrame) -> list[str]:
+        """Write all days at once, and hand each its share unless an earlier attempt has."""
+        dated = marked.withColumn(_DAY, self._day).hint("rebalance", _DAY)
+        draft = self._folder.draft(dated.write.format("parquet").partitionBy(_DAY))
+        parts = [f"{day}/" for day in self._folder.names(draft)]
+        for part in parts:
+            if not self._folder.has(part + name):
+                self._folder.create(part)
+                self._folder.reveal(f"{draft}/{part}", part + name)
+        self._folder.discard(draft)
+        return parts
+
+    def _marked(self, rows: DataFrame, batch_id: int, is_removed: Column) -> DataFrame:
         version = F.lit(2 * batch_id).cast("bigint") + (~is_removed).cast("int")
-        marked = rows.select(
+        return rows.select(
             *self._schema.names, version.alias("_version"), is_removed.alias("_removed")
         )
-        self._folder.add(name, marked.write.format("parquet"))
 
-    def _current(self, before: int | None) -> list[str]:
-        """The last whole copy and the changes after it."""
-        names = [name for name in self._folder.names() if before is None or name < f"{before:012d}"]
+    def _current(self, part: str, before: int | None) -> list[str]:
+        """The last whole copy of a part of the table, and the changes after it."""
+        names = self._folder.names(part)
+        names = [name for name in names if before is None or name < f"{before:012d}"]
         wholes = [place for place, name in enumerate(names) if name.endswith("whole")]
-        return names[max(wholes, default=0) :]
+        return [part + name for name in names[max(wholes, default=0) :]]

@@ -1,14 +1,17 @@
 """Window statistics on live readings."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hotleg.functions.columns import all_of, named
 from hotleg.operators import windows
 from hotleg.operators.codec import flatten_telemetry
 from hotleg.operators.fleet import attach_sites
 from hotleg.operators.scoring import score_events
-from hotleg.schema import REACTOR, SCORED_SENSORS
+from hotleg.schema import SCORED_SENSORS
+from hotleg.sources.storage import cached
 from hotleg.streaming.jobs import StreamJob
-from hotleg.streaming.sinks import AppendTable, KeyedTable, run_for_state
+from hotleg.streaming.sinks import AppendTable, KeyedTable, day_number, days_of, run_for_state
 
 ALLOWED_LATENESS = "5 seconds"
 
@@ -31,11 +34,10 @@ def window_table(
         mode: ``update`` writes the windows that a micro-batch changed, and ``complete`` writes all
             of them; either way the whole table is current after each trigger. ``append`` writes
             each window once, when its lateness has passed, and then forgets it.
-        lateness: without it a reading revises its window however late it is, and every window
-            stays in the state store. ``complete`` keeps late readings in any case.
+        lateness: without it a reading revises its window however late it is. ``update`` then needs
+            no state store. ``complete`` keeps late readings, and every window's state, in any case.
     """
-    stats = windows.window_stats(with_lateness(readings, lateness), duration)
-    return _windows_job(stats, REACTOR, folder, mode)
+    return _windows_job(readings, windows.reactor_figures(duration), folder, mode, lateness)
 
 
 def site_risk(
@@ -47,13 +49,57 @@ def site_risk(
 ) -> StreamJob:
     """Follow each site's risk in sliding windows. The options are those of :func:`window_table`."""
     scored = attach_sites(score_events(flatten_telemetry(messages, SCORED_SENSORS)), register)
-    return _windows_job(
-        windows.sliding_risk(with_lateness(scored, lateness), "site"), "site", folder, mode
-    )
+    return _windows_job(scored, windows.risk_figures("site"), folder, mode, lateness)
 
 
-def _windows_job(stats: DataFrame, by: str, folder: str, mode: str) -> StreamJob:
-    spark, path = stats.sparkSession, f"{folder}/windows"
+class RevisedWindows:
+    """A table of windows, divided by day, that a row revises however late it comes.
+
+    The table holds the partial results beside the measures. A micro-batch adds its own to those of
+    the windows it touches, and reads no other day.
+    """
+
+    def __init__(self, rows: DataFrame, figures: windows.WindowFigures, path: str) -> None:
+        self._figures, self._day = figures, day_number(F.unix_seconds("window_start"))
+        schema = self._stored(figures.partial(rows)).schema
+        self._table = KeyedTable(rows.sparkSession, path, schema, figures.keys, day=self._day)
+
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge a micro-batch in."""
+        partial, keys = self._figures.partial(batch), self._figures.keys
+        if self._table.is_new():
+            self._table.upsert(self._stored(partial), batch_id)
+            return
+        with cached(partial):
+            near = self._table.read(before=batch_id, days=days_of(partial, self._day))
+            is_same = all_of(near[key].eqNullSafe(partial[key]) for key in keys)
+            earlier = near.join(partial, is_same, "left_semi").select(*keys, "parts.*")
+            merged = self._figures.merged(partial.unionByName(earlier))
+            self._table.upsert(self._stored(merged), batch_id)
+
+    def read(self) -> DataFrame:
+        """The measures of all windows."""
+        return self._table.read().drop("parts")
+
+    def news(self, batch_id: int) -> list[DataFrame]:
+        """The table's latest day, newest windows first."""
+        latest = self._table.read(days=self._table.days()[-1:]).drop("parts")
+        return [latest.orderBy(F.desc("window_start"), self._figures.by)]
+
+    def _stored(self, partial: DataFrame) -> DataFrame:
+        parts = F.struct(*self._figures.parts).alias("parts")
+        return partial.select(*self._figures.keys, *named(self._figures.measures), parts)
+
+
+def _windows_job(
+    rows: DataFrame, figures: windows.WindowFigures, folder: str, mode: str, lateness: str | None
+) -> StreamJob:
+    spark, path = rows.sparkSession, f"{folder}/windows"
+    if mode == "update" and lateness is None:
+        revised = RevisedWindows(rows, figures, path)
+        return StreamJob(rows, revised.take, folder, revised.read, news=revised.news)
+
+    stats = figures.of(with_lateness(rows, lateness))
     if mode == "append":
         closed = AppendTable(spark, path, stats.schema)
 
@@ -63,7 +109,9 @@ def _windows_job(stats: DataFrame, by: str, folder: str, mode: str) -> StreamJob
             closed.append(batch, batch_id)
 
         return StreamJob(stats, append, folder, closed.read, mode)
-    table = KeyedTable(spark, path, stats.schema, [by, "window_start"])
-    return StreamJob(
-        stats, table.overwrite if mode == "complete" else table.upsert, folder, table.read, mode
-    )
+    if mode == "complete":
+        table = KeyedTable(spark, path, stats.schema, figures.keys)
+        return StreamJob(stats, table.overwrite, folder, table.read, mode)
+    day = day_number(F.unix_seconds("window_start"))
+    table = KeyedTable(spark, path, stats.schema, figures.keys, day=day)
+    return StreamJob(stats, table.upsert, folder, table.read, mode)

@@ -6,9 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from hotleg.session import build_session
+from hotleg.session import build_session, session_settings
 from tests.odd_fleet import write_odd_fleet
-from tests.support import LARGE_SCALE, session_settings
+from tests.support import LARGE_SCALE
 
 
 @pytest.fixture(scope="session")

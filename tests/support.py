@@ -53,18 +53,6 @@ def new_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSes
     return session
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change settings of the session for the length of a ``with`` block."""
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 @contextmanager
 def side_by_side(
     request: pytest.FixtureRequest, check: Callable[..., None]

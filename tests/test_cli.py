@@ -26,7 +26,7 @@ def test_a_result_is_shown_and_saved(spark, odd_dir, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/levels").count() == 4
 
 
-def test_the_controller_follows_a_topic(spark, tmp_path):
+def test_the_controller_follows_a_topic(spark, tmp_path, capsys):
     telemetry, commands = FolderTopic(f"{tmp_path}/telemetry"), FolderTopic(f"{tmp_path}/commands")
     telemetry.publish(encode_telemetry(readings(spark, 16, flow_pct=5.0)))
     cli.main(
@@ -41,6 +41,7 @@ def test_the_controller_follows_a_topic(spark, tmp_path):
         ]
     )
     assert tuples(commands.read(spark), "payload") == [('{"safety_system":"SCRAM"}',)]
+    assert "00:00:15 UNIT-0 Safety command | SCRAM" in capsys.readouterr().out
 
 
 def test_an_unknown_mode_is_refused(tmp_path):

@@ -135,3 +135,16 @@ def test_degenerate_fleets_have_regimes_but_no_anomaly_scores(spark, tmp_path, f
     assert (
         tuples(models.operating_regimes(spark, data_dir), F.round("distance", 9)) == [(0,)] * count
     )
+
+
+def test_estimated_sensors_beat_their_means_on_held_out_days(spark, sample_dir, tmp_path):
+    rows = models.missing_sensor_estimates(spark, sample_dir, str(tmp_path)).toPandas()
+    assert np.isfinite(rows.estimate).all() and rows.actual.isna().any()
+    report = spark.read.json(f"{tmp_path}/report").toPandas()
+    assert len(report) == 6 and (report.model_error / report.constant_error).mean() <= 0.3, report
+
+
+def test_without_training_days_nothing_is_estimated(spark, tmp_path):
+    data_dir = write_tables(tmp_path, readings=reading_rows(1, ts_epoch=TEST_DAY))
+    estimated = models.missing_sensor_estimates(spark, data_dir)
+    assert tuples(estimated, "estimate") == [(None,)] * 6

@@ -65,3 +65,8 @@ def test_heavy_keys_are_shuffled_by_slice(plan_of, large_scale_plans, job):
     plan = plan_of(job)
     assert re.search(r"hashpartitioning\(reactor_id#\d+, _slice", plan)
     assert not re.search("SinglePartition|Cartesian|NestedLoop|SortMergeJoin", plan)
+
+
+def test_the_limits_reach_the_scan(plan_of):
+    pushed = re.search(r"PushedFilters: .*", plan_of(trends.limit_breaches))[0]
+    assert "LessThanOrEqual(pressure_mpa,13.0)" in pushed

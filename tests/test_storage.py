@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from hotleg.operators.codec import decode_telemetry, encode_telemetry
 from hotleg.sources import archive as archive_module
@@ -58,6 +59,19 @@ def test_a_keyed_table_folds_its_changes_and_keeps_the_last_version(spark, tmp_p
     assert len(list(tmp_path.iterdir())) <= 4
 
 
+def test_a_late_row_reads_and_folds_only_its_own_day(spark, tmp_path):
+    schema = "day bigint, value int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["day"], max_changes=2, day=F.col("day"))
+    table.upsert(spark.createDataFrame([(1, 0), (2, 0)], schema), 0)
+    other_day = data_files(tmp_path / "unix_day=2")
+    for batch_id in (1, 2, 2, 3, 4):
+        table.upsert(spark.createDataFrame([(1, batch_id)], schema), batch_id)
+    assert data_files(tmp_path / "unix_day=2") == other_day
+    assert ["unix_day=1/" in file for file in table.read(days=[1]).inputFiles()] == [True]
+    assert tuples(table.read()) == [(1, 4), (2, 0)]
+    assert tuples(table.read(before=4, days=[1, 7])) == [(1, 3)]
+
+
 def test_replaced_rows_do_not_come_back_behind_a_filter(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     for batch_id, rows in enumerate([[("a", 1), ("b", 1), ("c", 1)], [("a", 9), ("c", 1)]]):

@@ -1,18 +1,22 @@
 """Every streaming job delivers the same whatever the batch cuts, stops and replayed batches."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from hotleg.functions.times import event_time
 from hotleg.operators.codec import flatten_telemetry
+from hotleg.operators.score_stats import flat_report
 from hotleg.plans import ingest_sql, reports_sql, streams, streams_sql
 from hotleg.session import BATCH_BYTES
 from hotleg.sources.tables import read_table, stream_table
 from hotleg.sources.topics import FolderTopic
 from hotleg.streaming import alerts, control, feeds, scores, sessions, windows
+from hotleg.streaming.operator_log import operator_log
 from tests.statements import STATEMENTS
 from tests.support import (
     LARGE_SCALE,
@@ -50,7 +54,24 @@ class Plant:
             pq.write_table(part, self._inbox / f"{name}.parquet" / f"{start}.parquet")
 
 
+def seen_through(view, job):
+    return replace(job, result=lambda: view(job.result()))
+
+
+def fixed_wording(log):
+    return log.withColumn("message", F.when(F.col("channel") == "SCORE", F.col("message")))
+
+
 JOBS = {
+    "log": (
+        lambda p: seen_through(fixed_wording, operator_log(p.messages, p.out)),
+        streams_sql.TOPIC_LOG,
+    ),
+    "report": (
+        lambda p: seen_through(flat_report, scores.live_report(p.messages, p.out)),
+        streams_sql.TOPIC_REPORT,
+    ),
+    "status": (lambda p: control.monitoring_status(p.messages, p.out), streams_sql.TOPIC_STATUS),
     "display": (lambda p: feeds.display(p.messages, p.out), ingest_sql.DECODED_MESSAGES),
     "first copies": (lambda p: feeds.first_copies(p.messages, p.out), streams_sql.FIRST_COPIES),
     "latest values": (lambda p: feeds.latest_values(p.readings, p.out), streams_sql.LATEST_VALUES),
@@ -129,12 +150,20 @@ def unordered_runs(request, spark, odd_dir, tmp_path_factory):
     for name in STREAMED:
         (root / f"{name}.parquet").mkdir()
         table = pq.read_table(f"{odd_dir}/{name}.parquet")
-        for number, half in enumerate((table[: len(table) // 2], table[len(table) // 2 :])):
+        for number, half in enumerate((table[1::2], table[::2])):
             pq.write_table(half, root / f"{name}.parquet" / f"{number}.parquet")
 
     def run(job):
-        session, out = new_session(spark, {BATCH_BYTES.setting: 1}), root / job.__name__
-        assert_same_rows(job(session, str(root), str(out)), run_sql(STATEMENTS[job], odd_dir))
+        settings = {BATCH_BYTES.setting: 1, "spark.sql.session.timeZone": "UTC"}
+        session, out = new_session(spark, settings), root / job.__name__
+        delivered, expected = job(session, str(root), str(out)), run_sql(STATEMENTS[job], odd_dir)
+        if job is streams.stream_closed_windows:
+            # A late reading may or may not count, so the windows that have one are left aside.
+            late = run_sql(streams_sql.WINDOWS_WITH_LATE_ROWS, odd_dir)["second"].to_pylist()
+            is_sure = ~F.unix_seconds("window_start").isin(late)
+            expected = session.createDataFrame(expected, delivered.schema).where(is_sure)
+            delivered = delivered.where(is_sure)
+        assert_same_rows(delivered, expected)
         assert (out / "checkpoint" / "commits" / "1").exists()
 
     with side_by_side(request, run) as outcomes:
@@ -148,6 +177,13 @@ def unordered_runs(request, spark, odd_dir, tmp_path_factory):
         streams.stream_latest_values,
         streams.stream_breach_sessions,
         streams.stream_scram_confirmation,
+        streams.stream_trend_alerts,
+        streams.stream_safety_controller,
+        streams.stream_current_action,
+        streams.stream_current_settings,
+        streams.stream_deduplicate,
+        streams.stream_closed_windows,
+        streams.stream_silent_reactors,
     ],
 )
 def test_files_may_come_in_any_order(request, unordered_runs, job):

@@ -8,14 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from hotleg.operators.alerts import trend_alerts
 from hotleg.operators.codec import encode_telemetry, flatten_telemetry
 from hotleg.operators.windows import window_stats
 from hotleg.plans import streams, streams_sql
 from hotleg.sources import topics
 from hotleg.sources.topics import FolderTopic
-from hotleg.streaming import control, feeds, scores, sessions, windows
+from hotleg.streaming import alerts, control, feeds, scores, sessions, windows
 from hotleg.streaming.jobs import for_each_batch, run_together
 from hotleg.streaming.monitor import run_monitor
+from hotleg.streaming.operator_log import operator_log
 from tests.support import START, assert_same_rows, crashing, frame, readings, run_sql, tuples
 
 
@@ -162,6 +164,90 @@ def test_a_running_stream_picks_up_an_edited_catalogue(spark, sender):
     assert tuples(kept, "points", "catalogue_version") == [(10, versions[0]), (50, versions[1])]
 
 
+def test_an_edit_in_mid_batch_neither_loses_nor_mislabels_scores(spark, sender, tmp_path):
+    reads = tmp_path / "reads"
+    reads.mkdir()
+
+    def edited_on_every_read(batches):
+        (reads / str(len(list(reads.iterdir())))).touch()
+        for rules in batches:
+            yield rules.assign(points=10 * len(list(reads.iterdir())))
+
+    rule = {"rule_no": 1, "rule_set": "own", "rule_id": "ANY", "conditions": [("flow_pct", ">", 0)]}
+    rules = frame(spark, "risk_rules", [rule]).coalesce(1)
+    loads = [
+        lambda: rules.limit(0),
+        lambda: rules.mapInPandas(edited_on_every_read, rules.schema),
+        lambda: rules.limit(0),
+        lambda: spark.read.parquet(f"{tmp_path}/being-replaced"),
+    ]
+    sender.send([0])
+    with pytest.raises(StreamingQueryException, match="no rule catalogue"):
+        scores.catalogue_scores(sender.messages, sender.out, loads[0]).catch_up()
+    for load in loads[1:]:
+        sender.send([0])
+        scored = scores.catalogue_scores(sender.messages, sender.out, load).catch_up()
+    (kept,) = tuples(spark.read.parquet(f"{sender.out}/catalogues"), "points", "catalogue_version")
+    assert tuples(scored, "score", "catalogue_version") == [kept] * 4
+
+
+def test_windows_that_take_any_lateness_keep_no_state(sender):
+    sender.send([0, 86_400 * 90])
+    job = windows.window_table(flatten_telemetry(sender.messages), sender.out)
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators and job.result().count() == 2
+
+
+def test_a_reactor_that_changes_partition_is_followed_in_order(spark, tmp_path):
+    states = readings(
+        spark, flow_pct=[100.0] * 20 + [10.0] * 5, pressure_mpa=[15.07] * 22 + [14.8, 14.5, 14.2]
+    )
+    has_moved = F.col("seq") > 20
+    records = encode_telemetry(states).select(
+        F.col("msg_key").cast("binary").alias("key"),
+        F.col("payload").cast("binary").alias("value"),
+        has_moved.cast("int").alias("partition"),
+        F.when(has_moved, F.col("seq") - 21).otherwise(F.col("seq") + 1000).alias("offset"),
+        F.timestamp_seconds(F.col("seq") + START).alias("timestamp"),
+    )
+    (tmp_path / "log").mkdir()
+    stream = spark.readStream.schema(records.schema).parquet(f"{tmp_path}/log")
+    messages = topics.from_kafka_records(stream)
+    jobs = [
+        control.current_actions(messages, f"{tmp_path}/control"),
+        alerts.trend_alerts(messages, f"{tmp_path}/alerts"),
+    ]
+    for part in ("offset BETWEEN 1001 AND 1018", "offset NOT BETWEEN 1001 AND 1018"):
+        records.where(part).write.parquet(f"{tmp_path}/log", mode="append")
+        run_together(jobs, availableNow=True)
+    assert tuples(jobs[0].result(), "action", F.col("ts_epoch") - START) == [("SCRAM", 20)]
+    assert_same_rows(jobs[1].result().drop("seq"), trend_alerts(states).drop("seq"))
+
+
+def test_the_live_log_is_shown_and_written_as_text(spark, sender, capsys):
+    sender.send(range(16), flow_pct=10.0)
+    operator_log(sender.messages, sender.out).shown().catch_up()
+    shown = capsys.readouterr().out
+    assert "Safety command | SCRAM | COOLING_LOST" in shown and "avg_pressure" in shown
+    lines = [line.split() for (line,) in spark.read.text(f"{sender.out}/log/*").collect()]
+    assert [int(words[1]) for words in lines] == list(range(1, len(lines) + 1))
+    assert [words[3] for words in lines[-2:]] == ["COMMAND", "SCORE"]
+
+
+def test_the_live_report_is_published_from_the_start(spark, sender):
+    job = scores.live_report(sender.messages, sender.out)
+    sender.send(range(7), flow_pct=10.0)
+    job.catch_up()
+    empty, full = (
+        json.loads(spark.read.text(f"{sender.out}/reports/{number:012d}").first().value)
+        for number in (0, 1)
+    )
+    assert empty["total_events"] == 0 and empty["message"]
+    assert full["top_triggered_rules"] == [{"rule": "FLOW_CRITICAL_LOW", "count": 7}]
+    assert [record["seq"] for record in full["recent_events"]] == [2, 3, 4, 5, 6]
+
+
 def test_the_monitor_joins_at_the_end_of_the_topic_once(spark, sender):
     sender.send([0, 1])
     assert run_monitor(spark, sender.topic, sender.out, availableNow=True)["display"].isEmpty()
