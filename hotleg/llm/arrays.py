@@ -15,8 +15,8 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the ``len(texts) + 1`` bounds between them."""
     is_wide = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
     _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64 if is_wide else np.int32, texts.offset + len(texts) + 1)
-    bounds = bounds[texts.offset :].astype(np.int64)
+    width, stop = np.int64 if is_wide else np.int32, texts.offset + len(texts) + 1
+    bounds = np.frombuffer(offsets, width, stop)[texts.offset :].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 

@@ -75,7 +75,8 @@ class PieceEncoder:
             self._known, self._known_bytes = {}, 0
         self._learn(set(chain.from_iterable(texts)).difference(self._known))
         packed = [b"".join(map(self._known.__getitem__, pieces)) for pieces in texts]
-        return np.frombuffer(b"".join(packed), np.int32), np.array([len(ids) // 4 for ids in packed])
+        sizes = np.array([len(ids) // 4 for ids in packed])
+        return np.frombuffer(b"".join(packed), np.int32), sizes
 
     def _learn(self, pieces: Iterable[str]) -> None:
         short: dict[str, bytes] = {}
@@ -119,8 +120,8 @@ class PieceEncoder:
         nexts = np.minimum(places + 1, len(tokens) - 1)
         pairs = tokens[places] << 32 | tokens[nexts]
         found = np.searchsorted(self._pairs, pairs)
-        merges = (self._pairs[found] == pairs) & (owners[places] == owners[nexts]) & (nexts > places)
-        return np.where(merges, self._merged[found], _NO_MERGE)
+        has_next = (nexts > places) & (owners[places] == owners[nexts])
+        return np.where(has_next & (self._pairs[found] == pairs), self._merged[found], _NO_MERGE)
 
     def _merge_long(self, piece: bytes) -> list[int]:
         """The ids of one piece of any length, with a heap of the merges on offer."""

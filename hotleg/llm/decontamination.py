@@ -56,9 +56,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     size, windows = items.agg(F.count("*"), F.collect_set("window")).first()
     bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(items, size))
 
-    seeds = text_function(partial(_likely_seeds, windows=windows or [window], bitmap=bitmap), _SEEDED)
-    scanned = docs.select(identity(), seeds(whole_text()).alias("all")).select(IDENTITY, "all.*")
-    scanned = staged(scanned)
+    sift = partial(_likely_seeds, windows=windows or [window], bitmap=bitmap)
+    seeds = text_function(sift, _SEEDED)(whole_text()).alias("all")
+    scanned = staged(docs.select(identity(), seeds).select(IDENTITY, "all.*"))
     hits = _extended_hits(scanned.select(IDENTITY, F.inline("seeds")), items, size)
     found = hits.groupBy(IDENTITY).agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("words")))).alias("hit_words"),

@@ -72,8 +72,8 @@ def gradients(weights: Weights, symbols: np.ndarray, labels: np.ndarray) -> Weig
     found = Weights(*map(np.zeros_like, weights))
     for way in (0, 1):
         found.outputs[way] = np.tensordot(errors, states[way], 2)
-        state_errors = _in_order(np.tensordot(errors, weights.outputs[way], (0, 0)), way)
-        input_errors, found.recurrent[way] = _unroll(weights.recurrent[way], steps[way], state_errors)
+        of_states = _in_order(np.tensordot(errors, weights.outputs[way], (0, 0)), way)
+        input_errors, found.recurrent[way] = _unroll(weights.recurrent[way], steps[way], of_states)
         seen, places = np.unique(_in_order(symbols, way), return_inverse=True)
         one_hot = np.eye(len(seen), dtype=errors.dtype)[places.ravel()]
         found.inputs[way][:, seen] = one_hot.T @ input_errors.reshape(3, symbols.size, -1)
@@ -130,9 +130,7 @@ def _states(steps: Iterator[_Step] | list[_Step], way: int) -> np.ndarray:
 
 
 def _softmax(weights: Weights, states: list[np.ndarray], symbols: np.ndarray) -> np.ndarray:
-    logits = sum(
-        outputs @ state.reshape(symbols.size, -1).T for outputs, state in zip(weights.outputs, states)
-    )
+    logits = sum(weights.outputs[way] @ states[way].reshape(symbols.size, -1).T for way in (0, 1))
     odds = np.exp(logits - logits.max(axis=0)).reshape(-1, *symbols.shape)
     return odds * ((symbols != PADDING) / odds.sum(axis=0))
 

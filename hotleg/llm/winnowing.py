@@ -66,7 +66,8 @@ def byte_anchors(data: np.ndarray, bounds: np.ndarray, window: int, gram: int) -
     opens = opens_run(least)
     cuts = np.diff(bounds) // _LONGEST_RUN + 1
     opens[np.repeat(bounds[:-1], cuts) + ranges_of(0, cuts) * _LONGEST_RUN] = True
-    past_anchor = np.append(np.flatnonzero(hashes[: len(data)] == least[: len(data)]) + 1, len(data))
+    starts_with_anchor = hashes[: len(data)] == least[: len(data)]
+    past_anchor = np.append(np.flatnonzero(starts_with_anchor) + 1, len(data))
     opens[past_anchor[np.searchsorted(past_anchor[:-1], np.flatnonzero(opens), "right")]] = True
     texts, starts, ends = _runs(opens, bounds, window)
     return Anchors(least[starts].view(np.int64), texts, starts, ends)

@@ -38,8 +38,10 @@ def patchwork(seed: int, count: int) -> list[Document]:
         shared = " ".join(draw.choice(passages)[start : start + draw.randint(3, 40)])
         return draw.choice([shared, shared, prose(draw.getrandbits(32), draw.randint(1, 20))])
 
-    ids = draw.sample(range(-20, 10 * count), count)
-    return [(id_, draw.choice(" \n").join(patch() for _ in range(draw.randint(1, 5)))) for id_ in ids]
+    return [
+        (doc_id, draw.choice(" \n").join(patch() for _ in range(draw.randint(1, 5))))
+        for doc_id in draw.sample(range(-20, 10 * count), count)
+    ]
 
 
 def odd_documents() -> list[Document]:

@@ -24,7 +24,7 @@ def expected(rows):
 @pytest.mark.parametrize("ranges", [1, 13])
 def test_groups_match_however_the_splitters_cut_them(spark, ranges):
     opening = "the same long opening line of many documents "
-    rows = odd_documents() + [(number, f"one\t{' ' * (number % 3)}text") for number in range(5, 200)]
+    rows = odd_documents() + [(n, f"one\t{' ' * (n % 3)}text") for n in range(5, 200)]
     rows += [(200 + number, opening + prose(number % 150, 5)) for number in range(300)]
     found = find_copies(documents(spark, rows), ranges).drop("identity")
     assert Counter(map(tuple, found.collect())) == expected(rows)

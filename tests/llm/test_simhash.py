@@ -67,7 +67,7 @@ def test_some_mask_avoids_any_three_bits(buckets):
 
 
 def test_one_whole_row_of_each_group_stays(spark):
-    rows = [(2, "A b c d"), (2, "A b c d"), (5, "a B c\nd"), (None, "other words"), (7, None), (8, "")]
+    rows = [(2, "A b c d"), (2, "A b c d"), (5, "a B c\nd"), (None, "other"), (7, None), (8, "")]
     docs = documents(spark, rows)
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns

@@ -24,8 +24,9 @@ def vocabulary():
 
 
 def library_encoder(ranks):
-    known = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return known.encode_ordinary
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 @pytest.mark.parametrize("sizes", [(), (37, 5)])
