@@ -13,7 +13,7 @@ from hotleg.operators.series import Series, latest
 from hotleg.operators.timeline import placed_readings
 from hotleg.schema import REACTOR, SCORED_SENSORS, SENSORS, SEQ
 
-# No real value comes near this. Absurd ones are cut down to it, so that sums of squares stay finite.
+# No real value comes near this. Absurd ones are cut down to it, so that their squares add up.
 _LARGEST_VALUE = 1e6
 
 

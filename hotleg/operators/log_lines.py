@@ -92,8 +92,9 @@ def screen_lines(rows: DataFrame, message: Column) -> DataFrame:
 
 def log_events(*alerts_or_commands: DataFrame) -> DataFrame:
     """Alerts and commands as one table with every column that :func:`event_line` reads."""
-    details = dict.fromkeys(("severity", "breaches", "action", "reason"), F.lit(None).cast("string"))
-    details |= dict.fromkeys(("signal_value", "slope", "eta_s"), F.lit(None).cast("double"))
+    absent = F.lit(None)
+    details = dict.fromkeys(("severity", "breaches", "action", "reason"), absent.cast("string"))
+    details |= dict.fromkeys(("signal_value", "slope", "eta_s"), absent.cast("double"))
     details["channel"] = F.lit(COMMAND_CHANNEL)
 
     def completed(rows: DataFrame) -> DataFrame:

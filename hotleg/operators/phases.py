@@ -103,8 +103,8 @@ def _shape(sensor: str, sides: list[list[str]]) -> Column:
     """How a sensor behaves around a reading.
 
     ``move`` is its change from the furthest neighbour before to the furthest after. ``activity`` is
-    the lesser of its ranges on the two sides, or next to a gap the size of the move. ``bend`` is its
-    distance from the line between the nearest neighbours, unless a ramp's corner explains that.
+    the lesser of its ranges on the two sides, or next to a gap the size of the move. ``bend`` is
+    its distance from the line between the nearest neighbours, unless a ramp's corner explains it.
     """
     value = F.col(sensor)
     back, ahead = ([value, *(F.col(name)[sensor] for name in side)] for side in sides)

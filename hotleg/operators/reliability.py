@@ -11,7 +11,9 @@ from hotleg.schema import REACTOR, TIME
 from hotleg.sources.storage import checkpointed
 
 
-def reliability(readings: DataFrame, labels: DataFrame, max_step_s: float = MAX_STEP_S) -> DataFrame:
+def reliability(
+    readings: DataFrame, labels: DataFrame, max_step_s: float = MAX_STEP_S
+) -> DataFrame:
     """Per observed reactor: its failures, mean times to repair and between them, and availability.
 
     A reactor is observed between readings at most ``max_step_s`` apart. Labels that overlap or

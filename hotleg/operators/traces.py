@@ -100,7 +100,7 @@ def _thin_cell(batches: Batches, tolerance: float, max_step_s: float) -> Batches
 
 
 def _join_seams(batches: Batches, tolerance: float, max_step_s: float) -> Batches:
-    """Of the points at seams, those that are still needed if lines may run on into the next cell."""
+    """Of the points at seams, those still needed if lines may run on into the next cell."""
     rows = pa.concat_batches(list(batches))
     times, cells = rows[TIME].to_numpy(), rows["cell"].to_numpy()
     is_gap = np.r_[True, (cells[1:] != cells[:-1]) & (np.diff(times) > max_step_s), True]

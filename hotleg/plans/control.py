@@ -67,7 +67,7 @@ def control_settings(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def merged_control_settings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the settings under both operators and controller, whose shutdowns block rod commands."""
+    """Store the settings under operators and controller, whose shutdowns block rod commands."""
     automatic = control.command_series(read_table(spark, data_dir, "readings")).rows
     history = settings.merged_settings(read_table(spark, data_dir, "control_commands"), automatic)
     folder = output_folder(spark, out_dir, "merged_control_settings")

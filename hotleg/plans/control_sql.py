@@ -153,7 +153,7 @@ def _typed(field: str) -> str:
 
 
 def _folded(commands: str, order: str) -> str:
-    """A WITH clause that applies each reactor's commands, which name their source, in that order."""
+    """A WITH clause that applies each reactor's commands, with their source, in that order."""
     return f"""
     WITH RECURSIVE given AS MATERIALIZED (
         SELECT *, row_number() OVER (PARTITION BY reactor_id ORDER BY {order}) AS turn,

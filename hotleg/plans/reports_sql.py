@@ -115,8 +115,8 @@ noted AS (
     WHERE isfinite(start_epoch) AND isfinite(end_epoch) AND start_epoch < end_epoch),
 failed AS (
     SELECT reactor_id, min(start_epoch) AS began, max(end_epoch) AS ended
-    FROM (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY reactor_id ORDER BY start_epoch) AS n
-          FROM noted)
+    FROM (SELECT *, count(*) FILTER (is_new) OVER w AS n
+          FROM noted WINDOW w AS (PARTITION BY reactor_id ORDER BY start_epoch))
     GROUP BY reactor_id, n),
 seen AS (
     SELECT reactor_id, began, ended, sum(least(ended, till) - greatest(began, since)) AS shared_s

@@ -86,7 +86,7 @@ class Folder:
         return self._files.exists(self._hadoop_path(self.child(name)))
 
     def names(self, below: str = "") -> list[str]:
-        """The children that Spark's readers see, of the folder or of a child; none if it is absent."""
+        """What Spark's readers see in the folder, or in a child of it; nothing if it is absent."""
         if not self.has(below):
             return []
         listing = self._files.listStatus(self._hadoop_path(self.child(below)))
@@ -128,7 +128,7 @@ class Folder:
         self._added.add(name)
 
     def date_files(self, draft: str) -> None:
-        """Date a draft's files in the order of their names, in which a file stream then takes them."""
+        """Date a draft's files in the order of their names, so that a stream takes them in it."""
         names = self.names(draft)
         first_ms = time.time_ns() // 10**6 - len(names)
         for place, name in enumerate(names):

@@ -74,7 +74,7 @@ def current_actions(
 def monitoring_status(
     messages: DataFrame, folder: str, policy: Policy = STANDARD_POLICY
 ) -> StreamJob:
-    """Run the controller and append its warm-up progress and idle readings to the feed ``status``."""
+    """Run the controller and append its warm-up progress and idle readings to ``status``."""
     controller = LiveController(messages.sparkSession, folder, policy)
     feed = AppendTable(messages.sparkSession, f"{folder}/status", _STATUS)
 

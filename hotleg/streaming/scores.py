@@ -132,9 +132,9 @@ def catalogue_scores(
     """Score every message against rule catalogues that may be edited while the stream runs.
 
     The catalogues are read once for each micro-batch and copied to ``catalogues``, where every
-    version in use is kept for audits. Scores come from that copy and note its ``catalogue_version``,
-    a hash of its content. While the catalogues are empty or unreadable, as in the middle of a save,
-    the last good version stays in force. Without one the micro-batch fails, and so is not lost.
+    version in use is kept for audits. Scores come from that copy and note a hash of it as
+    ``catalogue_version``. While the catalogues are empty or unreadable, as during a save, the last
+    good version stays in force. Without one the micro-batch fails, and so is not lost.
     """
     spark = messages.sparkSession
     scores = AppendTable(spark, f"{folder}/scores", _CATALOGUE_SCORE)

@@ -73,8 +73,8 @@ class KeyedTable:
     A micro-batch writes only the rows that it changed. Once ``max_changes`` such folders have
     gathered, they are folded into a new whole copy, so reading does not slow down with age.
 
-    A table that grows with history is divided by ``day``, a :func:`day_number` of its keys. Each day
-    then has copy and changes of its own, and a late row reads and rewrites nothing but its day.
+    A table that grows with history is divided by ``day``, a :func:`day_number` of its keys. Each
+    day then has its own copy and changes, and a late row reads and rewrites nothing but its day.
     """
 
     def __init__(
