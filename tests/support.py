@@ -131,8 +131,8 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in the folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in filter(Path.is_file, Path(data_dir).glob("*.parquet")):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(connection.sql(sql))
 
 
