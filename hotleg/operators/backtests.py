@@ -12,7 +12,7 @@ from hotleg.operators.alerts import is_alarm, trend_alerts
 from hotleg.operators.joins import as_of_join
 from hotleg.operators.scoring import score_events
 from hotleg.plant import NONE, STANDARD_POLICY, STANDARD_SIGNALS, Policy, Signal
-from hotleg.schema import POWER, REACTOR, SEQ, TIME
+from hotleg.schema import POWER, REACTOR, SCORED_SENSORS, SEQ, TIME
 from hotleg.sources.storage import checkpointed
 
 _DETECTORS = ("score", "trend", "control")
@@ -89,8 +89,8 @@ def _detections(readings: DataFrame) -> DataFrame:
             REACTOR, SEQ, TIME, *named({"detector": F.lit(detector), "action": action})
         )
 
-    series = trends.as_arrived(readings, (), *control.CONTROL_SENSORS)
-    warnings = by("score", score_events(readings).where("is_alert"))
+    series = trends.as_arrived(readings, (), *SCORED_SENSORS).settled()
+    warnings = by("score", score_events(series.rows).where("is_alert"))
     alarms = by("trend", trend_alerts(series).where(is_alarm()))
     commands = by("control", control.command_series(series).rows.where(F.col("action") != NONE))
     return checkpointed(warnings.union(alarms).union(commands))

@@ -99,7 +99,8 @@ def rod_command_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operator_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write trend alerts and safety commands as one readable, ordered log per reactor."""
-    series = as_arrived(read_table(spark, data_dir, "readings"), (), *control.CONTROL_SENSORS)
+    readings = read_table(spark, data_dir, "readings")
+    series = as_arrived(readings, (), *control.CONTROL_SENSORS).settled()
     log = log_lines.operator_log(alerts.trend_alerts(series), control.command_series(series).rows)
     log_lines.log_text(log).write.text(f"{output_folder(spark, out_dir, 'operator_log_lines')}/log")
     return log

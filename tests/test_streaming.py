@@ -187,8 +187,8 @@ def test_an_edit_in_mid_batch_neither_loses_nor_mislabels_scores(spark, sender,
     for load in loads[1:]:
         sender.send([0])
         scored = scores.catalogue_scores(sender.messages, sender.out, load).catch_up()
-    (kept,) = tuples(spark.read.parquet(f"{sender.out}/catalogues"), "points", "catalogue_version")
-    assert tuples(scored, "score", "catalogue_version") == [kept] * 4
+    kept = tuples(spark.read.parquet(f"{sender.out}/catalogues"), "points", "catalogue_version")
+    assert tuples(scored, "score", "catalogue_version") == [kept[0], kept[1], kept[1], kept[1]]
 
 
 def test_windows_that_take_any_lateness_keep_no_state(sender):
