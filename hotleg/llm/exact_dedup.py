@@ -32,8 +32,8 @@ def find_copies(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     ignored, and an empty table gives an empty result.
 
     Args:
-        ranges: the number of sort ranges; the session's shuffle partitions by default. The driver
-            holds 24 short sample keys for each.
+        ranges: the number of sort ranges; the session's shuffle partitions by default. For each,
+            24 short sample keys are collected.
 
     Returns:
         A row per input row: ``doc_id``, ``keep_id`` (the least id of its group), ``group_size``,

@@ -69,7 +69,7 @@ def fit_languages(
 
     Args:
         sample_rows: the most rows in the sample, shared evenly among the languages as far as they
-            have them. Each gives the driver 256 bytes, from a place chosen by its hash.
+            have them. Of each, 256 bytes are collected from a place that its hash chooses.
         most_languages: how many of the most frequent labels are learned.
         units: the size of the state in each direction.
         updates: the number of gradient steps.
