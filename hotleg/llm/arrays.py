@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2**18
+_REUSED_BYTES = 30 * 2**20
 
 
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,6 +45,7 @@ def structs_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
 
 def block_spans(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
     """Runs of texts of about ``size`` bytes. A text is never cut, so a long one overshoots."""
+    _keep_freed_memory()
     starts = run_starts(byte_view(texts)[1][:-1] // size)
     return (slice(*span) for span in pairwise([*starts.tolist(), len(texts)]))
 
@@ -114,3 +116,12 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
     values = (values ^ (values >> 27)) * 0x94D049BB133111EB
     return values ^ (values >> 31)
+
+
+def _keep_freed_memory() -> None:
+    """Let each block reuse the memory of the last one's arrays, instead of faulting in new pages.
+
+    The GNU allocator hands freed memory back to the system unless it has seen a larger allocation
+    come and go. This one is never touched, so it costs nothing.
+    """
+    np.empty(_REUSED_BYTES, np.uint8)

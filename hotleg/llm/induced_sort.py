@@ -23,14 +23,22 @@ from hotleg.llm.arrays import opens_run
 
 Batch = tuple[np.ndarray, np.ndarray]
 _VACANT = -1
+_SMALL_BUCKET = 16
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """How much is worked on at once, and the size in bytes beyond which an array goes to disk."""
+    """The memory that a sort may use.
 
-    batch: int = 2**15
+    Attributes:
+        batch: how many suffixes are worked on at once.
+        array_bytes: the size beyond which an array goes to disk.
+        last_level: the most names with which the recursion may end in memory.
+    """
+
+    batch: int = 2**14
     array_bytes: int = 2**20
+    last_level: int = 2**20
 
     def zeros(self, size: int, dtype: np.dtype | type) -> np.ndarray:
         """A new array. Its file has no name, lies where Spark spills, and goes with the array."""
@@ -58,14 +66,38 @@ def sort_suffixes(
     level = _Level(text, depth, alphabet, space)
     unordered = ((valleys, np.zeros_like(valleys)) for valleys in level.valley_batches())
     names, order, distinct = level.name_valleys(level.induce(unordered, with_prefixes=False)[0])
-    if distinct < len(names):
-        # Valleys lie at least two symbols apart, so half as many names reach the same depth.
-        order, shared = sort_suffixes(names, (depth + 1) // 2, distinct, space)
-    else:
+    # Valleys lie at least two symbols apart, so half as many names reach the same depth.
+    name_depth = (depth + 1) // 2
+    if distinct >= len(names):
         shared = space.zeros(len(order), np.uint8)
+    elif len(names) <= min(space.last_level, _SMALL_BUCKET * distinct):
+        order, shared = _sort_by_doubling(names, name_depth)
+    else:
+        order, shared = sort_suffixes(names, name_depth, distinct, space)
     return level.induce(level.ordered_valleys(order, shared), with_prefixes=True)
 
 
+def _sort_by_doubling(names: np.ndarray, depth: int) -> Batch:
+    """The end of the recursion, for names so varied that a queue would give out few at a time.
+
+    Suffixes are ranked by prefixes of twice the length, until all differ. The last name is unique,
+    so no comparison runs past it.
+    """
+    ranks, by_width, width, distinct = names.astype(np.int64), {}, 1, 0
+    while distinct < len(names):
+        if width <= depth:
+            by_width[width] = ranks.astype(np.int32)
+        keys = ranks << 32 | np.roll(ranks, -width)
+        order = keys.argsort()
+        numbers = np.cumsum(opens_run(keys.take(order)))
+        ranks[order], width, distinct = numbers, 2 * width, numbers[-1]
+    shared = np.zeros(len(names), np.int64)
+    for width, ranks in reversed(by_width.items()):
+        agree = ranks.take(order[:-1] + shared[1:]) == ranks.take(order[1:] + shared[1:])
+        shared[1:] += width * agree
+    return order, np.minimum(shared, depth)
+
+
 class _Queue:
     """A stable priority queue on disk that knows how many suffixes each priority will get.
 
@@ -87,7 +119,7 @@ class _Queue:
         in_group = places - np.maximum.accumulate(places * opens_run(priorities))
         slots = self._tails.take(priorities) + in_group
         self.suffixes[slots], self.shared[slots] = suffixes, shared
-        np.maximum.at(self._tails, priorities, slots + 1)
+        self._tails.put(priorities, slots + 1)
 
     def drain(self) -> Iterator[slice]:
         """Pop everything, each time up to the first slot that still waits for its suffix."""
@@ -122,8 +154,8 @@ class _PrefixLedger:
         within = np.minimum.reduceat(np.concatenate([shared, shared[:1]]), spans)[::2]
         earlier = self._last_at_most.searchsorted(starts + popped.start)
 
-        np.maximum.at(self._after_last_inducer, priorities, ends + popped.start)
-        np.maximum.at(self._last_at_most, shared, np.arange(popped.start, popped.stop))
+        self._after_last_inducer.put(priorities, ends + popped.start)
+        self._last_at_most.put(shared, np.arange(popped.start, popped.stop))
         np.maximum.accumulate(self._last_at_most, out=self._last_at_most)
         return np.minimum(np.minimum(within, earlier) + 1, self._depth)
 

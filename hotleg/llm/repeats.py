@@ -4,11 +4,12 @@ Equal windows have the same winnowed anchor, so anchors divide the corpus into s
 nothing matches:
 
 1. Anchors are counted. A window whose anchor occurs once is unique, and takes no further part.
-2. Around each other anchor the excerpt that its windows cover is cut out and sent to its shard.
+2. Every other anchor belongs to the shard of the place where it first occurs. The anchors of a
+   copied passage mostly agree in that, so their windows travel together, as one excerpt.
 3. There an excerpt that equals an earlier one is a repeat as a whole, and a :class:`Matcher` finds
    the equal windows of the different ones. Texts are compared, so no hash decides a result.
 
-An anchor with ``n`` occurrences, too many for one task, is dealt to ``sqrt(n)`` lanes. Each lane
+An anchor with ``n`` occurrences, too many for one task, is dealt to over ``sqrt(n)`` lanes. Each
 passes on only the first of equal windows, and those meet in a second exchange by their own text.
 """
 
@@ -40,14 +41,17 @@ from hotleg.session import Limit, shuffle_partitions
 from hotleg.sources.storage import staged
 
 # An anchor that occurs more often than this is dealt to several tasks.
-ANCHOR_ROWS = Limit("spark.hotleg.llm.anchorRows", 10_000)
+ANCHOR_ROWS = Limit("spark.hotleg.llm.anchorRows", 1_000)
 # A task hands its matcher about this many bytes of excerpts at once.
-SHARD_BYTES = Limit("spark.hotleg.llm.shardBytes", 4 * 2**20)
+SHARD_BYTES = Limit("spark.hotleg.llm.shardBytes", 2**20)
 
 # The variant, a hash of the text, tells apart different texts with the same id.
 _DOCUMENT = [ID, "variant"]
 _SPAN = f"{ID} bigint, variant int, start int, size int"
 _ROWS_AT_ONCE = 20_000
+# A place is a stretch of a document that is so many windows long. An excerpt spans a few at most.
+_PLACE_WINDOWS = 20
+_EXCERPT_PLACES = 4
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -102,7 +106,7 @@ def cut_repeats(docs: DataFrame, matcher: Matcher) -> DataFrame:
     excerpts = _recurring_excerpts(texts.where(F.col(ID).isNotNull()), matcher)
     first = staged(_compared(excerpts, matcher))
     lane_winners = first.where(F.col("excerpt").isNotNull()).withColumns(
-        {"route": F.xxhash64("excerpt"), "in_lane": F.lit(False)}
+        {"route": F.xxhash64("excerpt"), "occurrences": F.lit(1)}
     )
     repeats = first.where(F.col("excerpt").isNull()).union(_compared(lane_winners, matcher))
     spans = repeats.groupBy(*_DOCUMENT).agg(
@@ -115,30 +119,34 @@ def cut_repeats(docs: DataFrame, matcher: Matcher) -> DataFrame:
 
 
 def _recurring_excerpts(texts: DataFrame, matcher: Matcher) -> DataFrame:
-    """The excerpt of each occurrence of an anchor that has several, with its ``route``."""
+    """The excerpts around recurring anchors, with ``route`` and their anchors' most occurrences."""
     # The anchors are nearly as large as the texts, so they are found twice rather than stored.
     anchors = texts.mapInArrow(partial(_find_anchors, matcher=matcher), f"{_SPAN}, anchor bigint")
-    recurring = staged(anchors.groupBy("anchor").count().where(F.col("count") > 1))
-
-    place = F.xxhash64(ID, "start")
-    in_lane = F.col("count") > ANCHOR_ROWS.of(texts.sparkSession)
-    route = F.xxhash64("anchor", F.when(in_lane, F.pmod(place, F.ceil(F.sqrt("count")))))
-    seed = F.struct("start", "size", route.alias("route"), in_lane.alias("in_lane"))
+    stretch = F.floor(F.col("start") / (_PLACE_WINDOWS * matcher.window))
+    home, count = F.min(F.shiftleft(ID, 16).bitwiseXOR(stretch)), F.col("occurrences")
+    counts = anchors.groupBy("anchor").agg(F.count("*").alias("occurrences"), home.alias("home"))
+    recurring = staged(counts.where(count > 1))
+
+    # A power of two, so that anchors of about the same frequency agree in their lanes.
+    lanes = F.pow(F.lit(2), F.ceil(F.log2(count) * 0.55)).cast("bigint")
+    lane = F.when(count > ANCHOR_ROWS.of(texts.sparkSession), F.pmod(F.xxhash64(ID), lanes))
+    seed = F.struct("start", "size", F.xxhash64("home", lane).alias("route"), count)
     seeds = staged(
-        join_counted(anchors, recurring, ["anchor"], "count", spread_by=place)
-        .where(F.col("count").isNotNull())
+        join_counted(anchors, recurring, ["anchor"], "occurrences", spread_by=ID)
+        .where(count.isNotNull())
         .groupBy(*_DOCUMENT)
         .agg(F.sort_array(F.collect_set(seed)).alias("spans"))
     )
     seeded = texts.join(seeds.hint("merge"), _DOCUMENT).dropDuplicates(_DOCUMENT)
-    schema = f"{_SPAN}, excerpt binary, route bigint, in_lane boolean"
+    schema = f"{_SPAN}, excerpt binary, route bigint, occurrences bigint"
     return staged(seeded.mapInArrow(partial(_cut_excerpts, matcher=matcher), schema))
 
 
 def _compared(excerpts: DataFrame, matcher: Matcher) -> DataFrame:
     """Repeated spans, with a null ``excerpt``, and the windows that came first in their lane."""
     spark = excerpts.sparkSession
-    compare = partial(_compare, matcher=matcher, shard_bytes=SHARD_BYTES.of(spark))
+    sizes = {"anchor_rows": ANCHOR_ROWS.of(spark), "shard_bytes": SHARD_BYTES.of(spark)}
+    compare = partial(_compare, matcher=matcher, **sizes)
     routed = excerpts.repartition(shuffle_partitions(spark), "route").sortWithinPartitions("route")
     return routed.mapInArrow(compare, f"{_SPAN}, excerpt binary")
 
@@ -172,18 +180,24 @@ def _cut_excerpts(batches: Batches, matcher: Matcher) -> Batches:
     for block in blocks(batches, TEXT):
         units, seeds = matcher.split(block[TEXT]), block["spans"].flatten()
         owners, starts, ends = _listed_spans(block, units)
+        routes, follows_on = seeds.field("route").to_numpy(), np.roll(ends, 1) - matcher.window + 1
+        opens = opens_run(owners, routes) | (starts != follows_on)
+        length = starts - np.maximum.accumulate(starts * opens)
+        longest = _EXCERPT_PLACES * _PLACE_WINDOWS * matcher.window
+        heads = np.flatnonzero(opens | opens_run(length // longest))
+        owners, starts, ends = owners[heads], starts[heads], np.maximum.reduceat(ends, heads)
         yield _spans(
             block,
             owners,
             starts - units.firsts[owners],
             ends - starts,
             excerpt=slices_of(units.data, units.offsets(starts), units.offsets(ends)),
-            route=seeds.field("route"),
-            in_lane=seeds.field("in_lane"),
+            route=routes[heads],
+            occurrences=np.maximum.reduceat(seeds.field("occurrences").to_numpy(), heads),
         )
 
 
-def _compare(batches: Batches, matcher: Matcher, shard_bytes: int) -> Batches:
+def _compare(batches: Batches, matcher: Matcher, anchor_rows: int, shard_bytes: int) -> Batches:
     shard, held = [], 0
     for rows in _whole_routes(batches):
         seniority = _seniority(rows, matcher)
@@ -192,10 +206,13 @@ def _compare(batches: Batches, matcher: Matcher, shard_bytes: int) -> Batches:
         copies = rows.select([*_DOCUMENT, "start", "size"]).filter(is_copy)
         yield copies.append_column("excerpt", pa.nulls(len(copies), pa.binary()))
 
-        originals = rows.filter(~is_copy)
-        opens = opens_run(originals["route"].to_numpy())
-        has_rival = ~(opens & np.roll(opens, -1)) | np.asarray(originals["in_lane"])
-        shard.append(originals.filter(has_rival))
+        # An excerpt has nothing left to match if its copies hold all occurrences of its anchors.
+        occurrences = rows["occurrences"].to_numpy()
+        routes = np.cumsum(opens_run(rows["route"].to_numpy()))
+        is_alone = np.bincount(routes, ~is_copy)[routes] == 1
+        in_lane = occurrences > anchor_rows
+        is_settled = is_alone & (occurrences <= np.bincount(contents)[contents]) & ~in_lane
+        shard.append(rows.append_column("in_lane", in_lane).filter(~is_copy & ~is_settled))
         held += shard[-1]["excerpt"].nbytes
         if held >= shard_bytes:
             yield from _match_shard(pa.concat_batches(shard), matcher)
@@ -207,7 +224,7 @@ def _compare(batches: Batches, matcher: Matcher, shard_bytes: int) -> Batches:
 def _whole_routes(batches: Batches) -> Batches:
     """The rows in batches that never part a route."""
     held: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in blocks(batches, "excerpt"):
         if last_route := int(run_starts(batch["route"].to_numpy())[-1]):
             yield pa.concat_batches([*held, batch[:last_route]])
             held = []

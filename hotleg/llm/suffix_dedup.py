@@ -51,7 +51,7 @@ class _SuffixMatcher:
         return _Bytes(*byte_view(texts))
 
     def anchors(self, units: _Bytes) -> Anchors:
-        return byte_anchors(units.data, units.firsts, self.window, min(32, (self.window + 1) // 2))
+        return byte_anchors(units.data, units.firsts, self.window, min(48, (self.window + 1) // 2))
 
     def classify(self, excerpts: pa.Array) -> Windows:
         data, bounds = byte_view(excerpts)

@@ -23,7 +23,9 @@ def assert_sorted(text, depth, space):
 @settings(max_examples=300, deadline=None)
 @given(st.text("abc", max_size=25), st.integers(1, 5), st.integers(1, 30), st.integers(1, 40))
 def test_small_texts(unit, repeats, depth, batch):
-    assert_sorted((unit * repeats + unit[::2]).encode(), depth, Workspace(batch=batch))
+    for last_level in (0, 1000):
+        space = Workspace(batch=batch, last_level=last_level)
+        assert_sorted((unit * repeats + unit[::2]).encode(), depth, space)
 
 
 def fibonacci_word(steps):
@@ -43,14 +45,15 @@ HARD_TEXTS = {
 
 
 @pytest.mark.parametrize("name", HARD_TEXTS)
-def test_hard_texts_on_disk(name):
-    assert_sorted(HARD_TEXTS[name], 300, Workspace(batch=64, array_bytes=0))
+@pytest.mark.parametrize("last_level", [0, 1000])
+def test_hard_texts_on_disk(name, last_level):
+    assert_sorted(HARD_TEXTS[name], 300, Workspace(64, array_bytes=0, last_level=last_level))
 
 
 def test_memory_stays_below_the_size_of_the_text():
     text = np.random.default_rng(0).integers(0, 4, 400_000, dtype=np.uint8)
     tracemalloc.start()
-    suffixes, _ = sort_suffixes(text, 100, space=Workspace(batch=1024, array_bytes=4096))
+    suffixes, _ = sort_suffixes(text, 100, space=Workspace(1024, array_bytes=4096, last_level=1024))
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < len(text)
