@@ -265,6 +265,8 @@ class WarcWriter(ds.DataSourceArrowWriter):
 def _register(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
+    # Spark looks a Python source up in the thread's active session, whichever one is asking.
+    spark._jvm.org.apache.spark.sql.classic.SparkSession.setActiveSession(spark._jsparkSession)
 
 
 def _header_name(column: str) -> str:
