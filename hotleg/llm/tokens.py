@@ -11,7 +11,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
