@@ -98,6 +98,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens_run(*columns))
 
 
+def numbered(values: pa.Array) -> np.ndarray:
+    """Small natural numbers that are equal exactly where the values are."""
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def least_by_class(classes: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For each element, the least value of its class. Classes are small natural numbers."""
     least = np.full(classes.max(initial=0) + 1, np.iinfo(np.int64).max)

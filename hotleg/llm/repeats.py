@@ -6,20 +6,22 @@ nothing matches:
 1. Anchors are counted. A window whose anchor occurs once is unique, and takes no further part.
 2. Every other anchor belongs to the shard of the place where it first occurs. The anchors of a
    copied passage mostly agree in that, so their windows travel together, as one excerpt.
-3. There an excerpt that equals an earlier one is a repeat as a whole, and a :class:`Matcher` finds
-   the equal windows of the different ones. Texts are compared, so no hash decides a result.
+3. There, of the stretches around an anchor that are the same throughout, the earliest stands for
+   all. A :class:`Matcher` finds the equal windows of the different ones. Texts are compared, so no
+   hash decides a result.
 
 An anchor with ``n`` occurrences, too many for one task, is dealt to over ``sqrt(n)`` lanes. Each
 passes on only the first of equal windows, and those meet in a second exchange by their own text.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotleg.llm.arrays import (
@@ -28,6 +30,7 @@ from hotleg.llm.arrays import (
     bounds_of,
     least_by_class,
     lists_of,
+    numbered,
     opens_run,
     owners_of,
     run_starts,
@@ -36,8 +39,7 @@ from hotleg.llm.arrays import (
 )
 from hotleg.llm.documents import ID, TEXT, document_id, whole_text
 from hotleg.llm.winnowing import Anchors
-from hotleg.operators.joins import join_counted
-from hotleg.session import Limit, shuffle_partitions
+from hotleg.session import BROADCAST_ROWS, Limit, shuffle_partitions
 from hotleg.sources.storage import staged
 
 # An anchor that occurs more often than this is dealt to several tasks.
@@ -49,6 +51,7 @@ SHARD_BYTES = Limit("spark.hotleg.llm.shardBytes", 2**20)
 _DOCUMENT = [ID, "variant"]
 _SPAN = f"{ID} bigint, variant int, start int, size int"
 _ROWS_AT_ONCE = 20_000
+_SAMPLED_OCCURRENCES = 10
 # A place is a stretch of a document that is so many windows long. An excerpt spans a few at most.
 _PLACE_WINDOWS = 20
 _EXCERPT_PLACES = 4
@@ -106,7 +109,7 @@ def cut_repeats(docs: DataFrame, matcher: Matcher) -> DataFrame:
     excerpts = _recurring_excerpts(texts.where(F.col(ID).isNotNull()), matcher)
     first = staged(_compared(excerpts, matcher))
     lane_winners = first.where(F.col("excerpt").isNotNull()).withColumns(
-        {"route": F.xxhash64("excerpt"), "occurrences": F.lit(1)}
+        {"route": F.xxhash64("excerpt"), "in_lane": F.lit(False)}
     )
     repeats = first.where(F.col("excerpt").isNull()).union(_compared(lane_winners, matcher))
     spans = repeats.groupBy(*_DOCUMENT).agg(
@@ -119,34 +122,64 @@ def cut_repeats(docs: DataFrame, matcher: Matcher) -> DataFrame:
 
 
 def _recurring_excerpts(texts: DataFrame, matcher: Matcher) -> DataFrame:
-    """The excerpts around recurring anchors, with ``route`` and their anchors' most occurrences."""
-    # The anchors are nearly as large as the texts, so they are found twice rather than stored.
-    anchors = texts.mapInArrow(partial(_find_anchors, matcher=matcher), f"{_SPAN}, anchor bigint")
-    stretch = F.floor(F.col("start") / (_PLACE_WINDOWS * matcher.window))
-    home, count = F.min(F.shiftleft(ID, 16).bitwiseXOR(stretch)), F.col("occurrences")
-    counts = anchors.groupBy("anchor").agg(F.count("*").alias("occurrences"), home.alias("home"))
-    recurring = staged(counts.where(count > 1))
-
+    """The excerpts around recurring anchors, each with its ``route`` and whether that is a lane."""
+    count = F.col("occurrences")
     # A power of two, so that anchors of about the same frequency agree in their lanes.
     lanes = F.pow(F.lit(2), F.ceil(F.log2(count) * 0.55)).cast("bigint")
-    lane = F.when(count > ANCHOR_ROWS.of(texts.sparkSession), F.pmod(F.xxhash64(ID), lanes))
-    seed = F.struct("start", "size", F.xxhash64("home", lane).alias("route"), count)
+    in_lane = count > ANCHOR_ROWS.of(texts.sparkSession)
+    route = F.xxhash64("home", F.when(in_lane, F.pmod(F.xxhash64(ID), lanes)))
+    seed = F.struct("start", "size", route.alias("route"), in_lane.alias("in_lane"))
     seeds = staged(
-        join_counted(anchors, recurring, ["anchor"], "occurrences", spread_by=ID)
-        .where(count.isNotNull())
+        _counted_anchors(texts, matcher)
+        .where(count > 1)
         .groupBy(*_DOCUMENT)
         .agg(F.sort_array(F.collect_set(seed)).alias("spans"))
     )
     seeded = texts.join(seeds.hint("merge"), _DOCUMENT).dropDuplicates(_DOCUMENT)
-    schema = f"{_SPAN}, excerpt binary, route bigint, occurrences bigint"
+    schema = f"{_SPAN}, excerpt binary, route bigint, in_lane boolean"
     return staged(seeded.mapInArrow(partial(_cut_excerpts, matcher=matcher), schema))
 
 
+def _counted_anchors(texts: DataFrame, matcher: Matcher) -> DataFrame:
+    """Every anchor of the texts, with its number of ``occurrences`` and its first place, ``home``.
+
+    The occurrences of an anchor meet to be counted, unless a sample shows that they are many. Then
+    they are scattered and the sample answers for them, which can only change how work is divided.
+    """
+    spark, schema = texts.sparkSession, f"{_SPAN}, anchor bigint"
+    find = partial(_find_anchors, matcher=matcher)
+    stretch = F.floor(F.col("start") / (_PLACE_WINDOWS * matcher.window))
+    home = F.min(F.shiftleft(ID, 16).bitwiseXOR(stretch))
+
+    scale = math.ceil(ANCHOR_ROWS.of(spark) / _SAMPLED_OCCURRENCES)
+    frequent = staged(
+        texts.sample(1 / scale, seed=0)
+        .mapInArrow(find, schema)
+        .groupBy("anchor")
+        .agg((F.count("*") * scale).alias("estimate"), home.alias("sample_home"))
+        .where(F.col("estimate") > ANCHOR_ROWS.of(spark))
+        .orderBy(F.desc("estimate"))
+        .limit(BROADCAST_ROWS.of(spark))
+    )
+    meeting = F.when(F.isnull("estimate"), F.col("anchor")).otherwise(F.xxhash64("anchor", ID))
+    together = Window.partitionBy("anchor")
+    return (
+        texts.mapInArrow(find, schema)
+        .join(F.broadcast(frequent), "anchor", "left")
+        .withColumn("anchor", meeting)
+        .withColumns(
+            {
+                "occurrences": F.coalesce("estimate", F.count("*").over(together)),
+                "home": F.coalesce("sample_home", home.over(together)),
+            }
+        )
+    )
+
+
 def _compared(excerpts: DataFrame, matcher: Matcher) -> DataFrame:
     """Repeated spans, with a null ``excerpt``, and the windows that came first in their lane."""
     spark = excerpts.sparkSession
-    sizes = {"anchor_rows": ANCHOR_ROWS.of(spark), "shard_bytes": SHARD_BYTES.of(spark)}
-    compare = partial(_compare, matcher=matcher, **sizes)
+    compare = partial(_compare, matcher=matcher, shard_bytes=SHARD_BYTES.of(spark))
     routed = excerpts.repartition(shuffle_partitions(spark), "route").sortWithinPartitions("route")
     return routed.mapInArrow(compare, f"{_SPAN}, excerpt binary")
 
@@ -160,6 +193,10 @@ def _spans(
     return pa.record_batch(document | extent | more)
 
 
+def _texts_of(units: Units, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return slices_of(units.data, units.offsets(starts), units.offsets(ends))
+
+
 def _listed_spans(block: pa.RecordBatch, units: Units) -> tuple[np.ndarray, ...]:
     """The row, start and end of each span in the ``spans`` lists, numbered as the units are."""
     spans = block["spans"].flatten()
@@ -191,29 +228,19 @@ def _cut_excerpts(batches: Batches, matcher: Matcher) -> Batches:
             owners,
             starts - units.firsts[owners],
             ends - starts,
-            excerpt=slices_of(units.data, units.offsets(starts), units.offsets(ends)),
+            excerpt=_texts_of(units, starts, ends),
             route=routes[heads],
-            occurrences=np.maximum.reduceat(seeds.field("occurrences").to_numpy(), heads),
+            in_lane=seeds.field("in_lane").take(heads),
         )
 
 
-def _compare(batches: Batches, matcher: Matcher, anchor_rows: int, shard_bytes: int) -> Batches:
+def _compare(batches: Batches, matcher: Matcher, shard_bytes: int) -> Batches:
     shard, held = [], 0
     for rows in _whole_routes(batches):
-        seniority = _seniority(rows, matcher)
-        contents = rows["excerpt"].dictionary_encode().indices.to_numpy()
-        is_copy = seniority > least_by_class(contents, seniority)
-        copies = rows.select([*_DOCUMENT, "start", "size"]).filter(is_copy)
-        yield copies.append_column("excerpt", pa.nulls(len(copies), pa.binary()))
-
-        # An excerpt has nothing left to match if its copies hold all occurrences of its anchors.
-        occurrences = rows["occurrences"].to_numpy()
-        routes = np.cumsum(opens_run(rows["route"].to_numpy()))
-        is_alone = np.bincount(routes, ~is_copy)[routes] == 1
-        in_lane = occurrences > anchor_rows
-        is_settled = is_alone & (occurrences <= np.bincount(contents)[contents]) & ~in_lane
-        shard.append(rows.append_column("in_lane", in_lane).filter(~is_copy & ~is_settled))
-        held += shard[-1]["excerpt"].nbytes
+        copies, contested = _set_copies_aside(rows, matcher)
+        yield copies
+        shard.append(contested)
+        held += contested["excerpt"].nbytes
         if held >= shard_bytes:
             yield from _match_shard(pa.concat_batches(shard), matcher)
             shard, held = [], 0
@@ -233,22 +260,46 @@ def _whole_routes(batches: Batches) -> Batches:
         yield pa.concat_batches(held)
 
 
-def _seniority(rows: pa.RecordBatch, matcher: Matcher) -> np.ndarray:
-    """A rank for each excerpt that is less for one that counts as earlier."""
+def _set_copies_aside(rows: pa.RecordBatch, matcher: Matcher) -> list[pa.RecordBatch]:
+    """The spans that repeat an anchor's whole stretch, and the excerpts where stretches differ."""
+    units = matcher.split(rows["excerpt"])
+    found = matcher.anchors(units)
+    owners, offsets = found.texts, found.starts - units.firsts[found.texts]
+    contents = numbered(_texts_of(units, found.starts, found.ends))
+    is_copy = _has_elder(rows, Windows(owners, offsets, contents), matcher)
+    anchors = numbered(pa.array(found.hashes ^ rows["route"].to_numpy()[owners]))
+    in_lane = np.asarray(rows["in_lane"])[owners]
+    is_contested = ~is_copy & (in_lane | (np.bincount(anchors, ~is_copy)[anchors] > 1))
+
+    heads = run_starts(owners, is_copy, is_contested)
+    starts, ends = found.starts[heads], np.maximum.reduceat(found.ends, heads)
+    in_text = rows["start"].to_numpy()[owners[heads]] + offsets[heads]
+    spans, wanted = _spans(rows, owners[heads], in_text, ends - starts), is_contested[heads]
+    copies = spans.filter(is_copy[heads])
+    return [
+        copies.append_column("excerpt", pa.nulls(len(copies), pa.binary())),
+        spans.append_column("in_lane", in_lane[heads])
+        .filter(wanted)
+        .append_column("excerpt", _texts_of(units, starts[wanted], ends[wanted])),
+    ]
+
+
+def _has_elder(rows: pa.RecordBatch, windows: Windows, matcher: Matcher) -> np.ndarray:
+    """Whether each window of the rows' excerpts has one in its class that counts as earlier."""
     names = [*_DOCUMENT, "start"] if matcher.within_document else [ID]
     keys = [rows[name].to_numpy() for name in names]
     order = np.lexsort(keys[::-1])
     ranks = np.empty(len(rows), np.int64)
     ranks[order] = np.cumsum(opens_run(*(key[order] for key in keys)))
-    return ranks
+    seniority = ranks[windows.excerpts] << 32 | windows.starts * matcher.within_document
+    return seniority > least_by_class(windows.classes, seniority)
 
 
 def _match_shard(rows: pa.RecordBatch, matcher: Matcher) -> Batches:
     if not len(rows):
         return
-    owners, offsets, classes = matcher.classify(rows["excerpt"])
-    seniority = _seniority(rows, matcher)[owners] << 32 | offsets * matcher.within_document
-    is_repeat = seniority > least_by_class(classes, seniority)
+    owners, offsets, _ = windows = matcher.classify(rows["excerpt"])
+    is_repeat = _has_elder(rows, windows, matcher)
     starts = rows["start"].to_numpy()[owners] + offsets
 
     runs = run_starts(owners, is_repeat)
@@ -261,7 +312,7 @@ def _match_shard(rows: pa.RecordBatch, matcher: Matcher) -> Batches:
     for at in range(0, len(winners), _ROWS_AT_ONCE):
         some = winners[at : at + _ROWS_AT_ONCE]
         first = units.firsts[owners[some]] + offsets[some]
-        text = slices_of(units.data, units.offsets(first), units.offsets(first + matcher.window))
+        text = _texts_of(units, first, first + matcher.window)
         sizes = np.full(len(some), matcher.window)
         yield _spans(rows, owners[some], starts[some], sizes, excerpt=text)
 

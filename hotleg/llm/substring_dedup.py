@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hotleg.llm.arrays import numbered
 from hotleg.llm.documents import ID
 from hotleg.llm.repeats import Windows, cut_repeats
 from hotleg.llm.winnowing import Anchors, word_anchors
@@ -53,13 +54,13 @@ class _SeedMatcher:
     def classify(self, excerpts: pa.Array) -> Windows:
         words = self.split(excerpts)
         anchors, places = word_anchors(words, self.window, self.seed)
-        spellings = _numbered(words.spaced())
+        spellings = numbered(words.spaced())
         slack = self.window - self.seed
 
         def extended(groups: np.ndarray, offset: int) -> np.ndarray:
             return _agreeing(groups, spellings.take(places + offset, mode="clip"))
 
-        seeds = _numbered(words.phrases(places, places + self.seed))
+        seeds = numbered(words.phrases(places, places + self.seed))
         leftwards = list(accumulate(range(-1, -slack - 1, -1), extended, initial=seeds))
         rightwards = list(accumulate(range(self.seed, self.window), extended, initial=seeds))
         # A column for each way to share the slack between the sides, from all left to all right.
@@ -72,11 +73,6 @@ class _SeedMatcher:
         return Windows(owners, starts[fits] - words.firsts[owners], classes[fits])
 
 
-def _numbered(values: pa.Array) -> np.ndarray:
-    """Small numbers that are equal exactly where the values are."""
-    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
-
-
 def _agreeing(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The groups whose members agree in both numberings."""
-    return _numbered(pa.array(first << 32 | second))
+    return numbered(pa.array(first << 32 | second))
