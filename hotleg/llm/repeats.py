@@ -11,7 +11,8 @@ nothing matches:
    hash decides a result.
 
 An anchor with ``n`` occurrences, too many for one task, is dealt to over ``sqrt(n)`` lanes. Each
-passes on only the first of equal windows, and those meet in a second exchange by their own text.
+passes on only the first of equal windows. Those meet again under longer anchors, which take in the
+differing text around a common line, and where even these are frequent, by their whole text.
 """
 
 import math
@@ -21,9 +22,10 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hotleg.functions.columns import holds, named
 from hotleg.llm.arrays import (
     binary_array,
     blocks,
@@ -39,6 +41,7 @@ from hotleg.llm.arrays import (
 )
 from hotleg.llm.documents import ID, TEXT, document_id, whole_text
 from hotleg.llm.winnowing import Anchors
+from hotleg.operators.joins import join_counted
 from hotleg.session import BROADCAST_ROWS, Limit, shuffle_partitions
 from hotleg.sources.storage import staged
 
@@ -91,8 +94,8 @@ class Matcher(Protocol):
     def split(self, texts: pa.Array) -> Units:
         """The units of the texts."""
 
-    def anchors(self, units: Units) -> Anchors:
-        """The anchors of all their windows."""
+    def anchors(self, units: Units, gram: int | None = None) -> Anchors:
+        """The anchors of all their windows, so many units long or of the usual length."""
 
     def classify(self, excerpts: pa.Array) -> Windows:
         """Which windows of a shard are equal."""
@@ -107,11 +110,10 @@ def cut_repeats(docs: DataFrame, matcher: Matcher) -> DataFrame:
     """
     texts = docs.select(document_id(), F.hash(whole_text()).alias("variant"), whole_text())
     excerpts = _recurring_excerpts(texts.where(F.col(ID).isNotNull()), matcher)
-    first = staged(_compared(excerpts, matcher))
-    lane_winners = first.where(F.col("excerpt").isNotNull()).withColumns(
-        {"route": F.xxhash64("excerpt"), "in_lane": F.lit(False)}
-    )
-    repeats = first.where(F.col("excerpt").isNull()).union(_compared(lane_winners, matcher))
+    first = staged(_compared(excerpts, matcher, next_gram=matcher.window - matcher.window // 5))
+    second = staged(_compared(_in_lanes(_lane_winners(first)), matcher, next_gram=matcher.window))
+    third = _compared(_lane_winners(second), matcher, next_gram=matcher.window)
+    repeats = first.union(second).union(third).where(F.col("excerpt").isNull())
     spans = repeats.groupBy(*_DOCUMENT).agg(
         F.sort_array(F.collect_list(F.struct("start", "size"))).alias("spans")
     )
@@ -124,11 +126,7 @@ def cut_repeats(docs: DataFrame, matcher: Matcher) -> DataFrame:
 def _recurring_excerpts(texts: DataFrame, matcher: Matcher) -> DataFrame:
     """The excerpts around recurring anchors, each with its ``route`` and whether that is a lane."""
     count = F.col("occurrences")
-    # A power of two, so that anchors of about the same frequency agree in their lanes.
-    lanes = F.pow(F.lit(2), F.ceil(F.log2(count) * 0.55)).cast("bigint")
-    in_lane = count > ANCHOR_ROWS.of(texts.sparkSession)
-    route = F.xxhash64("home", F.when(in_lane, F.pmod(F.xxhash64(ID), lanes)))
-    seed = F.struct("start", "size", route.alias("route"), in_lane.alias("in_lane"))
+    seed = F.struct("start", "size", *named(_routing(texts.sparkSession, "home", count)))
     seeds = staged(
         _counted_anchors(texts, matcher)
         .where(count > 1)
@@ -176,12 +174,38 @@ def _counted_anchors(texts: DataFrame, matcher: Matcher) -> DataFrame:
     )
 
 
-def _compared(excerpts: DataFrame, matcher: Matcher) -> DataFrame:
-    """Repeated spans, with a null ``excerpt``, and the windows that came first in their lane."""
+def _routing(spark: SparkSession, home: str, count: Column) -> dict[str, Column]:
+    """The ``route`` to a home for an anchor that occurs so often, and whether it is a lane."""
+    # A power of two, so that anchors of about the same frequency agree in their lanes.
+    lanes = F.pow(F.lit(2), F.ceil(F.log2(count) * 0.55)).cast("bigint")
+    in_lane = holds(count > ANCHOR_ROWS.of(spark))
+    lane = F.when(in_lane, F.pmod(F.xxhash64(ID), lanes))
+    return {"route": F.xxhash64(home, lane), "in_lane": in_lane}
+
+
+def _lane_winners(compared: DataFrame) -> DataFrame:
+    return compared.where(F.col("excerpt").isNotNull()).withColumn("in_lane", F.lit(False))
+
+
+def _in_lanes(excerpts: DataFrame) -> DataFrame:
+    """Stored excerpts, with their crowded routes dealt to lanes."""
+    spark, count = excerpts.sparkSession, F.col("count")
+    crowded = staged(excerpts.groupBy("route").count().where(count > ANCHOR_ROWS.of(spark)))
+    counted = join_counted(excerpts, crowded, ["route"], "count", spread_by=ID)
+    return counted.withColumns(_routing(spark, "route", count)).select(*excerpts.columns)
+
+
+def _compared(excerpts: DataFrame, matcher: Matcher, next_gram: int) -> DataFrame:
+    """Repeated spans, with a null ``excerpt``, and what came first in its lane, routed anew."""
     spark = excerpts.sparkSession
-    compare = partial(_compare, matcher=matcher, shard_bytes=SHARD_BYTES.of(spark))
+    compare = partial(_compare, matcher=matcher, gram=next_gram, shard_bytes=SHARD_BYTES.of(spark))
     routed = excerpts.repartition(shuffle_partitions(spark), "route").sortWithinPartitions("route")
-    return routed.mapInArrow(compare, f"{_SPAN}, excerpt binary")
+    return routed.mapInArrow(compare, f"{_SPAN}, excerpt binary, route bigint")
+
+
+def _as_repeats(spans: pa.RecordBatch) -> pa.RecordBatch:
+    without_text = spans.append_column("excerpt", pa.nulls(len(spans), pa.binary()))
+    return without_text.append_column("route", pa.nulls(len(spans), pa.int64()))
 
 
 def _spans(
@@ -234,7 +258,7 @@ def _cut_excerpts(batches: Batches, matcher: Matcher) -> Batches:
         )
 
 
-def _compare(batches: Batches, matcher: Matcher, shard_bytes: int) -> Batches:
+def _compare(batches: Batches, matcher: Matcher, gram: int, shard_bytes: int) -> Batches:
     shard, held = [], 0
     for rows in _whole_routes(batches):
         copies, contested = _set_copies_aside(rows, matcher)
@@ -242,10 +266,10 @@ def _compare(batches: Batches, matcher: Matcher, shard_bytes: int) -> Batches:
         shard.append(contested)
         held += contested["excerpt"].nbytes
         if held >= shard_bytes:
-            yield from _match_shard(pa.concat_batches(shard), matcher)
+            yield from _match_shard(pa.concat_batches(shard), matcher, gram)
             shard, held = [], 0
     if shard:
-        yield from _match_shard(pa.concat_batches(shard), matcher)
+        yield from _match_shard(pa.concat_batches(shard), matcher, gram)
 
 
 def _whole_routes(batches: Batches) -> Batches:
@@ -275,9 +299,8 @@ def _set_copies_aside(rows: pa.RecordBatch, matcher: Matcher) -> list[pa.RecordB
     starts, ends = found.starts[heads], np.maximum.reduceat(found.ends, heads)
     in_text = rows["start"].to_numpy()[owners[heads]] + offsets[heads]
     spans, wanted = _spans(rows, owners[heads], in_text, ends - starts), is_contested[heads]
-    copies = spans.filter(is_copy[heads])
     return [
-        copies.append_column("excerpt", pa.nulls(len(copies), pa.binary())),
+        _as_repeats(spans.filter(is_copy[heads])),
         spans.append_column("in_lane", in_lane[heads])
         .filter(wanted)
         .append_column("excerpt", _texts_of(units, starts[wanted], ends[wanted])),
@@ -295,26 +318,34 @@ def _has_elder(rows: pa.RecordBatch, windows: Windows, matcher: Matcher) -> np.n
     return seniority > least_by_class(windows.classes, seniority)
 
 
-def _match_shard(rows: pa.RecordBatch, matcher: Matcher) -> Batches:
+def _match_shard(rows: pa.RecordBatch, matcher: Matcher, gram: int) -> Batches:
     if not len(rows):
         return
     owners, offsets, _ = windows = matcher.classify(rows["excerpt"])
     is_repeat = _has_elder(rows, windows, matcher)
     starts = rows["start"].to_numpy()[owners] + offsets
 
-    runs = run_starts(owners, is_repeat)
-    sizes = (np.diff(runs, append=len(owners)) + matcher.window - 1)[is_repeat[runs]]
-    runs = runs[is_repeat[runs]]
-    yield _spans(rows, owners[runs], starts[runs], sizes, excerpt=pa.nulls(len(runs), pa.binary()))
-
-    winners = np.flatnonzero(~is_repeat & np.asarray(rows["in_lane"])[owners])
-    units = matcher.split(rows["excerpt"]) if len(winners) else None
-    for at in range(0, len(winners), _ROWS_AT_ONCE):
-        some = winners[at : at + _ROWS_AT_ONCE]
-        first = units.firsts[owners[some]] + offsets[some]
-        text = _texts_of(units, first, first + matcher.window)
-        sizes = np.full(len(some), matcher.window)
-        yield _spans(rows, owners[some], starts[some], sizes, excerpt=text)
+    runs, sizes = _runs_of(is_repeat, matcher.window, owners)
+    yield _as_repeats(_spans(rows, owners[runs], starts[runs], sizes))
+
+    is_winner = ~is_repeat & np.asarray(rows["in_lane"])[owners]
+    if is_winner.any():
+        units = matcher.split(rows["excerpt"])
+        longer = matcher.anchors(units, gram)
+        routes = np.repeat(longer.hashes, longer.ends - longer.starts - matcher.window + 1)
+        runs, sizes = _runs_of(is_winner, matcher.window, owners, routes)
+        for at in range(0, len(runs), _ROWS_AT_ONCE):
+            some, size = runs[at : at + _ROWS_AT_ONCE], sizes[at : at + _ROWS_AT_ONCE]
+            first = units.firsts[owners[some]] + offsets[some]
+            text = _texts_of(units, first, first + size)
+            yield _spans(rows, owners[some], starts[some], size, excerpt=text, route=routes[some])
+
+
+def _runs_of(is_wanted: np.ndarray, window: int, *alike: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The first window of each run of wanted ones that are alike, and how many units it covers."""
+    runs = run_starts(is_wanted, *alike)
+    sizes = np.diff(runs, append=len(is_wanted)) + window - 1
+    return runs[is_wanted[runs]], sizes[is_wanted[runs]]
 
 
 def _remove_spans(batches: Batches, matcher: Matcher) -> Batches:

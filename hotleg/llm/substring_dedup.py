@@ -48,8 +48,8 @@ class _SeedMatcher:
     def split(self, texts: pa.Array) -> Words:
         return Words.of(texts, AS_WRITTEN)
 
-    def anchors(self, units: Words) -> Anchors:
-        return word_anchors(units, self.window, self.seed)[0]
+    def anchors(self, units: Words, gram: int | None = None) -> Anchors:
+        return word_anchors(units, self.window, gram or self.seed)[0]
 
     def classify(self, excerpts: pa.Array) -> Windows:
         words = self.split(excerpts)

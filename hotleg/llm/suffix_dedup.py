@@ -50,8 +50,9 @@ class _SuffixMatcher:
     def split(self, texts: pa.Array) -> _Bytes:
         return _Bytes(*byte_view(texts))
 
-    def anchors(self, units: _Bytes) -> Anchors:
-        return byte_anchors(units.data, units.firsts, self.window, min(48, (self.window + 1) // 2))
+    def anchors(self, units: _Bytes, gram: int | None = None) -> Anchors:
+        usual = min(48, (self.window + 1) // 2)
+        return byte_anchors(units.data, units.firsts, self.window, gram or usual)
 
     def classify(self, excerpts: pa.Array) -> Windows:
         data, bounds = byte_view(excerpts)
