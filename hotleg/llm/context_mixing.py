@@ -3,14 +3,15 @@
 See Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005).
 
 - Six *predictors* look up how often a 0 and a 1 followed the last 0 to 5 bytes and the earlier
-  bits of this byte, in one hashed table of counters.
+  bits of this byte. Every context has counters of its own.
 - The *mixer* adds their log-odds. Its weights are gated: each predictor has one for every number of
   contexts that were seen before and every level of its own evidence.
 - An *adaptive map* refines the sum, by a curve for each beginning of a byte.
 
 Mixer and map learn online: they predict some bits, are corrected by the error, and go on.
 
-The unit of work is a *gram*: a byte with the five before it, as a little-endian number.
+The unit of work is a *gram*: a byte with the five before it, as a little-endian number. What
+the predictors have *seen* for some grams is an array by gram, predictor, bit, and zeros or ones.
 """
 
 from dataclasses import dataclass
@@ -18,7 +19,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from hotleg.llm.arrays import byte_view, eight_bytes_from, owners_of, ranges_of, scrambled
+from hotleg.llm.arrays import (
+    byte_view,
+    eight_bytes_from,
+    owners_of,
+    ranges_of,
+    run_starts,
+    scrambled,
+)
 
 CONTEXT_BYTES = 5
 GRAM_BITS = 8 * (CONTEXT_BYTES + 1)
@@ -46,13 +54,18 @@ def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams.take(places) & (2**GRAM_BITS - 1), bounds[:-1] + numbers
 
 
-def add_counts(counters: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> None:
-    """Count every bit of the grams, so often, for every predictor. Counters have two columns."""
-    for at in range(0, len(grams), _GRAMS_AT_ONCE):
-        some = slice(at, at + _GRAMS_AT_ONCE)
-        cells = 2 * _slots(grams[some], len(counters)) + _bits(grams[some])
-        times = np.broadcast_to(counts[some, None].astype(counters.dtype), cells.shape)
-        np.add.at(counters.reshape(-1), cells.ravel(), times.ravel())
+def count_bits(contexts: np.ndarray, followers: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each bit of each byte: the zeros and the ones after its context and its earlier bits.
+
+    A row says how often a byte followed a context. A context's rows stand together, in byte order.
+    """
+    seen = np.empty((len(counts), 8, 2), np.float32)
+    for bit in range(8):
+        starts = run_starts(contexts, followers >> 8 - bit)
+        ones = counts * (followers >> 7 - bit & 1)
+        totals = np.add.reduceat(np.column_stack([counts - ones, ones]), starts)
+        seen[:, bit] = totals.repeat(np.diff(starts, append=len(counts)), axis=0)
+    return seen
 
 
 def initial_parameters() -> np.ndarray:
@@ -60,7 +73,7 @@ def initial_parameters() -> np.ndarray:
     return np.concatenate([np.full(_MIXER_SIZE, 0.2), np.zeros(256 * _KNOTS)]).astype(np.float32)
 
 
-def learn_online(counters: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def learn_online(seen: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The parameters after one pass over counted grams, in an order that their hashes decide.
 
     A frequent gram comes several times, each with a share of its count. Its own occurrence is taken
@@ -77,17 +90,18 @@ def learn_online(counters: np.ndarray, grams: np.ndarray, counts: np.ndarray) ->
     squares = np.ones(len(parameters))
     for at in range(0, len(owners), _GRAMS_PER_UPDATE):
         some = owners[at : at + _GRAMS_PER_UPDATE]
-        prediction = _predict(grams[some], counters, parameters, is_counted=True)
+        prediction = _predict(grams[some], seen[some], parameters, is_counted=True)
         slope = prediction.slope(shares[some], len(parameters))
         squares += slope**2
         parameters -= _RATE * slope / np.sqrt(squares)
     return parameters
 
 
-def code_lengths(grams: np.ndarray, counters: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+def code_lengths(grams: np.ndarray, seen: np.ndarray, parameters: np.ndarray) -> np.ndarray:
     """How many bits the last byte of each gram costs."""
-    parts = np.split(grams, range(_GRAMS_AT_ONCE, len(grams), _GRAMS_AT_ONCE))
-    return np.concatenate([_predict(part, counters, parameters).costs() for part in parts])
+    cuts = range(_GRAMS_AT_ONCE, len(grams), _GRAMS_AT_ONCE)
+    parts = zip(np.split(grams, cuts), np.split(seen, cuts))
+    return np.concatenate([_predict(*part, parameters).costs() for part in parts])
 
 
 @dataclass(frozen=True)
@@ -117,10 +131,10 @@ class _Prediction:
 
 
 def _predict(
-    grams: np.ndarray, counters: np.ndarray, parameters: np.ndarray, is_counted: bool = False
+    grams: np.ndarray, seen: np.ndarray, parameters: np.ndarray, is_counted: bool = False
 ) -> _Prediction:
     bits = _bits(grams).astype(np.float32)
-    seen = counters.take(_slots(grams, len(counters)), axis=0)
+    seen = np.ascontiguousarray(seen.swapaxes(0, 1))
     zeros, ones = seen[..., 0] - is_counted * (1 - bits), seen[..., 1] - is_counted * bits
     opinions = np.log((ones + _PRIOR) / (zeros + _PRIOR))
 
@@ -144,15 +158,3 @@ def _last_bytes(grams: np.ndarray) -> np.ndarray:
 
 def _bits(grams: np.ndarray) -> np.ndarray:
     return _last_bytes(grams)[:, None] >> np.arange(7, -1, -1) & 1
-
-
-def _slots(grams: np.ndarray, size: int) -> np.ndarray:
-    """The counters of each predictor and bit. Those of a half byte lie together, for the cache."""
-    orders = np.arange(_PREDICTORS, dtype=np.uint64)[:, None]
-    last = _last_bytes(grams)
-    contexts = (grams & (2 ** (8 * CONTEXT_BYTES) - 1)) >> 8 * (CONTEXT_BYTES - orders)
-    keys = contexts << 8 | orders << 5
-    halves = np.stack([keys, keys | (16 | last >> 4).view(np.uint64)], axis=-1)
-    nibbles = np.column_stack([last >> 4, last & 15]).repeat(4, axis=1)
-    nodes = (16 | nibbles) >> np.array([4, 3, 2, 1, 4, 3, 2, 1])
-    return (scrambled(halves).view(np.int64).repeat(4, axis=-1) + nodes) & (size - 1)

@@ -1,16 +1,17 @@
 """Scoring documents with a context-mixing model that is learned from the corpus.
 
-All training texts count, at any size. Their grams are counted in a shuffle, the bit counters are
-summed from those counts, and mixer and map learn online in shards of them and are averaged. Scoring
-leaves the model as it is, so a text's score depends neither on the texts scored before it nor on
-the partitioning, and nothing is learned from held-out texts.
+All training texts count, at any size. Their grams are counted in a shuffle, and the bit counters are
+summed from those counts into a table that is partitioned by context and grows with the corpus.
+Mixer and map learn online in shards of the grams and are averaged. Each distinct gram to be scored
+is then joined to its counters and given its cost once. Scoring leaves the model as it is, so a
+text's score depends neither on the other scored texts nor on the partitioning, and nothing is
+learned from held-out texts.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,70 +19,89 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotleg.llm.arrays import block_spans, text_function
+from hotleg.llm.arrays import block_spans, byte_view, lists_of, structs_of, text_function
 from hotleg.llm.context_mixing import (
+    CONTEXT_BYTES,
     GRAM_BITS,
-    add_counts,
     code_lengths,
+    count_bits,
     grams_of,
     initial_parameters,
     learn_online,
 )
 from hotleg.llm.documents import ID, TEXT, document_id, whole_text
-from hotleg.llm.unigrams import Unigrams
-from hotleg.session import shuffle_partitions
+from hotleg.llm.unigrams import Unigrams, is_most_frequent
+from hotleg.session import BROADCAST_ROWS, session_settings, shuffle_partitions
 from hotleg.sources.storage import staged
 
 _GRAMS_PER_SHARD = 100_000
-_STRIPES = 32
+# A gram and its cost share one number, so this many take the memory of a broadcast row.
+_GRAMS_PER_ROW = 8
 _CACHE_BITS = 21
 _COST_BITS = 64 - GRAM_BITS
 # Costs are whole multiples of this fraction of a bit, which makes their sums exact.
 _STEPS_PER_BIT = 256
+# More steps than any byte costs. It marks a gram whose cost is not broadcast.
+_RARE = 2**_COST_BITS - 1
+_COUNTERS = "order int, context bigint, byte bigint, count bigint, uses bigint, seen binary"
+# The JVM and Python each hold copies of a batch of texts, outside the heap. No text is cut.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * 2**20}
 
 Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
-class ContextModel:
-    """The broadcast counters of the predictors, and the parameters of mixer and map."""
+class GramCosts:
+    """The stored table of some texts' grams: their ``uses`` there, and their cost in ``steps``.
 
-    counters: Broadcast
-    parameters: np.ndarray
+    The most used grams, a bounded number, are looked up where the text is read. Only the others are
+    joined to their costs, so the join has no frequent key.
+    """
+
+    costs: DataFrame
+    is_common: Column
 
     @classmethod
-    def of(cls, training: DataFrame, table_bits: int = 22) -> "ContextModel":
-        """Learn from every byte of every text. Without texts, each bit is an even chance.
-
-        Args:
-            table_bits: contexts are hashed to at most ``2**table_bits`` counters of 8 bytes. Fewer
-                counters leave nothing uncounted, but make more contexts share one.
-        """
-        spark = training.sparkSession
-        tallies = training.select(whole_text()).mapInArrow(_tally, "gram bigint, count bigint")
-        grams = staged(tallies.groupBy("gram").agg(F.sum("count").alias("count")))
-        distinct = grams.count()
-        slots = 2 ** min(table_bits, distinct.bit_length() + 6)
-        counters = spark.sparkContext.broadcast(_summed_counters(grams, slots))
-        if not distinct:
-            return cls(counters, initial_parameters())
-
-        def learn(shard: pa.Table) -> pa.Table:
-            learned = learn_online(counters.value, *_grams_and_counts(shard))
-            return pa.table({"place": np.arange(len(learned)), "value": learned})
-
-        shard = F.pmod(F.xxhash64("gram"), F.lit(math.ceil(distinct / _GRAMS_PER_SHARD)))
-        shards = grams.withColumn("shard", shard).repartition(shuffle_partitions(spark), "shard")
-        learned = shards.groupBy("shard").applyInArrow(learn, "place bigint, value float")
-        means = learned.groupBy("place").agg(F.avg("value")).toArrow().sort_by("place")
-        return cls(counters, means[1].to_numpy().astype(np.float32))
-
-    def bits(self, text: Column) -> Column:
-        """The code length of a text and its end."""
-        return text_function(_Coder(self.counters, self.parameters).bits, "double")(text)
-
-
-def score_documents(docs: DataFrame, training: DataFrame, table_bits: int = 22) -> DataFrame:
+    def of(cls, docs: DataFrame, training: DataFrame) -> "GramCosts":
+        """Learn from every byte of ``training``. Without texts, each bit is an even chance."""
+        tallies = _tallies(training, "count").unionByName(
+            _tallies(docs, "uses"), allowMissingColumns=True
+        )
+        counters = staged(_counters(tallies.groupBy("gram").agg(*_totals())))
+        distinct = counters.where(f"order = {CONTEXT_BYTES} and count > 0").count()
+        grams = _grams_with_counters(counters)
+        parameters = _learned(grams.where("count > 0"), distinct)
+        price = partial(_price, parameters=parameters)
+        used = grams.where("uses > 0")
+        costs = staged(used.mapInArrow(price, "gram bigint, uses bigint, steps bigint"))
+        room = BROADCAST_ROWS.of(docs.sparkSession) * _GRAMS_PER_ROW
+        return cls(costs, is_most_frequent(costs, "uses", room))
+
+    def look_up(self, text: Column) -> Column:
+        """For one of the texts and its end: the ``steps`` of the common grams, and the ``rare``."""
+        common = self.costs.where(self.is_common).select("gram", "steps").toArrow()
+        entries = _unsigned(common["gram"]) << _COST_BITS | _unsigned(common["steps"])
+        # The greatest entry ends every search, and gives no gram a cost.
+        entries = np.append(np.sort(entries), np.uint64(2**64 - 1))
+        coder = _Coder(self.costs.sparkSession.sparkContext.broadcast(entries))
+        return text_function(coder.look_up, "steps bigint, rare array<bigint>")(text)
+
+    def with_bits(self, rows: DataFrame, found: str) -> DataFrame:
+        """Replace the column ``found``, from :meth:`look_up`, by the code length ``bits``."""
+        # The numbers are stored with the rows, so a repeated task cannot mix them up.
+        rows = staged(rows.withColumn("row", F.monotonically_increasing_id()))
+        rare = (
+            rows.select("row", F.explode(f"{found}.rare").alias("gram"))
+            .join(self.costs.where(~self.is_common), "gram")
+            .groupBy("row")
+            .agg(F.sum("steps").alias("rare_steps"))
+        )
+        bits = F.col("bits") + F.zeroifnull("rare_steps") / _STEPS_PER_BIT
+        rows = rows.withColumn("bits", F.col(f"{found}.steps") / _STEPS_PER_BIT).drop(found)
+        return rows.join(rare, "row", "left").withColumn("bits", bits).drop("row", "rare_steps")
+
+
+def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score every whole text, with A-Z in lower case, by what the ``training`` texts teach.
 
     A null text is empty and still has its end. Every training row counts, repeated ones too, and
@@ -93,9 +113,11 @@ def score_documents(docs: DataFrame, training: DataFrame, table_bits: int = 22)
         baseline; ``score``, the mixing model's log10 probability of the text; and
         ``bits_per_byte``, with the end counted as a byte.
     """
-    unigrams, model = Unigrams.of(training), ContextModel.of(training, table_bits)
-    bits, size = model.bits(whole_text()), F.octet_length(whole_text()) + 1
-    return unigrams.score(docs, document_id(), bits.alias("bits"), size.alias("size")).select(
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        unigrams, costs = Unigrams.of(training), GramCosts.of(docs, training)
+        grams, size = costs.look_up(whole_text()), F.octet_length(whole_text()) + 1
+        rows = unigrams.score(docs, document_id(), grams.alias("grams"), size.alias("size"))
+    return costs.with_bits(rows, "grams").select(
         ID,
         "n_tokens",
         "n_known",
@@ -109,8 +131,8 @@ def score_documents(docs: DataFrame, training: DataFrame, table_bits: int = 22)
 class _Coder:
     """Sums code lengths, and keeps those of recent grams: most of a text's grams are not new."""
 
-    def __init__(self, counters: Broadcast, parameters: np.ndarray) -> None:
-        self._counters, self._parameters = counters, parameters
+    def __init__(self, common: Broadcast) -> None:
+        self._common = common
 
     @cached_property
     def _recent(self) -> np.ndarray:
@@ -119,23 +141,34 @@ class _Coder:
         entries[0] = 1 << _COST_BITS
         return entries
 
-    def bits(self, texts: pa.Array) -> pa.Array:
+    def look_up(self, texts: pa.Array) -> pa.Array:
         grams, starts = grams_of(texts)
         slots = _cache_slots(grams)
         entries = self._recent.take(slots)
         missed = np.flatnonzero(entries >> _COST_BITS != grams)
-        coded = pa.array(grams[missed]).dictionary_encode()
-        new = coded.dictionary.to_numpy()
-        costs = code_lengths(new, self._counters.value, self._parameters)
-        fresh = new << _COST_BITS | np.rint(costs * _STEPS_PER_BIT).astype(np.uint64)
-        self._recent[slots[missed]] = entries[missed] = fresh[coded.indices.to_numpy()]
-        return pa.array(np.add.reduceat(entries & (2**_COST_BITS - 1), starts) / _STEPS_PER_BIT)
+        new, places = np.unique(grams[missed] << _COST_BITS, return_inverse=True)
+        nearest = self._common.value.take(self._common.value.searchsorted(new))
+        fresh = np.minimum(nearest, new | _RARE)
+        self._recent[slots[missed]] = entries[missed] = fresh[places]
+
+        steps = (entries & (2**_COST_BITS - 1)).view(np.int64)
+        rare = np.flatnonzero(steps == _RARE)
+        steps[rare] = 0
+        sizes = np.diff(rare.searchsorted(starts), append=len(rare))
+        return structs_of(
+            steps=np.add.reduceat(steps, starts), rare=lists_of(grams[rare].view(np.int64), sizes)
+        )
 
 
 def _cache_slots(grams: np.ndarray) -> np.ndarray:
     return (grams * 0x9E3779B97F4A7C15 >> 64 - _CACHE_BITS).view(np.int64)
 
 
+def _tallies(texts: DataFrame, name: str) -> DataFrame:
+    tallies = texts.select(whole_text()).mapInArrow(_tally, "gram bigint, count bigint")
+    return tallies.toDF("gram", name)
+
+
 def _tally(batches: Batches) -> Batches:
     """Partial counts of the grams. A table of fixed size counts those that find room in it."""
     residents, counts = np.zeros(2**_CACHE_BITS, np.uint64), np.zeros(2**_CACHE_BITS, np.int64)
@@ -158,33 +191,97 @@ def _tally(batches: Batches) -> Batches:
     yield pa.record_batch([residents[used].view(np.int64), counts[used]], ["gram", "count"])
 
 
-def _grams_and_counts(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return rows["gram"].to_numpy().view(np.uint64), rows["count"].to_numpy()
+def _totals() -> list[Column]:
+    """The ``count`` in the training texts and the ``uses`` in those to be scored."""
+    return [F.zeroifnull(F.sum(name)).alias(name) for name in ("count", "uses")]
+
+
+def _counters(grams: DataFrame) -> DataFrame:
+    """What was ``seen`` for the bits of each ``byte`` after a ``context`` of ``order`` bytes."""
+    width = 8 * CONTEXT_BYTES
+    context = F.expr(f"shiftright(gram & {2**width - 1}, {width} - 8 * order)").alias("context")
+    return (
+        grams.withColumn("order", F.explode(F.lit(list(range(CONTEXT_BYTES + 1)))))
+        .groupBy("order", context, F.shiftright("gram", width).alias("byte"))
+        .agg(*_totals())
+        .repartition("order", "context")
+        .sortWithinPartitions("order", "context", "byte")
+        .mapInArrow(_count_bits, _COUNTERS)
+    )
+
+
+def _count_bits(batches: Batches) -> Batches:
+    for rows in _whole_contexts(batches):
+        seen = count_bits(_contexts(rows), rows["byte"].to_numpy(), rows["count"].to_numpy())
+        cells = pa.py_buffer(seen)
+        packed = pa.Array.from_buffers(pa.binary(seen[0].nbytes), len(rows), [None, cells])
+        yield rows.append_column("seen", packed.cast(pa.binary()))
+
+
+def _whole_contexts(batches: Batches) -> Batches:
+    """Sorted rows in batches that cut no context apart. A context has at most 256 rows."""
+    held = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        contexts = _contexts(rows)
+        last = int(contexts.searchsorted(contexts[-1]))
+        held = [rows[last:]]
+        if last:
+            yield rows[:last]
+    yield from held
 
 
-def _summed_counters(grams: DataFrame, slots: int) -> np.ndarray:
-    """Each task fills a table, and the tables are added up in stripes on the executors."""
-    schema = "stripe bigint, cells binary"
-    stripes = grams.mapInArrow(partial(_count_bits, slots=slots), schema)
-    totals = stripes.repartition(_STRIPES, "stripe").sortWithinPartitions("stripe")
-    counters = np.zeros((slots, 2), np.float32)
-    parts = np.array_split(counters.reshape(-1), _STRIPES)
-    for stripe, cells in totals.mapInArrow(_add_stripes, schema).collect():
-        parts[stripe][:] = np.frombuffer(cells, np.float32)
-    return counters
+def _contexts(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["order"].to_numpy().astype(np.int64) << GRAM_BITS | rows["context"].to_numpy()
 
 
-def _count_bits(batches: Batches, slots: int) -> Batches:
-    counters = np.zeros((slots, 2), np.int64)
+def _grams_with_counters(counters: DataFrame) -> DataFrame:
+    """Each gram with what all predictors have ``seen``.
+
+    Contexts grow by one byte from join to join, so no key has more than 256 rows.
+    """
+    rows = counters.where("order = 0")
+    for order in range(1, CONTEXT_BYTES + 1):
+        shorter = rows.select(F.col("context").alias("end"), "byte", F.col("seen").alias("lower"))
+        rows = (
+            counters.where(F.col("order") == order)
+            .withColumn("end", F.shiftright("context", 8))
+            .join(shorter.hint("merge"), ["end", "byte"])
+            .select("context", "byte", "count", "uses", F.concat("lower", "seen").alias("seen"))
+        )
+    gram = F.shiftleft("byte", 8 * CONTEXT_BYTES) + F.col("context")
+    return rows.select(gram.alias("gram"), "count", "uses", "seen")
+
+
+def _learned(grams: DataFrame, distinct: int) -> np.ndarray:
+    """The parameters of mixer and map, from so many ``distinct`` training grams."""
+    if not distinct:
+        return initial_parameters()
+    shard = F.pmod(F.xxhash64("gram"), F.lit(math.ceil(distinct / _GRAMS_PER_SHARD)))
+    partitions = shuffle_partitions(grams.sparkSession)
+    shards = grams.withColumn("shard", shard).repartition(partitions, "shard")
+    learned = shards.groupBy("shard").applyInArrow(_learn, "place bigint, value float")
+    # Storing the means frees the wide shuffles behind them.
+    means = staged(learned.groupBy("place").agg(F.avg("value").alias("value")))
+    return means.toArrow().sort_by("place")["value"].to_numpy().astype(np.float32)
+
+
+def _learn(shard: pa.Table) -> pa.Table:
+    seen = np.concatenate([_seen(chunk) for chunk in shard["seen"].chunks])
+    learned = learn_online(seen, _unsigned(shard["gram"]), shard["count"].to_numpy())
+    return pa.table({"place": np.arange(len(learned)), "value": learned})
+
+
+def _price(batches: Batches, parameters: np.ndarray) -> Batches:
     for batch in batches:
-        add_counts(counters, *_grams_and_counts(batch))
-    for stripe, cells in enumerate(np.array_split(counters.reshape(-1), _STRIPES)):
-        if cells.any():
-            yield pa.record_batch({"stripe": [stripe], "cells": [cells.tobytes()]})
+        costs = code_lengths(_unsigned(batch["gram"]), _seen(batch["seen"]), parameters)
+        steps = np.rint(costs * _STEPS_PER_BIT).astype(np.int64)
+        yield batch.select(["gram", "uses"]).append_column("steps", pa.array(steps))
+
+
+def _seen(packed: pa.Array) -> np.ndarray:
+    return byte_view(packed)[0].view(np.float32).reshape(-1, CONTEXT_BYTES + 1, 8, 2)
 
 
-def _add_stripes(batches: Batches) -> Batches:
-    rows = (row for batch in batches for row in zip(*batch.columns))
-    for stripe, parts in groupby(rows, key=lambda row: row[0].as_py()):
-        total = sum(np.frombuffer(cells.as_buffer(), np.int64) for _, cells in parts)
-        yield pa.record_batch({"stripe": [stripe], "cells": [total.astype(np.float32).tobytes()]})
+def _unsigned(numbers: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return numbers.to_numpy().view(np.uint64)

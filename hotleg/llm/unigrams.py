@@ -85,14 +85,18 @@ class Unigrams:
     def _is_common(self) -> Column:
         """A test for the most frequent short words, as many as may be broadcast."""
         is_short = F.length("word") <= _LONGEST_COMMON_WORD
-        level = F.floor(F.log2("count") * 8)
         room = BROADCAST_ROWS.of(self.counts.sparkSession)
-        levels = self.counts.where(is_short).groupBy(level).count().collect()
-        for crowded, words in sorted(levels, reverse=True):
-            room -= words
-            if room < 0:
-                return is_short & (level > crowded)
-        return is_short
+        return is_short & is_most_frequent(self.counts.where(is_short), "count", room)
+
+
+def is_most_frequent(rows: DataFrame, count: str, room: int) -> Column:
+    """A test that the rows with the highest ``count`` pass, and at most ``room`` of them."""
+    level = F.floor(F.log2(count) * 8)
+    for crowded, size in sorted(rows.groupBy(level).count().collect(), reverse=True):
+        room -= size
+        if room < 0:
+            return level > crowded
+    return F.lit(True)
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,8 @@
 """The context-mixing model and the unigram baseline."""
 
 import math
+import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -13,16 +15,35 @@ from hotleg.session import BROADCAST_ROWS, session_settings
 from tests.llm.corpus import by_id, documents, odd_documents, prose
 
 
+def bit_contexts(gram):
+    """For each predictor and bit: the bytes and the bits before it, and the bit."""
+    *before, byte = int(gram).to_bytes(6, "little")
+    bits = f"{byte:08b}"
+    contexts = [bytes(before[5 - order :]) for order in range(6)]
+    return [((context, bits[:at]), bits[at]) for context in contexts for at in range(8)]
+
+
+def seen_for(grams, counters):
+    cells = [counters[key, bit] for gram in grams for key, _ in bit_contexts(gram) for bit in "01"]
+    return np.array(cells, np.float32).reshape(-1, 6, 8, 2)
+
+
 def local_model(texts):
     grams, counts = np.unique(context_mixing.grams_of(pa.array(texts))[0], return_counts=True)
-    counters = np.zeros((2 ** (len(grams).bit_length() + 6), 2), np.float32)
-    context_mixing.add_counts(counters, grams, counts)
-    return counters, context_mixing.learn_online(counters, grams, counts)
+    counters = Counter()
+    for gram, count in zip(grams, counts.tolist()):
+        counters.update(dict.fromkeys(bit_contexts(gram), count))
+    return counters, context_mixing.learn_online(seen_for(grams, counters), grams, counts)
+
+
+def code_lengths(grams, counters, parameters):
+    grams, places = np.unique(grams, return_inverse=True)
+    return context_mixing.code_lengths(grams, seen_for(grams, counters), parameters)[places]
 
 
 def bits_per_byte(text, counters, parameters):
     grams, _ = context_mixing.grams_of(pa.array([text]))
-    return context_mixing.code_lengths(grams, counters, parameters).mean()
+    return code_lengths(grams, counters, parameters).mean()
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +54,7 @@ def model():
 @pytest.mark.parametrize("context", [b"kalom", b"\xff" * 5, b"never"])
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, context):
     grams = [int.from_bytes(context + bytes([byte]), "little") for byte in range(256)]
-    costs = context_mixing.code_lengths(np.array(grams, np.uint64), *model)
+    costs = code_lengths(np.array(grams, np.uint64), *model)
     assert (2**-costs).sum() == pytest.approx(1, abs=1e-4)
 
 
@@ -72,6 +93,26 @@ def test_scores_equal_those_of_one_process(spark):
     assert in_order(map(tuple, found)) == in_order(expected(*row) for row in rows)
 
 
+def test_an_unseen_context_has_no_counts_however_many_others_were_seen(spark):
+    # Made up for the test: random letters to learn from, and digits in random orders to score.
+    chance = random.Random(0)
+    training = [(0, "".join(chance.choices(string.ascii_lowercase, k=60_000)))]
+    rows = [(number, "#" + "".join(chance.sample(string.digits * 5, 50))) for number in range(20)]
+    found = score_documents(documents(spark, rows), documents(spark, training)).collect()
+    # Only the empty context is known before a digit, so their order cannot matter.
+    assert [row.score for row in found] == [found[0].score] * len(rows)
+
+
+def test_scores_depend_neither_on_the_plan_nor_on_other_scored_texts(spark):
+    training = documents(spark, [(number, prose(number, 100)) for number in range(5)])
+    rows = [(number, prose(number, 100)) for number in range(3, 12)]
+    settings = {BROADCAST_ROWS.setting: 0, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    with session_settings(spark, settings):
+        joined = score_documents(documents(spark, rows), training).collect()
+    broadcast = score_documents(documents(spark, rows[:4]), training).collect()
+    assert [row.score for row in sorted(joined)[:4]] == [row.score for row in sorted(broadcast)]
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     (row,) = score_documents(documents(spark, [(1, "a b")]), nothing).collect()
