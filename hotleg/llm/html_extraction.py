@@ -2,13 +2,16 @@
 
 A first pass hashes the element subtrees of all pages, and Spark counts the hashes per host. Those
 that many of a host's pages have are its template. A second pass deletes them from each page. Only
-hashes are shuffled, unless the templates of all sites together are too large to broadcast; even
-then the pages of a large site are spread over all tasks.
+hashes are shuffled, unless the templates of all sites together are too large to broadcast. Then
+each page's hashes are joined to them, and the pages of a large site are spread over all tasks.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +19,13 @@ from hotleg.llm.arrays import text_function
 from hotleg.llm.html_tree import Page, signed_hash
 from hotleg.llm.main_text import Reading
 from hotleg.operators.joins import join_counted
+from hotleg.session import BROADCAST_ROWS
 from hotleg.sources.storage import staged
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)"
 _OUTLINE = pa.struct({"article": pa.int64(), "subtrees": pa.list_(pa.int64())})
+# So many hashes take the memory of a broadcast row.
+_HASHES_PER_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -38,15 +44,16 @@ def site_templates(
     pages: DataFrame,
     recurring: Recurrence = Recurrence(pages=3, share=0.05),
     pervasive: Recurrence = Recurrence(pages=10, share=0.8),
+    sectional: Recurrence = Recurrence(pages=10, share=0.0),
 ) -> DataFrame:
-    """Per ``host`` with a template: its number of ``pages`` and the hashes of its subtrees.
+    """Each ``subtree`` of a ``host``'s template, its ``count`` of pages and if it ``is_pervasive``.
 
     Pages with the same article count once, so copies never make an article part of the template.
-    A template cannot have more subtrees than the host's mean page divided by ``recurring.share``.
 
     Args:
         recurring: from when on a subtree is deleted, unless it is prose within the article.
         pervasive: from when on it is deleted even there.
+        sectional: from when on it counts as recurring however large the rest of the host is.
     """
     outline = text_function(_outlines, "article bigint, subtrees array<bigint>")
     outlines = _with_hosts(pages).where("host != ''").select("host", outline("html").alias("page"))
@@ -54,17 +61,13 @@ def site_templates(
     # The null in each list counts the pages.
     subtree = F.explode(F.array_append("hashes", F.lit(None).cast("bigint"))).alias("subtree")
     counts = distinct.select("host", subtree).groupBy("host", "subtree").count()
-    counts = staged(counts.where(F.col("count") >= recurring.pages))
+    counts = staged(counts.where(F.col("count") >= min(recurring.pages, sectional.pages)))
 
     hosts = counts.where(F.col("subtree").isNull()).select("host", F.col("count").alias("pages"))
     return (
         join_counted(counts.dropna(), hosts, ["host"], "pages", spread_by="subtree")
-        .where(recurring.is_met())
-        .groupBy("host", "pages")
-        .agg(
-            F.collect_list("subtree").alias("recurring"),
-            F.collect_list(F.when(pervasive.is_met(), F.col("subtree"))).alias("pervasive"),
-        )
+        .where(recurring.is_met() | sectional.is_met())
+        .select("host", "subtree", "count", pervasive.is_met().alias("is_pervasive"))
     )
 
 
@@ -86,21 +89,65 @@ def extract_main_text(
     Returns:
         ``page_id``, ``url`` and ``text``.
     """
-
-    def main_texts(sources: pa.Array, recurring: pa.Array, pervasive: pa.Array) -> pa.Array:
-        texts = (
-            Reading(Page(source.as_py()), _as_set(many), _as_set(most), use_markup).text()
-            for source, many, most in zip(sources, recurring, pervasive)
-        )
-        return pa.array([text.encode() for text in texts], pa.string())
-
+    spark, rows = pages.sparkSession, _with_hosts(pages)
     templates = staged(site_templates(pages) if templates is None else templates)
-    weight = 1 + F.size("recurring") / 8
-    rows = join_counted(_with_hosts(pages), templates, ["host"], "pages", "page_id", weight)
-    text = F.arrow_udf(main_texts, "string")("html", "recurring", "pervasive")
+    if templates.count() <= BROADCAST_ROWS.of(spark) * _HASHES_PER_ROW:
+        site = F.xxhash64("host")
+        keys = templates.select(site.bitwiseXOR(F.col("subtree")).alias("key"), "is_pervasive")
+        columns = [column.to_numpy() for column in keys.toArrow().sort_by("key").columns]
+        read = partial(_texts_by_lookup, spark.sparkContext.broadcast(columns), use_markup)
+        inputs = ["html", site]
+    else:
+        rows, read = _with_own_template(rows, templates), partial(_texts_by_lists, use_markup)
+        inputs = ["html", "recurring", "pervasive"]
+    text = F.arrow_udf(lambda *arrays: read(*arrays), "string")(*inputs)
     return rows.select("page_id", "url", text.alias("text"))
 
 
+def _with_own_template(rows: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add the hashes of each page's ``recurring`` and ``pervasive`` subtrees."""
+    # Pages of a host that share a number only pool their lists, which changes no text.
+    rows = rows.withColumn("page", F.xxhash64("page_id", "url", "html"))
+    subtree = F.explode(text_function(_subtree_lists, "array<bigint>")("html")).alias("subtree")
+    hashes = rows.where("host != ''").select("host", "page", subtree)
+    found = (
+        join_counted(hashes, templates, ["host", "subtree"], "count", spread_by="page")
+        .where(F.col("count").isNotNull())
+        .groupBy("host", "page")
+        .agg(
+            F.collect_set("subtree").alias("recurring"),
+            F.collect_set(F.when(F.col("is_pervasive"), F.col("subtree"))).alias("pervasive"),
+        )
+    )
+    return rows.join(found, ["host", "page"], "left")
+
+
+def _texts_by_lookup(
+    templates: Broadcast, use_markup: bool, sources: pa.Array, sites: pa.Array
+) -> pa.Array:
+    keys, is_pervasive = templates.value
+    texts = []
+    for source, site in zip(sources, sites.to_numpy()):
+        page = Page(source.as_py())
+        own = np.array(_subtrees(page), np.int64) ^ site
+        places = keys.searchsorted(own)
+        places = places[places < keys.searchsorted(own, "right")]
+        found = keys[places] ^ site
+        many, most = set(found.tolist()), set(found[is_pervasive[places]].tolist())
+        texts.append(Reading(page, many, most, use_markup).text().encode())
+    return pa.array(texts, pa.string())
+
+
+def _texts_by_lists(
+    use_markup: bool, sources: pa.Array, recurring: pa.Array, pervasive: pa.Array
+) -> pa.Array:
+    texts = (
+        Reading(Page(source.as_py()), _as_set(many), _as_set(most), use_markup).text()
+        for source, many, most in zip(sources, recurring, pervasive)
+    )
+    return pa.array([text.encode() for text in texts], pa.string())
+
+
 def _with_hosts(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract("url", _HOST, 1)).alias("host")
     return pages.select("page_id", "url", host, F.coalesce("html", F.lit("")).alias("html"))
@@ -109,14 +156,19 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
 def _outlines(sources: pa.Array) -> pa.Array:
     """For each page, a hash of its article and the hashes of its blocks that have text."""
     outlines = [
-        (
-            signed_hash(Reading(page, guess_article=False).text()),
-            sorted({e.digest for e in page.elements[1:] if e.block is e and e.chars}),
-        )
+        (signed_hash(Reading(page, guess_article=False).text()), _subtrees(page))
         for page in map(Page, sources.to_pylist())
     ]
     return pa.array(outlines, _OUTLINE)
 
 
+def _subtree_lists(sources: pa.Array) -> pa.Array:
+    return pa.array([_subtrees(Page(html)) for html in sources.to_pylist()], pa.list_(pa.int64()))
+
+
+def _subtrees(page: Page) -> list[int]:
+    return sorted({e.digest for e in page.elements[1:] if e.block is e and e.chars})
+
+
 def _as_set(hashes: pa.ListScalar) -> set[int]:
     return set(hashes.values.to_numpy().tolist()) if hashes.is_valid else set()

@@ -59,6 +59,26 @@ def test_counting_alone_finds_each_hosts_template(request, spark, plans):
     }
 
 
+@pytest.mark.parametrize("plans", ["spark", "large_scale_plans"])
+def test_a_small_section_of_a_large_host_loses_its_template(request, spark, plans):
+    request.getfixturevalue(plans)
+
+    def lines(number):
+        return [f"Story {number}", *["A much quoted sentence."] * (number < 15)]
+
+    def page(number):
+        body = "".join(f"<p>{line}</p>" for line in lines(number))
+        boxes = "<div>More sport</div>" * (number < 10) + "<div>Results</div>" * (number < 9)
+        return f"<article>{body}{boxes}<p>Follow us</p></article>"
+
+    rows = [(number, f"http://a.example/{number}", page(number)) for number in range(400)]
+    rows += [(400, "http://b.example/", page(9))]
+    assert texts(extract_main_text(pages(spark, rows))) == {
+        **{number: "\n".join(lines(number) + ["Results"] * (number < 9)) for number in range(400)},
+        400: "\n".join([*lines(9), "More sport", "Follow us"]),
+    }
+
+
 def test_an_article_loses_its_sites_boxes_but_not_shared_prose_or_its_copies(spark):
     def lines(number):
         return [prose(number, 20), *["A much quoted sentence."] * (number % 3 == 0)]
