@@ -49,7 +49,8 @@ def recent_changes(window: WindowSpec, changes: Mapping[str, tuple[str, int]]) -
 def with_changes(series: Series, changes: Mapping[str, tuple[str, int]]) -> DataFrame:
     """The rows of a timeline with their :func:`recent_changes`."""
     reach = max(lag for _, lag in changes.values())
-    return series.nearby(lambda window: recent_changes(window, changes), before=reach).to_frame()
+    changed = series.spread().nearby(lambda window: recent_changes(window, changes), before=reach)
+    return changed.to_frame()
 
 
 def fit_pipeline(

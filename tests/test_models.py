@@ -7,13 +7,16 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from hotleg.models import breaches, faults, pressure
+from hotleg.models import breaches, faults, pressure, training
+from hotleg.operators.timeline import timeline
 from hotleg.plans import models, models_sql
 from hotleg.schema import SCORED_SENSORS
+from hotleg.session import SLICE_ROWS, session_settings
 from hotleg.sources.tables import read_table
 from tests.support import (
     START,
     assert_same_rows,
+    frame,
     reading_rows,
     readings,
     run_sql,
@@ -65,6 +68,26 @@ def test_examples_among_odd_rows_have_the_right_answers(spark, odd_dir, large_sc
         assert_same_rows(examples.select("seq", "is_test", "actual"), run_sql(expected, odd_dir))
 
 
+@pytest.mark.parametrize("reactors", [1, 400])
+def test_a_large_archive_gets_more_tasks_and_the_same_examples(spark, reactors):
+    archive = readings(
+        spark,
+        reactor_id=[f"UNIT-{place * reactors // 4000}" for place in range(4000)],
+        pressure_mpa=[15.0 + place % 7 / 8 for place in range(4000)],
+    )
+    leak = {"label_id": 1, "reactor_id": "UNIT-0", "fault": "LEAK"}
+    labels = frame(spark, "fault_labels", [leak | {"start_epoch": START, "end_epoch": START + 900}])
+    changes = training.change_features(["pressure_mpa"], [1, 3])
+    for build in (
+        lambda: training.with_changes(timeline(archive, "pressure_mpa"), changes),
+        lambda: faults.examples(archive, labels),
+    ):
+        with session_settings(spark, {SLICE_ROWS.setting: 25}):
+            rows = build().withColumn("task", F.spark_partition_id()).toArrow()
+        assert np.bincount(rows["task"]).max() <= 500
+        assert_same_rows(build(), rows.drop_columns("task"))
+
+
 def test_features_do_not_reach_into_the_day_before(spark):
     times = [TEST_DAY + 86_399 + second for second in range(8)]
     examples = pressure.examples(
