@@ -6,7 +6,7 @@ one, and a phase can begin at any reading.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -18,6 +18,7 @@ from hotleg.operators.joins import lookup_join
 from hotleg.operators.series import Series, highest, latest, lowest, total
 from hotleg.operators.timeline import timeline
 from hotleg.schema import FLOW, FLUX, PRESSURE, REACTOR, SENSOR_STEPS, SEQ, TEMPERATURE, TIME
+from hotleg.session import SHORT_METHODS, session_settings
 from hotleg.sources.storage import staged
 
 # Where a ramp starts or turns, the bend is at most a fifth of the range nearby; at a jump, half.
@@ -44,31 +45,23 @@ def phase_segments(
     with nothing to compare keeps the phase before it, and is UNKNOWN if there is none. A new
     segment starts when the phase changes, a ramp turns round, or after a gap.
     """
-    series = _in_noise_units(_shapes(readings, sensors, reach, max_gap_s), sensors)
-    activity = F.array_max(F.array(*[f"{name}.activity" for name in sensors]))
-    trend = first_match(
-        [
-            (activity > sensitivity, "RAMPING"),
-            (activity < _HYSTERESIS * sensitivity, "STEADY"),
-            (F.col("opens"), "UNKNOWN"),
-        ]
-    )
+    shapes = _in_noise_units(_shapes(readings, sensors, reach, max_gap_s), sensors)
     phase = first_match(
         [
-            (any_of(F.col(f"{name}.bend") > sensitivity for name in sensors), "DISTURBED"),
-            ((F.col("trend") == "UNKNOWN") & activity.isNotNull(), "STEADY"),
+            (F.col("is_disturbed"), "DISTURBED"),
+            ((F.col("trend") == "UNKNOWN") & F.col("is_comparable"), "STEADY"),
         ],
         F.col("trend"),
     )
-    moves = F.array(*[F.zeroifnull(f"{name}.move") for name in sensors])
-    labelled = series.running(trend=latest(trend)).with_columns(phase=phase, moves=moves)
+    judged = _judged(shapes, sensors, sensitivity)
+    labelled = judged.running(trend=latest("own_trend")).with_columns(phase=phase)
     segments = labelled.preceding(last_phase=latest("phase"), last_moves=latest("moves")).runs(
         ~_continues(len(sensors)),
         ["phase"],
         first_seq=lowest(SEQ),
         end_epoch=highest(TIME),
         events=total(F.lit(1)),
-        leader=highest(F.when(F.col("phase").isin("RAMPING", "DISTURBED"), _leader(sensors))),
+        leader=highest(F.when(F.col("phase").isin("RAMPING", "DISTURBED"), F.col("own_leader"))),
     )
     extent = ("first_seq", REACTOR, F.col(TIME).alias("start_epoch"), "end_epoch")
     return segments.rows.select(
@@ -79,35 +72,45 @@ def phase_segments(
 def _shapes(readings: DataFrame, sensors: Sequence[str], reach: int, max_gap_s: float) -> Series:
     """Whether each reading ``opens`` a stretch without gaps, and each sensor's :func:`_shape`."""
     sides = [[f"{side}_{far}" for far in range(1, reach + 1)] for side in ("back", "ahead")]
+    fields = (TIME, *sensors)
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         return {
-            name: shifted(F.struct(TIME, *sensors), far).over(window)
+            f"{field}_{name}": shifted(field, far).over(window)
             for side, shifted in zip(sides, (F.lag, F.lead))
             for far, name in enumerate(side, 1)
+            for field in fields
         }
 
     def up_to_gap(side: list[str]) -> dict[str, Column]:
-        times = [F.col(TIME), *(F.col(name)[TIME] for name in side)]
+        times = [F.col(TIME), *(F.col(f"{TIME}_{name}") for name in side)]
         unbroken = accumulate((F.abs(b - a) <= max_gap_s for a, b in pairwise(times)), and_)
-        return {name: F.when(is_near, F.col(name)) for name, is_near in zip(side, unbroken)}
+        return {f"has_{name}": holds(is_near) for name, is_near in zip(side, unbroken)}
 
+    usable = {
+        f"{field}_{name}": F.when(F.col(f"has_{name}"), F.col(f"{field}_{name}"))
+        for name in chain(*sides)
+        for field in fields
+    }
     series = timeline(readings, *[finite(name).cast("double").alias(name) for name in sensors])
-    near = series.nearby(neighbours, before=reach, after=reach)
-    near = near.with_columns(**up_to_gap(sides[0]), **up_to_gap(sides[1]))
-    shapes = near.select(F.isnull("back_1").alias("opens"), *[_shape(s, sides) for s in sensors])
-    return shapes.with_rows(staged(shapes.rows))
+    near = series.spread().nearby(neighbours, before=reach, after=reach)
+    near = near.with_columns(**up_to_gap(sides[0]), **up_to_gap(sides[1])).with_columns(**usable)
+    opens = (~F.col("has_back_1")).alias("opens")
+    shapes = near.select(opens, *chain(*[_shape(name, sides) for name in sensors]))
+    # As one generated method, the shapes are too long for the JVM to compile to machine code.
+    with session_settings(readings.sparkSession, SHORT_METHODS):
+        return shapes.with_rows(staged(shapes.rows))
 
 
-def _shape(sensor: str, sides: list[list[str]]) -> Column:
-    """How a sensor behaves around a reading.
+def _shape(sensor: str, sides: list[list[str]]) -> list[Column]:
+    """How a sensor behaves around a reading, in columns that begin with its name.
 
     ``move`` is its change from the furthest neighbour before to the furthest after. ``activity`` is
     the lesser of its ranges on the two sides, or next to a gap the size of the move. ``bend`` is
     its distance from the line between the nearest neighbours, unless a ramp's corner explains it.
     """
     value = F.col(sensor)
-    back, ahead = ([value, *(F.col(name)[sensor] for name in side)] for side in sides)
+    back, ahead = ([value, *(F.col(f"{sensor}_{name}") for name in side)] for side in sides)
     course = [*reversed(back), *ahead[1:]]
     has_two = sum_of(point.isNotNull().cast("int") for point in course) > 1
     move = F.when(has_two, F.coalesce(*reversed(course)) - F.coalesce(*course))
@@ -115,12 +118,12 @@ def _shape(sensor: str, sides: list[list[str]]) -> Column:
     is_inside = back[-1].isNotNull() & ahead[-1].isNotNull()
     activity = F.when(is_inside, F.least(*ranges)).otherwise(F.abs(move))
 
-    then, soon = (F.col(side[0])[TIME] for side in sides)
+    then, soon = (F.col(f"{TIME}_{side[0]}") for side in sides)
     share = F.coalesce(F.try_divide(F.col(TIME) - then, soon - then), F.lit(0.5))
     bend = F.abs(value - back[1] - (ahead[1] - back[1]) * share)
     parts = (activity, move, F.when(bend > _CORNER_SHARE * F.greatest(*ranges), bend))
-    shape = dict(zip(_SHAPE, map(finite, parts))) | {"wobble": finite(bend)}
-    return F.struct(*named(shape)).alias(sensor)
+    shape = dict(zip(_SHAPE, parts)) | {"wobble": bend}
+    return [finite(size).alias(f"{sensor}_{part}") for part, size in shape.items()]
 
 
 def _in_noise_units(shapes: Series, sensors: Sequence[str]) -> Series:
@@ -130,19 +133,47 @@ def _in_noise_units(shapes: Series, sensors: Sequence[str]) -> Series:
     """
 
     def noise(sensor: str) -> Column:
-        wobble, digit = F.col(sensor)["wobble"], SENSOR_STEPS[sensor]
+        wobble, digit = F.col(f"{sensor}_wobble"), SENSOR_STEPS[sensor]
         sixteenths = F.floor(F.log2(F.when(wobble < digit, digit).otherwise(wobble)) * 16)
         usual = F.coalesce(F.pow(F.lit(2.0), F.avg(sixteenths) / 16), F.lit(digit))
         return (usual * _NOISE_PER_BEND).alias(f"{sensor}_noise")
 
-    def scaled(sensor: str) -> Column:
-        parts = {part: F.col(sensor)[part] / F.col(f"{sensor}_noise") for part in _SHAPE}
-        return F.struct(*named(parts))
-
+    scaled = {
+        f"{name}_{part}": F.col(f"{name}_{part}") / F.col(f"{name}_noise")
+        for name in sensors
+        for part in _SHAPE
+    }
     noises = staged(shapes.rows.groupBy(REACTOR).agg(*map(noise, sensors)))
     gauged = lookup_join(shapes.rows, noises, [REACTOR], SEQ)
-    in_units = gauged.withColumns({name: scaled(name) for name in sensors})
-    return shapes.with_rows(in_units.select(*shapes.rows.columns))
+    return shapes.with_rows(gauged).select("opens", *named(scaled))
+
+
+def _judged(shapes: Series, sensors: Sequence[str], sensitivity: float) -> Series:
+    """Reduce each reading to what it says by itself, so that little has to be sorted again.
+
+    ``own_trend`` is null if the reading keeps the trend before it. Only a reading that may belong
+    to a ramp keeps its ``moves``, and only such a one or a disturbed one has an ``own_leader``.
+    """
+    activity = F.array_max(F.array(*[f"{name}_activity" for name in sensors]))
+    trend = first_match(
+        [
+            (F.col("activity") > sensitivity, "RAMPING"),
+            (F.col("activity") < _HYSTERESIS * sensitivity, "STEADY"),
+            (F.col("opens"), "UNKNOWN"),
+        ]
+    )
+    is_disturbed = holds(any_of(F.col(f"{name}_bend") > sensitivity for name in sensors))
+    may_ramp = F.coalesce(F.col("own_trend") == "RAMPING", F.lit(True))
+    moves = F.array(*[F.zeroifnull(f"{name}_move") for name in sensors])
+    measured = shapes.with_columns(activity=activity, is_disturbed=is_disturbed)
+    return measured.with_columns(own_trend=trend).select(
+        "opens",
+        "own_trend",
+        "is_disturbed",
+        F.isnotnull("activity").alias("is_comparable"),
+        F.when(may_ramp, moves).alias("moves"),
+        F.when(may_ramp | F.col("is_disturbed"), _leader(sensors)).alias("own_leader"),
+    )
 
 
 def _continues(sensors: int) -> Column:
@@ -156,8 +187,8 @@ def _leader(sensors: Sequence[str]) -> Column:
     """The sensor that moves or strays furthest at a reading, with how far."""
 
     def prominence(sensor: str) -> Column:
-        is_ramping = F.col("phase") == "RAMPING"
-        strength = F.when(is_ramping, F.abs(f"{sensor}.move")).otherwise(F.col(f"{sensor}.bend"))
+        bend, move = F.col(f"{sensor}_bend"), F.abs(f"{sensor}_move")
+        strength = F.when(F.col("is_disturbed"), bend).otherwise(move)
         return F.struct(strength.alias("strength"), F.lit(sensor).alias("leading_sensor"))
 
     return F.array_max(F.array(*map(prominence, sensors)))

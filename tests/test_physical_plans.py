@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from hotleg.operators import phases
 from hotleg.plans import control, incidents, scoring, sensors, trends
+from hotleg.schema import SENSORS
+from hotleg.session import session_settings
+from hotleg.sources.storage import staged
 
 
 @pytest.fixture
@@ -67,6 +71,25 @@ def test_heavy_keys_are_shuffled_by_slice(plan_of, large_scale_plans, job):
     assert not re.search("SinglePartition|Cartesian|NestedLoop|SortMergeJoin", plan)
 
 
+def test_phases_are_joined_up_without_shuffling_each_sensors_shape(plan_of):
+    plan = plan_of(incidents.change_point_segments)
+    (shuffled,) = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
+    assert not any(sensor in shuffled for sensor in SENSORS)
+
+
+def test_shapes_run_in_short_methods_whatever_the_session_allows(spark, odd_dir, monkeypatch):
+    setting, limits = "spark.sql.codegen.hugeMethodLimit", []
+
+    def noting_the_limit(rows):
+        limits.append(int(spark.conf.get(setting)))
+        return staged(rows)
+
+    monkeypatch.setattr(phases, "staged", noting_the_limit)
+    with session_settings(spark, {setting: 65535}):
+        incidents.change_point_segments(spark, odd_dir)
+        assert limits[0] <= 8000 and spark.conf.get(setting) == "65535"
+
+
 def test_the_limits_reach_the_scan(plan_of):
     pushed = re.search(r"PushedFilters: .*", plan_of(trends.limit_breaches))[0]
     assert "LessThanOrEqual(pressure_mpa,13.0)" in pushed
