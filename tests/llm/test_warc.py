@@ -123,3 +123,9 @@ def test_only_committed_attempts_are_read_and_small_files_share_partitions(spark
     assert sorted(row["payload"] for row in rows) == batch["payload"].to_pylist()
     parts = WarcReader(str(tmp_path), StructType.fromDDL(RECORD_SCHEMA), 12_000).partitions()
     assert [len(part.value) for part in parts] == [2, 2, 2]
+
+
+def test_one_thread_reads_archives_in_one_session_after_another(spark, tmp_path):
+    (tmp_path / "a.warc.gz").write_bytes(packed_record({"WARC-Type": "resource"}, b"wanted", 6))
+    for session in (spark.newSession(), spark.newSession(), spark):
+        assert read_warc(session, str(tmp_path)).count() == 1
