@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hotleg.functions.columns import holds, present
@@ -55,34 +55,55 @@ class Archive:
         """
         evidence = F.when(~_has_key(), F.col("payload")).alias("payload")
         incoming = staged(decoded.select(*_KEY, *_VALUES, evidence))
-        (fingerprint,) = incoming.where(~_has_key()).agg(F.hex(F.bit_xor(F.xxhash64(SEQ)))).first()
+        # The calendar bounds the list of days.
+        fingerprint, days = incoming.agg(
+            F.hex(F.bit_xor(F.when(~_has_key(), F.xxhash64(SEQ)))),
+            F.collect_set(utc_day(TIME)).cast("array<string>"),
+        ).first()
         if fingerprint:
             self._set_aside(incoming, f"merged-{fingerprint}")
         self._finish_merges()
 
-        winners = staged(self._winners(incoming))
-        corrections = winners.where("is_known").drop("is_known")
-        if not corrections.isEmpty():
-            others = self._days_of(corrections).join(corrections, _KEY, "left_anti")
-            days = others.unionByName(corrections)
-            self._journal.add(uuid.uuid4().hex, days.write.format("parquet"))
-            self._finish_merges()
-        additions = winners.where("NOT is_known").drop("is_known").hint("rebalance", DAY)
-        additions.write.mode("append").partitionBy(DAY).parquet(self._root.child("readings"))
-
-    def _winners(self, incoming: DataFrame) -> DataFrame:
+        table = self.read()
+        winners = self._winners(incoming, self._days_of(table, days))
+        writer = winners.hint("rebalance", "is_known", DAY).write.partitionBy("is_known", DAY)
+        draft = self._root.draft(writer.format("parquet"))
+        try:
+            self._correct(table, f"{draft}/is_known=true")
+            self._append(f"{draft}/is_known=false")
+        finally:
+            self._root.discard(draft)
+
+    @staticmethod
+    def _winners(incoming: DataFrame, table: DataFrame) -> DataFrame:
         """The incoming readings that are new or beat the stored one, with their outcome."""
-        stored = self._days_of(incoming).select(*_KEY, F.struct("outcome", SEQ).alias("stored"))
+        stored = table.select(*_KEY, F.struct("outcome", SEQ).alias("stored"))
         was = F.col("stored.outcome")
         wins = was.isNull() | (was == "KEPT") | (F.col(SEQ) > F.col("stored")[SEQ])
         outcome = F.when(was != "INSERTED", "UPDATED").otherwise("INSERTED")
         winners = _last_per_key(incoming).join(stored, _KEY, "left").where(wins)
         return winners.withColumns({"outcome": outcome, "is_known": was.isNotNull()}).drop("stored")
 
-    def _days_of(self, readings: DataFrame) -> DataFrame:
-        """The stored days on which the readings fall. The calendar bounds the collected list."""
-        (days,) = readings.agg(F.collect_set(F.unix_date(utc_day(TIME)))).first()
-        return self.read().where(F.unix_date(DAY).isin(days))
+    @staticmethod
+    def _days_of(table: DataFrame, days: list[str]) -> DataFrame:
+        """The table's rows on days like ``2025-01-31``. No other day is opened."""
+        return table.where(F.col(DAY).cast("string").isin(days))
+
+    def _correct(self, table: DataFrame, part: str) -> None:
+        """Rewrite the days for which a part of a draft holds corrections."""
+        if days := [name.removeprefix(f"{DAY}=") for name in self._root.names(part)]:
+            corrections = self._spark.read.schema(_SCHEMA).parquet(self._root.child(part))
+            others = self._days_of(table, days).join(corrections, _KEY, "left_anti")
+            corrected = others.unionByName(corrections)
+            self._journal.add(uuid.uuid4().hex, corrected.write.format("parquet"))
+            self._finish_merges()
+
+    def _append(self, part: str) -> None:
+        """Hand each day its files from a part of a draft, without reading them again."""
+        for day in self._root.names(part):
+            self._root.create(f"readings/{day}")
+            for name in self._root.names(f"{part}/{day}"):
+                self._root.reveal(f"{part}/{day}/{name}", f"readings/{day}/{name}")
 
     def _finish_merges(self) -> None:
         for entry in self._journal.names():
@@ -103,6 +124,14 @@ def _has_key() -> Column:
 
 
 def _last_per_key(readings: DataFrame) -> DataFrame:
-    last = F.max_by(F.struct(*_VALUES), SEQ).alias("last")
-    per_key = readings.where(_has_key()).groupBy(*_KEY).agg(last)
-    return per_key.select(*_KEY, "last.*", utc_day(TIME).alias(DAY))
+    """Each key's reading with the greatest ``seq``; one without a ``seq`` gives only its key.
+
+    Tasks drop their own repeats before the shuffle. Unlike a grouping on the floating-point time,
+    the window leaves the rows shuffled and sorted as a join on the key needs them.
+    """
+    # Adding zero turns -0.0 into 0.0.
+    keyed = readings.where(_has_key()).withColumn(TIME, F.col(TIME) + 0.0)
+    age = F.row_number().over(Window.partitionBy(*_KEY).orderBy(F.desc(SEQ)))
+    last = keyed.withColumn("_age", age).where(F.col("_age") == 1)
+    values = [F.when(present(SEQ), F.col(name)).alias(name) for name in _VALUES]
+    return last.select(*_KEY, *values, utc_day(TIME).alias(DAY))

@@ -11,7 +11,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -79,6 +81,16 @@ def crashing(job: StreamJob) -> StreamJob:
     return replace(job, on_batch=handle_then_crash)
 
 
+def counted(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, each of which adds 1 to ``reads`` whenever Spark reads it."""
+
+    def count() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean", useArrow=False).asNondeterministic()())
+
+
 def arrow_table(name: str, rows: Rows) -> pa.Table:
     """The rows with the schema of the input table of that name; what they lack is null."""
     return pa.Table.from_pylist(

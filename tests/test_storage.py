@@ -1,5 +1,6 @@
 """The shared folder, tables that streams write to, and the archive."""
 
+import math
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from hotleg.operators.codec import decode_telemetry, encode_telemetry
 from hotleg.sources import archive as archive_module
 from hotleg.sources.archive import Archive
-from hotleg.sources.storage import Folder, shared_folder
+from hotleg.sources.storage import Folder, shared_folder, staged
 from hotleg.sources.tables import replace_days
 from hotleg.streaming.sinks import AppendTable, KeyedTable
-from tests.support import START, readings, tuples
+from tests.support import START, counted, frame, readings, tuples
 
 SCHEMA = "key string, value int"
 DAYS = [START, START + 86_400, START + 2 * 86_400]
@@ -129,3 +130,63 @@ def test_a_merge_that_died_while_replacing_a_day_is_finished(
     restarted = Archive(spark, str(tmp_path))
     restarted.merge(corrections)
     assert tuples(restarted.read(), "seq", "outcome", "flow_pct") == MERGED
+
+
+def as_decoded(rows):
+    return rows.withColumn("payload", F.lit("made up for the test"))
+
+
+def test_a_merge_goes_over_its_messages_three_times(spark, archive, corrections, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(archive_module, "staged", lambda rows: counted(staged(rows), reads))
+    archive.merge(corrections)
+    assert tuples(archive.read(), "seq", "outcome", "flow_pct") == MERGED
+    assert reads.value <= 3 * corrections.count()
+
+
+def test_a_merge_that_died_while_appending_is_finished(spark, tmp_path, archive, monkeypatch):
+    sent = as_decoded(readings(spark, ts_epoch=[day + 5 for day in DAYS]))
+    reveal = Folder.reveal
+
+    def crash_on_the_second_day(folder, draft, name):
+        if "2024-01-02" in name:
+            raise RuntimeError("made-up crash")
+        reveal(folder, draft, name)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
+        patch.setattr(Folder, "reveal", crash_on_the_second_day)
+        archive.merge(sent)
+    restarted = Archive(spark, str(tmp_path))
+    restarted.merge(sent)
+    assert tuples(restarted.read(), "seq") == [(1,), (2,), (3,), (10,), (11,), (12,)]
+    assert not list(tmp_path.glob("_draft-*"))
+
+
+def test_odd_and_repeated_rows_end_in_the_archive_or_the_quarantine(spark, tmp_path):
+    rows = readings(
+        spark,
+        seq=[1, 2, 3, 4, 5, 6, None],
+        reactor_id=["A", "A", "", None, "A", "A", "B"],
+        ts_epoch=[0.0, -0.0, 253_402_300_799.0, START, math.nan, None, START],
+        status=None,
+    )
+    stored = Archive(spark, str(tmp_path))
+    stored.load(rows.union(rows))
+    stored.merge(as_decoded(rows.union(rows).where("seq != 3")))
+    merged = stored.read().withColumn("time", F.col("ts_epoch").cast("string"))
+    assert tuples(merged, "reactor_id", "time", "seq", "outcome", "flow_pct") == [
+        ("", "2.53402300799E11", 3, "KEPT", 100),
+        ("A", "0.0", 2, "UPDATED", 100),
+        ("B", "1.7040672E9", None, "KEPT", None),
+    ]
+    set_aside = spark.read.parquet(f"{tmp_path}/quarantine").groupBy("seq").count()
+    assert tuples(set_aside) == [(4, 4), (5, 4), (6, 4)]
+
+
+def test_an_empty_archive_takes_an_empty_merge_and_a_full_one(spark, tmp_path, corrections):
+    nothing, stored = frame(spark, "readings", []), Archive(spark, str(tmp_path))
+    stored.load(nothing)
+    stored.merge(as_decoded(nothing))
+    assert stored.read().isEmpty()
+    stored.merge(corrections)
+    assert tuples(stored.read(), "seq", "outcome") == [(1, "INSERTED"), (3, "INSERTED")]
