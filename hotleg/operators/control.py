@@ -17,12 +17,21 @@ from hotleg.functions.columns import (
     holds,
     named,
     one_row_each,
+    sum_of,
     translate,
 )
 from hotleg.functions.numbers import comparable, finite
 from hotleg.operators.series import Series, highest, latest, lowest, total
 from hotleg.operators.trends import as_arrived, with_slopes
-from hotleg.plant import EMERGENCY_BORON, NONE, SCRAM, STANDARD_POLICY, STEAM_DUMP, Policy
+from hotleg.plant import (
+    EMERGENCY_BORON,
+    NONE,
+    SCRAM,
+    SLOPE_ROWS,
+    STANDARD_POLICY,
+    STEAM_DUMP,
+    Policy,
+)
 from hotleg.schema import FLOW, FLUX, PRESSURE, RADIATION, REACTOR, SEQ, TEMPERATURE, TIME
 
 CONTROL_SENSORS = (PRESSURE, TEMPERATURE, RADIATION, FLOW, FLUX)
@@ -251,12 +260,16 @@ def dump_threshold_sweep(
 ) -> DataFrame:
     """How often the controller would intervene with each pair of steam-dump thresholds.
 
-    All variants run side by side over one shuffle of the readings.
+    All variants run side by side over one shuffle of the readings, and see only the readings at
+    which something changes for one of them.
     """
     pairs = [{"dump_pressure": p, "dump_slope": s} for p in pressures for s in slopes]
     triggers = [trigger(replace(policy, **pair)) for pair in pairs]
-    inputs = controller_inputs(readings, policy)
-    steps = with_states(inputs, triggers, policy, thinned=True).rows
+    usable = as_arrived(readings, CONTROL_SENSORS).spread()
+    # Unlike the readings' numbers, the warm-up and the slopes depend on a few earlier rows only.
+    reach = max(policy.warmup_rows, SLOPE_ROWS)
+    inputs = usable.slice_by_slice(lambda rows, keep: controller_inputs(rows, policy, keep), reach)
+    steps = with_states(_crossings(inputs, pressures, slopes, policy), triggers, policy).rows
     commands = {
         "scrams": SCRAM,
         "steam_dumps": STEAM_DUMP,
@@ -285,5 +298,32 @@ def dump_threshold_sweep(
     return settings.join(tally, "variant", "left").fillna(0, list(counts)).drop("variant")
 
 
+def _crossings(
+    inputs: Series, pressures: Sequence[float], slopes: Sequence[float], policy: Policy
+) -> Series:
+    """The inputs that some pair of thresholds may judge unlike the one before, with ``repeats``.
+
+    A pair calls for the same as the lowest pair if one of its thresholds is exceeded, and for the
+    same as the highest pair if not. So those two calls and the exceeded thresholds settle all.
+    """
+    calls = {
+        name: trigger(replace(policy, dump_pressure=pick(pressures), dump_slope=pick(slopes)))
+        for name, pick in (("_lowest", min), ("_highest", max))
+    }
+    is_disputed = ~F.col("_lowest").eqNullSafe(F.col("_highest"))
+
+    def exceeded(name: str, limits: Sequence[float]) -> Column:
+        count = sum_of(holds(comparable(name) > limit).cast("int") for limit in limits)
+        return F.when(is_disputed, count)
+
+    marks = {
+        "_pressures": exceeded(PRESSURE, pressures),
+        "_slopes": exceeded("pressure_slope", slopes),
+        **{f"_ends_{action}": test for action, test in releases(policy).items()},
+    }
+    kept = inputs.with_columns(**calls).with_columns(**marks).without_repeats(*calls, *marks)
+    return kept.select(*CONTROL_SENSORS, "pressure_slope", "is_warmup", "repeats").settled()
+
+
 def _has_changed() -> Column:
     return F.col("state") != F.col("previous_state")

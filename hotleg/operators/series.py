controller_threshold_sweep: do less per reading as the archive grows

Symptom: Ten times the readings cost twenty times the rows read and eleven times the CPU, and every task grew with the input.
Evidence: At 2 million readings one stage took 26 of 37 CPU seconds, working out nine triggers for every reading and carrying them through the windows; a heavy reactor added a scan and a join only to number its readings for the warm-up.
Fix: Reduce each slice on its own to the readings at which some setting judges differently, and run the nine settings on those. The warm-up comes from 15 borrowed rows, and the number of tasks follows the input.
Effect: at 1 GB of input CPU 583 -> 292 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.94 GB, longest task 32 -> 7 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 2939 -> 905 s, shuffle 4.01 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 7.49 -> 5.62 GB, longest task 39 -> 8 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 656 -> 310 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.95 GB, longest task 33 -> 6 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -166,6 +166,18 @@ class Series:
         filled = self.with_rows(padded)._dealt().with_columns(**columns)
         return filled.where(~F.col("_lent")).drop("_lent")
 
+    def slice_by_slice(self, step: Callable[[Series, str], Series], before: int) -> Series:
+        """Run a step on each slice as on a whole series that begins ``before`` rows earlier.
+
+        The step is also given the name of a column that it must keep. Only what looks no further
+        back comes out right; in return, no pass is needed to carry totals from slice to slice.
+        """
+        padded = self.rows.withColumn("_lent", F.lit(False))
+        if self.is_cut is not None:
+            padded = padded.unionByName(self._lent_rows(before, forward=True))
+        slices = replace(self.with_rows(padded)._dealt(), is_cut=None, tasks=0)
+        return self.with_rows(step(slices, "_lent").rows).where(~F.col("_lent")).drop("_lent")
+
     def lag(self, offset: int = 1, **columns: ColumnOrName) -> Series:
         """Add each column's value from ``offset`` rows earlier under the keyword's name."""
         return self.nearby(

@@ -1,12 +1,19 @@
 """The safety controller and operators' commands, on sequences worked out by hand."""
 
 import math
+import random
+import re
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 
-from hotleg.operators.control import safety_commands
+from hotleg.operators import control
+from hotleg.operators.control import dump_threshold_sweep, safety_commands
 from hotleg.operators.settings import attach_settings, control_settings
-from tests.support import NOMINAL, START, frame, reading_rows, readings, tuples
+from hotleg.plant import STANDARD_POLICY
+from hotleg.session import SLICE_ROWS, session_settings, shuffle_partitions
+from tests.support import NOMINAL, START, counted, frame, reading_rows, readings, tuples
 
 
 def after_warmup(**columns):
@@ -81,6 +88,75 @@ def test_commands(log, case):
     assert sent == CASES[case][1]
 
 
+def restless_rows():
+    """Made up for the test: sensors that jump among thresholds, with gaps and repeated rows."""
+    choices = {
+        "pressure_mpa": [12.0, 14.8, 15.0, 15.2, 15.3, 15.4, 15.5, 15.6, 15.8, math.nan, math.inf],
+        "radiation_usvh": [0.12] * 5 + [0.13, math.nan],
+        "flow_pct": [100.0] * 12 + [30.0, None],
+        "neutron_flux_pct": [59.0, 20.0],
+        "reactor_id": ["A", "A", "A", "B", "", None],
+    }
+    dice, rows, current = random.Random(7), reading_rows(900), {}
+    for row in rows:
+        current |= {name: dice.choice(choices[name]) for name in choices if dice.random() < 0.2}
+        row.update(current)
+    return rows + rows[::50]
+
+
+@pytest.mark.parametrize("slice_rows", [SLICE_ROWS.default, 10])
+def test_the_sweep_counts_what_each_setting_does_at_every_reading(spark, slice_rows):
+    rows, pressures, slopes = frame(spark, "readings", restless_rows()), (15.5, 15.3), (0.08, 0.04)
+    pairs = [(pressure, slope) for pressure in pressures for slope in slopes]
+    triggers = [
+        control.trigger(replace(STANDARD_POLICY, dump_pressure=p, dump_slope=s)) for p, s in pairs
+    ]
+    steps = control.with_states(control.controller_inputs(rows), triggers, STANDARD_POLICY)
+    states, expected = steps.rows.collect(), []
+    for variant, pair in enumerate(pairs):
+        own = [row for row in states if row.variant == variant]
+        changes = [row for row in own if row.state != row.previous_state]
+        sent = Counter(row.state for row in changes)
+        commands = [sent[state] for state in ("SCRAM", "STEAM_DUMP", "EMERGENCY_BORON", "NONE")]
+        active = sum(row.state != "NONE" for row in own)
+        expected.append((*pair, *commands, active, len({row.reactor_id for row in changes})))
+    with session_settings(spark, {SLICE_ROWS.setting: slice_rows}):
+        assert tuples(dump_threshold_sweep(rows, pressures, slopes)) == sorted(expected)
+
+
+def test_a_sweep_over_nothing_counts_zero(spark):
+    swept = dump_threshold_sweep(frame(spark, "readings", []), [15.5], [0.06])
+    assert tuples(swept) == [(15.5, 0.06, 0, 0, 0, 0, 0, 0)]
+
+
+def test_a_sweep_needs_no_pass_to_count_a_heavy_reactors_slices(spark, large_scale_plans):
+    reads = spark.sparkContext.accumulator(0)
+    rows = counted(readings(spark, 200, pressure_mpa=15.6), reads)
+    assert tuples(dump_threshold_sweep(rows, [15.5], [0.06]), "active_events") == [(185,)]
+    assert reads.value <= 3 * 200
+
+
+def test_a_sweep_tries_its_settings_only_where_something_changes(spark, monkeypatch):
+    judged, with_states = [], control.with_states
+
+    def noting_the_inputs(inputs, *args, **options):
+        judged.extend(tuples(inputs.rows, "seq"))
+        return with_states(inputs, *args, **options)
+
+    monkeypatch.setattr(control, "with_states", noting_the_inputs)
+    rows = readings(spark, pressure_mpa=[15.45] * 30 + [15.55] * 30)
+    dump_threshold_sweep(rows, [15.3, 15.5, 15.7], [0.04, 0.06])
+    assert judged == [(1,), (16,), (31,)]
+
+
+def test_a_sweep_over_many_light_reactors_gets_more_tasks_but_one_shuffle(spark, capsys):
+    rows = readings(spark, reactor_id=[str(number) for number in range(1_000)])
+    with session_settings(spark, {SLICE_ROWS.setting: 16}):
+        dump_threshold_sweep(rows, [15.5], [0.06]).explain()
+    (tasks,) = re.findall(r"hashpartitioning\(reactor_id#\d+, (\d+)\)", capsys.readouterr().out)
+    assert int(tasks) > shuffle_partitions(spark)
+
+
 @pytest.fixture(scope="module")
 def settings(spark):
     rows = [
