@@ -76,7 +76,7 @@ class LiveAnalyser:
         self._recent = KeyedTable(spark, f"{folder}/recent", ", ".join(remembered), [SEQ])
         self._clocks = KeyedTable(spark, f"{folder}/clocks", _CLOCK, [REACTOR, "channel"])
 
-    def take(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def take(self, batch: DataFrame | Series, batch_id: int) -> DataFrame:
         """Analyse a cached micro-batch of live readings, and return its alerts."""
         flags = {
             name: F.when(F.col(IS_NEW), flag).otherwise(F.col(name))
@@ -87,7 +87,7 @@ class LiveAnalyser:
         with cached(latched.rows):
             raised = self._raise_alerts(latched, batch_id)
             held = latched.running(**{name: latest(name) for name in flags})
-            self._recent.overwrite(to_remember(held.rows, SLOPE_ROWS), batch_id)
+            self._recent.overwrite(to_remember(held, SLOPE_ROWS), batch_id)
         return raised
 
     def _raise_alerts(self, latched: Series, batch_id: int) -> DataFrame:

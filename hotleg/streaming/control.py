@@ -11,6 +11,7 @@ from hotleg.operators import control, settings
 from hotleg.operators.codec import encode_commands
 from hotleg.operators.joins import join_near
 from hotleg.operators.log_lines import event_line, log_events, screen_lines, status_line
+from hotleg.operators.series import Series
 from hotleg.operators.timeline import placed_readings
 from hotleg.plant import SLOPE_ROWS, STANDARD_POLICY, Policy
 from hotleg.schema import ARRIVAL, COMMAND_ID, REACTOR, RODS, SEQ, TIME
@@ -155,7 +156,7 @@ class LiveController:
         self._recent = KeyedTable(spark, f"{folder}/recent", _REMEMBERED, [SEQ])
 
     def take(
-        self, batch: DataFrame, batch_id: int, on_states: BatchHandler | None = None
+        self, batch: DataFrame | Series, batch_id: int, on_states: BatchHandler | None = None
     ) -> DataFrame:
         """Decide on a cached micro-batch of live readings, and return its commands."""
         policy, rows = self._policy, after_memory(batch, self._recent.read(before=batch_id))
@@ -167,7 +168,7 @@ class LiveController:
             commands = self.log.append(control.state_changes(new).rows, batch_id)
             if on_states:
                 on_states(new.rows, batch_id)
-            last = to_remember(states.rows, max(policy.warmup_rows, SLOPE_ROWS))
+            last = to_remember(states, max(policy.warmup_rows, SLOPE_ROWS))
             self._recent.overwrite(last.withColumn("known_state", F.col("state")), batch_id)
         return commands
 

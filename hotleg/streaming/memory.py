@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from hotleg.operators.codec import decode_telemetry
 from hotleg.operators.score_stats import recent_events
+from hotleg.operators.series import Series
+from hotleg.operators.slicing import SLICE
 from hotleg.schema import ARRIVAL, REACTOR, SEQ, TIME
 
 IS_NEW = "is_new"
@@ -21,15 +23,21 @@ def live_readings(messages: DataFrame, sensors: Sequence[str]) -> DataFrame:
     return decoded.select(REACTOR, ARRIVAL, SEQ, TIME, "event_time", *sensors)
 
 
-def to_remember(rows: DataFrame, n: int) -> DataFrame:
+def to_remember(series: Series, n: int) -> DataFrame:
     """Each reactor's last ``n`` rows, dated back so that they come before any later micro-batch."""
-    placed = rows.withColumn("_position", F.struct(ARRIVAL, SEQ))
-    last = recent_events(placed, REACTOR, n=n, order="_position")
+    placed = series.rows.withColumn("_position", F.struct(ARRIVAL, SEQ))
+    # Without cuts a slice is a whole reactor, and the rows are already shuffled by slice.
+    by = [REACTOR, SLICE] if series.is_cut is None else [REACTOR]
+    last = recent_events(placed, *by, n=n, order="_position")
     return last.withColumn(ARRIVAL, F.col("place") + _LONG_AGO)
 
 
-def after_memory(batch: DataFrame, remembered: DataFrame) -> DataFrame:
-    """Both sets of rows, told apart by ``is_new``. Columns that one of them lacks are null."""
-    return batch.withColumn(IS_NEW, F.lit(True)).unionByName(
-        remembered.withColumn(IS_NEW, F.lit(False)), allowMissingColumns=True
-    )
+def after_memory(batch: DataFrame | Series, remembered: DataFrame) -> DataFrame | Series:
+    """Both sets of rows, told apart by ``is_new``. Columns that one of them lacks are null.
+
+    A batch that is a series already keeps its cuts, so its keys are not measured again.
+    """
+    earlier = remembered.withColumn(IS_NEW, F.lit(False))
+    if isinstance(batch, Series):
+        return batch.with_columns(**{IS_NEW: F.lit(True)}).prepend(earlier)
+    return batch.withColumn(IS_NEW, F.lit(True)).unionByName(earlier, allowMissingColumns=True)

@@ -1,12 +1,17 @@
 """One readable live log of every score, trend alert and safety command."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotleg.functions.times import clock_time, iso_time
 from hotleg.operators import log_lines
+from hotleg.operators.control import CONTROL_SENSORS
 from hotleg.operators.scoring import route_alerts, score_events
 from hotleg.operators.series import Series, total
+from hotleg.operators.trends import as_arrived
 from hotleg.operators.windows import reactor_figures
 from hotleg.schema import ARRIVAL, REACTOR, SCORED_SENSORS, SEQ, TIME
 from hotleg.sources.storage import Folder, cached
@@ -27,8 +32,9 @@ _LINE = (
 def operator_log(messages: DataFrame, folder: str) -> StreamJob:
     """Append numbered lines to the table ``lines`` and as text to ``log``, and keep the windows.
 
-    A message is decoded once for scorer, analyser, controller and window statistics. ``lengths``
-    remembers how many lines each reactor has.
+    A message is decoded once for scorer, analyser, controller and window statistics, and analyser
+    and controller share one search for heavy reactors. ``lengths`` remembers how many lines each
+    reactor has.
     """
     spark = messages.sparkSession
     analyser = LiveAnalyser(spark, f"{folder}/analyser")
@@ -39,7 +45,8 @@ def operator_log(messages: DataFrame, folder: str) -> StreamJob:
     lengths = KeyedTable(spark, f"{folder}/lengths", "reactor_id string, lines bigint", [REACTOR])
 
     def events_of(batch: DataFrame, batch_id: int) -> DataFrame:
-        alerts, commands = analyser.take(batch, batch_id), controller.take(batch, batch_id)
+        series = as_arrived(batch, (), *CONTROL_SENSORS)
+        alerts, commands = analyser.take(series, batch_id), controller.take(series, batch_id)
         scores = route_alerts(score_events(batch)).withColumn("channel", F.lit(SCORE_CHANNEL))
         columns = (REACTOR, ARRIVAL, SEQ, "channel", TIME, F.lit(1).alias("lines"))
         return scores.select(*columns, log_lines.score_line().alias("message")).union(
@@ -50,14 +57,37 @@ def operator_log(messages: DataFrame, folder: str) -> StreamJob:
         with cached(batch):
             windows.take(batch, batch_id)
             events = Series.of(events_of(batch, batch_id), REACTOR, [ARRIVAL, SEQ, "channel"])
-            numbered = events.prepend(lengths.read(before=batch_id)).running(line_no=total("lines"))
+            continued = events.prepend(lengths.read(before=batch_id))
+            numbered = continued.running(line_no=total("lines"))
             timed = numbered.with_columns(iso_time=iso_time(TIME), clock_time=clock_time(TIME))
             new = lines.append(timed.rows.where(F.isnotnull(SEQ)), batch_id)
-        lengths.upsert(new.groupBy(REACTOR).agg(F.max("line_no").alias("lines")), batch_id)
+            lengths.upsert(_new_lengths(continued.rows), batch_id)
         if not text.has(f"{batch_id:012d}"):
             text.add(f"{batch_id:012d}", log_lines.log_text(new).write.format("text"))
 
-    def news(batch_id: int) -> list[DataFrame]:
-        return [log_lines.log_text(lines.read_batches([batch_id])), *windows.news(batch_id)]
+    def text_of(batch_id: int, rows: int | None) -> DataFrame:
+        """The batch's text, or its first file if that holds over ``rows``, which saves a sort."""
+        files = text.names(f"{batch_id:012d}")
+        if files and rows is not None:
+            first = spark.read.schema("line string").text(text.child(f"{batch_id:012d}/{files[0]}"))
+            if len(files) == 1 or len(first.take(rows + 1)) > rows:
+                return first
+        return log_lines.log_text(lines.read_batches([batch_id]))
+
+    def news(batch_id: int, rows: int | None = None) -> list[DataFrame]:
+        return [text_of(batch_id, rows), *windows.news(batch_id)]
+
+    return _LogJob(readings, extend, folder, lambda: lines.read().drop("iso_time"), news=news)
+
+
+class _LogJob(StreamJob):
+    """A job that tells its ``news`` how many rows will be shown."""
+
+    def shown(self, rows: int = 20) -> StreamJob:
+        return StreamJob.shown(replace(self, news=partial(self.news, rows=rows)), rows)
+
 
-    return StreamJob(readings, extend, folder, lambda: lines.read().drop("iso_time"), news=news)
+def _new_lengths(lines: DataFrame) -> DataFrame:
+    """The sum of ``lines`` for each reactor that has a new one; earlier lengths have no ``seq``."""
+    totals = lines.groupBy(REACTOR).agg(F.sum("lines").alias("lines"), F.count(SEQ).alias("new"))
+    return totals.where(F.col("new") > 0)

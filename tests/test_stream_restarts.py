@@ -29,7 +29,7 @@ from tests.support import (
 
 STREAMED = {"telemetry_messages": "seq", "readings": "seq", "control_commands": "command_id"}
 # The jobs that put rows from earlier micro-batches into a series.
-REMEMBERING = ("alerts", "controller", "settings", "outages")
+REMEMBERING = ("log", "alerts", "controller", "settings", "outages")
 CUTS = (0.0, 0.02, 0.41, 0.4115, 1.0)
 
 

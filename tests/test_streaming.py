@@ -8,17 +8,30 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from hotleg.operators import series
 from hotleg.operators.alerts import trend_alerts
 from hotleg.operators.codec import encode_telemetry, flatten_telemetry
+from hotleg.operators.slicing import cut_into_slices
 from hotleg.operators.windows import window_stats
 from hotleg.plans import streams, streams_sql
+from hotleg.session import session_settings
 from hotleg.sources import topics
 from hotleg.sources.topics import FolderTopic
 from hotleg.streaming import alerts, control, feeds, scores, sessions, windows
 from hotleg.streaming.jobs import for_each_batch, run_together
 from hotleg.streaming.monitor import run_monitor
 from hotleg.streaming.operator_log import operator_log
-from tests.support import START, assert_same_rows, crashing, frame, readings, run_sql, tuples
+from hotleg.streaming.sinks import AppendTable
+from tests.support import (
+    START,
+    assert_same_rows,
+    counted,
+    crashing,
+    frame,
+    readings,
+    run_sql,
+    tuples,
+)
 
 
 class Sender:
@@ -235,6 +248,41 @@ def test_the_live_log_is_shown_and_written_as_text(spark, sender, capsys):
     assert [words[3] for words in lines[-2:]] == ["COMMAND", "SCORE"]
 
 
+def test_the_live_log_reads_its_lines_back_only_to_sort_the_text(spark, sender, monkeypatch):
+    reads, measured, read_batches = spark.sparkContext.accumulator(0), [], AppendTable.read_batches
+
+    def counting_lines(table, batch_ids):
+        rows = read_batches(table, batch_ids)
+        return counted(rows, reads) if "line_no" in rows.columns else rows
+
+    def noting_the_order(rows, key, order):
+        measured.append(order)
+        return cut_into_slices(rows, key, order)
+
+    monkeypatch.setattr(AppendTable, "read_batches", counting_lines)
+    monkeypatch.setattr(series, "cut_into_slices", noting_the_order)
+    sender.send(range(30))
+    log = operator_log(sender.messages, sender.out).shown().catch_up()
+    assert reads.value <= 2 * log.count()
+    assert measured == [["arrival", "seq"], ["arrival", "seq", "channel"]]
+
+
+def test_the_live_log_counts_and_shows_unreadable_and_repeated_messages(spark, sender, capsys):
+    # Made up for the test: messages that are missing, empty or cut off, each sent twice.
+    payloads = [None, "", '{"metadata": {']
+    job = operator_log(sender.messages, sender.out)
+    # The text gets several files, so that its first has enough lines only for the short screen.
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for batch_id, rows in enumerate([1, 20]):
+            sent = [{"seq": 12 * batch_id + n, "payload": payloads[n % 3]} for n in range(12)]
+            sender.topic.publish(frame(spark, "telemetry_messages", sent * 2))
+            log = job.shown(rows).catch_up()
+            shown = capsys.readouterr().out
+            job.news(batch_id)[0].show(rows, truncate=False)
+            assert capsys.readouterr().out in shown
+    assert tuples(log, "reactor_id", "line_no", "seq") == [(None, n + 1, n // 2) for n in range(48)]
+
+
 def test_the_live_report_is_published_from_the_start(spark, sender):
     job = scores.live_report(sender.messages, sender.out)
     sender.send(range(7), flow_pct=10.0)
